@@ -43,9 +43,9 @@ def stratum_of(part, label):
 class TrainingBlocks:
     """Cached blocks of ``(stratum, weight, features)`` rows.
 
-    The design matrix is a column of ones followed by the features minus ``centre``; centring keeps
-    the sums well conditioned. ``moments[stratum]`` is the design's weighted cross product, so its
-    first row holds the stratum's total weight and feature sums.
+    The design matrix is a column of ones followed by the features minus ``centre``, a typical row
+    that outliers do not move; this keeps the sums well conditioned. ``moments[stratum]`` is the
+    design's weighted cross product, so its first row holds the total weight and the feature sums.
     """
 
     def __init__(self, blocks: DataFrame, n_features: int, n_strata: int) -> None:
@@ -55,15 +55,16 @@ class TrainingBlocks:
         self.centre = np.zeros(n_features)
 
         def add_moments(total, stratum, weights, design):
-            total[stratum] += (design.T * weights) @ design
+            total[stratum, 0] += len(design) * np.median(design[:: 1 + len(design) // 64], axis=0)
+            total[stratum, 1:] += (design.T * weights) @ design
 
-        raw = self._add_up(add_moments, (n_strata, self.width, self.width))
-        sums = raw[:, 0].sum(axis=0)
-        if sums[0] > 0:
-            self.centre = sums[1:] / sums[0]
+        totals = self._add_up(add_moments, (n_strata, self.width + 1, self.width))
+        medians = totals[:, 0].sum(axis=0)
+        if medians[0] > 0:
+            self.centre = medians[1:] / medians[0]
         shift = np.eye(self.width)
         shift[1:, 0] = -self.centre
-        self.moments = shift @ raw @ shift.T
+        self.moments = shift @ totals[:, 1:] @ shift.T
 
     def likelihoods(self, mixes: np.ndarray, coefficients: np.ndarray) -> list[Likelihood]:
         """Evaluate, in one pass, the models given by rows of stratum weights and coefficients."""

@@ -210,8 +210,10 @@ class _NewtonSearch:
         inverse, full_rank = _invert(state.information)
         step = inverse @ state.gradient
         self.trial = self.best + step
-        # Under partial separation the deviance levels off but the steps never shrink.
-        if abs(step @ self.mean_square @ step) < STEP_TOLERANCE**2:
+        # Steps are judged, not deviances: under partial separation only the latter level off. Noise
+        # in a coefficient's last digits is ignored, since an extreme outlier would magnify it.
+        moved = np.where(np.abs(step) > 1e-10 * np.abs(self.best), step, 0.0)
+        if abs(moved @ self.mean_square @ moved) < STEP_TOLERANCE**2:
             self.best, self.finished = self.trial, True
             self.covariance = inverse if full_rank else None
 

@@ -7,3 +7,22 @@ returns a DataFrame. Jobs that store results put them in a new scratch folder; c
 Beside many queries stands a ``*_SQL`` constant: the same result stated plainly for DuckDB, which
 the tests compare it with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+
+from rarelens.queries.common import Query
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query of this package by name."""
+    names = (f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and hasattr(function, "schema")
+    }
