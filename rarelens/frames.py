@@ -22,6 +22,9 @@ BROADCAST_BYTES = 32 * 2**20
 MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 500_000
 
+# The most rows that common Parquet writers put into one row group.
+ROW_GROUP_ROWS = 2**20
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -71,6 +74,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def sized_side(lookup: DataFrame, n_rows: int, width: int) -> DataFrame:
+    """Like ``broadcast_if_small``, for a side known to have ``n_rows`` of ``width`` numbers."""
+    small = n_rows <= BROADCAST_ROWS and 8 * n_rows * width <= BROADCAST_BYTES
+    return F.broadcast(lookup) if small else lookup.hint("merge")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join a table with one row per key to ``rows``, where one key may be very common.
 
@@ -89,17 +98,15 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, busy_cores, math.ceil(n_rows / MAX_TASK_ROWS))
 
 
-def _fits_one_wave(df: DataFrame, n_rows: int) -> bool:
-    return n_rows <= MAX_TASK_ROWS * df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, n_rows: int) -> DataFrame:
-    """Deal a modest table evenly over the cores before heavy per-row work.
+def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal a modest table evenly over the cores, by ``keys`` if given, before heavy per-row work.
 
-    Such a table often sits in one Parquet row group and would occupy one core. A table that fills
-    the cluster by itself is not shuffled.
+    Such a table often sits in one Parquet row group and would occupy one core. Larger tables are
+    parallel by themselves and are not shuffled.
     """
-    return df.repartition(task_count(df.sparkSession, n_rows)) if _fits_one_wave(df, n_rows) else df
+    if n_rows > ROW_GROUP_ROWS:
+        return df
+    return df.repartition(task_count(df.sparkSession, n_rows), *keys)
 
 
 @contextmanager
@@ -115,7 +122,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def rescanned(df: DataFrame, n_rows: int) -> Iterator[DataFrame]:
     """Prepare for a few passes: a modest table is spread and cached, a large one is read again."""
-    if _fits_one_wave(df, n_rows):
+    if n_rows <= ROW_GROUP_ROWS:
         with cached(spread(df, n_rows)) as rows:
             yield rows
     else:

@@ -10,26 +10,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from rarelens.frames import join_lookup
 from rarelens.functions.columns import share
 from rarelens.layout import Layout
 from rarelens.operators.ordering import (
     POSITION,
     SLICE,
+    GroupedOrder,
+    Order,
     in_all_slices,
     in_earlier_slices,
     number_rows,
     sorted_slices,
+    with_carry,
 )
 from rarelens.sources.scratch import materialise
 
 
-def by_score(score: str, id_column: str) -> list[Column]:
-    """The ranking order. NaN, which Spark would sort first, counts as null."""
-    return [F.nanvl(score, F.lit(None)).desc_nulls_last(), F.col(id_column)]
+def _ranking_order(scored: DataFrame, layout: Layout, score: str, by: Sequence[str]) -> Order:
+    """By score and then id. NaN, which Spark would sort first, counts as null."""
+    value = F.nanvl(score, F.lit(None))
+    order = [value.desc_nulls_last(), F.col(layout.id)]
+    if [scored.schema[name].dataType for name in by] != [IntegerType()]:
+        return order
+    # Spark sorts much faster if the first key tells rows apart, which a model index does not. So
+    # the index and the clipped score are folded into one leading number.
+    group = F.coalesce(F.col(by[0]), F.lit(2.0**31))
+    clipped = F.least(F.greatest(value, F.lit(-1000.0)), F.lit(1000.0))
+    return GroupedOrder([group * 4096 - clipped, *order])
 
 
 def curves(
@@ -61,7 +72,7 @@ def curves(
         "fpr_step": share(1 - label, "n_negatives"),
     }
     return (
-        number_rows(scored, by_score(score, layout.id), by, within=layout.label)
+        number_rows(scored, _ranking_order(scored, layout, score, by), by, within=layout.label)
         .withColumns(counts)
         .drop("row_number", "group_rows", "within_number", "within_rows")
         .withColumns(rates)
@@ -100,33 +111,33 @@ def ranking_metrics(
     hit = F.col("_hit")
     narrow = scored.select(*dict.fromkeys([*by, layout.id, layout.label, score, *means]))
     hits = materialise(
-        sorted_slices(narrow, by_score(score, layout.id), by)
+        sorted_slices(narrow, _ranking_order(scored, layout, score, by), by)
         .groupBy(*keys, F.when(F.col(layout.label) == 1, F.col(POSITION)).alias("_hit"))
         .agg(
             F.count("*").alias("_rows"),
-            F.min(POSITION).alias("_first"),
+            F.min(POSITION).alias(POSITION),
             *(F.sum(name).alias(f"_sum_{name}") for name in means),
             *(F.count(name).alias(f"_count_{name}") for name in means),
         )
     )
-    offsets = (
+    carry = (
         hits.groupBy(*keys)
-        .agg(
-            F.sum("_rows").alias("_rows"),
-            F.count(hit).alias("_hits"),
-            F.min("_first").alias("_first"),
-        )
+        .agg(F.sum("_rows").alias("_rows"), F.count(hit).alias("_hits"))
         .select(
             *keys,
-            (in_earlier_slices("_rows", by) + 1 - F.col("_first")).alias("rank"),
+            in_earlier_slices("_rows", by).alias("rank"),
             in_earlier_slices("_hits", by).alias("tp"),
             in_all_slices(F.col("_rows") - F.col("_hits"), by).alias("n_negatives"),
         )
     )
-    so_far = Window.partitionBy(*keys).orderBy(hit).rowsBetween(Window.unboundedPreceding, 0)
+    rows, so_far = with_carry(hits, carry, by)
+    counts = {
+        "rank": F.max("rank").over(so_far) + (hit - F.min(POSITION).over(so_far) + 1),
+        "tp": F.max("tp").over(so_far) + F.count(hit).over(so_far),
+        "n_negatives": F.max("n_negatives").over(so_far),
+    }
     return (
-        join_lookup(hits, offsets, keys)
-        .withColumns({"rank": F.col("rank") + hit, "tp": F.col("tp") + F.count(hit).over(so_far)})
+        rows.withColumns(counts)
         .withColumn("fp", F.col("rank") - F.col("tp"))
         .groupBy(*by)
         .agg(

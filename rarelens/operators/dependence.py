@@ -78,11 +78,12 @@ def hold(
 
 def usual_grids(rows: DataFrame, features: Sequence[str], points: int) -> Grids:
     """Even steps across each feature's mean ± 1.96 deviations, unclipped; none below two rows."""
-    measures = {"n": "count(*)", "mean": "avg({x})", "deviation": "stddev_samp({x})"}
-    moments = per_column(rows, features, measures).collect()
+    moments = per_column(
+        rows, features, n=F.count("*"), mean=F.avg("value"), deviation=F.stddev_samp("value")
+    ).collect()
     steps = np.linspace(-GRID_DEVIATIONS, GRID_DEVIATIONS, points)
     values = {m.column_name: (m.mean + m.deviation * steps).tolist() for m in moments if m.n > 1}
-    return Grids(moments[0].n, values)
+    return Grids(moments[0].n if moments else 0, values)
 
 
 def feature_grid(rows: DataFrame, features: Sequence[str], points: int = 100) -> DataFrame:
@@ -200,15 +201,17 @@ def logit_dependence(
     unknown = set(swept or ()) - set(features)
     if unknown:
         raise ValueError(f"the model has no features {sorted(unknown)}")
-    measures = {
-        "mean": "avg({x})",
-        "low": "min({x})",
-        "high": "max({x})",
+    measured = per_column(
+        rows,
+        features,
+        mean=F.avg("value"),
+        low=F.min("value"),
+        high=F.max("value"),
         # Distinct values may share one of the 64 bits, so this never overstates their number.
-        "at_least": "bit_count(bit_or(shiftleft(1L, hash({x}))))",
-    }
-    stats = {row.column_name: row for row in per_column(rows, features, measures).collect()}
-    present = [name for name in swept or features if stats[name].mean is not None]
+        at_least=F.expr("bit_count(bit_or(shiftleft(1L, hash(value))))"),
+    )
+    stats = {row.column_name: row for row in measured.collect()}
+    present = [name for name in swept or features if name in stats]
     doubtful = [name for name in present if stats[name].at_least < max_points]
     distinct = _distinct_counts(rows, doubtful) if doubtful else {}
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.errors import ClassBalanceError
-from rarelens.functions.columns import all_finite, binary_label, constant, is_finite, vector
+from rarelens.functions.columns import all_finite, binary_label, constant, is_finite, quoted, vector
 from rarelens.layout import Layout
 from rarelens.frames import spread
 from rarelens.sources.scratch import materialise
@@ -59,13 +59,20 @@ class Labelled:
     layout: Layout
     n_positives: int
     n_negatives: int
+    checksum: int | None = None
     _lock: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
     def of(cls, df: DataFrame, layout: Layout) -> Labelled:
-        rows = usable_rows(df.selectExpr(*(f"`{name}`" for name in layout.columns)), layout)
-        n_rows, n_positives = rows.agg(F.count("*"), F.count_if(F.col(layout.label) == 1)).first()
-        return cls(rows, layout, n_positives, n_rows - n_positives)
+        """Select the usable rows. Their ``checksum`` identifies them in whatever order."""
+        columns = list(map(quoted, layout.columns))
+        rows = usable_rows(df.selectExpr(*columns), layout)
+        positives, negatives, checksum = rows.agg(
+            F.count_if(F.col(layout.label) == 1),
+            F.count_if(F.col(layout.label) == 0),
+            F.expr(f"bit_xor(xxhash64({', '.join(columns)}))"),
+        ).first()
+        return cls(rows, layout, positives, negatives, checksum)
 
     @property
     def spark(self) -> SparkSession:
@@ -78,7 +85,7 @@ class Labelled:
     @property
     def spread_rows(self) -> DataFrame:
         """The rows, ready for heavy per-row work."""
-        return spread(self.rows, self.n_rows)
+        return spread(self.rows, self.n_rows, self.layout.id)
 
     @property
     def negatives(self) -> DataFrame:

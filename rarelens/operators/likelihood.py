@@ -1,15 +1,13 @@
 """The sums over all training rows that a logistic fit needs, as Spark jobs.
 
-Rows are packed once into small matrices and cached, so later passes move bytes instead of
-converting rows. A block holds one *stratum*: one class of one part of the training data. A model is
-a weight per stratum, which lets any number of models share each pass. Every task reduces its blocks
-to a few ``features x features`` matrices; no row is shuffled or collected.
+Every row belongs to a *stratum*: one class of one part of the training data. A model is a weight
+per stratum, which lets any number of models share each pass. Each task reduces its Arrow batches to
+a few ``features x features`` matrices; no row is shuffled or collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.frames import cached
-from rarelens.functions.arrays import as_matrix, unpack
+from rarelens.functions.arrays import as_matrix
 
-BLOCK_ROWS = 4096
+# Rows handled at once inside a task; a block of this size stays in the processor's cache.
+BLOCK_ROWS = 2048
 
 # Per-task sums are collected as they are up to this size, and added up by a shuffle beyond it.
 COLLECT_BYTES = 32 * 2**20
@@ -40,16 +38,16 @@ def stratum_of(part, label):
     return 2 * part + label
 
 
-class TrainingBlocks:
-    """Cached blocks of ``(stratum, weight, features)`` rows.
+class TrainingRows:
+    """Passes over a (cached) table of ``stratum``, ``weight`` and a ``features`` array.
 
     The design matrix is a column of ones followed by the features minus ``centre``, a typical row
     that outliers do not move; this keeps the sums well conditioned. ``moments[stratum]`` is the
     design's weighted cross product, so its first row holds the total weight and the feature sums.
     """
 
-    def __init__(self, blocks: DataFrame, n_features: int, n_strata: int) -> None:
-        self._blocks = blocks
+    def __init__(self, rows: DataFrame, n_features: int, n_strata: int) -> None:
+        self._rows = rows
         self._tasks: int | None = None
         self.width = n_features + 1
         self.centre = np.zeros(n_features)
@@ -68,7 +66,6 @@ class TrainingBlocks:
 
     def likelihoods(self, mixes: np.ndarray, coefficients: np.ndarray) -> list[Likelihood]:
         """Evaluate, in one pass, the models given by rows of stratum weights and coefficients."""
-        width = self.width
 
         def add_likelihoods(total, stratum, weights, design):
             sign = 1.0 if stratum % 2 else -1.0
@@ -83,7 +80,7 @@ class TrainingBlocks:
                 total[model, 1] += sign * ((weight * miss) @ design)
                 total[model, 2:] += scaled.T @ scaled
 
-        totals = self._add_up(add_likelihoods, (len(mixes), width + 2, width))
+        totals = self._add_up(add_likelihoods, (len(mixes), self.width + 2, self.width))
         return [Likelihood(float(t[0, 0]), float(t[0, 1]), t[1], t[2:]) for t in totals]
 
     def _add_up(self, add: Callable, shape: tuple[int, ...]) -> np.ndarray:
@@ -93,51 +90,34 @@ class TrainingBlocks:
         def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(shape)
             with np.errstate(all="ignore"):
-                for batch in batches:
-                    for stratum, weights, values in zip(*batch.columns):
-                        add(total, stratum.as_py(), unpack(weights), _design(values, centre))
+                for batch in filter(len, batches):
+                    for block in _blocks(batch, centre):
+                        add(total, *block)
             # The extra last slot counts the tasks.
-            yield pa.record_batch({"slot": np.arange(size + 1), "sum": np.append(total, 1.0)})
-
-        sums = self._blocks.mapInArrow(task_total, "slot bigint, sum double")
-        if self._tasks is None or self._tasks * size * 16 > COLLECT_BYTES:
-            sums = sums.groupBy("slot").agg(F.sum("sum").alias("sum"))
-        table = sums.toArrow()
-        total = np.bincount(table["slot"].to_numpy(), table["sum"].to_numpy(), size + 1)
+            yield pa.record_batch({"sums": [np.append(total, 1.0)]})
+
+        per_task = self._rows.mapInArrow(task_total, "sums array<double>")
+        if self._tasks and self._tasks * size * 8 <= COLLECT_BYTES:
+            total = as_matrix(per_task.toArrow()["sums"]).sum(axis=0)
+        else:
+            slots, sums = per_task.select(F.posexplode("sums")).groupBy("pos").sum("col").toArrow()
+            total = np.zeros(size + 1)
+            total[slots.to_numpy()] = sums.to_numpy()
         self._tasks = int(total[-1])
-        return total[:-1].astype(np.float64).reshape(shape)
-
-
-@contextmanager
-def training_blocks(rows: DataFrame, n_features: int, n_strata: int) -> Iterator[TrainingBlocks]:
-    """Pack and cache ``(stratum, weight, features)`` rows for the length of a block."""
-    with cached(rows.mapInArrow(_pack, "stratum bigint, weights binary, values binary")) as blocks:
-        with np.errstate(all="ignore"):
-            yield TrainingBlocks(blocks, n_features, n_strata)
-
-
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        strata = batch["stratum"].to_numpy(zero_copy_only=False)
-        weights = batch["weight"].to_numpy(zero_copy_only=False)
-        values = as_matrix(batch["features"])
-        if not all(np.isfinite(a).all() for a in (strata, weights, values)) or weights.min() < 0:
-            raise ValueError("training rows need a 0/1 label, finite features and a weight >= 0")
-        for stratum in np.unique(strata):
-            members = np.flatnonzero(strata == stratum)
-            blocks = np.array_split(members, -(-len(members) // BLOCK_ROWS))
-            yield pa.record_batch(
-                {
-                    "stratum": [int(stratum)] * len(blocks),
-                    "weights": [weights[block].tobytes() for block in blocks],
-                    "values": [values[block].tobytes(order="F") for block in blocks],
-                }
-            )
-
-
-def _design(values: pa.Scalar, centre: np.ndarray) -> np.ndarray:
-    features = unpack(values).reshape(len(centre), -1)
-    design = np.empty((len(centre) + 1, features.shape[1]))
-    design[0] = 1.0
-    np.subtract(features, centre[:, None], out=design[1:])
-    return design.T
+        return total[:-1].reshape(shape)
+
+
+def _blocks(batch: pa.RecordBatch, centre: np.ndarray) -> Iterator[tuple]:
+    """A batch as blocks of one stratum each: the stratum, row weights and design matrix."""
+    strata = batch["stratum"].to_numpy(zero_copy_only=False)
+    weights = batch["weight"].to_numpy(zero_copy_only=False)
+    values = as_matrix(batch["features"])
+    if not all(np.isfinite(a).all() for a in (strata, weights, values)) or weights.min() < 0:
+        raise ValueError("training rows need a 0/1 label, finite features and a weight >= 0")
+    for stratum in np.unique(strata):
+        members = np.flatnonzero(strata == stratum)
+        for start in range(0, len(members), BLOCK_ROWS):
+            block = members[start : start + BLOCK_ROWS]
+            design = np.ones((len(block), len(centre) + 1))
+            np.subtract(values[block], centre, out=design[:, 1:])
+            yield stratum, weights[block], design

@@ -8,8 +8,8 @@ of passes, and tells neither the deviance per step nor whether the classes were
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.errors import ConvergenceError
-from rarelens.frames import local_frame
+from rarelens.frames import cached, local_frame
 from rarelens.functions.columns import as_column, binary_label, vector
 from rarelens.layout import INTERCEPT, Layout
-from rarelens.operators.likelihood import Likelihood, TrainingBlocks, stratum_of, training_blocks
+from rarelens.operators.likelihood import Likelihood, TrainingRows, stratum_of
 
 Name = TypeVar("Name", bound=Hashable)
 
@@ -110,10 +110,10 @@ def fit_models(
     ``start``, such as yesterday's coefficients, saves passes but does not change the optimum.
     """
     matrix = _mix_matrix(mixes.values())
-    with _blocks_for(rows, layout, matrix, part, weight) as blocks:
-        searches = [_NewtonSearch(blocks, mix, start) for mix in matrix]
+    with _training_rows(rows, layout, matrix, part, weight) as training:
+        searches = [_NewtonSearch(training, mix, start) for mix in matrix]
         while active := [search for search in searches if not search.finished]:
-            states = blocks.likelihoods(
+            states = training.likelihoods(
                 np.array([search.mix for search in active]),
                 np.array([search.trial for search in active]),
             )
@@ -138,13 +138,13 @@ def trace_irls(
     """
     matrix = _mix_matrix(mixes.values())
     traces: list[list[TraceStep]] = [[] for _ in matrix]
-    with _blocks_for(rows, layout, matrix) as blocks:
-        starts = [_first_irls_step(blocks.moments, mix) for mix in matrix]
+    with _training_rows(rows, layout, matrix) as training:
+        starts = [_first_irls_step(training.moments, mix) for mix in matrix]
         coefficients = np.array([first for first, _ in starts])
         previous = [deviance for _, deviance in starts]
         active = list(range(len(matrix)))
         for iteration in range(1, max_iterations + 1):
-            for i, state in zip(active, blocks.likelihoods(matrix[active], coefficients[active])):
+            for i, state in zip(active, training.likelihoods(matrix[active], coefficients[active])):
                 change = abs(state.deviance - previous[i]) / (state.deviance + 0.1)
                 traces[i].append(TraceStep(iteration, state.deviance, change < tolerance))
                 previous[i] = state.deviance
@@ -177,15 +177,16 @@ def coefficient_table(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> D
 class _NewtonSearch:
     """One model's progress: full Newton steps, halved whenever the deviance would rise."""
 
-    def __init__(self, blocks: TrainingBlocks, mix: np.ndarray, start: Sequence[float] | None):
-        self.mix, self.centre = mix, blocks.centre
-        by_class = [np.tensordot(mix[y::2], blocks.moments[y::2], 1) for y in (0, 1)]
+    def __init__(self, training: TrainingRows, mix: np.ndarray, start: Sequence[float] | None):
+        self.mix, self.centre = mix, training.centre
+        by_class = [np.tensordot(mix[y::2], training.moments[y::2], 1) for y in (0, 1)]
         self.class_weight = tuple(float(moments[0, 0]) for moments in by_class)
-        self.class_rows = tuple(float((mix[y::2] > 0) @ blocks.moments[y::2, 0, 0]) for y in (0, 1))
+        used_rows = (mix > 0) * training.moments[:, 0, 0]
+        self.class_rows = tuple(float(used_rows[y::2].sum()) for y in (0, 1))
         self.passes, self.covariance = 0, None
         self.deviance = _null_deviance(self.class_weight)
-        self.best = np.zeros(blocks.width)
-        self.finished = min(self.class_weight) <= 0 or not np.isfinite(blocks.moments).all()
+        self.best = np.zeros(training.width)
+        self.finished = min(self.class_weight) <= 0 or not np.isfinite(training.moments).all()
         if self.finished:
             self.centre = np.zeros_like(self.centre)
             return
@@ -235,7 +236,7 @@ class _NewtonSearch:
         )
 
 
-def _mix_matrix(mixes) -> np.ndarray:
+def _mix_matrix(mixes: Collection[Mix]) -> np.ndarray:
     """One row of stratum weights per model."""
     last_part = max(part for mix in mixes for part, _ in mix)
     matrix = np.zeros((len(mixes), stratum_of(last_part, 1) + 1))
@@ -245,13 +246,14 @@ def _mix_matrix(mixes) -> np.ndarray:
     return matrix
 
 
-def _blocks_for(
+@contextmanager
+def _training_rows(
     rows: DataFrame,
     layout: Layout,
     matrix: np.ndarray,
     part: str | None = None,
     weight: str | None = None,
-) -> AbstractContextManager[TrainingBlocks]:
+) -> Iterator[TrainingRows]:
     n_strata = matrix.shape[1]
     if part is not None:
         rows = rows.where(as_column(part).between(0, n_strata // 2 - 1))
@@ -261,7 +263,8 @@ def _blocks_for(
         (as_column(weight) if weight else F.lit(1)).cast("double").alias("weight"),
         vector(layout.features).alias("features"),
     )
-    return training_blocks(design, len(layout.features), n_strata)
+    with cached(design), np.errstate(all="ignore"):
+        yield TrainingRows(design, len(layout.features), n_strata)
 
 
 def _null_deviance(class_weight: Sequence[float]) -> float:

@@ -16,7 +16,6 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +23,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from rarelens.frames import broadcast_if_small, local_frame
+from rarelens.frames import local_frame, sized_side
 from rarelens.functions import geometry
 from rarelens.functions.arrays import as_matrix, unpack
 from rarelens.functions.draws import uniform
-from rarelens.sources.scratch import materialise
+from rarelens.sources.scratch import materialise, materialise_and_measure
 
 CELL_ROWS = 2048
 
@@ -43,15 +42,9 @@ _CANDIDATES = "group bigint, id bigint, neighbour_id bigint, distance double"
 _BLOCK = "group bigint, cell bigint, ids binary, points binary, radius binary"
 _FOUND = "found array<struct<id: bigint, neighbour_id: bigint, distance: double>>"
 
-
-class _Partition(NamedTuple):
-    """k-d trees of the groups too large for one cell; node 0 is the only cell of all others."""
-
-    groups: np.ndarray
-    nodes: np.ndarray
-
-    def roots(self, groups: np.ndarray) -> np.ndarray:
-        return np.where(np.isin(groups, self.groups), np.searchsorted(self.groups, groups) + 1, 0)
+# The groups too large for one cell, sorted, and the nodes of their k-d trees. The i-th group's root
+# is node i + 1; node 0 is the only cell of every other group.
+_Partition = tuple[np.ndarray, np.ndarray]
 
 
 def nearest_neighbours(
@@ -74,24 +67,34 @@ def nearest_neighbours(
         F.col("id").cast("long"),
         F.col("vector").cast("array<double>"),
     )
-    sites = materialise(_first_copies(points, k))
-    partition = _partition_space(sites, max(cell_rows, 4 * (k + 1)))
-    shared = sites.sparkSession.sparkContext.broadcast(partition)
-
-    cells = _search_own_cells(_place(sites, shared), k)
-    if len(partition.groups):
-        cells = materialise(cells)
-    candidates = cells.select("group", F.inline("found"))
-    if len(partition.groups):
-        candidates = candidates.unionByName(_search_other_cells(cells, shared, k, reach))
+    sites, counts = materialise_and_measure(
+        _first_copies(points, k),
+        sites=F.count("*"),
+        full_sets=F.count("twins"),
+        width=F.max(F.size("vector")),
+    )
+    cell_rows = max(cell_rows, 4 * (k + 1), math.ceil(counts["sites"] / MAX_CELLS))
+    large_groups = _crowded(sites, "group", cell_rows) if counts["sites"] > cell_rows else []
+    if large_groups:
+        partition = _partition_space(sites, large_groups, cell_rows)
+        cells = materialise(_search_own_cells(_place(sites, partition), k))
+        elsewhere = _search_other_cells(cells, partition, k, reach)
+        candidates = cells.select("group", F.inline("found")).unionByName(elsewhere)
+    else:
+        cells = _search_own_cells(sites.withColumn("cell", F.lit(0).cast("long")), k)
+        candidates = cells.select("group", F.inline("found"))
 
     closest = Window.partitionBy("id").orderBy("distance", "neighbour_id")
-    return (
+    found = (
         candidates.withColumn("neighbour_rank", F.row_number().over(closest))
         .where(F.col("neighbour_rank") <= k)
         .select("group", "id", "neighbour_rank", "neighbour_id", "distance")
-        .unionByName(_neighbours_of_later_copies(points, sites, k))
     )
+    if not counts["full_sets"]:
+        return found
+    full_sets = sites.where(F.col("twins").isNotNull()).select("group", "vector", "twins")
+    full_sets = sized_side(full_sets, counts["full_sets"], counts["width"] + k)
+    return found.unionByName(_neighbours_of_later_copies(points, full_sets, k))
 
 
 def _first_copies(points: DataFrame, k: int) -> DataFrame:
@@ -106,10 +109,9 @@ def _first_copies(points: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _neighbours_of_later_copies(points: DataFrame, sites: DataFrame, k: int) -> DataFrame:
-    full_sets = sites.where(F.col("twins").isNotNull()).select("group", "vector", "twins")
+def _neighbours_of_later_copies(points: DataFrame, full_sets: DataFrame, k: int) -> DataFrame:
     return (
-        points.join(broadcast_if_small(full_sets), ["group", "vector"])
+        points.join(full_sets, ["group", "vector"])
         .where(F.col("id") > F.array_max("twins"))
         .select("group", "id", F.posexplode(F.slice("twins", 1, k)).alias("place", "neighbour_id"))
         .withColumns({"neighbour_rank": F.col("place") + 1, "distance": F.lit(0.0)})
@@ -117,25 +119,27 @@ def _neighbours_of_later_copies(points: DataFrame, sites: DataFrame, k: int) ->
     )
 
 
-def _partition_space(sites: DataFrame, cell_rows: int) -> _Partition:
-    """Split crowded cells until none holds more than ``cell_rows`` points."""
-    cell_rows = max(cell_rows, math.ceil(sites.count() / MAX_CELLS))
+def _crowded(sites: DataFrame, key: str, cell_rows: int) -> list[Row]:
+    """The keys with more than ``cell_rows`` points, which are fewer than ``MAX_CELLS``."""
+    return sorted(sites.groupBy(key).count().where(F.col("count") > cell_rows).collect())
 
-    def crowded(df: DataFrame, key: str) -> list[Row]:
-        # Fewer than MAX_CELLS rows, since each stands for more than ``cell_rows`` points.
-        return sorted(df.groupBy(key).count().where(F.col("count") > cell_rows).collect())
 
-    large = crowded(sites, "group")
-    groups = np.array([group for group, _ in large], np.int64)
-    partition = _Partition(groups, np.array([geometry.CELL] * (len(large) + 1), geometry.NODE))
-    cells = [(root, size) for root, (_, size) in enumerate(large, 1)]
+def _partition_space(
+    sites: DataFrame, large_groups: list[Row], cell_rows: int
+) -> Broadcast[_Partition]:
+    """Split crowded cells until none holds more than ``cell_rows`` points."""
     broadcast = sites.sparkSession.sparkContext.broadcast
-    for attempt in itertools.count():
-        if not cells:
-            return partition
-        subtrees = _split_cells(_place(sites, broadcast(partition)), cells, cell_rows, attempt)
-        partition = _Partition(groups, _graft(partition.nodes, subtrees))
-        cells = crowded(_place(sites, broadcast(partition)), "cell")
+    groups = np.array([group for group, _ in large_groups], np.int64)
+    nodes = np.array([geometry.CELL] * (len(groups) + 1), geometry.NODE)
+    partition = broadcast((groups, nodes))
+    crowded = [(root, size) for root, (_, size) in enumerate(large_groups, 1)]
+    attempts = itertools.count()
+    while crowded:
+        subtrees = _split_cells(_place(sites, partition), crowded, cell_rows, next(attempts))
+        nodes = _graft(nodes, subtrees)
+        partition = broadcast((groups, nodes))
+        crowded = _crowded(_place(sites, partition), "cell", cell_rows)
+    return partition
 
 
 def _split_cells(placed: DataFrame, cells: list, cell_rows: int, attempt: int) -> list[Row]:
@@ -171,19 +175,20 @@ def _graft(nodes: np.ndarray, subtrees: list[Row]) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _place(sites: DataFrame, shared: Broadcast) -> DataFrame:
+def _roots(large_groups: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return np.where(np.isin(groups, large_groups), np.searchsorted(large_groups, groups) + 1, 0)
+
+
+def _place(sites: DataFrame, partition: Broadcast[_Partition]) -> DataFrame:
     """Add each point's ``cell``."""
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            roots = shared.value.roots(batch["group"].to_numpy())
-            cells = geometry.descend(shared.value.nodes, roots, as_matrix(batch["vector"]))
-            yield batch.append_column("cell", pa.array(cells, pa.int64()))
+    @F.arrow_udf("bigint")
+    def cell_of(groups: pa.Array, vectors: pa.Array) -> pa.Array:
+        large_groups, nodes = partition.value
+        roots = _roots(large_groups, groups.to_numpy())
+        return pa.array(geometry.descend(nodes, roots, as_matrix(vectors)))
 
-    sites = sites.select("group", "id", "vector")
-    if not len(shared.value.groups):
-        return sites.withColumn("cell", F.lit(0).cast("long"))
-    return sites.mapInArrow(place, "group bigint, id bigint, vector array<double>, cell bigint")
+    return sites.withColumn("cell", cell_of("group", "vector"))
 
 
 def _search(ids, points, radius, host_ids, hosts, k):
@@ -220,6 +225,7 @@ def _search_own_cells(placed: DataFrame, k: int) -> DataFrame:
             }
         )
 
+    placed = placed.select("group", "cell", "id", "vector")
     return placed.groupBy("group", "cell").applyInArrow(search, f"{_BLOCK}, {_FOUND}")
 
 
@@ -232,15 +238,18 @@ def _unpack_points(ids: pa.Scalar, points: pa.Scalar) -> tuple[np.ndarray, np.nd
     return numbers, unpack(points).reshape(len(numbers), -1)
 
 
-def _search_other_cells(cells: DataFrame, shared: Broadcast, k: int, reach: float) -> DataFrame:
+def _search_other_cells(
+    cells: DataFrame, partition: Broadcast[_Partition], k: int, reach: float
+) -> DataFrame:
     """Send points to the other cells within their reach, and search there."""
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        large_groups, nodes = partition.value
         for group, home, *block, radius in _rows_of(batches):
             (ids, points), radius = _unpack_points(*block), unpack(radius)
-            root = int(shared.value.roots(np.array([group.as_py()]))[0])
+            root = int(_roots(large_groups, group.as_py()))
             padded = radius * reach * (1 + 1e-12)
-            for cell, near in geometry.cells_in_reach(shared.value.nodes, root, points, padded):
+            for cell, near in geometry.cells_in_reach(nodes, root, points, padded):
                 if cell != home.as_py():
                     packed = [[values[near].tobytes()] for values in (ids, points, radius)]
                     yield pa.record_batch([[group.as_py()], [cell], *packed], names=block_columns)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rarelens.frames import join_lookup
@@ -26,9 +26,13 @@ POSITION = "_position"
 Order = Sequence[Column | str]
 
 
+class GroupedOrder(list):
+    """Sort keys that keep each group together by themselves, so ``by`` need not precede them."""
+
+
 def sorted_slices(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``SLICE``, which rises along ``(by, order)``, and ``POSITION``, gapless in a slice."""
-    keys = [*by, *order]
+    keys = order if isinstance(order, GroupedOrder) else [*by, *order]
     return (
         df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
@@ -47,6 +51,18 @@ def in_all_slices(value: Column | str, by: Sequence[str]) -> Column:
     return F.sum(value).over(Window.partitionBy(*by))
 
 
+def with_carry(
+    sliced: DataFrame, carry: DataFrame, by: Sequence[str]
+) -> tuple[DataFrame, WindowSpec]:
+    """Put one ``carry`` row, with a null ``POSITION``, ahead of each slice and group.
+
+    Running aggregates over the returned window then start from it, without any join.
+    """
+    window = Window.partitionBy(SLICE, *by).orderBy(F.asc_nulls_first(POSITION))
+    rows = sliced.unionByName(carry, allowMissingColumns=True)
+    return rows, window.rowsBetween(Window.unboundedPreceding, 0)
+
+
 def number_rows(
     df: DataFrame, order: Order, by: Sequence[str] = (), within: str | None = None
 ) -> DataFrame:
@@ -91,21 +107,19 @@ def running_totals(
     Nulls count as 0.
     """
     sliced = materialise(sorted_slices(df, order, by))
-    keys = [SLICE, *by]
-    so_far = Window.partitionBy(*keys).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    filled = {name: F.coalesce(F.col(name), F.lit(0)) for name in columns}
-
-    lookup = (
-        sliced.groupBy(*keys)
-        .agg(*(F.sum(value).alias(name) for name, value in filled.items()))
+    carry = (
+        sliced.groupBy(SLICE, *by)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns))
         .select(
-            *keys,
+            SLICE,
+            *by,
             *(in_earlier_slices(name, by).alias(f"running_{name}") for name in columns),
             *(in_all_slices(name, by).alias(f"total_{name}") for name in columns),
         )
     )
-    running = {
-        f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far)
-        for name, value in filled.items()
-    }
-    return join_lookup(sliced, lookup, keys).withColumns(running).drop(SLICE, POSITION)
+    rows, so_far = with_carry(sliced, carry, by)
+    sums = {}
+    for name in columns:
+        sums[f"running_{name}"] = F.sum(F.coalesce(name, f"running_{name}")).over(so_far)
+        sums[f"total_{name}"] = F.first(f"total_{name}").over(so_far)
+    return rows.withColumns(sums).where(F.col(POSITION).isNotNull()).drop(SLICE, POSITION)

@@ -2,44 +2,45 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarelens.frames import local_frame, rescanned
 from rarelens.functions.columns import (
     constant,
     finite_or_null,
     is_finite,
+    is_missing,
     quoted,
     share,
     vector,
 )
-from rarelens.frames import local_frame, rescanned
 from rarelens.operators.quantiles import as_series, find_quantiles
 
 
 def per_column(
-    df: DataFrame, columns: Sequence[str], measures: Mapping[str, str], by: Sequence[str] = ()
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
-    """Apply the same aggregates to many columns in one pass.
+    """Apply the same aggregates of ``value`` to many numeric columns in one pass.
 
-    ``measures`` maps result names to SQL in which ``{x}`` stands for the column, as a double. The
-    result has one row per group and column, with its ``column_name`` and ``position`` from 1.
+    The result has one row per group and column, with its ``column_name`` and ``position`` from 1.
+    The columns are stacked inside the scan rather than aggregated side by side: hundreds of
+    aggregates would generate a method too long for the JVM to compile.
     """
-
-    def summary(position: int, name: str) -> str:
-        value = f"double({quoted(name)})"
-        fields = (f"{sql.format(x=value)} AS {alias}" for alias, sql in measures.items())
-        return f"struct({position} AS position, {', '.join(fields)})"
-
-    summaries = ", ".join(summary(i, name) for i, name in enumerate(columns, 1))
-    name = F.element_at(constant(list(columns), "array<string>"), F.col("position"))
+    stacked = df.select("*", F.posexplode(vector(columns)).alias("_index", "_value"))
     return (
-        df.groupBy(*by)
-        .agg(F.expr(f"array({summaries})").alias("_columns"))
-        .select(*by, F.inline("_columns"))
-        .select(*by, name.alias("column_name"), "position", *measures)
+        stacked.withColumn("value", F.col("_value"))
+        .groupBy(*by, "_index")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .select(
+            *by,
+            F.get(constant(list(columns), "array<string>"), F.col("_index")).alias("column_name"),
+            (F.col("_index") + 1).alias("position"),
+            *measures,
+        )
     )
 
 
@@ -48,40 +49,39 @@ def table_profile(df: DataFrame, columns: Sequence[str], order: str) -> DataFram
 
     One missing or infinite value makes the mean null, so that a flaw cannot hide in an average.
     """
-    measures = {
-        "n_rows": "count(*)",
-        "n_missing": "count_if({x} IS NULL OR isnan({x}))",
-        "n_infinite": "count_if(abs({x}) = double('inf'))",
-        "total": "sum({x})",
-        "first_value": f"min_by({{x}}, {quoted(order)})",
-    }
+    measured = per_column(
+        df,
+        columns,
+        n_rows=F.count("*"),
+        n_missing=F.count_if(is_missing("value")),
+        n_infinite=F.count_if(F.abs("value") == math.inf),
+        mean=F.when(F.every(is_finite("value")), F.avg("value")),
+        first_value=finite_or_null(F.min_by("value", order)),
+    )
     types = dict(df.dtypes)
-    type_names = constant([types[name] for name in columns], "array<string>")
-    flawless = F.col("n_missing") + F.col("n_infinite") == 0
-    return per_column(df, columns, measures).select(
-        "column_name",
-        "position",
-        F.element_at(type_names, F.col("position")).alias("data_type"),
-        "n_rows",
-        "n_missing",
-        "n_infinite",
-        F.when(flawless, share("total", "n_rows")).alias("mean"),
-        finite_or_null("first_value").alias("first_value"),
+    described = local_frame(
+        df.sparkSession,
+        [(name, position, types[name]) for position, name in enumerate(columns, 1)],
+        "column_name string, position int, data_type string",
     )
+    # ``measured`` has one row per column, or none for an empty table.
+    profile = described.join(F.broadcast(measured), ["column_name", "position"], "left")
+    return profile.fillna(0, ["n_rows", "n_missing", "n_infinite"])
 
 
 def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample variance and range of each column's own finite values."""
-    finite = [f"if(abs({c}) < double('inf'), {c}, NULL) AS {c}" for c in map(quoted, columns)]
-    measures = {
-        "n_rows": "count(*)",
-        "n_values": "count({x})",
-        "mean": "try_divide(sum({x}), count({x}))",
-        "variance": "var_samp({x})",
-        "min_value": "min({x})",
-        "max_value": "max({x})",
-    }
-    return per_column(df.selectExpr(*map(quoted, by), *finite), columns, measures, by)
+    value = finite_or_null("value")
+    return per_column(
+        df,
+        columns,
+        by,
+        n_values=F.count(value),
+        mean=F.avg(value),
+        variance=F.var_samp(value),
+        min_value=F.min(value),
+        max_value=F.max(value),
+    )
 
 
 def column_quantiles(
@@ -107,21 +107,11 @@ def approximate_percentiles(
     """Percentiles 1 to 99 of each column's finite values, from one pass of mergeable sketches."""
     levels = constant([pct / 100 for pct in range(1, 100)], "array<double>")
     # Merging sketches loosens them a little, so they are built twice as fine as promised.
-    sketch = F.percentile_approx("value", levels, int(2 / rank_error))
-    name = F.get(constant(list(columns), "array<string>"), F.col("series"))
+    sketch = F.percentile_approx(finite_or_null("value"), levels, int(2 / rank_error))
     return (
-        df.select(*by, F.posexplode(vector(columns)).alias("series", "value"))
-        .where(is_finite("value"))
-        .groupBy(*by, "series")
-        .agg(F.count("*").alias("n_values"), sketch.alias("values"))
-        .select("*", F.posexplode("values").alias("index", "quantile_value"))
-        .select(
-            *by,
-            name.alias("column_name"),
-            (F.col("index") + 1).alias("pct"),
-            "n_values",
-            "quantile_value",
-        )
+        per_column(df, columns, by, n_values=F.count_if(is_finite("value")), sketch=sketch)
+        .select("*", F.posexplode("sketch").alias("index", "quantile_value"))
+        .select(*by, "column_name", (F.col("index") + 1).alias("pct"), "n_values", "quantile_value")
     )
 
 

@@ -110,7 +110,8 @@ def _subdivide(values: DataFrame, cells: list[Row]) -> DataFrame:
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     part = F.rint((value - low) / (high - low) * PARTS)
     cell = F.when(F.col("count") <= DIRECT_VALUES, value).otherwise(part)
-    inside = values.join(spans, "series").where(value.between(low, high))
+    # The coalesce keeps Catalyst from inferring a null check that would compute ``value`` twice.
+    inside = values.join(spans, "series").where(F.coalesce(value.between(low, high), F.lit(False)))
     return inside.groupBy("series", "n", "before", cell.alias("cell")).agg(*_cell_summary())
 
 

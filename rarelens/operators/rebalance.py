@@ -8,21 +8,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarelens.frames import BROADCAST_ROWS, task_count
-from rarelens.functions.columns import quoted, vector
+from rarelens.errors import ClassBalanceError
+from rarelens.frames import sized_side, task_count
+from rarelens.functions.columns import constant, quoted, vector
 from rarelens.functions.draws import DEFAULT_SEED, uniform, uniform_index
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.neighbours import nearest_neighbours
 from rarelens.operators.ordering import number_rows
-from rarelens.sources.scratch import materialise
+from rarelens.sources.scratch import materialise_and_measure
 
 SMOTE_NEIGHBOURS = 5
 
-# Undersampling first keeps this many standard deviations more negatives than it needs.
-SHORTLIST_MARGIN = 8.0
+# Half the width of undersampling's waiting list. If it proves too narrow, it is widened.
+WAITING_LIST_DEVIATIONS = 5.0
 
 _DRAWS_PER_CHUNK = 1024
 
@@ -51,11 +52,14 @@ def _positive_draws(data: Labelled, seed: int) -> DataFrame:
     return draws.select(F.col("id").alias("draw_id"), drawn.alias("row_number"))
 
 
+def _per_positive(data: Labelled, table: DataFrame) -> DataFrame:
+    """A join side with one row per positive: broadcast while they are few, else shuffled."""
+    return sized_side(table, data.n_positives, len(data.layout.columns))
+
+
 def _join_positives(data: Labelled, draws: DataFrame) -> DataFrame:
     positives = number_rows(data.positives, [data.layout.id]).drop("group_rows")
-    small = data.n_positives * len(data.layout.columns) <= 16 * BROADCAST_ROWS
-    positives = F.broadcast(positives) if small else positives.hint("merge")
-    return draws.join(positives, "row_number").drop("row_number")
+    return draws.join(_per_positive(data, positives), "row_number").drop("row_number")
 
 
 def oversample(data: Labelled, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -79,27 +83,43 @@ def oversampled_copies(data: Labelled, seed: int = DEFAULT_SEED) -> DataFrame:
 def draw_negatives(data: Labelled, seed: int = DEFAULT_SEED, repeats: int = 1) -> DataFrame:
     """For each ``repeat_no`` from 1, an independent draw of exactly P distinct negatives.
 
-    Every negative gets a random ticket and the P lowest win. Tickets are uniform, so a filter in
-    the scan keeps little more than P of them, and only those are ranked.
+    Every negative gets a random ticket and the P lowest win. Tickets are uniform, so the scan can
+    accept or reject nearly all of them outright; only a waiting list of about ``sqrt(P)`` tickets
+    near the limit is ranked (Meng, ICML 2013).
     """
     data.require(rare=True)
-    wanted, id_column = data.n_positives, data.layout.id
+    wanted, ticket = data.n_positives, F.col("_ticket")
     tickets = data.negatives.withColumn(
         "repeat_no", F.explode(F.sequence(F.lit(1), F.lit(repeats)))
-    ).withColumn("_ticket", uniform(seed, "undersample", "repeat_no", id_column))
+    ).withColumn("_ticket", uniform(seed, "undersample", "repeat_no", data.layout.id))
+
+    def per_repeat(condition: str) -> Column:
+        counts = (f"count_if({condition} AND repeat_no = {i + 1})" for i in range(repeats))
+        return F.expr(f"array({', '.join(counts)})")
 
-    expected = max(1.0, wanted + SHORTLIST_MARGIN * (math.sqrt(wanted) + 4))
-    sizes = F.array(*(F.count_if(F.col("repeat_no") == i + 1) for i in range(repeats)))
+    margin = WAITING_LIST_DEVIATIONS * (math.sqrt(wanted) + 2)
     while True:
-        seen = Observation()
-        low = tickets.where(F.col("_ticket") < expected / data.n_negatives)
-        shortlist = materialise(low.observe(seen, F.array_min(sizes).alias("fewest")))
-        if seen.get["fewest"] >= wanted or expected >= data.n_negatives:
+        low, high = ((wanted + side * margin) / data.n_negatives for side in (-1, 1))
+        shortlist, counts = materialise_and_measure(
+            tickets.where(ticket < high).withColumn("_accepted", ticket < low),
+            accepted=per_repeat("_accepted"),
+            listed=per_repeat("true"),
+        )
+        if max(counts["accepted"]) <= wanted <= min(counts["listed"]):
             break
-        expected *= 2
-
-    ranked = number_rows(shortlist, ["_ticket", id_column], ["repeat_no"])
-    return ranked.where(F.col("row_number") <= wanted).drop("_ticket", "row_number", "group_rows")
+        if low <= 0 and high >= 1:
+            raise ClassBalanceError("there are fewer negatives now than were counted")
+        margin *= 4
+
+    open_places = constant([wanted - taken for taken in counts["accepted"]], "array<bigint>")
+    queue = Window.partitionBy("repeat_no").orderBy(ticket, data.layout.id)
+    admitted = (
+        shortlist.where("NOT _accepted")
+        .withColumn("_place", F.row_number().over(queue))
+        .where(F.col("_place") <= F.element_at(open_places, F.col("repeat_no")))
+        .drop("_place")
+    )
+    return shortlist.where("_accepted").unionByName(admitted).drop("_ticket", "_accepted")
 
 
 def undersample(data: Labelled, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -137,10 +157,10 @@ def synthesise(
     choices = F.sort_array(F.collect_list(F.struct("neighbour_rank", "neighbour_id", "target")))
     parents = (
         nearest_neighbours(points, k, reach)
-        .join(targets.hint("shuffle_hash"), "neighbour_id")
+        .join(_per_positive(data, targets), "neighbour_id")
         .groupBy("id")
         .agg(choices.alias("choices"))
-        .join(points.hint("shuffle_hash"), "id")
+        .join(_per_positive(data, points), "id")
     )
 
     # A parent's draws are dealt out in chunks before they are expanded, so tasks stay even when a

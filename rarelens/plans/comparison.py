@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from rarelens.errors import ClassBalanceError
 from rarelens.frames import local_frame, union_all
-from rarelens.functions.columns import quoted
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.layout import PAYMENTS, Layout
 from rarelens.operators.curves import curve_areas
@@ -83,7 +82,7 @@ class Comparison:
         named in ``must_converge`` has no optimum, the run stops and publishes nothing.
         """
         check_strategies(data, strategies)
-        fingerprint = _fingerprint(data, seed)
+        fingerprint = f"seed {seed}, {data.n_rows} rows, checksum {data.checksum}"
         finished = [row for row in self._finished() if row.fingerprint == fingerprint]
         pending = [s for s in strategies if s not in {row.strategy for row in finished}]
         if pending:
@@ -136,13 +135,6 @@ def compare_csv(
     return Comparison(spark, output).run(data, strategies, seed)
 
 
-def _fingerprint(data: Labelled, seed: int) -> str:
-    """Identifies the rows, in any order, and the seed."""
-    columns = ", ".join(map(quoted, data.layout.columns))
-    checksum = data.rows.selectExpr(f"hex(bit_xor(xxhash64({columns})))").first()[0]
-    return f"seed {seed}, {data.n_rows} rows, checksum {checksum}"
-
-
 def _check_fits(fits: Mapping[str, LogisticFit], must_converge: Sequence[str]) -> None:
     for name, fit in fits.items():
         if name in EXACTLY_BALANCED and not math.isclose(*fit.class_weight, rel_tol=1e-9):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.frames import local_frame, spread, union_all, union_tagged
+from rarelens.functions.columns import quoted
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.operators import rebalance
 from rarelens.operators.curves import curves, ranking_metrics
@@ -93,14 +94,14 @@ def balance_audit(
 def fit_parts(
     data: Labelled, parts: Sequence[DataFrame], n_rows: int, mixes: Mapping
 ) -> dict[str, LogisticFit]:
-    """Fit ``mixes`` on about ``n_rows`` rows, from tables with a ``part`` and maybe ``copies``."""
+    """Fit ``mixes`` on tables of up to ``n_rows`` rows each, with ``part`` and maybe ``copies``."""
     layout = data.layout
-    columns = ["part", *(f"`{name}`" for name in layout.data_columns)]
+    columns = ["part", *map(quoted, layout.columns)]
     rows = union_all(
         part.selectExpr(*columns, "copies" if "copies" in part.columns else "1L AS copies")
         for part in parts
     )
-    return fit_models(spread(rows, n_rows), layout, mixes, part="part", weight="copies")
+    return fit_models(spread(rows, n_rows, layout.id), layout, mixes, part="part", weight="copies")
 
 
 def fit_strategies(
@@ -117,12 +118,10 @@ def fit_strategies(
         KEPT_NEGATIVES: lambda: rebalance.draw_negatives(data, seed),
         SYNTHETIC: lambda: rebalance.synthesise(data, seed),
     }
-    large = {ORIGINAL: whole, SYNTHETIC: True}
     numbers = sorted({part for part, _ in used})
     tables = concurrently(data.spark, *(builders[part] for part in numbers))
     parts = [table.withColumn("part", F.lit(part)) for part, table in zip(numbers, tables)]
-    n_rows = sum(data.n_rows if large.get(part) else data.n_positives for part in numbers)
-    return fit_parts(data, parts, n_rows, mixes)
+    return fit_parts(data, parts, data.n_rows if whole else data.n_positives, mixes)
 
 
 def fit_strategy(data: Labelled, strategy: str = "base", seed: int = DEFAULT_SEED) -> LogisticFit:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -31,7 +32,14 @@ def runs_locally(spark: SparkSession) -> bool:
 
 def get_session(name: str = "rarelens") -> SparkSession:
     """Start or join a session, filling in ``DEFAULTS`` wherever ``spark-submit`` set nothing."""
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        # Quicker than loopback TCP, which can also stall when Arrow data fills it both ways.
+        .config("spark.python.unix.domain.socket.enabled", os.name == "posix")
+        .config("spark.python.unix.domain.socket.dir", "/tmp")
+        .getOrCreate()
+    )
     defaults = dict(DEFAULTS)
     if runs_locally(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

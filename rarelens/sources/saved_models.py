@@ -7,6 +7,7 @@ estimate is finite.
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from rarelens.frames import in_batches, local_frame, union_all
 from rarelens.functions.columns import constant, is_finite
 from rarelens.layout import INTERCEPT
 
+log = logging.getLogger(__name__)
+
 TERMS_SCHEMA = "model_name string, term string, estimate double"
 
 # How many models are put into one plan, and so scored by one scan.
@@ -74,9 +77,17 @@ def load_model(terms: DataFrame, features: Sequence[str], name: str) -> list[flo
 def for_valid_models(
     terms: DataFrame, features: Sequence[str], job: Callable[[Models], DataFrame]
 ) -> DataFrame:
-    """Run ``job`` on all valid models, ``MODELS_PER_SCAN`` at a time, and append the results."""
-    batches = in_batches(valid_models(terms, features), MODELS_PER_SCAN)
-    results = [job(dict(sorted(batch))) for batch in batches]
+    """Run ``job`` on all valid models, ``MODELS_PER_SCAN`` at a time, and append the results.
+
+    The other models are reported in the log, with the reason.
+    """
+    results = []
+    for batch in in_batches(check_models(terms, features), MODELS_PER_SCAN):
+        for model in batch:
+            if not model.valid:
+                log.warning("model %r is left out: %s", model.model_name, model.problem)
+        if models := {model.model_name: model.coefficients for model in batch if model.valid}:
+            results.append(job(models))
     if not results:
         raise InvalidModelError("there is no valid model")
     return union_all(results)

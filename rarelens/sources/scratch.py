@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rarelens.session import runs_locally
 from rarelens.sources.folders import hadoop_path
@@ -50,6 +50,13 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialise_and_measure(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialise``, taking whole-table aggregates on the way at no extra pass."""
+    seen = Observation()
+    written = materialise(df.observe(seen, *(m.alias(name) for name, m in measures.items())))
+    return written, seen.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the scratch folders that were made inside it, and only those.
