@@ -5,15 +5,16 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rarelens.errors import UnusableInput
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.layout import PAYMENTS, Layout
-from rarelens.plans.comparison import compare_csv
-from rarelens.plans.explanation import explain_csv
+from rarelens.plans.comparison import compare_table
+from rarelens.plans.explanation import explain_table
+from rarelens.plans.intake import load_csv
 from rarelens.plans.strategies import STRATEGIES
 from rarelens.queries import catalogue
 from rarelens.session import get_session
@@ -23,21 +24,28 @@ from rarelens.streaming import csv_landing
 
 
 def _layout(args: argparse.Namespace) -> Layout:
-    return Layout(tuple(name.lower() for name in args.features), args.label.lower(), "row_id")
+    return Layout(args.features, args.label, args.parquet_id or "row_id")
+
+
+def _rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.parquet_id:
+        return spark.read.parquet(args.input)
+    return load_csv(spark, args.input, _layout(args))
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    board = compare_csv(spark, args.csv, args.output, args.seed, _layout(args), args.strategies)
+    rows = _rows(spark, args)
+    board = compare_table(rows, args.output, args.seed, _layout(args), args.strategies)
     shown = board.select("strategy", "train_rows", "converged", "auc", "average_precision")
     return shown.orderBy("average_precision", ascending=False)
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return explain_csv(spark, args.csv, args.output, _layout(args), args.detailed)
+    return explain_table(_rows(spark, args), args.output, _layout(args), args.detailed)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    loading = csv_landing.start_ingest(spark, args.csv, args.output, _layout(args), args.every)
+    loading = csv_landing.start_ingest(spark, args.input, args.output, _layout(args), args.every)
     loading.awaitTermination()
     return csv_landing.quarantine(spark, args.output).read().groupBy("reason").count()
 
@@ -51,27 +59,36 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rarelens", description="Rare-event classification on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def csv_command(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("csv", help="folder of CSV files with a header")
+        command.add_argument("input", help="a CSV file with a header, or a folder of them")
         command.add_argument("output", help="folder for the results; may be used again")
         command.add_argument(
             "--features",
             nargs="+",
+            type=str.lower,
             default=PAYMENTS.features,
             metavar="NAME",
-            help="the files' feature columns in order (default: time, v1..v28, amount)",
+            help="the feature columns, in file order (default: time, v1..v28, amount)",
+        )
+        command.add_argument(
+            "--label", type=str.lower, default=PAYMENTS.label, help="the 0/1 column that follows"
         )
-        command.add_argument("--label", default=PAYMENTS.label, help="their last column")
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, parquet_id=None)
         return command
 
-    compare = csv_command("compare", _compare, "rank rebalancing strategies by AUC and precision")
+    compare = job("compare", _compare, "rank rebalancing strategies by AUC and average precision")
     compare.add_argument("--seed", type=int, default=DEFAULT_SEED)
     compare.add_argument("--strategies", nargs="+", choices=STRATEGIES, default=STRATEGIES)
-    explain = csv_command("explain", _explain, "fit the plain model and trace partial dependence")
-    explain.add_argument("--detailed", metavar="FEATURE", help="the feature to trace at 100 points")
-    ingest = csv_command("ingest", _ingest, "load new CSV files, setting bad lines aside")
+    explain = job("explain", _explain, "fit the plain model and trace its partial dependence")
+    explain.add_argument(
+        "--detailed", type=str.lower, metavar="NAME", help="the feature to trace at 100 points"
+    )
+    for command in (compare, explain):
+        command.add_argument(
+            "--parquet-id", metavar="NAME", help="read Parquet instead, with this unique integer id"
+        )
+    ingest = job("ingest", _ingest, "load new CSV files, setting bad lines aside")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 
     listing = (f"  {name:33}{query.__doc__}" for name, query in catalogue().items())

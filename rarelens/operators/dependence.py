@@ -66,6 +66,14 @@ class Grids(NamedTuple):
     values: dict[str, list[float]]
 
 
+def chosen_features(features: Sequence[str], swept: Sequence[str] | None) -> Sequence[str]:
+    """The features to sweep: all by default, and never one that the model lacks."""
+    unknown = set(swept or ()) - set(features)
+    if unknown:
+        raise ValueError(f"the model has no features {sorted(unknown)}")
+    return swept or features
+
+
 def hold(
     features: Sequence[str], coefficients: Coefficients, settings: Sequence[Mapping[str, float]]
 ) -> Sweep:
@@ -137,7 +145,7 @@ def partial_dependence(
     The band shows the spread over rows, not the uncertainty of the mean. With ``approximate`` the
     cost no longer depends on ``points``, and means are within 0.1% of the exact ones.
     """
-    grids = usual_grids(rows, swept or features, points)
+    grids = usual_grids(rows, chosen_features(features, swept), points)
     return dependence_on_grids(rows, features, coefficients, [grids], approximate)[0]
 
 
@@ -198,9 +206,7 @@ def logit_dependence(
     A feature with fewer than ``max_points`` distinct values gets that many points. The mean logit
     is linear in the held value, so the feature means are all that is needed of the rows.
     """
-    unknown = set(swept or ()) - set(features)
-    if unknown:
-        raise ValueError(f"the model has no features {sorted(unknown)}")
+    swept = chosen_features(features, swept)
     measured = per_column(
         rows,
         features,
@@ -211,7 +217,7 @@ def logit_dependence(
         at_least=F.expr("bit_count(bit_or(shiftleft(1L, hash(value))))"),
     )
     stats = {row.column_name: row for row in measured.collect()}
-    present = [name for name in swept or features if name in stats]
+    present = [name for name in swept if name in stats]
     doubtful = [name for name in present if stats[name].at_least < max_points]
     distinct = _distinct_counts(rows, doubtful) if doubtful else {}
 

@@ -175,7 +175,11 @@ def coefficient_table(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> D
 
 
 class _NewtonSearch:
-    """One model's progress: full Newton steps, halved whenever the deviance would rise."""
+    """One model's progress: full Newton steps, halved whenever the deviance would rise.
+
+    ``best`` holds the best centred coefficients so far, at first the intercept-only model, and
+    ``trial`` those that the next pass is to evaluate.
+    """
 
     def __init__(self, training: TrainingRows, mix: np.ndarray, start: Sequence[float] | None):
         self.mix, self.centre = mix, training.centre
@@ -192,18 +196,18 @@ class _NewtonSearch:
             return
         self.best[0] = math.log(self.class_weight[1] / self.class_weight[0])
         self.mean_square = sum(by_class) / sum(self.class_weight)
-        if start is None:
-            self.trial = self.best + _discriminant(*by_class)
-        else:
-            self.trial = np.array([start[0] + self.centre @ np.array(start[1:]), *start[1:]])
+        self.untried = [self.best + _discriminant(*by_class)]
+        if start is not None:
+            self.untried.append(np.array([start[0] + self.centre @ start[1:], *start[1:]]))
+        self.trial = self.untried.pop()
 
     def advance(self, state: Likelihood) -> None:
         self.passes += 1
         self.finished = self.passes >= MAX_PASSES
         if not state.deviance <= self.deviance * (1 + 1e-10):
-            self.trial = (self.trial + self.best) / 2
+            self.trial = self.untried.pop() if self.untried else (self.trial + self.best) / 2
             return
-        self.best, self.deviance = self.trial, state.deviance
+        self.best, self.deviance, self.untried = self.trial, state.deviance, []
         if state.misclassified == 0:
             # The classes are separated: larger coefficients would always fit better.
             self.finished = True

@@ -58,7 +58,7 @@ def table_profile(df: DataFrame, columns: Sequence[str], order: str) -> DataFram
         mean=F.when(F.every(is_finite("value")), F.avg("value")),
         first_value=finite_or_null(F.min_by("value", order)),
     )
-    types = dict(df.dtypes)
+    types = dict(df.selectExpr(*map(quoted, columns)).dtypes)
     described = local_frame(
         df.sparkSession,
         [(name, position, types[name]) for position, name in enumerate(columns, 1)],

@@ -150,49 +150,43 @@ def synthesise(
     data.require(min_positives=k + 1)
     layout = data.layout
     count = balancing_size(data) if per_positive is None else per_positive
-    points = data.positives.select(
-        F.col(layout.id).alias("id"), vector(layout.features).alias("vector")
-    )
-    targets = points.selectExpr("id AS neighbour_id", "vector AS target")
-    choices = F.sort_array(F.collect_list(F.struct("neighbour_rank", "neighbour_id", "target")))
-    parents = (
-        nearest_neighbours(points, k, reach)
-        .join(_per_positive(data, targets), "neighbour_id")
-        .groupBy("id")
-        .agg(choices.alias("choices"))
-        .join(_per_positive(data, points), "id")
-    )
+    choices = _neighbour_choices(data, k, reach)
+    parents = choices.join(_per_positive(data, data.positives), layout.id)
 
     # A parent's draws are dealt out in chunks before they are expanded, so tasks stay even when a
     # few positives must each make millions of rows.
-    chunk = F.col("chunk")
+    chunk = F.col("_chunk")
     starts = F.sequence(F.lit(1).cast("long"), F.lit(max(count, 1)), F.lit(_DRAWS_PER_CHUNK))
     draws = F.sequence(chunk, F.least(chunk + (_DRAWS_PER_CHUNK - 1), F.lit(count)))
-    pick = uniform_index(k, seed, "smote neighbour", "id", "draw_id").cast("int")
+    pick = uniform_index(k, seed, "smote neighbour", layout.id, "draw_id").cast("int")
     between = [
-        f"vector[{i}] + gap * (target[{i}] - vector[{i}]) AS {quoted(name)}"
-        for i, name in enumerate(layout.features)
+        f"{x} + gap * (get(_target, {i}) - {x}) AS {x}"
+        for i, x in enumerate(map(quoted, layout.features))
     ]
     return (
-        parents.withColumn("chunk", F.explode(starts))
+        parents.withColumn("_chunk", F.explode(starts))
         .where(chunk <= count)
-        .repartition(task_count(data.spark, count * data.n_positives), "id", "chunk")
+        .repartition(task_count(data.spark, count * data.n_positives), layout.id, "_chunk")
         .withColumn("draw_id", F.explode(draws))
-        .withColumns(
-            {
-                "choice": F.element_at("choices", pick),
-                "gap": uniform(seed, "smote gap", "id", "draw_id"),
-            }
-        )
-        .select("id", "draw_id", "gap", "vector", "choice.*")
-        .selectExpr(
-            f"id AS {quoted(layout.id)}",
-            "draw_id",
-            "neighbour_id",
-            "gap",
-            *between,
-            f"1 AS {quoted(layout.label)}",
-        )
+        .select("*", F.inline(F.slice("_choices", pick, 1)))
+        .withColumn("gap", uniform(seed, "smote gap", layout.id, "draw_id"))
+        .selectExpr(quoted(layout.id), "draw_id", "neighbour_id", "gap", *between)
+        .withColumn(layout.label, F.lit(1))
+    )
+
+
+def _neighbour_choices(data: Labelled, k: int, reach: float) -> DataFrame:
+    """Per positive, ``_choices``: the id and features of its ``k`` nearest positives, in order."""
+    points = data.positives.select(
+        F.col(data.layout.id).alias("id"), vector(data.layout.features).alias("vector")
+    )
+    targets = points.selectExpr("id AS neighbour_id", "vector AS _target")
+    choices = F.sort_array(F.collect_list(F.struct("neighbour_rank", "neighbour_id", "_target")))
+    return (
+        nearest_neighbours(points, k, reach)
+        .join(_per_positive(data, targets), "neighbour_id")
+        .groupBy(F.col("id").alias(data.layout.id))
+        .agg(choices.alias("_choices"))
     )
 
 

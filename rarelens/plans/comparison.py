@@ -28,7 +28,7 @@ from rarelens.operators.curves import curve_areas
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.logistic import LogisticFit, coefficient_table
 from rarelens.operators.scoring import score_health
-from rarelens.plans.intake import load_and_profile
+from rarelens.plans.intake import load_csv, profile_rows
 from rarelens.plans.strategies import (
     STRATEGIES,
     check_strategies,
@@ -122,6 +122,18 @@ class Comparison:
         return {strategy: tuple(values) for strategy, *values in metrics}
 
 
+def compare_table(
+    df: DataFrame,
+    output: str,
+    seed: int = DEFAULT_SEED,
+    layout: Layout = PAYMENTS,
+    strategies: Sequence[str] = STRATEGIES,
+) -> DataFrame:
+    """From a labelled table to the leaderboard, with the opening profile stored beside it."""
+    data = profile_rows(df, output, layout)
+    return Comparison(data.spark, output).run(data, strategies, seed)
+
+
 def compare_csv(
     spark: SparkSession,
     csv_folder: str,
@@ -130,9 +142,8 @@ def compare_csv(
     layout: Layout = PAYMENTS,
     strategies: Sequence[str] = STRATEGIES,
 ) -> DataFrame:
-    """From a folder of CSV files to the leaderboard, with the opening profile stored beside it."""
-    data = load_and_profile(spark, csv_folder, output, layout)
-    return Comparison(spark, output).run(data, strategies, seed)
+    """``compare_table`` on a folder of CSV files."""
+    return compare_table(load_csv(spark, csv_folder, layout), output, seed, layout, strategies)
 
 
 def _check_fits(fits: Mapping[str, LogisticFit], must_converge: Sequence[str]) -> None:

@@ -1,10 +1,10 @@
-"""How well the plain and class-weighted fits went."""
+"""How well the fits went."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.frames import local_frame, rescanned
@@ -53,6 +53,19 @@ def fit_statistics(data: Labelled, strategies: Sequence[str] = WEIGHTINGS) -> Da
     return local_frame(data.spark, table, schema)
 
 
+def convergence_report(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> DataFrame:
+    """Per fit: whether it reached a unique finite optimum, in how many passes, and its deviance."""
+    table = [
+        (name, fit.train_rows, fit.converged, fit.passes, fit.deviance, fit.null_deviance)
+        for name, fit in fits.items()
+    ]
+    schema = (
+        "strategy string, train_rows bigint, converged boolean, passes int, deviance double, "
+        "null_deviance double"
+    )
+    return local_frame(spark, table, schema)
+
+
 def convergence_trace(
     data: Labelled, strategies: Sequence[str] = WEIGHTINGS, strict: bool = False
 ) -> DataFrame:

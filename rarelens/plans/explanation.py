@@ -16,7 +16,7 @@ from rarelens.operators import dependence
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.logistic import coefficient_table
 from rarelens.operators.scoring import Coefficients
-from rarelens.plans.intake import load_and_profile
+from rarelens.plans.intake import load_csv, profile_rows
 from rarelens.plans.strategies import fit_strategy
 from rarelens.session import concurrently
 from rarelens.sources.saved_models import MODELS_PER_SCAN, valid_models
@@ -35,19 +35,27 @@ def explain_csv(
     layout: Layout = PAYMENTS,
     detailed: str | None = None,
 ) -> DataFrame:
-    """From a folder of CSV files to the plain model's partial dependence on every feature.
+    """``explain_table`` on a folder of CSV files."""
+    return explain_table(load_csv(spark, csv_folder, layout), output, layout, detailed)
+
+
+def explain_table(
+    df: DataFrame, output: str, layout: Layout = PAYMENTS, detailed: str | None = None
+) -> DataFrame:
+    """From a labelled table to the plain model's partial dependence on every feature.
 
     Stores the opening profile, the model's ``coefficients``, the ten-point table that it returns
     (``partial_dependence``, as CSV) and a 100-point ``detailed_dependence`` on one feature, by
     default the first.
     """
-    data = load_and_profile(spark, csv_folder, output, layout)
-    features = layout.features
+    spark, features = df.sparkSession, layout.features
+    in_detail = dependence.chosen_features(features, [detailed or features[0]])
+    data = profile_rows(df, output, layout)
     fit, *grids = concurrently(
         spark,
         lambda: fit_strategy(data),
         lambda: dependence.usual_grids(data.rows, features, 10),
-        lambda: dependence.usual_grids(data.rows, [detailed or features[0]], 100),
+        lambda: dependence.usual_grids(data.rows, in_detail, 100),
     )
     overview, detail = dependence.dependence_on_grids(data.rows, features, fit.coefficients, grids)
     concurrently(

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 
+from rarelens.frames import lowercase_columns
 from rarelens.functions.columns import binary_label
 from rarelens.layout import PAYMENTS, Layout
 from rarelens.operators.labelled import Labelled, validate_rows
@@ -15,16 +14,15 @@ from rarelens.sources.csv_files import read_csv
 from rarelens.sources.stored import publish
 
 
-def load_and_profile(
-    spark: SparkSession, csv_folder: str, output: str, layout: Layout = PAYMENTS
-) -> Labelled:
-    """Read CSV files, store their ``profile`` and ``class_balance``, and return the usable rows.
+def load_csv(spark: SparkSession, csv_folder: str, layout: Layout = PAYMENTS) -> DataFrame:
+    """The rows of CSV files. They carry no ids, so ids follow file name and then line number."""
+    return read_csv(spark, csv_folder, layout.data_columns).withColumnRenamed("row_id", layout.id)
+
 
-    Files carry no ids, so a row is identified by its place: file name, then line number.
-    """
-    layout = dataclasses.replace(layout, id="row_id")
-    rows = read_csv(spark, csv_folder, layout.data_columns)
-    rows = rows.withColumn(layout.label, binary_label(layout.label))
+def profile_rows(df: DataFrame, output: str, layout: Layout = PAYMENTS) -> Labelled:
+    """Encode the label, store a ``profile`` and ``class_balance``, and return the usable rows."""
+    spark = df.sparkSession
+    rows = lowercase_columns(df).withColumn(layout.label, binary_label(layout.label))
     data, *_ = concurrently(
         spark,
         lambda: Labelled.of(rows, layout),

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.frames import local_frame, spread, union_all, union_tagged
-from rarelens.functions.columns import quoted
+from rarelens.functions.columns import metric_caption, quoted
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.operators import rebalance
-from rarelens.operators.curves import curves, ranking_metrics
+from rarelens.operators.curves import curve_areas, curves, ranking_metrics, thin_curves
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.logistic import LogisticFit, Mix, class_mix, fit_models
-from rarelens.operators.scoring import Coefficients, model_value, score_models
+from rarelens.operators.scoring import Coefficients, model_value, score_diagnostics, score_models
 from rarelens.session import concurrently
 
 WEIGHTINGS = ("base", "weight_down", "weight_up")
@@ -142,6 +142,24 @@ def strategy_curves(data: Labelled, fits: Mapping[str, LogisticFit]) -> DataFram
     return points.select(model_value(list(fits), "string").alias("strategy"), "*").drop("model")
 
 
+def chart_points(curve: DataFrame, label: str, every: int = 100) -> DataFrame:
+    """Thin ``strategy_curves`` for drawing; ``caption`` has the full curve's average precision."""
+    captions = (
+        curve.groupBy("strategy")
+        .agg(*curve_areas(F.col(label) == 1))
+        .withColumn("caption", metric_caption("strategy", "avg precision", "average_precision"))
+    )
+    # ``captions`` has one row per strategy.
+    return thin_curves(curve, every).join(F.broadcast(captions), "strategy")
+
+
+def strategy_score_diagnostics(data: Labelled, fits: Mapping[str, LogisticFit]) -> DataFrame:
+    """Each fit's mean probability on the original rows, and its missing and saturated scores."""
+    scored = score_rows(data, [fit.coefficients for fit in fits.values()])
+    health = score_diagnostics(scored, ["model"])
+    return health.withColumn("strategy", model_value(list(fits), "string")).drop("model")
+
+
 def evaluate_fits(test: Labelled, fits: Mapping, key: str = "strategy string") -> DataFrame:
     """One row per fit with its metrics on ``test``; ``key`` declares the column of fit names."""
     scored = score_rows(test, [fit.coefficients for fit in fits.values()])

@@ -45,7 +45,9 @@ def _compare_history(
     return comparison.run(labelled_payments(spark, folder), chosen, must_converge=must_converge)
 
 
-@returns("n_rows bigint, n_positives bigint, mean_prob double, average_precision double, auc double")
+@returns(
+    "n_rows bigint, n_positives bigint, mean_prob double, average_precision double, auc double"
+)
 def base_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """How well a plain model, fitted on the imbalanced history, ranks the frauds."""
     return _compare_history(spark, folder, ["base"]).withColumnRenamed("n_scored", "n_rows")
@@ -105,6 +107,27 @@ def strategy_curves(spark: SparkSession, folder: str) -> DataFrame:
     return strategies.strategy_curves(data, strategies.fit_strategies(data))
 
 
+@returns(
+    "strategy string, caption string, rank bigint, prob double, precision double, recall double, "
+    "fpr double"
+)
+def strategy_chart_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The six strategies' curves at every hundredth point, captioned for comparison charts."""
+    data = labelled_payments(spark, folder)
+    curve = strategies.strategy_curves(data, strategies.fit_strategies(data))
+    return strategies.chart_points(curve, PAYMENTS.label, every=100)
+
+
+@returns(
+    "strategy string, n_scores bigint, n_missing bigint, n_zero bigint, n_one bigint, "
+    "mean_prob double"
+)
+def strategy_score_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each strategy inflates the mean probability, and whether its scores saturate."""
+    data = labelled_payments(spark, folder)
+    return strategies.strategy_score_diagnostics(data, strategies.fit_strategies(data))
+
+
 @returns(
     "strategy string, test_rows bigint, test_positives bigint, coefficients array<double>, "
     "auc double, average_precision double"

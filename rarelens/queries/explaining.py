@@ -171,7 +171,9 @@ def undersampled_partial_dependence(spark: SparkSession, folder: str) -> DataFra
     return dependence.logit_dependence(kept.rows, FEATURES, fit.coefficients, ["amount"])
 
 
-@returns("model_name string, var_name string, low_prob double, high_prob double, influence_rank int")
+@returns(
+    "model_name string, var_name string, low_prob double, high_prob double, influence_rank int"
+)
 def feature_influence_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid saved model's features, ranked by how far they move the mean probability."""
     rows, terms = complete_payments(spark, folder), read_table(spark, folder, "model_terms")

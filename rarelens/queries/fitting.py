@@ -50,6 +50,15 @@ def fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.fit_statistics(labelled_payments(spark, folder))
 
 
+@returns(
+    "strategy string, train_rows bigint, converged boolean, passes int, deviance double, "
+    "null_deviance double"
+)
+def convergence_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each of the six strategies has a unique finite optimum, and its deviances."""
+    return diagnostics.convergence_report(spark, fit_strategies(labelled_payments(spark, folder)))
+
+
 @returns("strategy string, iteration int, deviance double, converged boolean")
 def fit_convergence_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Iteration by iteration, whether the plain and the weighted fit converge within 25."""

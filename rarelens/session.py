@@ -13,6 +13,15 @@ from pyspark.sql import SparkSession
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Settings that cannot be changed once the application runs.
+AT_START = {
+    "spark.ui.enabled": "false",
+    # Quicker than loopback TCP, which can also stall when Arrow data fills it in both directions.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+    # A job runs a few hundred small stages; the default cache would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,14 +41,7 @@ def runs_locally(spark: SparkSession) -> bool:
 
 def get_session(name: str = "rarelens") -> SparkSession:
     """Start or join a session, filling in ``DEFAULTS`` wherever ``spark-submit`` set nothing."""
-    spark = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        # Quicker than loopback TCP, which can also stall when Arrow data fills it both ways.
-        .config("spark.python.unix.domain.socket.enabled", os.name == "posix")
-        .config("spark.python.unix.domain.socket.dir", "/tmp")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(name).config(map=AT_START).getOrCreate()
     defaults = dict(DEFAULTS)
     if runs_locally(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -59,8 +59,8 @@ class StoredTable:
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch of the writing stream, or a later one, is stored."""
-        latest = next((c for c in reversed(self._all_commits()) if self._is_complete(c)), None)
-        return latest is not None and latest.batch is not None and latest.batch >= batch
+        later = (c for c in self._all_commits() if c.batch is not None and c.batch >= batch)
+        return any(map(self._is_complete, later))
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not affect the returned DataFrame."""

@@ -34,7 +34,7 @@ def start_scoring(
     keep: Sequence[str] = (),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each id's ``logit`` and ``prob`` exactly once. An invalid model raises at the start."""
+    """Append each id's ``logit`` and ``prob`` exactly once. An invalid model raises at once."""
     coefficients = load_model(terms, layout.features, model_name)
     table = scores(feed.sparkSession, output)
     # Scoring comes first, so that only the narrow result is shuffled to find copies.

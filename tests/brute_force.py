@@ -1,6 +1,7 @@
 """Plain single-machine versions of the computations, and helpers to compare results with them."""
 
 import math
+import sys
 
 import duckdb
 import numpy as np
@@ -8,12 +9,20 @@ import pandas as pd
 import pyarrow as pa
 
 from rarelens import INTERCEPT, PAYMENTS
+from rarelens.queries import catalogue
 from rarelens.queries.loading import CSV_INGEST_JOB_SQL
 from rarelens.sources.tables import SCHEMAS
 
 FEATURES = list(PAYMENTS.features)
 TERMS = [INTERCEPT, *FEATURES]
 
+# The plain SQL statement of each query that has one.
+STATEMENTS = {
+    name: statement
+    for name, query in catalogue().items()
+    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+
 
 def run_sql(folder, statement):
     with duckdb.connect() as database:

@@ -1,9 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from rarelens.queries import catalogue
+from rarelens.session import AT_START
 from tests import awkward_tables
 
 
@@ -13,7 +17,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
+        .config(map=AT_START)
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -43,6 +48,25 @@ def many_slices(settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture(scope="module")
+def start_queries():
+    """Start queries side by side, since each alone leaves most cores idle on small tables.
+
+    Returns a future per name, which gives the result as an Arrow table.
+    """
+
+    def run(query, session, folder):
+        result = query(session, folder)
+        assert result.schema.simpleString() == StructType.fromDDL(query.schema).simpleString()
+        return result.toArrow()
+
+    pool, queries = ThreadPoolExecutor(4), catalogue()
+    yield lambda session, folder, names: {
+        name: pool.submit(run, queries[name], session, folder) for name in names
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,34 +1,23 @@
 """Every query that has a plain SQL statement returns what DuckDB computes from it."""
 
-import sys
-
 import pytest
-from pyspark.sql.types import StructType
 
-from rarelens.queries import catalogue
-from tests.brute_force import assert_same_rows, run_sql
+from tests.brute_force import STATEMENTS, assert_same_rows, run_sql
 
-QUERIES = catalogue()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
 
-
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert result.schema.simpleString() == StructType.fromDDL(QUERIES[name].schema).simpleString()
-    expected = run_sql(folder, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
+@pytest.fixture(scope="module", params=["small_tables", "awkward"])
+def started(request, spark, start_queries):
+    folder, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "awkward":
+        # Many partitions and no automatic broadcasts, as with large tables.
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return folder, start_queries(session, folder, STATEMENTS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_payment_tables(spark, small_tables, name):
-    check(spark, name, small_tables)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_in_many_slices(spark, awkward, many_slices, name):
-    check(spark, name, awkward)
+def test_query_equals_its_statement(started, name):
+    folder, results = started
+    expected = run_sql(folder, STATEMENTS[name])
+    assert expected.num_rows > 0
+    assert_same_rows(results[name].result(), expected)

@@ -45,14 +45,15 @@ def tables():
 
 
 @pytest.fixture(scope="module")
-def no_payments(tables, tmp_path_factory):
+def no_payments(spark, tables, tmp_path_factory, start_queries):
     kept = {name: tables[name] for name in ("model_terms", "what_if_requests")}
-    return awkward_tables.write(kept, tmp_path_factory.mktemp("no_payments"))
+    folder = awkward_tables.write(kept, tmp_path_factory.mktemp("no_payments"))
+    return start_queries(spark, folder, QUERIES)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_without_payments(spark, no_payments, name):
-    assert row_count(spark, name, no_payments) == ROWS_WITHOUT_PAYMENTS.get(name, 0)
+def test_without_payments(no_payments, name):
+    assert no_payments[name].result().num_rows == ROWS_WITHOUT_PAYMENTS.get(name, 0)
 
 
 @pytest.mark.parametrize("label", [0, 1])
