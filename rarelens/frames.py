@@ -80,8 +80,10 @@ def sized_side(lookup: DataFrame, n_rows: int, width: int) -> DataFrame:
     return F.broadcast(lookup) if small else lookup.hint("merge")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a table with one row per key to ``rows``, where one key may be very common.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table with one row per key to ``rows``, where one key may be very common.
 
     A small lookup is broadcast and ``rows`` stay in place. A large one goes through a sort-merge
     join, whose oversized partitions adaptive execution splits.
@@ -89,7 +91,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     renamed = {key: f"_lookup_{key}" for key in keys}
     side = broadcast_if_small(lookup.withColumnsRenamed(renamed))
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(side, matches).drop(*renamed.values())
+    return rows.join(side, matches, how).drop(*renamed.values())
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:

@@ -11,22 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarelens.frames import join_lookup
 from rarelens.functions.columns import share
 from rarelens.operators.ordering import running_totals
 from rarelens.sources.scratch import materialise
 
-# Bins per unit of log(1 + |score|), tried in turn; None stands for the scores themselves.
-RESOLUTIONS = (2**11, 2**17, None)
+# Histogram bins per unit of log(1 + |score|).
+RESOLUTION = 2048
 
 _SUMMED_TERMS = 32
 
 
-def _tally(scored: DataFrame, level: Column, label: str, by: Sequence[str], *more) -> DataFrame:
-    """Per group and ``level``, highest first: ``p`` and ``n`` with running sums and totals."""
-    counts = scored.groupBy(*by, F.nanvl(level, F.lit(None)).alias("level")).agg(
+def _tally(
+    scored: DataFrame, levels: Sequence[str], label: str, by: Sequence[str], *more: Column
+) -> DataFrame:
+    """Per group and level, highest first: ``p`` and ``n`` with their running sums and totals."""
+    keys = [F.nanvl(level, F.lit(None)).alias(level) for level in levels]
+    counts = scored.groupBy(*by, *keys).agg(
         F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"), *more
     )
-    return running_totals(counts, [F.col("level").desc_nulls_last()], ["p", "n"], by)
+    return running_totals(counts, list(map(F.desc_nulls_last, levels)), ["p", "n"], by)
 
 
 def _precision_sum(fp: Column) -> Column:
@@ -65,7 +69,7 @@ def tie_order_bounds(
     size = F.col("p") + F.col("n")
     areas = [F.sum(name).alias(name) for name in ("ap_worst", "ap_best", "auc_worst", "auc_best")]
     return (
-        _area_shares(_tally(scored, F.col(score), label, by))
+        _area_shares(_tally(scored, [score], label, by))
         .groupBy(*by)
         .agg(F.sum(F.when(size > 1, size).otherwise(0)).alias("n_tied"), *areas)
     )
@@ -77,36 +81,41 @@ def approximate_metrics(
     """AUC and average precision from a histogram of the scores; no row is shuffled or sorted.
 
     The best and worst order within the bins enclose the true values, and the midpoint is returned.
-    If the bins (real ties aside) leave more than ``tolerance`` of doubt, finer ones are used.
+    ``max_error`` is the doubt that the bins leave, real ties aside. If it exceeds ``tolerance``, a
+    second pass opens up the bins that cause more than their share of it, which is always enough.
     """
     value = F.col(score)
+    binned = scored.withColumn("_bin", F.rint(F.signum(value) * F.log1p(F.abs(value)) * RESOLUTION))
     mixed = (F.min(value) < F.max(value)).alias("mixed")
+    bins = _area_shares(_tally(binned, ["_bin"], label, by, mixed))
+    metrics = materialise(_midpoints(bins, by))
+    if metrics.where(F.col("max_error") > tolerance).isEmpty():
+        return metrics
+
+    too_vague = F.greatest(_doubt("auc"), _doubt("ap")) > tolerance * share("p", "total_p")
+    opened = bins.where(too_vague).select(*by, "_bin", F.lit(True).alias("_open"))
+    finer = join_lookup(binned, opened, [*by, "_bin"], "left")
+    finer = finer.withColumn("_exact", F.when(F.col("_open"), value))
+    return _midpoints(_area_shares(_tally(finer, ["_bin", "_exact"], label, by, mixed)), by)
+
+
+def _doubt(area: str) -> Column:
+    """How far the order within a bin can move an area from its midpoint."""
+    return F.when(F.col("mixed"), (F.col(f"{area}_best") - F.col(f"{area}_worst")) / 2)
 
+
+def _midpoints(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     def midpoint(area: str) -> Column:
         middle = F.sum(F.col(f"{area}_worst") + F.col(f"{area}_best")) / 2
         return F.when(middle > 1, 1.0).otherwise(middle)
 
-    def doubt(area: str) -> Column:
-        return F.sum(F.when(F.col("mixed"), F.col(f"{area}_best") - F.col(f"{area}_worst"))) / 2
-
-    for resolution in RESOLUTIONS:
-        level = value
-        if resolution is not None:
-            level = F.rint(F.signum(value) * F.log1p(F.abs(value)) * resolution)
-        metrics = materialise(
-            _area_shares(_tally(scored, level, label, by, mixed))
-            .groupBy(*by)
-            .agg(
-                F.sum("p").alias("n_positives"),
-                F.sum("n").alias("n_negatives"),
-                midpoint("auc").alias("auc"),
-                midpoint("ap").alias("average_precision"),
-                F.greatest(doubt("auc"), doubt("ap"), F.lit(0.0)).alias("max_error"),
-            )
-        )
-        if metrics.where(F.col("max_error") > tolerance).isEmpty():
-            break
-    return metrics
+    return bins.groupBy(*by).agg(
+        F.sum("p").alias("n_positives"),
+        F.sum("n").alias("n_negatives"),
+        midpoint("auc").alias("auc"),
+        midpoint("ap").alias("average_precision"),
+        F.greatest(F.sum(_doubt("auc")), F.sum(_doubt("ap")), F.lit(0.0)).alias("max_error"),
+    )
 
 
 def recall_thresholds(
@@ -121,12 +130,12 @@ def recall_thresholds(
     A cut-off flags every row at or above it; a null score is never flagged but its positive still
     counts as missed. Groups without positives give no rows, and unreachable targets give nulls.
     """
-    tp, level = F.col("running_p"), F.col("level")
+    tp, level = F.col("running_p"), F.col(score)
     flagged = tp + F.col("running_n")
     wanted = F.col("target_pct") * F.col("total_p")
     crosses_target = (100 * tp >= wanted) & (100 * (tp - F.col("p")) < wanted)
     return (
-        _tally(scored, F.col(score), label, by)
+        _tally(scored, [score], label, by)
         .where("p > 0")
         .withColumn("target_pct", F.explode(F.lit(list(target_pcts))))
         .where(crosses_target)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextvars
-import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -16,8 +15,6 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 # Settings that cannot be changed once the application runs.
 AT_START = {
     "spark.ui.enabled": "false",
-    # Quicker than loopback TCP, which can also stall when Arrow data fills it in both directions.
-    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     # A job runs a few hundred small stages; the default cache would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

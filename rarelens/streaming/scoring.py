@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,22 @@ _HOURLY_SCHEMA = (
 )
 
 
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's first row. Rows with one id must be copies.
+
+    Streaming ``dropDuplicates`` has no map-side step, so a flood of copies would all reach one
+    task. They are thinned out beforehand, to one per Arrow batch; only the ids enter Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        keep = np.zeros(len(ids), bool)
+        keep[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(keep)
+
+    return stream.where(first_in_batch.asNondeterministic()(id_column)).dropDuplicates([id_column])
+
+
 def scores(spark: SparkSession, output: str, schema: str | None = None) -> StoredTable:
     """The table that ``start_scoring`` appends to."""
     return StoredTable(spark, f"{output}/scores", schema=schema)
@@ -39,7 +57,7 @@ def start_scoring(
     table = scores(feed.sparkSession, output)
     # Scoring comes first, so that only the narrow result is shuffled to find copies.
     scored = score(feed, layout.features, coefficients).select(layout.id, *keep, "logit", "prob")
-    fresh = scored.dropDuplicates([layout.id])
+    fresh = first_arrivals(scored, layout.id)
     return sinks.for_each_batch(fresh, output, lambda df, i: sinks.upsert(df, i, table), every)
 
 
@@ -63,7 +81,7 @@ def start_score_watch(
     """
     hours = F.col(seconds) / 3600
     event_hour = F.when((hours >= -(2.0**63)) & (hours < 2.0**63), F.floor(hours))
-    arrivals = feed.dropDuplicates([layout.id]).withColumn("event_hour", event_hour)
+    arrivals = first_arrivals(feed, layout.id).withColumn("event_hour", event_hour)
     scored = for_valid_models(
         terms,
         layout.features,

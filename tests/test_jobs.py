@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rarelens import PAYMENTS, ConvergenceError, Layout, cli
@@ -125,6 +126,23 @@ def test_a_restart_redoes_only_what_was_not_finished(spark, tmp_path, monkeypatc
     assert len(fitted) == 3 and set(tmp_path.rglob("*")) == files
 
 
+def test_retried_tasks_change_no_result(spark, many_slices, settings, tmp_path):
+    def fail_midway_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor went away")
+            yield batch
+
+    def leaderboard(rows, name):
+        board = Comparison(spark, str(tmp_path / name)).run(Labelled.of(rows, LAYOUT))
+        return np.array(board.orderBy("strategy")["train_rows", "auc", "mean_prob"].collect())
+
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
+    steady = frame(spark, sample()).coalesce(2)
+    flaky = steady.mapInArrow(fail_midway_once, steady.schema)
+    np.testing.assert_allclose(leaderboard(flaky, "flaky"), leaderboard(steady, "steady"), 1e-12)
+
+
 def test_results_for_other_rows_are_not_reused(spark, tmp_path):
     results, rows = Comparison(spark, str(tmp_path)), sample()
     before = results.run(Labelled.of(frame(spark, rows), LAYOUT), ["base", "weight_up"]).first()

@@ -83,6 +83,15 @@ def test_scoring(spark, site, settings):
     site.check(scoring.scores(spark, site.output).read(), "stream_scoring")
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, site):
+    site.land("txn_feed", TABLES["txn_feed"][:1] * 25_000, 0)
+    feed = site.stream("txn_feed")
+    query = scoring.start_scoring(feed, PAYMENTS, site.terms, "champion", site.output)
+    query.awaitTermination()
+    assert scoring.scores(spark, site.output).read().count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 2
+
+
 def test_score_watch(spark, site):
     def start():
         return scoring.start_score_watch(site.stream("txn_feed"), PAYMENTS, site.terms, site.output)
