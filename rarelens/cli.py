@@ -18,34 +18,43 @@ from rarelens.plans.intake import load_csv
 from rarelens.plans.strategies import STRATEGIES
 from rarelens.queries import catalogue
 from rarelens.session import get_session
+from rarelens.sources.csv_files import first_header
 from rarelens.sources.scratch import scratch_scope
 from rarelens.sources.stored import publish
 from rarelens.streaming import csv_landing
 
 
-def _layout(args: argparse.Namespace) -> Layout:
-    return Layout(args.features, args.label, args.parquet_id or "row_id")
+def _layout(spark: SparkSession, args: argparse.Namespace) -> Layout:
+    id_column = args.parquet_id or "row_id"
+    if not args.by_position:
+        return Layout(args.features, args.label, id_column)
+    if args.parquet_id:
+        return Layout.by_position(spark.read.parquet(args.input).columns, args.label, id_column)
+    return Layout.by_position(first_header(spark, args.input), args.label, id_column)
 
 
-def _rows(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _input(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Layout]:
+    layout = _layout(spark, args)
     if args.parquet_id:
-        return spark.read.parquet(args.input)
-    return load_csv(spark, args.input, _layout(args))
+        return spark.read.parquet(args.input), layout
+    return load_csv(spark, args.input, layout), layout
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    rows = _rows(spark, args)
-    board = compare_table(rows, args.output, args.seed, _layout(args), args.strategies)
+    rows, layout = _input(spark, args)
+    board = compare_table(rows, args.output, args.seed, layout, args.strategies)
     shown = board.select("strategy", "train_rows", "converged", "auc", "average_precision")
     return shown.orderBy("average_precision", ascending=False)
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return explain_table(_rows(spark, args), args.output, _layout(args), args.detailed)
+    rows, layout = _input(spark, args)
+    return explain_table(rows, args.output, layout, args.detailed)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    loading = csv_landing.start_ingest(spark, args.input, args.output, _layout(args), args.every)
+    layout = _layout(spark, args)
+    loading = csv_landing.start_ingest(spark, args.input, args.output, layout, args.every)
     loading.awaitTermination()
     return csv_landing.quarantine(spark, args.output).read().groupBy("reason").count()
 
@@ -63,7 +72,11 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("input", help="a CSV file with a header, or a folder of them")
         command.add_argument("output", help="folder for the results; may be used again")
-        command.add_argument(
+        features = command.add_mutually_exclusive_group()
+        features.add_argument(
+            "--by-position", action="store_true", help="take the columns before the label"
+        )
+        features.add_argument(
             "--features",
             nargs="+",
             type=str.lower,

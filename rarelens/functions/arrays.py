@@ -11,8 +11,3 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
-
-
-def unpack(packed: pa.Scalar, dtype: type = np.float64) -> np.ndarray:
-    """A read-only view of the numbers that ``ndarray.tobytes`` put into a binary value."""
-    return np.frombuffer(packed.as_buffer(), dtype)

@@ -11,6 +11,19 @@ import numpy as np
 NODE = np.dtype([("axis", np.int32), ("cut", np.float64), ("left", np.int64)])
 CELL = (0, 0.0, -1)
 
+_DISTANCES_AT_ONCE = 2**20
+
+
+def point_type(width: int) -> np.dtype:
+    """A point with the ``radius`` beyond which it need not look for neighbours."""
+    return np.dtype([("id", np.int64), ("radius", np.float64), ("vector", np.float64, (width,))])
+
+
+def as_points(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    points = np.empty(len(ids), point_type(vectors.shape[1]))
+    points["id"], points["radius"], points["vector"] = ids, np.inf, vectors
+    return points
+
 
 def split_sample(sample: np.ndarray, per_cell: int) -> np.ndarray:
     """Halve a sample along its widest axis until the parts hold ``per_cell`` points or fewer."""
@@ -41,54 +54,59 @@ def descend(nodes: np.ndarray, start: np.ndarray, points: np.ndarray) -> np.ndar
 
 
 def cells_in_reach(
-    nodes: np.ndarray, root: int, points: np.ndarray, reach: np.ndarray
+    nodes: np.ndarray, root: int, points: np.ndarray, reach: float
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell that some points come within their ``reach`` of, with those points' indices."""
+    """Each cell that some points come within ``reach`` times their radius of, with those points."""
+    limit = points["radius"] * reach * (1 + 1e-12)
     pending = [(root, np.arange(len(points)))]
     while pending:
         node, members = pending.pop()
         axis, cut, left = nodes[node]
         if left < 0:
-            yield int(node), members
+            yield int(node), points[members]
             continue
-        beyond = points[members, axis] - cut
-        sides = members[beyond <= reach[members]], members[-beyond <= reach[members]]
+        beyond = points["vector"][members, axis] - cut
+        sides = members[beyond <= limit[members]], members[-beyond <= limit[members]]
         pending += [(left + side, near) for side, near in enumerate(sides) if len(near)]
 
 
-def nearest(
-    ids: np.ndarray,
-    points: np.ndarray,
-    radius: np.ndarray,
-    host_ids: np.ndarray,
-    hosts: np.ndarray,
-    k: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def nearest(points: np.ndarray, hosts: np.ndarray, k: int) -> dict[str, np.ndarray]:
     """Each point's ``k`` nearest other hosts within its radius, by distance and then id.
 
-    Returns point indices, host ids and distances. A matrix product shortlists hosts, with room for
-    its rounding error; the shortlist is then measured term by term, so that a pair's distance is
-    the same number in whichever block it is found.
+    The columns ``id``, ``neighbour_id`` and ``distance`` come in the order of ``points``.
     """
-    origin = np.median(hosts, axis=0)
-    a, b = points - origin, hosts - origin
-    a_norm, b_norm = (a * a).sum(axis=1), (b * b).sum(axis=1)
-    rough = a @ (-2 * b.T)
-    rough += b_norm
-    limit = radius**2
-    if len(hosts) > k + 1:
-        # One place more than k, as a point may meet itself among the hosts.
-        limit = np.fmin(limit, np.partition(rough, k, axis=1)[:, k] + a_norm)
-    slack = 1e-10 * (np.abs(limit) + a_norm)
-    index, host = np.nonzero(~(rough > (limit - a_norm + slack)[:, None]))
+    step = max(1, _DISTANCES_AT_ONCE // len(hosts))
+    with np.errstate(all="ignore"):
+        pieces = [_best_pairs(points[i : i + step], hosts, k) for i in range(0, len(points), step)]
+    return dict(zip(("id", "neighbour_id", "distance"), map(np.concatenate, zip(*pieces))))
+
 
+def _best_pairs(points: np.ndarray, hosts: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    index, host = _shortlist(points, hosts, k)
+    # Summed term by term, a pair's distance is the same number in whichever block it is found.
     squared = np.zeros(len(index))
-    for axis in range(points.shape[1]):
-        squared += (points[index, axis] - hosts[host, axis]) ** 2
-    distance, found = np.sqrt(squared), host_ids[host]
+    for own, other in zip(points["vector"].T, hosts["vector"].T):
+        squared += (own[index] - other[host]) ** 2
+    ids, found, distance = points["id"][index], hosts["id"][host], np.sqrt(squared)
 
     order = np.lexsort((found, distance, index))
-    order = order[((found != ids[index]) & (distance <= radius[index]))[order]]
+    order = order[((found != ids) & (distance <= points["radius"][index]))[order]]
     place = np.arange(len(order)) - np.searchsorted(index[order], index[order])
     best = order[place < k]
-    return index[best], found[best], distance[best]
+    return ids[best], found[best], distance[best]
+
+
+def _shortlist(points: np.ndarray, hosts: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Index pairs that may be among the nearest, by a matrix product with room for its rounding."""
+    origin = np.median(hosts["vector"], axis=0)
+    a, b = points["vector"] - origin, hosts["vector"] - origin
+    a_norm = (a * a).sum(axis=1)
+    rough = a @ (-2 * b.T)
+    rough += (b * b).sum(axis=1)
+    limit = points["radius"] ** 2
+    if len(hosts) > k + 1:
+        # One place more than k, as a point may meet itself among the hosts.
+        limit = np.fmin(limit, np.partition(rough, k, axis=1)[:, k] + a_norm)
+    slack = 1e-10 * (np.abs(limit) + a_norm)
+    # Negated, so that pairs whose rough distance overflowed to NaN stay on the list.
+    return np.nonzero(~(rough > (limit - a_norm + slack)[:, None]))

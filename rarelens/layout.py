@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 INTERCEPT = "(Intercept)"
 
+# Columns that operators put beside the features, and that a feature therefore cannot be called.
+RESERVED_NAMES = frozenset(
+    "weight weight_down weight_up copies part draw_id repeat_no neighbour_id gap is_synthetic "
+    "row_number group_rows model logit odds prob label status action verdict".split()
+)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -27,6 +34,16 @@ class Layout:
             raise ValueError(f"a column may play only one role: {self.columns}")
         if any("." in name or "`" in name for name in self.columns):
             raise ValueError(f"column names may hold no dots or backticks: {self.columns}")
+        if taken := [x for x in self.features if x.lower() in RESERVED_NAMES or x.startswith("_")]:
+            raise ValueError(f"rename the features {taken}; operators add columns with such names")
+
+    @classmethod
+    def by_position(cls, columns: Sequence[str], label: str = "class", id: str = "id") -> Layout:
+        """Take the columns before the label, except the id, as features. Names are lower-cased."""
+        names, label, id = [name.lower() for name in columns], label.lower(), id.lower()
+        if label not in names:
+            raise ValueError(f"there is no label column {label!r} among {names}")
+        return cls(tuple(name for name in names[: names.index(label)] if name != id), label, id)
 
     @property
     def data_columns(self) -> tuple[str, ...]:

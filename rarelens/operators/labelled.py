@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.errors import ClassBalanceError
@@ -22,9 +22,13 @@ def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.where(all_finite(features))
 
 
+def is_usable(layout: Layout) -> Column:
+    """Whether a row can be trained on: it is complete and labelled with the number 0 or 1."""
+    return F.col(layout.label).isin(0, 1) & all_finite(layout.features)
+
+
 def usable_rows(df: DataFrame, layout: Layout) -> DataFrame:
-    """The rows that can be trained on: complete, and labelled with the number 0 or 1."""
-    return complete_rows(df.where(F.col(layout.label).isin(0, 1)), layout.features)
+    return df.where(is_usable(layout))
 
 
 def validate_rows(df: DataFrame, layout: Layout) -> DataFrame:

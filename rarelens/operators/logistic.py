@@ -74,6 +74,11 @@ class LogisticFit:
         """The deviance of the intercept-only model with the same weights."""
         return _null_deviance(self.class_weight)
 
+    @property
+    def aic(self) -> float | None:
+        """Akaike's criterion, taking row weights as counts. Class weights leave it undefined."""
+        return self.deviance + 2 * len(self.terms) if self.class_weight == self.class_rows else None
+
     def require_converged(self, name: str = "the model") -> LogisticFit:
         if not self.converged:
             raise ConvergenceError(f"{name} has no unique finite optimum ({self.passes} passes)")

@@ -4,8 +4,8 @@
    answered by a lookup, so a burst of identical rows causes no skew.
 2. Samples cut the space into k-d cells of bounded size, until real counts confirm the sizes.
 3. Each point searches its own cell, which bounds the distance to its k-th neighbour.
-4. Points visit only the other cells within that distance: an equi-join of packed blocks, which
-   yields at most ``k`` candidates per visit. A window keeps the best ``k``.
+4. Points visit only the other cells within that distance, by one shuffle on the cell. A visit
+   yields at most ``k`` candidates, and a window keeps each point's best ``k``.
 
 Where a few features dominate the distance, most points never leave their cell. Where none does,
 exact search has to compare nearly everything, but still does so block by block.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rarelens.frames import local_frame, sized_side
 from rarelens.functions import geometry
-from rarelens.functions.arrays import as_matrix, unpack
+from rarelens.functions.arrays import as_matrix
 from rarelens.functions.draws import uniform
 from rarelens.sources.scratch import materialise, materialise_and_measure
 
@@ -36,10 +36,10 @@ MAX_CELLS = 2**20
 
 _SAMPLES_PER_CELL = 32
 _MAX_FAN_OUT = 1024
-_DISTANCES_AT_ONCE = 2**21
+_VISITS_AT_ONCE = 32
 
 _CANDIDATES = "group bigint, id bigint, neighbour_id bigint, distance double"
-_BLOCK = "group bigint, cell bigint, ids binary, points binary, radius binary"
+_BLOCK = "group bigint, cell bigint, visiting boolean, width bigint, points binary"
 _FOUND = "found array<struct<id: bigint, neighbour_id: bigint, distance: double>>"
 
 # The groups too large for one cell, sorted, and the nodes of their k-d trees. The i-th group's root
@@ -157,7 +157,7 @@ def _split_cells(placed: DataFrame, cells: list, cell_rows: int, attempt: int) -
 
     rates = [(cell, rate(size)) for cell, size in cells]
     rates = local_frame(placed.sparkSession, rates, "cell bigint, rate double")
-    sample = placed.join(F.broadcast(rates), "cell").where(
+    sample = placed.join(sized_side(rates, len(cells), 2), "cell").where(
         uniform(attempt, "cell sample", "id") < F.col("rate")
     )
     return sorted(sample.groupBy("cell").applyInArrow(split, "cell bigint, nodes binary").collect())
@@ -191,77 +191,63 @@ def _place(sites: DataFrame, partition: Broadcast[_Partition]) -> DataFrame:
     return sites.withColumn("cell", cell_of("group", "vector"))
 
 
-def _search(ids, points, radius, host_ids, hosts, k):
-    """``geometry.nearest`` in pieces whose distance matrix stays small."""
-    step, found = max(1, _DISTANCES_AT_ONCE // len(hosts)), []
-    with np.errstate(all="ignore"):
-        for start in range(0, len(ids), step):
-            part = slice(start, start + step)
-            index, *rest = geometry.nearest(
-                ids[part], points[part], radius[part], host_ids, hosts, k
-            )
-            found.append((index + start, *rest))
-    return map(np.concatenate, zip(*found))
-
-
 def _search_own_cells(placed: DataFrame, k: int) -> DataFrame:
-    """One row per cell: its packed points, their search radii and the neighbours found inside."""
+    """One row per cell: its packed points with their search radii, and the neighbours ``found``."""
 
     def search(cell: pa.Table) -> pa.Table:
-        ids, points = cell["id"].to_numpy(), as_matrix(cell["vector"])
-        radius = np.full(len(ids), np.inf)
-        index, found, distance = _search(ids, points, radius, ids, points, k)
-        if len(ids) > k:
-            radius = distance[k - 1 :: k]
-        pairs = pa.record_batch({"id": ids[index], "neighbour_id": found, "distance": distance})
-        return pa.table(
-            {
-                "group": cell["group"][:1],
-                "cell": cell["cell"][:1],
-                "ids": [ids.tobytes()],
-                "points": [points.tobytes()],
-                "radius": [radius.tobytes()],
-                "found": pa.ListArray.from_arrays([0, len(pairs)], pairs.to_struct_array()),
-            }
-        )
-
-    placed = placed.select("group", "cell", "id", "vector")
-    return placed.groupBy("group", "cell").applyInArrow(search, f"{_BLOCK}, {_FOUND}")
-
+        points = geometry.as_points(cell["id"].to_numpy(), as_matrix(cell["vector"]))
+        found = geometry.nearest(points, points, k)
+        if len(points) > k:
+            points["radius"] = found["distance"][k - 1 :: k]
+        pairs = pa.record_batch(found).to_struct_array()
+        block = _block(cell["group"][0].as_py(), cell["cell"][0].as_py(), points, visiting=False)
+        return pa.table(block | {"found": pa.ListArray.from_arrays([0, len(pairs)], pairs)})
 
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return (row for batch in batches for row in zip(*batch.columns))
-
-
-def _unpack_points(ids: pa.Scalar, points: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    numbers = unpack(ids, np.int64)
-    return numbers, unpack(points).reshape(len(numbers), -1)
+    cells = placed.select("group", "cell", "id", "vector").groupBy("group", "cell")
+    return cells.applyInArrow(search, f"{_BLOCK}, {_FOUND}")
 
 
 def _search_other_cells(
     cells: DataFrame, partition: Broadcast[_Partition], k: int, reach: float
 ) -> DataFrame:
-    """Send points to the other cells within their reach, and search there."""
+    """Send points to the other cells within their reach, and search there.
+
+    A cell's visitors are sorted behind it and stream past, so a task holds one cell and a few
+    blocks of visitors, however many there are.
+    """
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         large_groups, nodes = partition.value
-        for group, home, *block, radius in _rows_of(batches):
-            (ids, points), radius = _unpack_points(*block), unpack(radius)
-            root = int(_roots(large_groups, group.as_py()))
-            padded = radius * reach * (1 + 1e-12)
-            for cell, near in geometry.cells_in_reach(nodes, root, points, padded):
-                if cell != home.as_py():
-                    packed = [[values[near].tobytes()] for values in (ids, points, radius)]
-                    yield pa.record_batch([[group.as_py()], [cell], *packed], names=block_columns)
+        for (group, home), points in _read_blocks(batches):
+            root = int(_roots(large_groups, group))
+            for cell, near in geometry.cells_in_reach(nodes, root, points, reach):
+                if cell != home:
+                    yield pa.record_batch(_block(group, cell, near, visiting=True))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group, _, ids, points, radius, *hosts in _rows_of(batches):
-            ids, points = _unpack_points(ids, points)
-            index, *found = _search(ids, points, unpack(radius), *_unpack_points(*hosts), k)
-            columns = [np.full(len(index), group.as_py()), ids[index], *found]
-            yield pa.record_batch(columns, names=["group", "id", "neighbour_id", "distance"])
-
-    block_columns = ["group", "cell", "ids", "points", "radius"]
-    visitors = cells.select(*block_columns).mapInArrow(route, _BLOCK)
-    hosts = cells.selectExpr("group", "cell", "ids AS host_ids", "points AS host_points")
-    return visitors.join(hosts.hint("merge"), ["group", "cell"]).mapInArrow(search, _CANDIDATES)
+        for (group, _), blocks in itertools.groupby(_read_blocks(batches), lambda block: block[0]):
+            _, hosts = next(blocks)
+            while visitors := [points for _, points in itertools.islice(blocks, _VISITS_AT_ONCE)]:
+                found = geometry.nearest(np.concatenate(visitors), hosts, k)
+                yield pa.record_batch({"group": np.full(len(found["id"]), group)} | found)
+
+    hosts = cells.drop("found")
+    return (
+        hosts.unionByName(hosts.mapInArrow(route, _BLOCK))
+        .repartition("group", "cell")
+        .sortWithinPartitions("group", "cell", "visiting")
+        .mapInArrow(search, _CANDIDATES)
+    )
+
+
+def _block(group: int, cell: int, points: np.ndarray, visiting: bool) -> dict[str, list]:
+    """Many points as the columns of one row, which is far cheaper to shuffle than a row each."""
+    place = {"group": [group], "cell": [cell], "visiting": [visiting]}
+    return place | {"width": [points["vector"].shape[1]], "points": [points.tobytes()]}
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            points = np.frombuffer(row["points"], geometry.point_type(row["width"]))
+            yield (row["group"], row["cell"]), points

@@ -44,9 +44,10 @@ EXACTLY_BALANCED = ("weight_down", "weight_up", "oversample", "undersample")
 LEADERBOARD_SCHEMA = (
     "strategy string, finished_in_run int, run_folder string, fingerprint string, "
     "train_rows bigint, train_negatives bigint, train_positives bigint, "
-    "negatives_weight double, positives_weight double, converged boolean, "
-    "coefficients array<double>, n_scored bigint, n_positives bigint, n_missing bigint, "
-    "n_zero bigint, n_one bigint, mean_prob double, auc double, average_precision double"
+    "negatives_weight double, positives_weight double, converged boolean, deviance double, "
+    "null_deviance double, aic double, coefficients array<double>, "
+    "n_scored bigint, n_positives bigint, n_missing bigint, n_zero bigint, n_one bigint, "
+    "mean_prob double, auc double, average_precision double"
 )
 _BALANCE_SCHEMA = "strategy string, class int, n_rows bigint, n_added bigint, total_weight double"
 
@@ -155,8 +156,8 @@ def _check_fits(fits: Mapping[str, LogisticFit], must_converge: Sequence[str]) -
 
 
 def _fit_facts(fit: LogisticFit) -> tuple:
-    class_rows = map(round, fit.class_rows)
-    return (fit.train_rows, *class_rows, *fit.class_weight, fit.converged, fit.coefficients)
+    training = (fit.train_rows, *map(round, fit.class_rows), *fit.class_weight)
+    return (*training, fit.converged, fit.deviance, fit.null_deviance, fit.aic, fit.coefficients)
 
 
 def _training_balance(data: Labelled, fits: Mapping[str, LogisticFit]) -> DataFrame:

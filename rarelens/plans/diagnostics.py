@@ -41,7 +41,7 @@ def fit_statistics(data: Labelled, strategies: Sequence[str] = WEIGHTINGS) -> Da
             fit.null_deviance,
             data.n_rows - 1,
             data.n_rows - len(fit.terms),
-            fit.deviance + 2 * len(fit.terms) if name == "base" else None,
+            fit.aic if name == "base" else None,
             *(quantile.value for quantile in found[series].quantiles),
         )
         for series, (name, fit) in enumerate(fits.items())
@@ -56,12 +56,12 @@ def fit_statistics(data: Labelled, strategies: Sequence[str] = WEIGHTINGS) -> Da
 def convergence_report(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> DataFrame:
     """Per fit: whether it reached a unique finite optimum, in how many passes, and its deviance."""
     table = [
-        (name, fit.train_rows, fit.converged, fit.passes, fit.deviance, fit.null_deviance)
+        (name, fit.train_rows, fit.converged, fit.passes, fit.deviance, fit.null_deviance, fit.aic)
         for name, fit in fits.items()
     ]
     schema = (
         "strategy string, train_rows bigint, converged boolean, passes int, deviance double, "
-        "null_deviance double"
+        "null_deviance double, aic double"
     )
     return local_frame(spark, table, schema)
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rarelens.frames import lowercase_columns
+from rarelens.frames import lowercase_columns, union_all
 from rarelens.functions.columns import binary_label
 from rarelens.layout import PAYMENTS, Layout
-from rarelens.operators.labelled import Labelled, validate_rows
+from rarelens.operators.labelled import Labelled, is_usable, usable_rows, validate_rows
 from rarelens.operators.profile import class_balance, table_profile
 from rarelens.session import concurrently
 from rarelens.sources.csv_files import read_csv
@@ -34,11 +35,14 @@ def profile_rows(df: DataFrame, output: str, layout: Layout = PAYMENTS) -> Label
 
 def split_training_rows(df: DataFrame, output: str, layout: Layout = PAYMENTS) -> DataFrame:
     """Store the ``usable`` rows and a ``quarantine`` of the others; return every row's verdict."""
-    checked = validate_rows(df, layout)
-    usable = checked.where("status = 'usable'").select(layout.id, *layout.features, "label")
-    concurrently(
+    label = binary_label(layout.label).alias("label")
+    good = usable_rows(df, layout).select(layout.id, *layout.features, label)
+    others = validate_rows(df.where(~is_usable(layout).eqNullSafe(True)), layout)
+    usable, quarantine = concurrently(
         df.sparkSession,
-        lambda: publish(usable, f"{output}/usable"),
-        lambda: publish(checked.where("status != 'usable'"), f"{output}/quarantine"),
+        lambda: publish(good, f"{output}/usable"),
+        lambda: publish(others, f"{output}/quarantine"),
     )
-    return checked.select(layout.id, "label", "n_bad_features", "first_bad_feature", "status")
+    passed = usable.withColumns({"n_bad_features": F.lit(0), "status": F.lit("usable")})
+    verdicts = union_all([passed, quarantine])
+    return verdicts.select(layout.id, "label", "n_bad_features", "first_bad_feature", "status")

@@ -52,10 +52,10 @@ def fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 @returns(
     "strategy string, train_rows bigint, converged boolean, passes int, deviance double, "
-    "null_deviance double"
+    "null_deviance double, aic double"
 )
 def convergence_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each of the six strategies has a unique finite optimum, and its deviances."""
+    """Whether each of the six strategies has a unique finite optimum, with deviance and AIC."""
     return diagnostics.convergence_report(spark, fit_strategies(labelled_payments(spark, folder)))
 
 

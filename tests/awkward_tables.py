@@ -208,6 +208,7 @@ def _csv_lines(rng):
         "big.csv": [HEADER, *sound(700), *flawed, *sound(1) * 3],
         "Zed 100%+é=.csv": [", ".join(f'"{n.upper()}"' for n in PAYMENTS.data_columns), *sound(90)],
         "_day/one.csv": [HEADER, *sound(5)],
+        "": [HEADER, *sound(2)],
         "only_header.csv": [HEADER],
         "blank_first.csv": ["", HEADER, *sound(3)],
         "clash.csv": [HEADER.replace("v2,", "V1,"), *sound(3)],

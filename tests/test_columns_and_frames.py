@@ -64,7 +64,7 @@ def test_draws_are_uniform_and_independent(spark):
     assert np.abs(np.corrcoef(values.T) - np.eye(3)).max() < 0.02
 
 
-@pytest.mark.parametrize("features", [(), ("x", "X"), ("id",), ("a.b",)])
+@pytest.mark.parametrize("features", [(), ("x", "X"), ("id",), ("a.b",), ("Weight",)])
 def test_layout_refuses_ambiguous_columns(features):
     with pytest.raises(ValueError):
         Layout(features)

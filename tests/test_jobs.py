@@ -83,7 +83,8 @@ def test_parquet_with_other_case_and_types_gives_the_same_leaderboard(spark, com
 
 def test_explain_command_writes_a_flat_file(spark, command, tmp_path):
     output = tmp_path / "out"
-    assert command("explain", csv_folder(tmp_path, sample()), output, *OPTIONS) == 0
+    options = ["--by-position", "--label", "Fraud"]
+    assert command("explain", csv_folder(tmp_path, sample()), output, *options) == 0
     [flat_file] = output.glob("partial_dependence/*/*.csv")
     assert pd.read_csv(flat_file).var_name.value_counts().to_dict() == {"a": 10, "b": 10}
     assert stored(spark, output / "detailed_dependence").where("var_name = 'a'").count() == 100
