@@ -25,6 +25,9 @@ MAX_TASK_ROWS = 500_000
 # The most rows that common Parquet writers put into one row group.
 ROW_GROUP_ROWS = 2**20
 
+# The most that a job caches, in memory or on local disk.
+CACHE_BYTES_PER_CORE = 2 * 2**30
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -97,7 +100,7 @@ def join_lookup(
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """How many partitions ``n_rows`` feature rows should have."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_TASK_ROWS))
-    return max(1, busy_cores, math.ceil(n_rows / MAX_TASK_ROWS))
+    return max(2, busy_cores, math.ceil(n_rows / MAX_TASK_ROWS))
 
 
 def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
@@ -111,6 +114,11 @@ def spread(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession, n_rows), *keys)
 
 
+def fits_in_cache(spark: SparkSession, n_rows: int, width: int) -> bool:
+    """Whether the executors can be asked to hold ``n_rows`` of ``width`` numbers."""
+    return 8 * n_rows * width <= CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Persist ``df`` for the length of a block. Lost partitions are rebuilt from lineage."""

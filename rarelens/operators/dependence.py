@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rarelens.frames import cached, local_frame, rescanned
 from rarelens.functions.arrays import as_matrix
-from rarelens.functions.columns import constant, probability, vector
+from rarelens.functions.columns import constant, probability, quoted, vector
 from rarelens.operators.profile import per_column
 from rarelens.operators.quantiles import (
     Quantile,
@@ -89,6 +89,7 @@ def usual_grids(rows: DataFrame, features: Sequence[str], points: int) -> Grids:
     moments = per_column(
         rows, features, n=F.count("*"), mean=F.avg("value"), deviation=F.stddev_samp("value")
     ).collect()
+    moments.sort(key=lambda column: column.position)
     steps = np.linspace(-GRID_DEVIATIONS, GRID_DEVIATIONS, points)
     values = {m.column_name: (m.mean + m.deviation * steps).tolist() for m in moments if m.n > 1}
     return Grids(moments[0].n if moments else 0, values)
@@ -113,7 +114,7 @@ def respond(
     """The response of all ``n_rows`` rows to every setting of every sweep."""
     if not n_rows or not sweeps:
         return [[Response()] * len(sweep.shifts) for sweep in sweeps]
-    with rescanned(rows.selectExpr(*(f"`{name}`" for name in features)), n_rows) as table:
+    with rescanned(rows.selectExpr(*map(quoted, features)), n_rows) as table:
         rests = score_models(table, features, [sweep.rest for sweep in sweeps], keep=[])
         rests = rests.selectExpr("model AS series", "logit AS value")
         if approximate:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rarelens.errors import ClassBalanceError
 from rarelens.functions.columns import all_finite, binary_label, constant, is_finite, quoted, vector
 from rarelens.layout import Layout
-from rarelens.frames import spread
+from rarelens.frames import fits_in_cache, spread
 from rarelens.sources.scratch import materialise
 
 
@@ -86,6 +86,11 @@ class Labelled:
     def n_rows(self) -> int:
         return self.n_positives + self.n_negatives
 
+    @property
+    def cacheable(self) -> bool:
+        """Whether the rows, and as many resampled ones, can be cached on the executors."""
+        return fits_in_cache(self.spark, 2 * self.n_rows, len(self.layout.columns))
+
     @property
     def spread_rows(self) -> DataFrame:
         """The rows, ready for heavy per-row work."""

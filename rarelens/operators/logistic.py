@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
@@ -92,14 +92,10 @@ class TraceStep(NamedTuple):
 
 
 def fit_logistic(
-    rows: DataFrame,
-    layout: Layout,
-    weight: str | None = None,
-    mix: Mix | None = None,
-    start: Sequence[float] | None = None,
+    rows: DataFrame, layout: Layout, weight: str | None = None, start: Sequence[float] | None = None
 ) -> LogisticFit:
     """Fit one model on usable rows, optionally with a column of row weights."""
-    return fit_models(rows, layout, {0: mix or class_mix()}, weight=weight, start=start)[0]
+    return fit_models(rows, layout, {0: class_mix()}, weight=weight, start=start)[0]
 
 
 def fit_models(
@@ -109,13 +105,15 @@ def fit_models(
     part: str | None = None,
     weight: str | None = None,
     start: Sequence[float] | None = None,
+    cache: bool = True,
 ) -> dict[Name, LogisticFit]:
     """Fit one model per mix. ``part`` names an integer column; without it all rows are part 0.
 
     ``start``, such as yesterday's coefficients, saves passes but does not change the optimum.
+    Without ``cache``, every pass reads ``rows`` from their source again.
     """
     matrix = _mix_matrix(mixes.values())
-    with _training_rows(rows, layout, matrix, part, weight) as training:
+    with _training_rows(rows, layout, matrix, cache, part, weight) as training:
         searches = [_NewtonSearch(training, mix, start) for mix in matrix]
         while active := [search for search in searches if not search.finished]:
             states = training.likelihoods(
@@ -134,6 +132,7 @@ def trace_irls(
     max_iterations: int = 25,
     tolerance: float = 1e-8,
     strict: bool = False,
+    cache: bool = True,
 ) -> dict[Name, list[TraceStep]]:
     """Follow textbook iteratively reweighted least squares, as statistics packages run it.
 
@@ -143,7 +142,7 @@ def trace_irls(
     """
     matrix = _mix_matrix(mixes.values())
     traces: list[list[TraceStep]] = [[] for _ in matrix]
-    with _training_rows(rows, layout, matrix) as training:
+    with _training_rows(rows, layout, matrix, cache) as training:
         starts = [_first_irls_step(training.moments, mix) for mix in matrix]
         coefficients = np.array([first for first, _ in starts])
         previous = [deviance for _, deviance in starts]
@@ -260,6 +259,7 @@ def _training_rows(
     rows: DataFrame,
     layout: Layout,
     matrix: np.ndarray,
+    cache: bool,
     part: str | None = None,
     weight: str | None = None,
 ) -> Iterator[TrainingRows]:
@@ -272,7 +272,7 @@ def _training_rows(
         (as_column(weight) if weight else F.lit(1)).cast("double").alias("weight"),
         vector(layout.features).alias("features"),
     )
-    with cached(design), np.errstate(all="ignore"):
+    with cached(design) if cache else nullcontext(), np.errstate(all="ignore"):
         yield TrainingRows(design, len(layout.features), n_strata)
 
 

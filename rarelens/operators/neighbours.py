@@ -81,6 +81,7 @@ def nearest_neighbours(
         elsewhere = _search_other_cells(cells, partition, k, reach)
         candidates = cells.select("group", F.inline("found")).unionByName(elsewhere)
     else:
+        # The counts have shown that every group fits into one cell.
         cells = _search_own_cells(sites.withColumn("cell", F.lit(0).cast("long")), k)
         candidates = cells.select("group", F.inline("found"))
 

@@ -71,7 +71,7 @@ def convergence_trace(
 ) -> DataFrame:
     """The deviance after each of up to 25 plain iterations; ``strict`` raises if unconverged."""
     mixes = _weighting_mixes(data, strategies)
-    traces = trace_irls(data.spread_rows, data.layout, mixes, strict=strict)
+    traces = trace_irls(data.spread_rows, data.layout, mixes, strict=strict, cache=data.cacheable)
     table = [(name, *step) for name, steps in traces.items() for step in steps]
     schema = "strategy string, iteration int, deviance double, converged boolean"
     return local_frame(data.spark, table, schema)

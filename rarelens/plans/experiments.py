@@ -11,9 +11,9 @@ from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.layout import Layout
 from rarelens.operators import rebalance
 from rarelens.operators.labelled import Labelled, complete_rows
-from rarelens.operators.logistic import class_mix, fit_models
+from rarelens.operators.logistic import class_mix
 from rarelens.operators.verdicts import latest_verdicts, new_arrivals
-from rarelens.plans.strategies import STRATEGIES, evaluate_fits, fit_parts, fit_strategies
+from rarelens.plans.strategies import ORIGINAL, STRATEGIES, evaluate_fits, fit_mixes, fit_strategies
 from rarelens.session import concurrently
 from rarelens.sources.scratch import materialise
 
@@ -23,7 +23,7 @@ def class_weight_sweep(data: Labelled, steps: int = 4) -> DataFrame:
     data.require()
     weights = [(data.n_negatives / data.n_positives) ** (i / steps) for i in range(steps + 1)]
     mixes = {step: class_mix(positive_weight=weight) for step, weight in enumerate(weights)}
-    results = evaluate_fits(data, fit_models(data.spread_rows, data.layout, mixes), "step int")
+    results = evaluate_fits(data, fit_mixes(data, mixes), "step int")
     return results.withColumn("positive_weight", F.get(F.lit(weights), F.col("step")))
 
 
@@ -35,27 +35,19 @@ def smote_size_sweep(data: Labelled, sizes: Sequence[int], seed: int = DEFAULT_S
     """
     sizes = sorted(set(sizes))
     tier = sum(((F.col("draw_id") > size).cast("int") for size in sizes), F.lit(1))
-    parts = [
-        data.rows.withColumn("part", F.lit(0)),
-        rebalance.synthesise(data, seed, sizes[-1]).withColumn("part", tier),
-    ]
+    synthetic = rebalance.synthesise(data, seed, sizes[-1]).withColumn("part", tier)
     mixes = {
         size: {**class_mix(), **{(part + 1, 1): 1.0 for part in range(place + 1)}}
         for place, size in enumerate(sizes)
     }
-    fits = fit_parts(data, parts, data.n_rows + sizes[-1] * data.n_positives, mixes)
-    return evaluate_fits(data, fits, "dup_size int")
+    return evaluate_fits(data, fit_mixes(data, mixes, [synthetic]), "dup_size int")
 
 
 def undersample_stability(data: Labelled, repeats: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Undersample and fit ``repeats`` times, to see how much the result depends on the draw."""
-    parts = [
-        rebalance.draw_negatives(data, seed, repeats).withColumnRenamed("repeat_no", "part"),
-        data.positives.withColumn("part", F.lit(0)),
-    ]
-    mixes = {repeat: {(0, 1): 1.0, (repeat, 0): 1.0} for repeat in range(1, repeats + 1)}
-    fits = fit_parts(data, parts, (repeats + 1) * data.n_positives, mixes)
-    return evaluate_fits(data, fits, "repeat_no int")
+    drawn = rebalance.draw_negatives(data, seed, repeats).withColumnRenamed("repeat_no", "part")
+    mixes = {repeat: {(ORIGINAL, 1): 1.0, (repeat, 0): 1.0} for repeat in range(1, repeats + 1)}
+    return evaluate_fits(data, fit_mixes(data, mixes, [drawn]), "repeat_no int")
 
 
 def out_of_time_leaderboard(

@@ -13,6 +13,7 @@ smote          every positive adds floor((N - P) / P) synthetic positives
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +24,10 @@ from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.operators import rebalance
 from rarelens.operators.curves import curve_areas, curves, ranking_metrics, thin_curves
 from rarelens.operators.labelled import Labelled
-from rarelens.operators.logistic import LogisticFit, Mix, class_mix, fit_models
+from rarelens.operators.logistic import LogisticFit, Mix, Name, class_mix, fit_models
 from rarelens.operators.scoring import Coefficients, model_value, score_diagnostics, score_models
 from rarelens.session import concurrently
+from rarelens.sources.scratch import materialise
 
 WEIGHTINGS = ("base", "weight_down", "weight_up")
 RESAMPLINGS = ("oversample", "undersample", "smote")
@@ -34,6 +36,12 @@ STRATEGIES = WEIGHTINGS + RESAMPLINGS
 # The parts from which all six training tables can be put together.
 ORIGINAL, DRAWN_POSITIVES, KEPT_NEGATIVES, SYNTHETIC = range(4)
 
+_DERIVED_PARTS = {
+    "oversample": (DRAWN_POSITIVES, rebalance.oversampled_copies),
+    "undersample": (KEPT_NEGATIVES, rebalance.draw_negatives),
+    "smote": (SYNTHETIC, rebalance.synthesise),
+}
+
 
 def check_strategies(data: Labelled, strategies: Sequence[str]) -> None:
     """Raise ``ClassBalanceError`` unless the class counts allow all the strategies."""
@@ -80,8 +88,8 @@ def balance_audit(
     """Build each training table and count its rows and weight per class."""
     check_strategies(data, strategies)
     label = data.layout.label
-    steps = [lambda s=s: training_table(data, s, seed).select(label, "weight") for s in strategies]
-    tables = dict(zip(strategies, concurrently(data.spark, *steps)))
+    built = concurrently(data.spark, *(partial(training_table, data, s, seed) for s in strategies))
+    tables = {strategy: table.select(label, "weight") for strategy, table in zip(strategies, built)}
     total = F.sum("total_weight").over(Window.partitionBy("strategy"))
     return (
         union_tagged(tables, "strategy")
@@ -91,17 +99,31 @@ def balance_audit(
     )
 
 
-def fit_parts(
-    data: Labelled, parts: Sequence[DataFrame], n_rows: int, mixes: Mapping
-) -> dict[str, LogisticFit]:
-    """Fit ``mixes`` on tables of up to ``n_rows`` rows each, with ``part`` and maybe ``copies``."""
+def fit_mixes(
+    data: Labelled,
+    mixes: Mapping[Name, Mix],
+    derived: Sequence[DataFrame] = (),
+    start: Coefficients | None = None,
+) -> dict[Name, LogisticFit]:
+    """Fit ``mixes`` of the ``ORIGINAL`` rows and of ``derived`` tables.
+
+    A derived table numbers its rows' ``part`` and may give them several ``copies``. If the rows are
+    too many to cache, each pass reads them again, and the derived ones are written out for that.
+    """
     layout = data.layout
+    if any((ORIGINAL, 0) in mix for mix in mixes.values()):
+        original, n_rows = data.rows, data.n_rows
+    else:
+        original, n_rows = data.positives, data.n_positives * (1 + len(mixes))
+    tables = [original.withColumn("part", F.lit(ORIGINAL))]
+    tables += derived if data.cacheable else map(materialise, derived)
     columns = ["part", *map(quoted, layout.columns)]
     rows = union_all(
-        part.selectExpr(*columns, "copies" if "copies" in part.columns else "1L AS copies")
-        for part in parts
+        table.selectExpr(*columns, "copies" if "copies" in table.columns else "1L AS copies")
+        for table in tables
     )
-    return fit_models(spread(rows, n_rows, layout.id), layout, mixes, part="part", weight="copies")
+    rows = spread(rows, n_rows, layout.id)
+    return fit_models(rows, layout, mixes, "part", "copies", start, data.cacheable)
 
 
 def fit_strategies(
@@ -109,19 +131,14 @@ def fit_strategies(
 ) -> dict[str, LogisticFit]:
     """Fit the strategies together; rows that several of them share are stored and read once."""
     check_strategies(data, strategies)
+
+    def derive(strategy: str) -> DataFrame:
+        part, build = _DERIVED_PARTS[strategy]
+        return build(data, seed).withColumn("part", F.lit(part))
+
+    steps = [partial(derive, strategy) for strategy in RESAMPLINGS if strategy in strategies]
     mixes = {strategy: strategy_mix(data, strategy) for strategy in strategies}
-    used = {stratum for mix in mixes.values() for stratum in mix}
-    whole = (ORIGINAL, 0) in used
-    builders = {
-        ORIGINAL: lambda: data.rows if whole else data.positives,
-        DRAWN_POSITIVES: lambda: rebalance.oversampled_copies(data, seed),
-        KEPT_NEGATIVES: lambda: rebalance.draw_negatives(data, seed),
-        SYNTHETIC: lambda: rebalance.synthesise(data, seed),
-    }
-    numbers = sorted({part for part, _ in used})
-    tables = concurrently(data.spark, *(builders[part] for part in numbers))
-    parts = [table.withColumn("part", F.lit(part)) for part, table in zip(numbers, tables)]
-    return fit_parts(data, parts, data.n_rows if whole else data.n_positives, mixes)
+    return fit_mixes(data, mixes, concurrently(data.spark, *steps))
 
 
 def fit_strategy(data: Labelled, strategy: str = "base", seed: int = DEFAULT_SEED) -> LogisticFit:

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rarelens.errors import UnusableInput
 from rarelens.layout import INTERCEPT, Layout
 from rarelens.operators.labelled import Labelled, usable_rows
-from rarelens.operators.logistic import LogisticFit, coefficient_table, fit_logistic
-from rarelens.plans.strategies import strategy_mix
+from rarelens.operators.logistic import LogisticFit, coefficient_table
+from rarelens.plans.strategies import fit_mixes, strategy_mix
 from rarelens.sources.stored import StoredTable
 from rarelens.streaming import sinks
 
@@ -60,5 +60,5 @@ def _fit_from_last(data: Labelled, model: StoredTable) -> LogisticFit:
     if model.exists():
         last = dict(model.read().select("term", "estimate").collect())
         start = [last[term] for term in (INTERCEPT, *data.layout.features)]
-    fit = fit_logistic(data.spread_rows, data.layout, mix=strategy_mix(data, STRATEGY), start=start)
-    return fit.require_converged()
+    fits = fit_mixes(data, {STRATEGY: strategy_mix(data, STRATEGY)}, start=start)
+    return fits[STRATEGY].require_converged()

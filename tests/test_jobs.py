@@ -6,12 +6,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rarelens import PAYMENTS, ConvergenceError, Layout, cli
+from rarelens import PAYMENTS, ConvergenceError, Layout, cli, frames
 from rarelens.frames import local_frame
 from rarelens.operators.labelled import Labelled
 from rarelens.plans import comparison, intake, upkeep
 from rarelens.plans.comparison import Comparison
-from rarelens.plans.strategies import STRATEGIES
+from rarelens.plans.strategies import STRATEGIES, fit_strategies
 from rarelens.sources import folders
 from rarelens.sources.saved_models import load_model, model_terms
 from rarelens.sources.stored import StoredTable
@@ -144,6 +144,18 @@ def test_retried_tasks_change_no_result(spark, many_slices, settings, tmp_path):
     np.testing.assert_allclose(leaderboard(flaky, "flaky"), leaderboard(steady, "steady"), 1e-12)
 
 
+def test_the_plans_for_huge_tables_give_the_same_fits(spark, monkeypatch):
+    def coefficients():
+        fits = fit_strategies(Labelled.of(frame(spark, sample()).coalesce(2), LAYOUT))
+        return [fit.coefficients for fit in fits.values()]
+
+    usual = coefficients()
+    for limit in ("CACHE_BYTES_PER_CORE", "ROW_GROUP_ROWS", "BROADCAST_ROWS"):
+        monkeypatch.setattr(frames, limit, 0)
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda _: pytest.fail("rows were cached"))
+    np.testing.assert_allclose(coefficients(), usual, rtol=1e-10)
+
+
 def test_results_for_other_rows_are_not_reused(spark, tmp_path):
     results, rows = Comparison(spark, str(tmp_path)), sample()
     before = results.run(Labelled.of(frame(spark, rows), LAYOUT), ["base", "weight_up"]).first()

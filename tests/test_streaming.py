@@ -109,6 +109,15 @@ def test_verdicts(spark, site):
     site.check(balance, "stream_class_balance")
 
 
+def test_a_batch_without_decisive_reports_keeps_the_counts(spark, site):
+    report = {"report_id": 1, "txn_id": 5, "reported_at": awkward_tables.START, "class": 1}
+    for delivery, rows in enumerate([[report], [report | {"report_id": 2, "class": 9}]]):
+        site.land("label_reports", rows, delivery)
+        reports = site.stream("label_reports")
+        verdicts.start_verdicts(reports, PAYMENTS, site.output).awaitTermination()
+        assert verdicts.verdict_balance(spark, site.output).collect() == [(1, 1, 0, 1.0)]
+
+
 def test_precision_watch(spark, site):
     def start():
         streams = site.stream("txn_feed"), site.stream("label_reports")
