@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rarelens.frames import cached, local_frame, rescanned
 from rarelens.functions.arrays import as_matrix
-from rarelens.functions.columns import constant, probability, quoted, vector
+from rarelens.functions.columns import constant, probability, quoted, share, vector
 from rarelens.operators.profile import per_column
 from rarelens.operators.quantiles import (
     Quantile,
@@ -31,6 +31,7 @@ from rarelens.operators.quantiles import (
     find_quantiles,
 )
 from rarelens.operators.scoring import Coefficients, score_models
+from rarelens.session import concurrently
 
 # A grid spans the mean plus and minus this many standard deviations, and a band these quantiles:
 # the central 95% in both cases.
@@ -111,21 +112,27 @@ def respond(
     bands: bool = True,
     approximate: bool = False,
 ) -> list[list[Response]]:
-    """The response of all ``n_rows`` rows to every setting of every sweep."""
-    if not n_rows or not sweeps:
-        return [[Response()] * len(sweep.shifts) for sweep in sweeps]
-    with rescanned(rows.selectExpr(*map(quoted, features)), n_rows) as table:
-        rests = score_models(table, features, [sweep.rest for sweep in sweeps], keep=[])
-        rests = rests.selectExpr("model AS series", "logit AS value")
-        if approximate:
-            sums, found = _from_histogram(rests, sweeps)
-        else:
-            sums = _probability_sums(table, features, sweeps)
-            found = find_quantiles(rests, BAND) if bands else {}
+    """The response of all rows to every setting of every sweep.
+
+    ``n_rows`` only guides how the work is laid out, so an upper bound will do.
+    """
+    means, found = {}, {}
+    if sweeps:
+        with rescanned(rows.selectExpr(*map(quoted, features)), n_rows) as table:
+            rests = score_models(table, features, [sweep.rest for sweep in sweeps], keep=[])
+            rests = rests.selectExpr("model AS series", "logit AS value")
+            if approximate:
+                means, found = _from_histogram(rests, sweeps)
+            else:
+                means, found = concurrently(
+                    rows.sparkSession,
+                    lambda: _mean_probabilities(table, features, sweeps),
+                    lambda: find_quantiles(rests, BAND) if bands else {},
+                )
 
     def response(series: int, point: int, shift: float) -> Response:
         edges = found[series].quantiles if series in found else []
-        return Response(sums[series, point] / n_rows, *(_band_edge(q, shift) for q in edges))
+        return Response(means.get((series, point)), *(_band_edge(q, shift) for q in edges))
 
     return [
         [response(series, point, shift) for point, shift in enumerate(sweep.shifts)]
@@ -248,37 +255,39 @@ def _band_edge(rest: Quantile, shift: float) -> float:
     return Quantile(below, above, rest.fraction).value
 
 
-def _collect_sums(parts: DataFrame) -> dict[tuple[int, int], float]:
-    totals = parts.groupBy("series", "point").agg(F.sum("sum")).toArrow()
-    series, points, sums = (column.to_pylist() for column in totals.columns)
-    return dict(zip(zip(series, points), sums))
+def _collect_means(parts: DataFrame) -> dict[tuple[int, int], float]:
+    """From partial ``sum`` and ``count``, one mean per sweep and setting."""
+    totals = parts.groupBy("series", "point").agg(share(F.sum("sum"), F.sum("count"))).toArrow()
+    series, points, means = (column.to_pylist() for column in totals.columns)
+    return dict(zip(zip(series, points), means))
 
 
-def _probability_sums(
+def _mean_probabilities(
     rows: DataFrame, features: Sequence[str], sweeps: Sequence[Sweep]
 ) -> dict[tuple[int, int], float]:
-    """Sum the probabilities per sweep and setting: dense work, so NumPy does it batch by batch."""
+    """Hundreds of exponentials per row are dense work, so NumPy sums them batch by batch."""
     rests = np.array([sweep.rest for sweep in sweeps])
     shifts = [np.array(sweep.shifts)[:, None] for sweep in sweeps]
 
     def task_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros(len(shift)) for shift in shifts]
+        sums, counts = [np.zeros(len(shift)) for shift in shifts], np.zeros(len(shifts), np.int64)
         for batch in filter(len, batches):
             values = as_matrix(batch[0])
+            counts += len(values)
             for total, rest, shift in zip(sums, rests, shifts):
                 total += _sigmoid(values @ rest[1:] + rest[0] + shift).sum(axis=1)
-        yield pa.record_batch({"series": np.arange(len(sums)), "sums": sums})
+        yield pa.record_batch({"series": np.arange(len(sums)), "count": counts, "sums": sums})
 
     parts = rows.select(vector(features).alias("features")).mapInArrow(
-        task_sums, "series bigint, sums array<double>"
+        task_sums, "series bigint, count bigint, sums array<double>"
     )
-    return _collect_sums(parts.select("series", F.posexplode("sums").alias("point", "sum")))
+    return _collect_means(parts.select("*", F.posexplode("sums").alias("point", "sum")))
 
 
 def _from_histogram(
     rests: DataFrame, sweeps: Sequence[Sweep]
 ) -> tuple[dict[tuple[int, int], float], dict[int, SeriesQuantiles]]:
-    """Probability sums and band edges from one histogram of the rests.
+    """Mean probabilities and band edges from one histogram of the rests.
 
     Putting all rows of a bin at their mean changes their probability by less than width² / 8,
     relatively, wherever the bin lies. Bands read bins of 1/128 logit, means bins of 1/16.
@@ -292,4 +301,4 @@ def _from_histogram(
             .select("*", F.posexplode(F.get(shifts, F.col("series"))).alias("point", "shift"))
             .withColumn("sum", F.col("count") * probability(F.col("mean") + F.col("shift")))
         )
-        return _collect_sums(parts), find_quantiles(rests, BAND, BAND_RANK_ERROR, cells)
+        return _collect_means(parts), find_quantiles(rests, BAND, BAND_RANK_ERROR, cells)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.frames import join_lookup
@@ -22,17 +22,35 @@ RESOLUTION = 2048
 _SUMMED_TERMS = 32
 
 
-def _tally(
+def _count_levels(
     scored: DataFrame, levels: Sequence[str], label: str, by: Sequence[str], *more: Column
 ) -> DataFrame:
-    """Per group and level, highest first: ``p`` and ``n`` with their running sums and totals."""
     keys = [F.nanvl(level, F.lit(None)).alias(level) for level in levels]
-    counts = scored.groupBy(*by, *keys).agg(
+    return scored.groupBy(*by, *keys).agg(
         F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n"), *more
     )
+
+
+def _tally(
+    scored: DataFrame, levels: Sequence[str], label: str, by: Sequence[str], *more: Column
+) -> DataFrame:
+    """Per group and level, highest first: ``p`` and ``n`` with their running sums and totals."""
+    counts = _count_levels(scored, levels, label, by, *more)
     return running_totals(counts, list(map(F.desc_nulls_last, levels)), ["p", "n"], by)
 
 
+def _tally_bins(binned: DataFrame, label: str, by: Sequence[str], *more: Column) -> DataFrame:
+    """``_tally`` of the column ``_bin``, whose fixed number of values allows a plain window."""
+    group = Window.partitionBy(*by).orderBy(F.desc_nulls_last("_bin"))
+    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+    sums = {
+        f"{kind}_{count}": F.sum(count).over(group.rowsBetween(Window.unboundedPreceding, end))
+        for kind, end in ends.items()
+        for count in ("p", "n")
+    }
+    return _count_levels(binned, ["_bin"], label, by, *more).withColumns(sums)
+
+
 def _precision_sum(fp: Column) -> Column:
     """The sum of ``tp / (tp + fp)`` over a level's positives, if ``fp`` negatives precede them.
 
@@ -87,8 +105,10 @@ def approximate_metrics(
     value = F.col(score)
     binned = scored.withColumn("_bin", F.rint(F.signum(value) * F.log1p(F.abs(value)) * RESOLUTION))
     mixed = (F.min(value) < F.max(value)).alias("mixed")
-    bins = _area_shares(_tally(binned, ["_bin"], label, by, mixed))
-    metrics = materialise(_midpoints(bins, by))
+    # Bins without positives add nothing to the areas; the last one is kept for the totals.
+    needed = "p > 0 OR running_n = total_n"
+    bins = materialise(_area_shares(_tally_bins(binned, label, by, mixed).where(needed)))
+    metrics = _midpoints(bins, by)
     if metrics.where(F.col("max_error") > tolerance).isEmpty():
         return metrics
 
@@ -110,8 +130,8 @@ def _midpoints(bins: DataFrame, by: Sequence[str]) -> DataFrame:
         return F.when(middle > 1, 1.0).otherwise(middle)
 
     return bins.groupBy(*by).agg(
-        F.sum("p").alias("n_positives"),
-        F.sum("n").alias("n_negatives"),
+        F.max("total_p").alias("n_positives"),
+        F.max("total_n").alias("n_negatives"),
         midpoint("auc").alias("auc"),
         midpoint("ap").alias("average_precision"),
         F.greatest(F.sum(_doubt("auc")), F.sum(_doubt("ap")), F.lit(0.0)).alias("max_error"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarelens.frames import one_per_key
 from rarelens.functions.columns import binary_label, valid_probability
 from rarelens.layout import Layout
 
@@ -30,7 +31,7 @@ def latest_verdicts(reports: DataFrame, layout: Layout) -> DataFrame:
 
 def new_arrivals(feed: DataFrame, history: DataFrame, layout: Layout) -> DataFrame:
     """The feed's rows that the history lacks, once each. Rows with one id must be copies."""
-    return feed.dropDuplicates([layout.id]).join(history.select(layout.id), layout.id, "left_anti")
+    return one_per_key(feed, layout.id).join(history.select(layout.id), layout.id, "left_anti")
 
 
 def start_history(rows: DataFrame, layout: Layout) -> DataFrame:

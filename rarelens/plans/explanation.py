@@ -13,7 +13,7 @@ from rarelens.frames import in_batches, local_frame, union_all
 from rarelens.functions.columns import is_finite
 from rarelens.layout import PAYMENTS, Layout
 from rarelens.operators import dependence
-from rarelens.operators.labelled import Labelled
+from rarelens.operators.labelled import Labelled, complete_rows
 from rarelens.operators.logistic import coefficient_table
 from rarelens.operators.scoring import Coefficients
 from rarelens.plans.intake import load_csv, profile_rows
@@ -77,13 +77,13 @@ def what_if(data: Labelled, coefficients: Coefficients, feature: str, value: flo
 
 
 def answer_requests(
-    requests: DataFrame, terms: DataFrame, rows: DataFrame, features: Sequence[str]
+    requests: DataFrame, terms: DataFrame, df: DataFrame, features: Sequence[str]
 ) -> DataFrame:
-    """Answer ``(request_id, model_name, var_name, set_value)`` questions over complete ``rows``.
+    """Answer ``(request_id, model_name, var_name, set_value)`` questions.
 
-    ``status`` is ``ok`` or the first of ``bad_model``, ``bad_feature`` and ``bad_value`` that
-    applies. Feature names may be in any case. Repeated questions are computed once, and hundreds of
-    different ones share a scan.
+    Each is asked of the complete rows of ``df``. ``status`` is ``ok`` or the first that applies of
+    ``bad_model``, ``bad_feature`` and ``bad_value``. Feature names may be in any case. Repeated
+    questions are computed once, and hundreds of different ones share their scans.
     """
     status = (
         F.when(F.col("coefficients").isNull(), "bad_model")
@@ -98,7 +98,7 @@ def answer_requests(
     )
     key = ["model_name", "var_name", "set_value"]
     questions = checked.where("status = 'ok'").select(*key, "coefficients").distinct()
-    n_rows = rows.count()
+    rows, n_rows = complete_rows(df, features), df.count()
     batches = in_batches(questions, MODELS_PER_SCAN)
     answers = [_answer(batch, rows, n_rows, features) for batch in batches]
     answered = checked.join(union_all(answers or [_answer([], rows, 0, features)]), key, "left")

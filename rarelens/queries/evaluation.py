@@ -9,7 +9,7 @@ from rarelens.layout import PAYMENTS
 from rarelens.operators import curves, thresholds, verdicts
 from rarelens.plans import model_review
 from rarelens.queries import sql_parts as sql
-from rarelens.queries.common import champion, labelled_payments, returns
+from rarelens.queries.common import champion, returns
 from rarelens.sources.tables import read_table
 
 RECALL_TARGETS = (50, 80, 90, 95)
@@ -177,6 +177,10 @@ QUALIFY row_number() OVER (PARTITION BY t.scorer, target_pct ORDER BY prob DESC)
 """
 
 
+def _history_and_models(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "card_txns"), read_table(spark, folder, "model_terms")
+
+
 _MODEL_SCORES = f"""{sql.USABLE}, {sql.MODELS},
 scored AS (
     SELECT model_name, txn_id, merchant_id, class, {sql.LOGIT} AS logit, {sql.PROB} AS prob
@@ -187,8 +191,8 @@ scored AS (
 @returns("model_name string, n_rows bigint, mean_prob double, auc double, average_precision double")
 def saved_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole history with every valid saved model and compare their exact metrics."""
-    terms = read_table(spark, folder, "model_terms")
-    return model_review.leaderboard(labelled_payments(spark, folder), terms)
+    history, terms = _history_and_models(spark, folder)
+    return model_review.leaderboard(history, PAYMENTS, terms)
 
 
 SAVED_MODEL_LEADERBOARD_SQL = f"""
@@ -205,8 +209,8 @@ FROM {sql.ranked("scored", "logit DESC, txn_id", "model_name")} GROUP BY model_n
 )
 def ranking_metrics_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid saved model's metrics to within 0.002, from one pass and no sort of the rows."""
-    terms = read_table(spark, folder, "model_terms")
-    return model_review.approximate_leaderboard(labelled_payments(spark, folder), terms)
+    history, terms = _history_and_models(spark, folder)
+    return model_review.approximate_leaderboard(history, PAYMENTS, terms)
 
 
 @returns(
@@ -232,7 +236,7 @@ FROM {sql.ranked("in_use", "logit DESC, txn_id", "merchant_id")} GROUP BY mercha
 )
 def logit_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """Average the logits of all valid saved models and trace the ensemble's curve."""
-    history, terms = (read_table(spark, folder, name) for name in ("card_txns", "model_terms"))
+    history, terms = _history_and_models(spark, folder)
     return model_review.ensemble_curve(history, PAYMENTS, terms)
 
 
@@ -254,8 +258,8 @@ FROM {sql.ranked("ensemble", "logit DESC, txn_id")}
 )
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Mean probability against the observed fraud rate: how far each model overstates risk."""
-    terms = read_table(spark, folder, "model_terms")
-    return model_review.calibration(labelled_payments(spark, folder), terms)
+    history, terms = _history_and_models(spark, folder)
+    return model_review.calibration(history, PAYMENTS, terms)
 
 
 SCORE_CALIBRATION_SQL = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarelens.frames import one_per_key
 from rarelens.operators import dependence, rebalance
 from rarelens.operators.labelled import Labelled, complete_rows
 from rarelens.plans import explanation
@@ -85,8 +86,10 @@ def what_if_score(spark: SparkSession, folder: str) -> DataFrame:
 @returns(f"request_id bigint, status string, {_RESPONSE}")
 def what_if_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the analysts' questions, each setting one feature under one saved model."""
-    requests, terms = (read_table(spark, folder, t) for t in ("what_if_requests", "model_terms"))
-    return explanation.answer_requests(requests, terms, complete_payments(spark, folder), FEATURES)
+    requests, terms, history = (
+        read_table(spark, folder, name) for name in ("what_if_requests", "model_terms", "card_txns")
+    )
+    return explanation.answer_requests(requests, terms, history, FEATURES)
 
 
 WHAT_IF_BATCH_SQL = f"""
@@ -141,7 +144,7 @@ def partial_dependence_approx(spark: SparkSession, folder: str) -> DataFrame:
 @returns("var_name string, grid_index int, var_value double, mean_logit double")
 def partial_dependence_range(spark: SparkSession, folder: str) -> DataFrame:
     """The saved model's mean logit across each feature's whole range among the feed's payments."""
-    feed = complete_rows(read_table(spark, folder, "txn_feed"), FEATURES).dropDuplicates(["txn_id"])
+    feed = one_per_key(complete_rows(read_table(spark, folder, "txn_feed"), FEATURES), "txn_id")
     return dependence.logit_dependence(feed, FEATURES, champion(spark, folder))
 
 
