@@ -98,43 +98,60 @@ def approximate_metrics(
 ) -> DataFrame:
     """AUC and average precision from a histogram of the scores; no row is shuffled or sorted.
 
-    The best and worst order within the bins enclose the true values, and the midpoint is returned.
-    ``max_error`` is the doubt that the bins leave, real ties aside. If it exceeds ``tolerance``, a
-    second pass opens up the bins that cause more than their share of it, which is always enough.
+    Each bin's classes are taken as evenly mixed. The best and worst order within the bins enclose
+    the true values, and ``max_error`` is the doubt that they leave, real ties aside. If it exceeds
+    ``tolerance``, a second pass opens up the bins that cause more than their share of it.
     """
     value = F.col(score)
     binned = scored.withColumn("_bin", F.rint(F.signum(value) * F.log1p(F.abs(value)) * RESOLUTION))
-    mixed = (F.min(value) < F.max(value)).alias("mixed")
+    untied = (F.min(value) < F.max(value)).alias("untied")
     # Bins without positives add nothing to the areas; the last one is kept for the totals.
     needed = "p > 0 OR running_n = total_n"
-    bins = materialise(_area_shares(_tally_bins(binned, label, by, mixed).where(needed)))
-    metrics = _midpoints(bins, by)
+    bins = materialise(_estimates(_tally_bins(binned, label, by, untied).where(needed)))
+    metrics = _add_up_bins(bins, by)
     if metrics.where(F.col("max_error") > tolerance).isEmpty():
         return metrics
 
-    too_vague = F.greatest(_doubt("auc"), _doubt("ap")) > tolerance * share("p", "total_p")
+    too_vague = F.greatest("auc_doubt", "ap_doubt") > tolerance * share("p", "total_p")
     opened = bins.where(too_vague).select(*by, "_bin", F.lit(True).alias("_open"))
     finer = join_lookup(binned, opened, [*by, "_bin"], "left")
     finer = finer.withColumn("_exact", F.when(F.col("_open"), value))
-    return _midpoints(_area_shares(_tally(finer, ["_bin", "_exact"], label, by, mixed)), by)
+    return _add_up_bins(_estimates(_tally(finer, ["_bin", "_exact"], label, by, untied)), by)
+
+
+def _estimates(tally: DataFrame) -> DataFrame:
+    """Each bin's share of both areas if its classes are evenly mixed, and how wrong that can be."""
+    # Every positive then advances the rank by ``stride``; dividing the ranks by it gives the sum
+    # the form that ``_precision_sum`` takes.
+    stride = 1 + F.col("n") / (F.col("p") + 1)
+    tp, fp = (F.col(f"running_{count}") - F.col(count) for count in ("p", "n"))
+    estimates = {
+        "auc": (F.col("auc_worst") + F.col("auc_best")) / 2,
+        "ap": share(_precision_sum(F.col("_scaled_fp")) / stride, "total_p"),
+    }
 
+    def doubt(area: str) -> Column:
+        worst, estimate, best = (F.col(area + case) for case in ("_worst", "", "_best"))
+        return F.when(F.col("untied"), F.greatest(best - estimate, estimate - worst))
 
-def _doubt(area: str) -> Column:
-    """How far the order within a bin can move an area from its midpoint."""
-    return F.when(F.col("mixed"), (F.col(f"{area}_best") - F.col(f"{area}_worst")) / 2)
+    return (
+        _area_shares(tally)
+        .withColumn("_scaled_fp", (tp + fp) / stride - tp)
+        .withColumns(estimates)
+        .withColumns({f"{area}_doubt": doubt(area) for area in estimates})
+    )
 
 
-def _midpoints(bins: DataFrame, by: Sequence[str]) -> DataFrame:
-    def midpoint(area: str) -> Column:
-        middle = F.sum(F.col(f"{area}_worst") + F.col(f"{area}_best")) / 2
-        return F.when(middle > 1, 1.0).otherwise(middle)
+def _add_up_bins(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    def total(area: str) -> Column:
+        return F.when(F.sum(area) > 1, 1.0).otherwise(F.sum(area))
 
     return bins.groupBy(*by).agg(
         F.max("total_p").alias("n_positives"),
         F.max("total_n").alias("n_negatives"),
-        midpoint("auc").alias("auc"),
-        midpoint("ap").alias("average_precision"),
-        F.greatest(F.sum(_doubt("auc")), F.sum(_doubt("ap")), F.lit(0.0)).alias("max_error"),
+        total("auc").alias("auc"),
+        total("ap").alias("average_precision"),
+        F.greatest(F.sum("auc_doubt"), F.sum("ap_doubt"), F.lit(0.0)).alias("max_error"),
     )
 
 

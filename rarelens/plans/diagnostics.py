@@ -7,12 +7,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.frames import local_frame, rescanned
+from rarelens.frames import local_frame, rescanned, union_all
+from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.operators.labelled import Labelled
-from rarelens.operators.logistic import LogisticFit, Mix, trace_irls
+from rarelens.operators.logistic import LogisticFit, trace_irls
 from rarelens.operators.quantiles import find_quantiles
 from rarelens.operators.scoring import model_value, score_models
-from rarelens.plans.strategies import ORIGINAL, WEIGHTINGS, fit_strategies, strategy_mix
+from rarelens.plans.strategies import (
+    ORIGINAL,
+    WEIGHTINGS,
+    fit_strategies,
+    strategy_mix,
+    training_table,
+)
+from rarelens.sources.scratch import materialise
 
 RESIDUAL_LEVELS = {
     "resid_min": 0.0,
@@ -23,25 +31,32 @@ RESIDUAL_LEVELS = {
 }
 
 
-def fit_statistics(data: Labelled, strategies: Sequence[str] = WEIGHTINGS) -> DataFrame:
-    """Deviances, degrees of freedom, AIC and the exact quartiles of the deviance residuals.
+def fit_statistics(
+    data: Labelled, strategies: Sequence[str] = WEIGHTINGS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Deviances, degrees of freedom, AIC and exact residual quartiles on each training table.
 
     AIC is null for weighted fits: fractional weights are not counts, so it has no meaning there.
     """
-    mixes = _weighting_mixes(data, strategies)
-    fits = fit_strategies(data, strategies)
+    fits = fit_strategies(data, strategies, seed)
+    residuals = [
+        materialise(_deviance_residuals(training_table(data, name, seed), data, fits, [name]))
+        for name in fits
+        if name not in WEIGHTINGS
+    ]
     with rescanned(data.rows, data.n_rows) as rows:
-        residuals = _deviance_residuals(rows, data, list(fits.values()), list(mixes.values()))
-        found = find_quantiles(residuals, list(RESIDUAL_LEVELS.values()))
+        if weightings := [name for name in fits if name in WEIGHTINGS]:
+            residuals.append(_deviance_residuals(rows, data, fits, weightings))
+        found = find_quantiles(union_all(residuals), list(RESIDUAL_LEVELS.values()))
 
     table = [
         (
             name,
             fit.deviance,
             fit.null_deviance,
-            data.n_rows - 1,
-            data.n_rows - len(fit.terms),
-            fit.aic if name == "base" else None,
+            fit.train_rows - 1,
+            fit.train_rows - len(fit.terms),
+            None if name in ("weight_down", "weight_up") else fit.aic,
             *(quantile.value for quantile in found[series].quantiles),
         )
         for series, (name, fit) in enumerate(fits.items())
@@ -70,31 +85,31 @@ def convergence_trace(
     data: Labelled, strategies: Sequence[str] = WEIGHTINGS, strict: bool = False
 ) -> DataFrame:
     """The deviance after each of up to 25 plain iterations; ``strict`` raises if unconverged."""
-    mixes = _weighting_mixes(data, strategies)
+    if not set(strategies) <= set(WEIGHTINGS):
+        raise ValueError(f"only {WEIGHTINGS} can be traced")
+    data.require()
+    mixes = {strategy: strategy_mix(data, strategy) for strategy in strategies}
     traces = trace_irls(data.spread_rows, data.layout, mixes, strict=strict, cache=data.cacheable)
     table = [(name, *step) for name, steps in traces.items() for step in steps]
     schema = "strategy string, iteration int, deviance double, converged boolean"
     return local_frame(data.spark, table, schema)
 
 
-def _weighting_mixes(data: Labelled, strategies: Sequence[str]) -> dict[str, Mix]:
-    if not set(strategies) <= set(WEIGHTINGS):
-        raise ValueError(f"only {WEIGHTINGS} are fitted on the original rows")
-    data.require()
-    return {strategy: strategy_mix(data, strategy) for strategy in strategies}
-
-
 def _deviance_residuals(
-    rows: DataFrame, data: Labelled, fits: list[LogisticFit], mixes: list[Mix]
+    rows: DataFrame, data: Labelled, fits: Mapping[str, LogisticFit], names: Sequence[str]
 ) -> DataFrame:
-    """One series per fit: the signed square roots of the rows' deviances."""
+    """Signed square roots of the rows' deviances under the named fits, one ``series`` each."""
     layout = data.layout
     label = F.col(layout.label).cast("int")
-    weights = model_value([[mix[ORIGINAL, 0], mix[ORIGINAL, 1]] for mix in mixes], "array<double>")
+    mixes = [strategy_mix(data, name) for name in names]
+    by_class = [[mix.get((ORIGINAL, y), 1.0) for y in (0, 1)] for mix in mixes]
+    weight = F.get(model_value(by_class, "array<double>"), label)
     sign = 2 * label - 1
     margin = sign * F.col("logit")
     # -ln(probability of the row's own class), in a form that cannot overflow.
     surprise = F.log1p(F.exp(-F.abs(margin))) + F.greatest(-margin, F.lit(0.0))
-    residual = sign * F.sqrt(2 * F.get(weights, label) * surprise)
-    scored = score_models(rows, layout.features, [fit.coefficients for fit in fits], [layout.label])
-    return scored.select(F.col("model").alias("series"), residual.alias("value"))
+    models = [fits[name].coefficients for name in names]
+    return score_models(rows, layout.features, models, [layout.label]).select(
+        model_value([list(fits).index(name) for name in names], "int").alias("series"),
+        (sign * F.sqrt(2 * weight * surprise)).alias("value"),
+    )

@@ -16,6 +16,11 @@ from rarelens.sources.scratch import scratch_path
 from rarelens.sources.tables import read_table
 
 _INFERENCE = "estimate double, std_error double, z double, p double"
+_FIT_STATISTICS = (
+    "strategy string, deviance double, null_deviance double, df_null bigint, df_residual bigint, "
+    "aic double, resid_min double, resid_q1 double, resid_median double, resid_q3 double, "
+    "resid_max double"
+)
 
 
 def _coefficients(spark: SparkSession, folder: str, strategies: Sequence[str]) -> DataFrame:
@@ -40,16 +45,18 @@ def resampled_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return _coefficients(spark, folder, RESAMPLINGS)
 
 
-@returns(
-    "strategy string, deviance double, null_deviance double, df_null bigint, df_residual bigint, "
-    "aic double, resid_min double, resid_q1 double, resid_median double, resid_q3 double, "
-    "resid_max double"
-)
+@returns(_FIT_STATISTICS)
 def fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Deviance, degrees of freedom, AIC and residual quartiles of the plain and weighted models."""
     return diagnostics.fit_statistics(labelled_payments(spark, folder))
 
 
+@returns(_FIT_STATISTICS)
+def resampled_fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Deviance, degrees of freedom, AIC and residual quartiles of the three resampled models."""
+    return diagnostics.fit_statistics(labelled_payments(spark, folder), RESAMPLINGS)
+
+
 @returns(
     "strategy string, train_rows bigint, converged boolean, passes int, deviance double, "
     "null_deviance double, aic double"

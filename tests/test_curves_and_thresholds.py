@@ -58,6 +58,12 @@ def test_approximate_metrics_refine_their_bins_until_sure(spark, spread):
     assert (found.auc, found.average_precision) == exact
 
 
+def test_a_constant_score_is_estimated_to_have_no_skill(spark):
+    df = scored(spark, [0.3] * 5000, np.arange(5000) < 100)
+    found = thresholds.approximate_metrics(df, "class", "prob").first()
+    assert (found.auc, found.average_precision) == pytest.approx((0.5, 0.02), rel=0.02)
+
+
 def test_a_recall_target_beyond_the_scored_positives_is_unreachable(spark):
     df = scored(spark, [0.9, 0.5, 0.5, None], [1, 1, 0, 1])
     assert sorted(thresholds.recall_thresholds(df, "class", [30, 60, 90]).collect()) == [
