@@ -92,9 +92,9 @@ def ranked(source: str, order: str, by: str = "true") -> str:
     return f"""(
     SELECT *,
         row_number() OVER so_far AS rank,
-        count(*) FILTER (class = 1) OVER so_far AS tp,
-        count(*) FILTER (class = 1) OVER (PARTITION BY {by}) AS p,
-        count(*) FILTER (class = 0) OVER (PARTITION BY {by}) AS n
+        (sum(class) OVER so_far)::BIGINT AS tp,
+        (sum(class) OVER (PARTITION BY {by}))::BIGINT AS p,
+        (sum(1 - class) OVER (PARTITION BY {by}))::BIGINT AS n
     FROM {source}
     WINDOW so_far AS (PARTITION BY {by} ORDER BY {order} ROWS UNBOUNDED PRECEDING)
 )"""
