@@ -37,7 +37,7 @@ def _input(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, La
     layout = _layout(spark, args)
     if args.parquet_id:
         return spark.read.parquet(args.input), layout
-    return load_csv(spark, args.input, layout), layout
+    return load_csv(spark, args.input, args.output, layout), layout
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -120,6 +120,8 @@ def ranking_metrics(
             *(F.count(name).alias(f"_count_{name}") for name in means),
         )
     )
+    # Each slice starts from the rows and positives of its group's earlier slices. Within it, a
+    # positive's distance from the group's first position counts the folded negatives too.
     carry = (
         hits.groupBy(*keys)
         .agg(F.sum("_rows").alias("_rows"), F.count(hit).alias("_hits"))

@@ -191,15 +191,19 @@ class _NewtonSearch:
         self.class_weight = tuple(float(moments[0, 0]) for moments in by_class)
         used_rows = (mix > 0) * training.moments[:, 0, 0]
         self.class_rows = tuple(float(used_rows[y::2].sum()) for y in (0, 1))
+
         self.passes, self.covariance = 0, None
         self.deviance = _null_deviance(self.class_weight)
         self.best = np.zeros(training.width)
         self.finished = min(self.class_weight) <= 0 or not np.isfinite(training.moments).all()
         if self.finished:
+            # With one class only, or sums that overflow, there is nothing to search for.
             self.centre = np.zeros_like(self.centre)
             return
+
         self.best[0] = math.log(self.class_weight[1] / self.class_weight[0])
         self.mean_square = sum(by_class) / sum(self.class_weight)
+        # Starting points; the last is tried first and kept if it beats the intercept alone.
         self.untried = [self.best + _discriminant(*by_class)]
         if start is not None:
             self.untried.append(np.array([start[0] + self.centre @ start[1:], *start[1:]]))

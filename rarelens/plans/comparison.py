@@ -144,7 +144,8 @@ def compare_csv(
     strategies: Sequence[str] = STRATEGIES,
 ) -> DataFrame:
     """``compare_table`` on a folder of CSV files."""
-    return compare_table(load_csv(spark, csv_folder, layout), output, seed, layout, strategies)
+    rows = load_csv(spark, csv_folder, output, layout)
+    return compare_table(rows, output, seed, layout, strategies)
 
 
 def _check_fits(fits: Mapping[str, LogisticFit], must_converge: Sequence[str]) -> None:

@@ -36,7 +36,7 @@ def explain_csv(
     detailed: str | None = None,
 ) -> DataFrame:
     """``explain_table`` on a folder of CSV files."""
-    return explain_table(load_csv(spark, csv_folder, layout), output, layout, detailed)
+    return explain_table(load_csv(spark, csv_folder, output, layout), output, layout, detailed)
 
 
 def explain_table(

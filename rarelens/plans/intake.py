@@ -15,9 +15,16 @@ from rarelens.sources.csv_files import read_csv
 from rarelens.sources.stored import publish
 
 
-def load_csv(spark: SparkSession, csv_folder: str, layout: Layout = PAYMENTS) -> DataFrame:
-    """The rows of CSV files. They carry no ids, so ids follow file name and then line number."""
-    return read_csv(spark, csv_folder, layout.data_columns).withColumnRenamed("row_id", layout.id)
+def load_csv(
+    spark: SparkSession, csv_folder: str, output: str, layout: Layout = PAYMENTS
+) -> DataFrame:
+    """The rows of CSV files; how many lines each of the ``files`` gave is stored in ``output``.
+
+    Files carry no ids, so ids follow file name and then line number.
+    """
+    loaded = read_csv(spark, csv_folder, layout.data_columns)
+    publish(loaded.files, f"{output}/files")
+    return loaded.rows.withColumnRenamed("row_id", layout.id)
 
 
 def profile_rows(df: DataFrame, output: str, layout: Layout = PAYMENTS) -> Labelled:

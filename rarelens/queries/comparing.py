@@ -41,6 +41,11 @@ def strategy_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def _compare_history(
     spark: SparkSession, folder: str, chosen: Sequence[str], must_converge: Sequence[str] = ()
 ) -> DataFrame:
+    """Fit and evaluate strategies on the history's rows with a valid label and finite features.
+
+    Their class counts, coefficient summaries, curves and counts of saturated or missing scores are
+    stored on the way.
+    """
     comparison = Comparison(spark, scratch_path(spark, "comparison"))
     return comparison.run(labelled_payments(spark, folder), chosen, must_converge=must_converge)
 

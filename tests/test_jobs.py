@@ -1,5 +1,7 @@
 """What the batch jobs store, and how they behave when they are run again or crash."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,6 +14,7 @@ from rarelens.operators.labelled import Labelled
 from rarelens.plans import comparison, intake, upkeep
 from rarelens.plans.comparison import Comparison
 from rarelens.plans.strategies import STRATEGIES, fit_strategies
+from rarelens.queries import catalogue
 from rarelens.sources import folders
 from rarelens.sources.saved_models import load_model, model_terms
 from rarelens.sources.stored import StoredTable
@@ -53,6 +56,7 @@ def test_compare_command_stores_every_table(spark, command, tmp_path, capsys):
     output = tmp_path / "out"
     assert command("compare", csv_folder(tmp_path, sample()), output, "--seed", 3, *OPTIONS) == 0
     assert "undersample" in capsys.readouterr().out
+    assert stored(spark, output / "files").collect() == [("rows.csv", True, 400, 400)]
     assert stored(spark, output / "profile").count() == 3
     assert dict(stored(spark, output / "class_balance")["fraud", "n"].collect()) == {0: 360, 1: 40}
     results = Comparison(spark, str(output))
@@ -200,3 +204,12 @@ def test_refresh_replaces_one_model_and_only_if_it_converges(spark, tmp_path):
     new_estimates = [row.new_estimate for row in changes.collect()]
     assert load_model(models.read(), LAYOUT.features, "m") == new_estimates != [1, 2, 3]
     assert load_model(models.read(), LAYOUT.features, "o") == [1, 2, 3]
+
+
+def test_the_readme_example_runs_and_names_every_query(spark):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalogue() if f"`{name}`" not in readme] == []
+    names = {"payments": frame(spark, sample())}
+    exec(readme.split("```python")[1].split("```")[0], names)
+    sizes = [names[table].count() for table in ("leaderboard", "scores", "effects", "training")]
+    assert sizes == [6, 400, 20, 720]
