@@ -20,6 +20,7 @@ from rarelens.operators.neighbours import nearest_neighbours
 from rarelens.operators.ordering import number_rows
 from rarelens.sources.scratch import materialise_and_measure
 
+# How many of its nearest positives a positive can make synthetic rows towards.
 SMOTE_NEIGHBOURS = 5
 
 # Half the width of undersampling's waiting list. If it proves too narrow, it is widened.

@@ -28,7 +28,7 @@ from rarelens.operators.curves import curve_areas
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.logistic import LogisticFit, coefficient_table
 from rarelens.operators.scoring import score_health
-from rarelens.plans.intake import load_csv, profile_rows
+from rarelens.plans.intake import load_csv, normalise, store_profile
 from rarelens.plans.strategies import (
     STRATEGIES,
     check_strategies,
@@ -131,8 +131,13 @@ def compare_table(
     strategies: Sequence[str] = STRATEGIES,
 ) -> DataFrame:
     """From a labelled table to the leaderboard, with the opening profile stored beside it."""
-    data = profile_rows(df, output, layout)
-    return Comparison(data.spark, output).run(data, strategies, seed)
+    spark, rows = df.sparkSession, normalise(df, layout)
+    leaderboard, _ = concurrently(
+        spark,
+        lambda: Comparison(spark, output).run(Labelled.of(rows, layout), strategies, seed),
+        lambda: store_profile(rows, output, layout),
+    )
+    return leaderboard
 
 
 def compare_csv(

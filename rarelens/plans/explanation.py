@@ -16,7 +16,7 @@ from rarelens.operators import dependence
 from rarelens.operators.labelled import Labelled, complete_rows
 from rarelens.operators.logistic import coefficient_table
 from rarelens.operators.scoring import Coefficients
-from rarelens.plans.intake import load_csv, profile_rows
+from rarelens.plans.intake import load_csv, normalise, store_profile
 from rarelens.plans.strategies import fit_strategy
 from rarelens.session import concurrently
 from rarelens.sources.saved_models import MODELS_PER_SCAN, valid_models
@@ -50,9 +50,11 @@ def explain_table(
     """
     spark, features = df.sparkSession, layout.features
     in_detail = dependence.chosen_features(features, [detailed or features[0]])
-    data = profile_rows(df, output, layout)
-    fit, *grids = concurrently(
+    rows = normalise(df, layout)
+    data = Labelled.of(rows, layout)
+    _, fit, *grids = concurrently(
         spark,
+        lambda: store_profile(rows, output, layout),
         lambda: fit_strategy(data),
         lambda: dependence.usual_grids(data.rows, features, 10),
         lambda: dependence.usual_grids(data.rows, in_detail, 100),

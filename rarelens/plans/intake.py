@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rarelens.frames import lowercase_columns, union_all
 from rarelens.functions.columns import binary_label
 from rarelens.layout import PAYMENTS, Layout
-from rarelens.operators.labelled import Labelled, is_usable, usable_rows, validate_rows
+from rarelens.operators.labelled import is_usable, usable_rows, validate_rows
 from rarelens.operators.profile import class_balance, table_profile
 from rarelens.session import concurrently
 from rarelens.sources.csv_files import read_csv
@@ -27,17 +27,15 @@ def load_csv(
     return loaded.rows.withColumnRenamed("row_id", layout.id)
 
 
-def profile_rows(df: DataFrame, output: str, layout: Layout = PAYMENTS) -> Labelled:
-    """Encode the label, store a ``profile`` and ``class_balance``, and return the usable rows."""
-    spark = df.sparkSession
-    rows = lowercase_columns(df).withColumn(layout.label, binary_label(layout.label))
-    data, *_ = concurrently(
-        spark,
-        lambda: Labelled.of(rows, layout),
-        lambda: publish(table_profile(rows, layout.data_columns, layout.id), f"{output}/profile"),
-        lambda: publish(class_balance(rows, layout.label), f"{output}/class_balance"),
-    )
-    return data
+def normalise(df: DataFrame, layout: Layout = PAYMENTS) -> DataFrame:
+    """Lower-case the column names and encode the label as 0, 1 or null."""
+    return lowercase_columns(df).withColumn(layout.label, binary_label(layout.label))
+
+
+def store_profile(rows: DataFrame, output: str, layout: Layout = PAYMENTS) -> None:
+    """The opening check of a job: store the columns' ``profile`` and the ``class_balance``."""
+    publish(table_profile(rows, layout.data_columns, layout.id), f"{output}/profile")
+    publish(class_balance(rows, layout.label), f"{output}/class_balance")
 
 
 def split_training_rows(df: DataFrame, output: str, layout: Layout = PAYMENTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from rarelens import PAYMENTS
 from rarelens.session import ROCKSDB
-from rarelens.sources import folders
+from rarelens.sources import folders, tables
 from rarelens.sources.tables import read_table, stream_table
 from rarelens.streaming import csv_landing, refitting, scoring, verdicts
 from tests import awkward_tables
@@ -42,7 +42,9 @@ class Site:
         for index, name in enumerate(sorted({line["file_name"] for line in lines})):
             if index % DELIVERIES == delivery:
                 text = "\n".join(line["line_text"] for line in lines if line["file_name"] == name)
-                (self.landing / f"{index}.csv").write_text(text, encoding="utf-8")
+                upload = self.landing / f".{index}.uploading"
+                upload.write_text(text, encoding="utf-8")
+                upload.rename(self.landing / f"{index}.csv")
 
     def crash(self, start, commit_first):
         """Run the stream into a failure at its first commit, just before or just after it."""
@@ -143,6 +145,30 @@ def test_csv_profile(spark, site):
     site.check(csv_landing.running_profile(spark, site.output), "stream_csv_profile")
 
 
+def test_a_running_job_picks_up_files_as_they_land(spark, site):
+    query = csv_landing.start_profile(spark, str(site.landing), site.output, every="1 second")
+    try:
+        for delivery in range(DELIVERIES):
+            site.land_csv(delivery)
+            query.processAllAvailable()
+        # The trigger that ended the last wait may have listed the folder just before the delivery.
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    site.check(csv_landing.running_profile(spark, site.output), "stream_csv_profile")
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, site, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    for delivery in range(DELIVERIES):
+        site.land_tables(delivery)
+    query = verdicts.start_verdicts(site.stream("label_reports"), PAYMENTS, site.output)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == DELIVERIES - 1
+    balance = verdicts.verdict_balance(spark, site.output).withColumnRenamed("label", "class")
+    site.check(balance, "stream_class_balance")
+
+
 def test_refitting_waits_for_an_optimum_and_reweights_early_rows(spark, site):
     def start():
         return refitting.start_refitting(site.stream("card_txns"), PAYMENTS, site.output)
