@@ -100,7 +100,8 @@ def nearest_neighbours(
 
 def _first_copies(points: DataFrame, k: int) -> DataFrame:
     """The ``k + 1`` lowest ids of each vector; the last of a full set lists all as ``twins``."""
-    copies = Window.partitionBy("group", "vector").orderBy("id")
+    # The leading hash spares the sort from comparing whole vectors.
+    copies = Window.partitionBy(F.xxhash64("vector"), "group", "vector").orderBy("id")
     twins = F.collect_list("id").over(copies.rowsBetween(Window.unboundedPreceding, 0))
     # Spark applies the limit on the map side too, so a huge set of copies is never shuffled.
     return (

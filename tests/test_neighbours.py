@@ -20,6 +20,8 @@ def cloud(name, size=900):
     elif name == "a third share the wide feature":
         points[:, :2] *= [1e5, 1e2]
         points[::3, 0] = 7.0
+    elif name == "zeros of both signs":
+        points[::3] *= 0.0
     elif name == "far clusters":
         points = points * 1e-3 + rng.integers(3, size=(size, 1)) * 1e9
     return rng.permutation(size) * 7 - 100, points
@@ -48,6 +50,7 @@ def assert_exact(found, expected):
         "lattice",
         "a third are copies",
         "a third share the wide feature",
+        "zeros of both signs",
         "far clusters",
     ],
 )
