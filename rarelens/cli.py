@@ -42,7 +42,7 @@ def _input(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, La
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rows, layout = _input(spark, args)
-    board = compare_table(rows, args.output, args.seed, layout, args.strategies)
+    board = compare_table(rows, args.output, args.seed, layout, args.strategies, args.together)
     shown = board.select("strategy", "train_rows", "converged", "auc", "average_precision")
     return shown.orderBy("average_precision", ascending=False)
 
@@ -93,6 +93,13 @@ def _parser() -> argparse.ArgumentParser:
     compare = job("compare", _compare, "rank rebalancing strategies by AUC and average precision")
     compare.add_argument("--seed", type=int, default=DEFAULT_SEED)
     compare.add_argument("--strategies", nargs="+", choices=STRATEGIES, default=STRATEGIES)
+    compare.add_argument(
+        "--together",
+        type=int,
+        default=len(STRATEGIES),
+        metavar="N",
+        help="store results after every N strategies (default: all at once, which is fastest)",
+    )
     explain = job("explain", _explain, "fit the plain model and trace its partial dependence")
     explain.add_argument(
         "--detailed", type=str.lower, metavar="NAME", help="the feature to trace at 100 points"

@@ -7,8 +7,8 @@ The output folder holds::
     runs/<run>/balance/          their training rows and weight per class
     runs/<run>/curves/           their precision-recall and ROC curves
 
-A run is finished only when the leaderboard names its folder, which happens last. What a crashed run
-left behind is therefore never read, and the next run fits those strategies again.
+A strategy is finished only when the leaderboard names its folder, which happens last. What a crash
+left half-written is therefore never read, and the next run fits those strategies again.
 """
 
 from __future__ import annotations
@@ -76,20 +76,27 @@ class Comparison:
         strategies: Sequence[str] = STRATEGIES,
         seed: int = DEFAULT_SEED,
         must_converge: Sequence[str] = ("weight_down",),
+        together: int = len(STRATEGIES),
     ) -> DataFrame:
         """Finish those of ``strategies`` that are not finished yet, and return the leaderboard.
 
         Results for other data or another seed do not count as finished and are superseded. If a fit
-        named in ``must_converge`` has no optimum, the run stops and publishes nothing.
+        named in ``must_converge`` has no optimum, the run stops and publishes nothing more.
+
+        Strategies are fitted and stored ``together`` at a time, those that must converge first.
+        More at a time share more passes; fewer lose less work in a crash.
         """
+        if together < 1:
+            raise ValueError("together must be at least 1")
         check_strategies(data, strategies)
         fingerprint = f"seed {seed}, {data.n_rows} rows, checksum {data.checksum}"
         finished = [row for row in self._finished() if row.fingerprint == fingerprint]
         pending = [s for s in strategies if s not in {row.strategy for row in finished}]
-        if pending:
-            fits = fit_strategies(data, pending, seed)
+        pending.sort(key=lambda strategy: strategy not in must_converge)
+        run = 1 + max((row.finished_in_run for row in finished), default=0)
+        for first in range(0, len(pending), together):
+            fits = fit_strategies(data, pending[first : first + together], seed)
             _check_fits(fits, must_converge)
-            run = 1 + max((row.finished_in_run for row in finished), default=0)
             folder = f"runs/{run:04d}-{uuid.uuid4().hex[:12]}"
             metrics = self._store_run(data, fits, f"{self.output}/{folder}")
             finished += [
@@ -129,12 +136,14 @@ def compare_table(
     seed: int = DEFAULT_SEED,
     layout: Layout = PAYMENTS,
     strategies: Sequence[str] = STRATEGIES,
+    together: int = len(STRATEGIES),
 ) -> DataFrame:
     """From a labelled table to the leaderboard, with the opening profile stored beside it."""
     spark, rows = df.sparkSession, normalise(df, layout)
+    comparison = Comparison(spark, output)
     leaderboard, _ = concurrently(
         spark,
-        lambda: Comparison(spark, output).run(Labelled.of(rows, layout), strategies, seed),
+        lambda: comparison.run(Labelled.of(rows, layout), strategies, seed, together=together),
         lambda: store_profile(rows, output, layout),
     )
     return leaderboard

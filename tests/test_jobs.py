@@ -131,6 +131,23 @@ def test_a_restart_redoes_only_what_was_not_finished(spark, tmp_path, monkeypatc
     assert len(fitted) == 3 and set(tmp_path.rglob("*")) == files
 
 
+def test_strategies_stored_before_a_crash_stay_finished(spark, tmp_path, monkeypatch):
+    data, fit = Labelled.of(frame(spark, sample()), LAYOUT), comparison.fit_strategies
+
+    def crash_at_smote(data, strategies, seed):
+        if "smote" in strategies:
+            raise OSError("the cluster went away")
+        return fit(data, strategies, seed)
+
+    monkeypatch.setattr(comparison, "fit_strategies", crash_at_smote)
+    results = Comparison(spark, str(tmp_path))
+    with pytest.raises(OSError):
+        results.run(data, ["base", "smote", "weight_down"], together=1)
+    runs = results.leaderboard()["strategy", "finished_in_run"].collect()
+    assert dict(runs) == {"weight_down": 1, "base": 1}
+    assert results.read("curves").count() == 2 * 400
+
+
 def test_retried_tasks_change_no_result(spark, many_slices, settings, tmp_path):
     def fail_midway_once(batches):
         for number, batch in enumerate(batches):
