@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -19,16 +19,23 @@ AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# The streams remember every payment, which is more state than an executor's heap holds.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Bounds what is in flight between an executor and its Python workers, however wide the rows are.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
+
+SPLIT_SKEWED_JOINS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams remember every payment, which is more state than an executor's heap holds.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+DEFAULTS = {"spark.sql.session.timeZone": "UTC"} | SPLIT_SKEWED_JOINS | STATE_ON_DISK
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application lives in one process on this machine."""
@@ -36,15 +43,19 @@ def runs_locally(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the session ``settings`` for which the user has made no choice."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def get_session(name: str = "rarelens") -> SparkSession:
     """Start or join a session, filling in ``DEFAULTS`` wherever ``spark-submit`` set nothing."""
     spark = SparkSession.builder.appName(name).config(map=AT_START).getOrCreate()
-    defaults = dict(DEFAULTS)
+    prefer(spark, DEFAULTS)
     if runs_locally(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        prefer(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
