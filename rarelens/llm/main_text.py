@@ -29,13 +29,13 @@ _RESOLUTION = 100
 class Weights:
     """The classifier's log-odds per feature, and the cost of labelling two neighbours apart."""
 
-    bias: float = -1.0
+    bias: float = -0.5
     inside_article: float = 4.0
-    beside_article: float = -4.0
+    beside_article: float = -5.0
     inside_furniture: float = -14.0
     link_share: float = -6.0
-    log_length: float = 1.2
-    ends_sentence: float = 0.8
+    log_length: float = 1.5
+    ends_sentence: float = 1.0
     headline: float = 2.0
     adjacent: float = 3.0
     siblings: float = 0.8

@@ -132,9 +132,9 @@ class Words:
 
     def keep(self, wanted: np.ndarray) -> pa.Array:
         """Each text's wanted words, joined by single spaces."""
-        words = binary_array(self._data, self._bounds).filter(pa.array(wanted))
-        texts = pa.LargeListArray.from_arrays(offsets_of(wanted)[self.offsets], words)
-        return pc.binary_join(texts, pa.scalar(b" ", pa.large_binary()))
+        words = Bytes(binary_array(self._data, self._bounds).filter(pa.array(wanted)))
+        bounds = words.offsets[offsets_of(wanted)[self.offsets]]
+        return words.cut(bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - 1))
 
 
 def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
