@@ -44,9 +44,9 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def shard_count(spark: SparkSession, n_items: int, per_shard: int) -> int:
-    """Enough shards to keep each near ``per_shard`` items and every shuffle partition busy."""
+    """Enough shards to keep each near ``per_shard`` items and to load partitions evenly."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(2 * partitions, math.ceil(n_items / per_shard))
+    return max(6 * partitions, math.ceil(n_items / per_shard))
 
 
 @contextmanager

@@ -10,6 +10,8 @@ that two equal windows always hold an equal anchor at the same place. The job ha
 3. Merge each document's windows into maximal spans and cut them out.
 
 Hashes only bring candidates together, so a collision costs time but never changes the result.
+Pieces overlap, and in a repetitive corpus add up to many times its size; the second pass then runs
+in waves, each with a share of the anchors, so that the disk it needs stays bounded.
 
 Hot keys are handled in two ways. Many copies of an anchor or piece are folded before each shuffle,
 and again whenever a shard's buffer fills. And the pieces of a *crowded* anchor, whose surroundings
@@ -18,15 +20,18 @@ may all differ, are split into single windows that are sharded by their whole co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarelens.frames import union_all
 from rarelens.llm import corpus
 from rarelens.llm.texts import (
     Bytes,
@@ -43,8 +48,12 @@ from rarelens.llm.texts import (
 BUCKET_ANCHORS = 500_000
 SHARD_PIECES = 16_000
 
-# More copies than this in one buffer are folded.
+# The pieces of one wave add up to at most about this many times the text of the corpus.
+WAVE_SIZE = 2.0
+
+# More copies than this in one buffer are folded. A task buffers so many pieces before it sends any.
 FREQUENT = 4
+BUFFERED_PIECES = 150_000
 
 # An anchor is crowded if it alone outweighs an average shard and has at least MIN_CROWD pieces.
 # The MAX_CROWDED largest are broadcast (8 MB); any others only make their shards slower.
@@ -57,6 +66,7 @@ _PIECE = (
     "route long, doc_id long, text_key long, start int, windows int, lead int, indexed boolean,"
     " piece binary"
 )
+_PIECE_HEADER_BYTES = 24
 NO_DOCUMENT = np.iinfo(np.int64).max
 
 
@@ -76,6 +86,7 @@ class Method(Protocol):
     window: int
     units: type[Bytes] | type[Words]
     bytes_per_anchor: float
+    bytes_per_piece: float
 
     def anchors(self, texts: Bytes | Words) -> Anchors: ...
 
@@ -83,6 +94,13 @@ class Method(Protocol):
         """The windows that a smaller ``doc_id`` also has, as sorted (piece, offset) pairs."""
 
 
+class _Routing(NamedTuple):
+    buckets: int
+    waves: int
+    shards: int
+    crowded: Broadcast[np.ndarray]
+
+
 def remove_repeats(docs: DataFrame, method: Method, size: str, kept: str) -> DataFrame:
     """Add ``size`` (units), ``n_removed``, ``spans`` and the column that ``kept`` declares."""
     doc_id, text = F.col("doc_id").cast("long"), corpus.whole_text()
@@ -92,7 +110,13 @@ def remove_repeats(docs: DataFrame, method: Method, size: str, kept: str) -> Dat
     buckets = corpus.shard_count(docs.sparkSession, n_anchors, BUCKET_ANCHORS)
 
     census, n_pieces = _anchor_census(texts, method, buckets)
-    ranges = _repeated_ranges(texts, method, buckets, census, n_pieces)
+    piece_bytes = n_pieces * (method.bytes_per_piece + _PIECE_HEADER_BYTES)
+    waves = max(1, math.ceil(piece_bytes / (WAVE_SIZE * max(n_bytes, 1))))
+    shards = corpus.shard_count(docs.sparkSession, n_pieces // waves, SHARD_PIECES)
+    routing = _Routing(buckets, waves, shards, _crowded_routes(census, n_pieces / (waves * shards)))
+    found = union_all(_repeated_ranges(texts, method, census, routing, i) for i in range(waves))
+    spans = F.flatten(F.collect_list("spans")).alias("spans")
+    ranges = corpus.store(found.groupBy("doc_id", "text_key").agg(spans))
     marked = corpus.attach(docs, ranges, doc_id=doc_id, text_key=F.xxhash64(text))
 
     def cut_out(batches):
@@ -222,28 +246,30 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [pa.nulls(len(routes)), routes, count[crowds]]
 
 
+def _crowded_routes(census: DataFrame, shard_pieces: float) -> Broadcast[np.ndarray]:
+    """The routes of the crowded anchors in ascending order, then one that is above all routes."""
+    count = F.col("values")[0]
+    crowds = census.where(F.col("route").isNotNull() & (count > shard_pieces))
+    largest = crowds.orderBy(count.desc()).limit(MAX_CROWDED).toArrow()["route"].to_numpy()
+    return census.sparkSession.sparkContext.broadcast(np.sort(np.append(largest, 2**63 - 1)))
+
+
 def _repeated_ranges(
-    texts: DataFrame, method: Method, buckets: int, census: DataFrame, n_pieces: int
+    texts: DataFrame, method: Method, census: DataFrame, routing: _Routing, wave: int
 ) -> DataFrame:
-    """Per ``doc_id`` and ``text_key``, ``spans``: overlapping ranges, each ``start << 32 | end``."""
-    spark = texts.sparkSession
-    shards = corpus.shard_count(spark, n_pieces, SHARD_PIECES)
-    count = F.col("values")[0]
-    crowds = census.where(F.col("route").isNotNull() & (count > n_pieces / shards))
-    largest = crowds.orderBy(count.desc()).limit(min(shards, MAX_CROWDED)).select("route")
-    crowded = spark.sparkContext.broadcast(largest.toArrow()["route"].to_numpy())
+    """Per ``doc_id`` and ``text_key``, one wave's overlapping ``spans``: ``start << 32 | end``."""
 
     def cut_pieces(batches):
-        crowded_routes = np.sort(np.append(crowded.value, NO_DOCUMENT))
-        for batch in slices(batches):
-            units = method.units(batch["text"])
-            pieces = _pieces(batch, units, method, buckets)
-            settled, pieces = _fold_pieces(pieces)
-            routes = pieces["route"].to_numpy()
-            is_crowded = crowded_routes[np.searchsorted(crowded_routes, routes)] == routes
-            singles = _single_windows(pieces.filter(is_crowded), units, method.window)
-            for part in (settled, pieces.filter(~is_crowded), *_fold_pieces(singles)):
-                yield part.drop_columns("origin").columns
+        crowded = routing.crowded.value
+        for buffer in _buffered(_pieces(part, method, routing, wave) for part in slices(batches)):
+            settled, pieces = _fold_pieces(buffer)
+            yield settled.columns
+            for part in slices([pieces], column="piece"):
+                routes = part["route"].to_numpy()
+                is_crowded = crowded[np.searchsorted(crowded, routes)] == routes
+                yield part.filter(~is_crowded).columns
+                for singles in _fold_pieces(_single_windows(part.filter(is_crowded), method)):
+                    yield singles.columns
 
     def compare(batches):
         held, n_held, limit = [], 0, 2 * SHARD_PIECES
@@ -265,16 +291,26 @@ def _repeated_ranges(
     shared = census.where(F.col("doc_id").isNotNull()).select("doc_id", "values")
     candidates = texts.join(shared, "doc_id").withColumn("text_key", F.xxhash64("text"))
     pieces = corpus.map_batches(candidates, cut_pieces, _PIECE)
-    pieces = pieces.withColumn("route", F.pmod(F.xxhash64("route"), F.lit(shards)))
+    pieces = pieces.withColumn("route", F.pmod(F.xxhash64("route"), F.lit(routing.shards)))
     ranges = corpus.map_groups(pieces, ["route"], compare, "doc_id long, text_key long, span long")
     by_text = ranges.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
     return corpus.store(by_text)
 
 
-def _pieces(
-    batch: pa.RecordBatch, units: Bytes | Words, method: Method, buckets: int
-) -> pa.RecordBatch:
-    """The windows of each shared anchor; ``origin`` is where they start within the batch."""
+def _buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= BUFFERED_PIECES:
+            full, held = pa.concat_batches(held), []
+            yield full
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _pieces(batch: pa.RecordBatch, method: Method, routing: _Routing, wave: int) -> pa.RecordBatch:
+    """The text of all the windows of each shared anchor that belongs to ``wave``."""
+    units = method.units(batch["text"])
     rows, _ = expand(batch["values"].value_lengths().to_numpy())
     places = units.offsets[rows] + batch["values"].flatten().to_numpy()
     is_shared = np.zeros(units.offsets[-1], bool)
@@ -282,12 +318,13 @@ def _pieces(
     is_shared[places[places < units.offsets[rows + 1]]] = True
     found = method.anchors(units)
     chosen = np.flatnonzero(is_shared[units.offsets[found.row] + found.at])
+    chosen = chosen[found.hash[chosen].astype(np.uint32) % routing.waves == wave]
     found = Anchors(*(values[chosen] for values in found))
     origin = units.offsets[found.row] + found.first_window
     windows = found.last_window - found.first_window + 1
     return pa.record_batch(
         {
-            "route": _routes(found.hash, buckets),
+            "route": _routes(found.hash, routing.buckets),
             "doc_id": batch["doc_id"].take(found.row),
             "text_key": batch["text_key"].take(found.row),
             "start": found.first_window,
@@ -295,7 +332,6 @@ def _pieces(
             "lead": found.at - found.first_window,
             "indexed": found.indexed,
             "piece": units.cut(origin, origin + windows + method.window - 1),
-            "origin": origin,
         }
     )
 
@@ -315,11 +351,11 @@ def _fold_pieces(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
     return settled, pieces.filter(~is_copy)
 
 
-def _single_windows(pieces: pa.RecordBatch, units: Bytes | Words, window: int) -> pa.RecordBatch:
+def _single_windows(pieces: pa.RecordBatch, method: Method) -> pa.RecordBatch:
     piece, offset = expand(pieces["windows"].to_numpy())
-    singles = pieces.take(piece)
-    origin = singles["origin"].to_numpy() + offset
-    content = units.cut(origin, origin + window)
+    singles, units = pieces.take(piece), method.units(pieces["piece"])
+    origin = units.offsets[piece] + offset
+    content = units.cut(origin, origin + method.window)
     return _replace(
         singles,
         route=Bytes(content).hashes().view(np.int64),

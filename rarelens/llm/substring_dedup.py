@@ -44,6 +44,7 @@ class FixedBlocks:
         self.window = window
         self._block = (window + 1) // 2
         self._reach = window - self._block
+        self.bytes_per_piece = (window + self._reach) * self.bytes_per_anchor
 
     def anchors(self, texts: Words) -> Anchors:
         """A probe at every word; those at a multiple of the block size are also indexed."""

@@ -41,6 +41,7 @@ class SuffixSorting:
         self._lanes = max(1, window // 16)
         self._choices = window - 8 * self._lanes + 1
         self.bytes_per_anchor = (self._choices + 1) / 2
+        self.bytes_per_piece = window - 1 + self.bytes_per_anchor
 
     def anchors(self, texts: Bytes) -> Anchors:
         """Each window's minimiser: its substring of smallest hash. Neighbours mostly share it."""
