@@ -4,7 +4,13 @@ import sys
 
 from pyspark import cloudpickle
 
-from rarelens.errors import ClassBalanceError, ConvergenceError, InvalidModelError, UnusableInput
+from rarelens.errors import (
+    ClassBalanceError,
+    ConvergenceError,
+    InvalidModelError,
+    PassLimitError,
+    UnusableInput,
+)
 from rarelens.layout import INTERCEPT, PAYMENTS, Layout
 
 __version__ = "0.1.0"
@@ -16,6 +22,7 @@ __all__ = [
     "ConvergenceError",
     "InvalidModelError",
     "Layout",
+    "PassLimitError",
     "UnusableInput",
 ]
 

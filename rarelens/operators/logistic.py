@@ -10,18 +10,18 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarelens.errors import ConvergenceError
+from rarelens.errors import ConvergenceError, PassLimitError
 from rarelens.frames import cached, local_frame
 from rarelens.functions.columns import as_column, binary_label, vector
 from rarelens.layout import INTERCEPT, Layout
-from rarelens.operators.likelihood import Likelihood, TrainingRows, stratum_of
+from rarelens.operators.likelihood import FAR, USUAL, Likelihood, TrainingRows, invert, stratum_of
 
 Name = TypeVar("Name", bound=Hashable)
 
@@ -31,10 +31,12 @@ Mix = Mapping[tuple[int, int], float]
 # A fit has settled once a step moves the logits by less than this (root mean square). Newton's
 # method squares its error, so the coefficients are then good to about twelve digits.
 STEP_TOLERANCE = 1e-6
-MAX_PASSES = 100
 
-# Eigenvalues of a unit-diagonal matrix below this count as zero.
-_RANK_TOLERANCE = 1e-12
+# A safeguard only: a fit that reaches it raises instead of returning unfinished coefficients.
+MAX_PASSES = 200
+
+# A step that moves only rows whose probabilities are this close to 0 or 1 shows partial separation.
+_SATURATED = 1e-22
 
 
 def class_mix(negative_weight: float = 1.0, positive_weight: float = 1.0) -> Mix:
@@ -79,6 +81,13 @@ class LogisticFit:
         """Akaike's criterion, taking row weights as counts. Class weights leave it undefined."""
         return self.deviance + 2 * len(self.terms) if self.class_weight == self.class_rows else None
 
+    def reweighted(self, factor: float) -> LogisticFit:
+        """The fit that results if every weight is ``factor`` times as large."""
+        errors = self.std_errors and tuple(error / math.sqrt(factor) for error in self.std_errors)
+        weights = tuple(weight * factor for weight in self.class_weight)
+        deviance = self.deviance * factor
+        return replace(self, std_errors=errors, deviance=deviance, class_weight=weights)
+
     def require_converged(self, name: str = "the model") -> LogisticFit:
         if not self.converged:
             raise ConvergenceError(f"{name} has no unique finite optimum ({self.passes} passes)")
@@ -106,23 +115,45 @@ def fit_models(
     weight: str | None = None,
     start: Sequence[float] | None = None,
     cache: bool = True,
+    max_passes: int = MAX_PASSES,
 ) -> dict[Name, LogisticFit]:
     """Fit one model per mix. ``part`` names an integer column; without it all rows are part 0.
 
     ``start``, such as yesterday's coefficients, saves passes but does not change the optimum.
-    Without ``cache``, every pass reads ``rows`` from their source again.
+    Without ``cache``, every pass reads ``rows`` from their source again. Every returned fit is at
+    its optimum or known to have no unique one; otherwise ``PassLimitError`` is raised.
     """
     matrix = _mix_matrix(mixes.values())
     with _training_rows(rows, layout, matrix, cache, part, weight) as training:
-        searches = [_NewtonSearch(training, mix, start) for mix in matrix]
-        while active := [search for search in searches if not search.finished]:
-            states = training.likelihoods(
-                np.array([search.mix for search in active]),
-                np.array([search.trial for search in active]),
-            )
-            for search, state in zip(active, states):
-                search.advance(state)
-        return {name: search.result(layout.features) for name, search in zip(mixes, searches)}
+        searches = {name: _NewtonSearch(training, mix, start) for name, mix in zip(mixes, matrix)}
+        for _ in range(max_passes):
+            if not (active := [search for search in searches.values() if not search.finished]):
+                break
+            trials = [(search.mix, trial) for search in active for trial in search.trials]
+            states = iter(training.likelihoods(*map(np.array, zip(*trials))))
+            for search in active:
+                search.advance([next(states) for _ in search.trials])
+        if unfinished := [name for name, search in searches.items() if not search.finished]:
+            raise PassLimitError(f"the fits {unfinished} are unfinished after {max_passes} passes")
+        return {name: search.result(layout.features) for name, search in searches.items()}
+
+
+def class_quadratics(rows: DataFrame, layout: Layout, around: Sequence[float]) -> np.ndarray:
+    """Each class's log-likelihood near the coefficients ``around``, as the system ``[A | b]``.
+
+    Systems of different rows and classes can be weighted and added; the solution of ``A x = b`` is
+    then close to the optimum over all of them. Far rows are left out of this approximation.
+    """
+    with _training_rows(rows, layout, np.eye(2), cache=False) as training:
+        to_centred = np.eye(training.width)
+        to_centred[0, 1:] = training.centre
+        centred = to_centred @ around
+        systems = []
+        for state in training.likelihoods(np.eye(2), np.array([centred] * 2)):
+            information = state.information[USUAL]
+            target = state.gradient[USUAL] + information @ centred
+            systems.append(to_centred.T @ np.column_stack([information @ to_centred, target]))
+        return np.array(systems)
 
 
 def trace_irls(
@@ -143,7 +174,7 @@ def trace_irls(
     matrix = _mix_matrix(mixes.values())
     traces: list[list[TraceStep]] = [[] for _ in matrix]
     with _training_rows(rows, layout, matrix, cache) as training:
-        starts = [_first_irls_step(training.moments, mix) for mix in matrix]
+        starts = [_first_irls_step(training, mix) for mix in matrix]
         coefficients = np.array([first for first, _ in starts])
         previous = [deviance for _, deviance in starts]
         active = list(range(len(matrix)))
@@ -152,7 +183,7 @@ def trace_irls(
                 change = abs(state.deviance - previous[i]) / (state.deviance + 0.1)
                 traces[i].append(TraceStep(iteration, state.deviance, change < tolerance))
                 previous[i] = state.deviance
-                coefficients[i] += _invert(state.information)[0] @ state.gradient
+                coefficients[i] += state.newton().step
             active = [i for i in active if not traces[i][-1].converged]
             if not active:
                 break
@@ -162,6 +193,11 @@ def trace_irls(
     return dict(zip(mixes, traces))
 
 
+def two_sided_p(z: float | None) -> float | None:
+    """The probability that a standard normal variable is further from 0 than ``z``."""
+    return None if z is None else math.erfc(abs(z) / math.sqrt(2))
+
+
 def coefficient_table(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> DataFrame:
     """Estimate, standard error and Wald test (``z``, two-sided ``p``) of every model's terms."""
     rows = []
@@ -169,8 +205,8 @@ def coefficient_table(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> D
         errors = fit.std_errors or [None] * len(fit.terms)
         for term, estimate, error in zip(fit.terms, fit.coefficients, errors):
             z = estimate / error if error else None
-            p = None if z is None else math.erfc(abs(z) / math.sqrt(2))
-            rows.append((name, term, fit.train_rows, fit.converged, estimate, error, z, p))
+            wald = (estimate, error, z, two_sided_p(z))
+            rows.append((name, term, fit.train_rows, fit.converged, *wald))
     schema = (
         "strategy string, term string, train_rows bigint, converged boolean, "
         "estimate double, std_error double, z double, p double"
@@ -182,53 +218,86 @@ class _NewtonSearch:
     """One model's progress: full Newton steps, halved whenever the deviance would rise.
 
     ``best`` holds the best centred coefficients so far, at first the intercept-only model, and
-    ``trial`` those that the next pass is to evaluate.
+    ``trials`` those that the next pass is to evaluate.
+
+    A far row that is not yet saturated lets Newton's method move its logit by only 1 a pass, and
+    may need it moved by hundreds. So two longer steps are then tried in the same pass as the plain.
     """
 
     def __init__(self, training: TrainingRows, mix: np.ndarray, start: Sequence[float] | None):
-        self.mix, self.centre = mix, training.centre
-        by_class = [np.tensordot(mix[y::2], training.moments[y::2], 1) for y in (0, 1)]
-        self.class_weight = tuple(float(moments[0, 0]) for moments in by_class)
-        used_rows = (mix > 0) * training.moments[:, 0, 0]
-        self.class_rows = tuple(float(used_rows[y::2].sum()) for y in (0, 1))
-
+        self.mix, self.centre, self.has_far_values = mix, training.centre, training.has_far_values
+        self.class_weight, self.class_rows = (
+            tuple(float((factor * training.weights)[y::2].sum()) for y in (0, 1))
+            for factor in (mix, mix > 0)
+        )
         self.passes, self.covariance = 0, None
         self.deviance = _null_deviance(self.class_weight)
         self.best = np.zeros(training.width)
-        self.finished = min(self.class_weight) <= 0 or not np.isfinite(training.moments).all()
+        # With one class only there is nothing to search for.
+        self.finished = min(self.class_weight) <= 0
         if self.finished:
-            # With one class only, or sums that overflow, there is nothing to search for.
-            self.centre = np.zeros_like(self.centre)
             return
 
         self.best[0] = math.log(self.class_weight[1] / self.class_weight[0])
-        self.mean_square = sum(by_class) / sum(self.class_weight)
+        by_class = [np.tensordot(mix[y::2], training.moments[y::2, USUAL], 1) for y in (0, 1)]
+        self.squares = sum(by_class)
         # Starting points; the last is tried first and kept if it beats the intercept alone.
         self.untried = [self.best + _discriminant(*by_class)]
         if start is not None:
             self.untried.append(np.array([start[0] + self.centre @ start[1:], *start[1:]]))
-        self.trial = self.untried.pop()
+        self.trials = [self.untried.pop()]
+        if self.has_far_values.any():
+            # No halving would save a start that has a far row on the wrong side.
+            self.trials.append(self.best)
 
-    def advance(self, state: Likelihood) -> None:
+    def advance(self, states: list[Likelihood]) -> None:
+        """Move to the first of the trials whose deviance is the lowest, up to rounding."""
         self.passes += 1
-        self.finished = self.passes >= MAX_PASSES
-        if not state.deviance <= self.deviance * (1 + 1e-10):
-            self.trial = self.untried.pop() if self.untried else (self.trial + self.best) / 2
-            return
-        self.best, self.deviance, self.untried = self.trial, state.deviance, []
-        if state.misclassified == 0:
-            # The classes are separated: larger coefficients would always fit better.
-            self.finished = True
+        bar = np.nanmin([self.deviance, *(state.deviance for state in states)]) * (1 + 1e-10)
+        accepted = [pair for pair in zip(self.trials, states) if pair[1].deviance <= bar]
+        if not accepted:
+            self.trials = [self.untried.pop()] if self.untried else self._shorter_steps()
             return
-        inverse, full_rank = _invert(state.information)
-        step = inverse @ state.gradient
-        self.trial = self.best + step
+        self.best, state = accepted[0]
+        self.deviance, self.untried = state.deviance, []
+        step, covariance = state.newton()
+        self.trials = [self.best + step]
+
         # Steps are judged, not deviances: under partial separation only the latter level off. Noise
         # in a coefficient's last digits is ignored, since an extreme outlier would magnify it.
         moved = np.where(np.abs(step) > 1e-10 * np.abs(self.best), step, 0.0)
-        if abs(moved @ self.mean_square @ moved) < STEP_TOLERANCE**2:
-            self.best, self.finished = self.trial, True
-            self.covariance = inverse if full_rank else None
+        movement = abs(moved @ self.squares @ moved)
+        held = np.where(state.held_by_far_rows, moved, 0.0)
+        if state.misclassified == 0:
+            # The classes are separated: larger coefficients would always fit better.
+            self.finished = True
+        elif np.abs(held * state.far_units).max() >= STEP_TOLERANCE:
+            self.trials[:0] = self._longer_steps(state, held)
+        elif movement < STEP_TOLERANCE**2 * sum(self.class_weight):
+            self.best, self.covariance, self.finished = self.trials[0], covariance, True
+        else:
+            self.finished = abs(moved @ state.information[USUAL] @ moved) < _SATURATED * movement
+
+    def _shorter_steps(self) -> list[np.ndarray]:
+        """Half the failed step; also with the slopes of far values stopped where they cross 0."""
+        halved = (self.trials[-1] + self.best) / 2
+        crosses = self.has_far_values & (np.sign(halved) != np.sign(self.best))
+        return [np.where(crosses, 0.0, halved), halved] if crosses.any() else [halved]
+
+    def _longer_steps(self, state: Likelihood, held: np.ndarray) -> list[np.ndarray]:
+        """Where the optimum lies if the far rows end up saturated, and where if they do not.
+
+        A far row's pull on a coefficient falls by a factor e with each stride, so the strides
+        until it balances the usual rows' pull can be taken at once, forwards or back. Without an
+        opposing pull, a thousand saturate the row.
+        """
+        usual, far = state.gradient
+        released = self.best + invert(state.information[USUAL])[0] @ usual
+        stride = far / np.diag(state.information[FAR]) / state.far_units
+        strides = np.log(np.abs(far)) + np.log(state.far_units) - np.log(np.abs(usual))
+        strides[np.sign(far) != -np.sign(usual)] = 1000
+        distant = (held != 0) & (np.abs(strides) > 1)
+        return [released, np.where(distant, self.best + stride * strides, self.trials[-1])]
 
     def result(self, features: tuple[str, ...]) -> LogisticFit:
         uncentre = np.eye(len(self.best))
@@ -284,30 +353,20 @@ def _null_deviance(class_weight: Sequence[float]) -> float:
     return -2 * math.fsum(w * math.log(w / sum(class_weight)) for w in class_weight if w > 0)
 
 
-def _invert(matrix: np.ndarray) -> tuple[np.ndarray, bool]:
-    """The (pseudo-)inverse of a symmetric matrix, whatever the units, and if it has full rank."""
-    if not np.isfinite(matrix).all():
-        return np.zeros_like(matrix), False
-    diagonal = np.diag(matrix)
-    scale = np.where(diagonal > 1e-300, 1 / np.sqrt(np.maximum(diagonal, 1e-300)), 0.0)
-    values, vectors = np.linalg.eigh(matrix * scale * scale[:, None])
-    kept = values > _RANK_TOLERANCE
-    basis = vectors[:, kept] * scale[:, None]
-    return (basis / values[kept]) @ basis.T, bool(kept.all())
-
-
 def _discriminant(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
     """Fisher's linear discriminant from the two classes' moments: a start near the optimum."""
+    if not negatives[0, 0] or not positives[0, 0]:
+        return np.zeros(len(negatives))
     scaled = [moments / moments[0, 0] for moments in (negatives, positives)]
     low, high = (moments[0, 1:] for moments in scaled)
     pooled = sum(m[1:, 1:] - np.outer(m[0, 1:], m[0, 1:]) for m in scaled) / 2
     # A feature that is constant within each class must not get an unbounded slope.
     pooled += 1e-3 * np.diag((high - low) ** 2)
-    slopes = _invert(pooled)[0] @ (high - low)
+    slopes = invert(pooled)[0] @ (high - low)
     return np.array([-slopes @ (high + low) / 2, *slopes])
 
 
-def _first_irls_step(moments: np.ndarray, mix: np.ndarray) -> tuple[np.ndarray, float]:
+def _first_irls_step(training: TrainingRows, mix: np.ndarray) -> tuple[np.ndarray, float]:
     """Coefficients after the first step, and the deviance before it.
 
     All rows of a stratum start at one probability, so the strata's moments are enough.
@@ -316,6 +375,7 @@ def _first_irls_step(moments: np.ndarray, mix: np.ndarray) -> tuple[np.ndarray,
     own = (mix + 0.5) / (mix + 1)
     working_weight = mix * own * (1 - own)
     working_response = sign * (np.log(own / (1 - own)) + 1 / own)
-    inverse, _ = _invert(np.tensordot(working_weight, moments, 1))
-    coefficients = inverse @ ((working_weight * working_response) @ moments[:, 0])
-    return coefficients, float(-2 * (mix * np.log(own)) @ moments[:, 0, 0])
+    deviance = float(-2 * (mix * np.log(own)) @ training.weights)
+    target = np.tensordot(working_weight * working_response, training.moments[:, :, 0], 1)
+    information = np.tensordot(working_weight, training.moments, 1)
+    return Likelihood(deviance, 0, target, information, training.far_units).newton().step, deviance

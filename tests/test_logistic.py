@@ -6,10 +6,16 @@ from numpy.testing import assert_allclose
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
-from rarelens import ConvergenceError, Layout
+from rarelens import ConvergenceError, Layout, PassLimitError
 from rarelens.frames import local_frame
 from rarelens.operators import likelihood
-from rarelens.operators.logistic import class_mix, coefficient_table, fit_logistic, trace_irls
+from rarelens.operators.logistic import (
+    class_mix,
+    coefficient_table,
+    fit_logistic,
+    fit_models,
+    trace_irls,
+)
 from tests import brute_force as plain
 
 
@@ -56,11 +62,34 @@ def test_units_and_offsets_do_not_matter(spark, sample):
     assert_allclose(fit.coefficients[1:] * scale, plain.irls(x, y)[0][1:], rtol=1e-6)
 
 
-def test_an_extreme_but_well_classified_outlier_changes_nothing(spark, sample):
+EXTREMES = [1e5, 1e12, 3.4e38, 1e60, 1e160, 1.7e308]
+
+
+@pytest.mark.parametrize("size", EXTREMES)
+def test_an_extreme_but_well_classified_outlier_changes_nothing(spark, sample, size):
     x, y = sample
-    fit = fit_logistic(*table(spark, np.vstack([x, [-1e10, 0, 0]]), np.append(y, 0)))
-    assert fit.converged
-    assert_allclose(fit.coefficients, plain.irls(x, y)[0], rtol=1e-7)
+    df, layout = table(spark, np.vstack([x, [-size, 0, 0]]), np.append(y, 0))
+    fit = fit_logistic(df.coalesce(2), layout)
+    assert fit.converged and fit.passes <= 8 and fit.train_rows == 601
+    assert_allclose([fit.coefficients, fit.std_errors], plain.irls(x, y)[:2], rtol=1e-6)
+
+
+@pytest.mark.parametrize("size", [1e12, 1e160])
+def test_an_extreme_outlier_on_the_wrong_side_pins_its_slope(spark, sample, size):
+    x, y = sample
+    df, layout = table(spark, np.vstack([x, [size, 0, 0]]), np.append(y, 0))
+    fit = fit_logistic(df.coalesce(2), layout)
+    assert fit.converged and fit.passes <= 15
+    assert_allclose(np.delete(fit.coefficients, 1), plain.irls(x[:, 1:], y)[0], rtol=1e-6)
+    # At the optimum, the outlier's pull on that slope balances the pull of all other rows.
+    own_probability = math.exp(fit.coefficients[0] + fit.coefficients[1] * size)
+    others = (y - plain.probabilities(x, fit.coefficients)) @ x[:, 0]
+    assert own_probability * size == pytest.approx(others, rel=1e-5)
+
+
+def test_an_unfinished_fit_is_never_returned(spark, sample):
+    with pytest.raises(PassLimitError, match="unfinished after 2 passes"):
+        fit_models(*table(spark, *sample), {"m": class_mix()}, max_passes=2)
 
 
 def test_separable_classes_do_not_converge(spark):
