@@ -53,6 +53,17 @@ def descend(nodes: np.ndarray, start: np.ndarray, points: np.ndarray) -> np.ndar
     return at
 
 
+def coarsen(nodes: np.ndarray, max_cells: int) -> np.ndarray:
+    """The partition whose cells are the largest subtrees with at most ``max_cells`` cells."""
+    inner = np.flatnonzero(nodes["left"] >= 0)
+    left, cells = nodes["left"][inner], np.ones(len(nodes), np.int64)
+    while ((below := cells[left] + cells[left + 1]) != cells[inner]).any():
+        cells[inner] = below
+    coarse = nodes.copy()
+    coarse["left"][cells <= max_cells] = -1
+    return coarse
+
+
 def cells_in_reach(
     nodes: np.ndarray, root: int, points: np.ndarray, reach: float
 ) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,6 +81,51 @@ def cells_in_reach(
         pending += [(left + side, near) for side, near in enumerate(sides) if len(near)]
 
 
+class Tile:
+    """The cells below one ``root``, each with its points and the smallest ball around their mean."""
+
+    def __init__(self, nodes: np.ndarray, root: int, hosts: dict[int, np.ndarray]) -> None:
+        self._nodes, self._root, self._hosts, self._balls = nodes, root, hosts, {}
+        with np.errstate(all="ignore"):
+            for cell, points in hosts.items():
+                centre = points["vector"].mean(axis=0)
+                self._balls[cell] = centre, np.linalg.norm(points["vector"] - centre, axis=1).max()
+
+    def nearest(
+        self, points: np.ndarray, own_cell: int | None, k: int, reach: float
+    ) -> dict[str, np.ndarray]:
+        """``nearest`` over all cells in reach but ``own_cell``, tightening the radii on the way.
+
+        Only the original radii decide what is in reach, so the result does not depend on the tiles.
+        """
+        numbered, points = points.copy(), points.copy()
+        numbered["id"] = np.arange(len(points))
+        by_id = np.argsort(points["id"])
+        # NaN sorts last, and marks the places that are still free.
+        distances, ids = np.full((len(points), 2 * k), np.nan), np.zeros((len(points), 2 * k), int)
+        for cell, near in cells_in_reach(self._nodes, self._root, numbered, reach):
+            if cell == own_cell or not len(rows := self._within_ball(cell, points, near["id"])):
+                continue
+            found = nearest(points[rows], self._hosts[cell], k)
+            row = by_id[np.searchsorted(points["id"], found["id"], sorter=by_id)]
+            spare = k + np.arange(len(row)) - np.searchsorted(row, row)
+            distances[row, spare], ids[row, spare] = found["distance"], found["neighbour_id"]
+            rows = row[spare == k]
+            order = rows[:, None], np.lexsort((ids[rows], distances[rows]))
+            distances[rows], ids[rows] = distances[order], ids[order]
+            distances[rows, k:] = np.nan
+            points["radius"][rows] = np.fmin(points["radius"][rows], distances[rows, k - 1])
+        taken = np.nonzero(~np.isnan(distances))
+        return {"id": points["id"][taken[0]], "neighbour_id": ids[taken], "distance": distances[taken]}
+
+    def _within_ball(self, cell: int, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        centre, extent = self._balls[cell]
+        with np.errstate(all="ignore"):
+            away = np.linalg.norm(points["vector"][rows] - centre, axis=1)
+            too_far = np.isfinite(away) & (away > (points["radius"][rows] + extent) * (1 + 1e-9))
+        return rows[~too_far]
+
+
 def nearest(points: np.ndarray, hosts: np.ndarray, k: int) -> dict[str, np.ndarray]:
     """Each point's ``k`` nearest other hosts within its radius, by distance and then id.
 

@@ -4,17 +4,19 @@
    answered by a lookup, so a burst of identical rows causes no skew.
 2. Samples cut the space into k-d cells of bounded size, until real counts confirm the sizes.
 3. Each point searches its own cell, which bounds the distance to its k-th neighbour.
-4. Points visit only the other cells within that distance, by one shuffle on the cell. A visit
-   yields at most ``k`` candidates, and a window keeps each point's best ``k``.
+4. Adjacent cells form tiles. A point is shuffled once to each tile within that distance, and there
+   visits the cells in reach with a running best ``k``, whose radius shrinks as it goes. A window
+   then keeps each point's best ``k`` of all tiles.
 
-Where a few features dominate the distance, most points never leave their cell. Where none does,
-exact search has to compare nearly everything, but still does so block by block.
+The same steps run at every size. Where a few features dominate the distance, most points never
+leave their tile. Where none does, exact search has to compare nearly everything, tile by tile.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import operator
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,19 +29,23 @@ from rarelens.frames import local_frame, sized_side
 from rarelens.functions import geometry
 from rarelens.functions.arrays import as_matrix
 from rarelens.functions.draws import uniform
+from rarelens.session import SMALL_ARROW_BATCHES, prefer
 from rarelens.sources.scratch import materialise, materialise_and_measure
 
 CELL_ROWS = 2048
 
+# The most that a task holds of a tile; larger tiles mean fewer copies of each point in the shuffle.
+TILE_BYTES = 64 * 2**20
+
 # Beyond this many full cells the cells grow instead, which bounds the broadcast partition.
 MAX_CELLS = 2**20
 
 _SAMPLES_PER_CELL = 32
 _MAX_FAN_OUT = 1024
-_VISITS_AT_ONCE = 32
+_VISITORS_AT_ONCE = 4096
 
 _CANDIDATES = "group bigint, id bigint, neighbour_id bigint, distance double"
-_BLOCK = "group bigint, cell bigint, visiting boolean, width bigint, points binary"
+_BLOCK = "group bigint, cell bigint, width bigint, points binary"
 _FOUND = "found array<struct<id: bigint, neighbour_id: bigint, distance: double>>"
 
 # The groups too large for one cell, sorted, and the nodes of their k-d trees. The i-th group's root
@@ -61,6 +67,7 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError("k must be at least 1 and reach must lie in (0, 1]")
+    prefer(points.sparkSession, SMALL_ARROW_BATCHES)
     group = F.col("group") if "group" in points.columns else F.lit(0)
     points = points.select(
         group.cast("long").alias("group"),
@@ -75,15 +82,15 @@ def nearest_neighbours(
     )
     cell_rows = max(cell_rows, 4 * (k + 1), math.ceil(counts["sites"] / MAX_CELLS))
     large_groups = _crowded(sites, "group", cell_rows) if counts["sites"] > cell_rows else []
-    if large_groups:
-        partition = _partition_space(sites, large_groups, cell_rows)
-        cells = materialise(_search_own_cells(_place(sites, partition), k))
-        elsewhere = _search_other_cells(cells, partition, k, reach)
-        candidates = cells.select("group", F.inline("found")).unionByName(elsewhere)
-    else:
-        # The counts have shown that every group fits into one cell.
-        cells = _search_own_cells(sites.withColumn("cell", F.lit(0).cast("long")), k)
-        candidates = cells.select("group", F.inline("found"))
+    partition = _partition_space(sites, large_groups, cell_rows)
+    cells = materialise(_search_own_cells(_place(sites, partition), k))
+    # Tiles are as large as a task can hold, as long as that leaves one for every core.
+    tile_rows = min(
+        TILE_BYTES // geometry.point_type(counts["width"] or 1).itemsize,
+        2 * counts["sites"] // points.sparkSession.sparkContext.defaultParallelism,
+    )
+    elsewhere = _search_other_cells(cells, partition, max(1, tile_rows // cell_rows), k, reach)
+    candidates = cells.select("group", F.inline("found")).unionByName(elsewhere)
 
     closest = Window.partitionBy("id").orderBy("distance", "neighbour_id")
     found = (
@@ -202,7 +209,7 @@ def _search_own_cells(placed: DataFrame, k: int) -> DataFrame:
         if len(points) > k:
             points["radius"] = found["distance"][k - 1 :: k]
         pairs = pa.record_batch(found).to_struct_array()
-        block = _block(cell["group"][0].as_py(), cell["cell"][0].as_py(), points, visiting=False)
+        block = _block(cell["group"][0].as_py(), cell["cell"][0].as_py(), points)
         return pa.table(block | {"found": pa.ListArray.from_arrays([0, len(pairs)], pairs)})
 
     cells = placed.select("group", "cell", "id", "vector").groupBy("group", "cell")
@@ -210,46 +217,68 @@ def _search_own_cells(placed: DataFrame, k: int) -> DataFrame:
 
 
 def _search_other_cells(
-    cells: DataFrame, partition: Broadcast[_Partition], k: int, reach: float
+    cells: DataFrame, partition: Broadcast[_Partition], tile_cells: int, k: int, reach: float
 ) -> DataFrame:
-    """Send points to the other cells within their reach, and search there.
+    """Send points to the tiles within their reach, and search all cells there but their own.
 
-    A cell's visitors are sorted behind it and stream past, so a task holds one cell and a few
-    blocks of visitors, however many there are.
+    A tile's visitors are sorted behind its own cells and stream past, so a task holds one tile and
+    a few blocks of visitors, however many there are. No batch that it returns is larger than those.
     """
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         large_groups, nodes = partition.value
-        for (group, home), points in _read_blocks(batches):
-            root = int(_roots(large_groups, group))
-            for cell, near in geometry.cells_in_reach(nodes, root, points, reach):
-                if cell != home:
-                    yield pa.record_batch(_block(group, cell, near, visiting=True))
+        tiles = geometry.coarsen(nodes, tile_cells)
+        for row, points in _read_blocks(batches):
+            root = _roots(large_groups, np.array([row["group"]]))
+            [home] = geometry.descend(tiles, root, points["vector"][:1])
+            for tile, near in geometry.cells_in_reach(tiles, root[0], points, reach):
+                place = {"tile": [tile], "visiting": [bool(tile != home)]}
+                yield pa.record_batch(_block(row["group"], row["cell"], near) | place)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (group, _), blocks in itertools.groupby(_read_blocks(batches), lambda block: block[0]):
-            _, hosts = next(blocks)
-            while visitors := [points for _, points in itertools.islice(blocks, _VISITS_AT_ONCE)]:
-                found = geometry.nearest(np.concatenate(visitors), hosts, k)
+        _, nodes = partition.value
+        place = operator.itemgetter("group", "tile", "visiting")
+        runs = itertools.groupby(_read_blocks(batches), lambda block: place(block[0]))
+        for (group, tile, visiting), run in runs:
+            parties = ((row["cell"], points) for row, points in run)
+            if visiting:
+                parties = _gather(parties)
+            else:
+                hosts = dict(parties)
+                parties, area = hosts.items(), geometry.Tile(nodes, tile, hosts)
+            for own_cell, points in parties:
+                found = area.nearest(points, own_cell, k, reach)
                 yield pa.record_batch({"group": np.full(len(found["id"]), group)} | found)
 
-    hosts = cells.drop("found")
     return (
-        hosts.unionByName(hosts.mapInArrow(route, _BLOCK))
-        .repartition("group", "cell")
-        .sortWithinPartitions("group", "cell", "visiting")
+        cells.drop("found")
+        .mapInArrow(route, f"{_BLOCK}, tile bigint, visiting boolean")
+        .repartition("group", "tile")
+        .sortWithinPartitions("group", "tile", "visiting")
         .mapInArrow(search, _CANDIDATES)
     )
 
 
-def _block(group: int, cell: int, points: np.ndarray, visiting: bool) -> dict[str, list]:
+def _gather(parties: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[None, np.ndarray]]:
+    """Join small blocks of visitors, none of whom has a cell of its own in the tile."""
+    waiting, size = [], 0
+    for _, points in parties:
+        waiting.append(points)
+        size += len(points)
+        if size >= _VISITORS_AT_ONCE:
+            yield None, np.concatenate(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield None, np.concatenate(waiting)
+
+
+def _block(group: int, cell: int, points: np.ndarray) -> dict[str, list]:
     """Many points as the columns of one row, which is far cheaper to shuffle than a row each."""
-    place = {"group": [group], "cell": [cell], "visiting": [visiting]}
-    return place | {"width": [points["vector"].shape[1]], "points": [points.tobytes()]}
+    width = points["vector"].shape[1]
+    return {"group": [group], "cell": [cell], "width": [width], "points": [points.tobytes()]}
 
 
-def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
     for batch in batches:
         for row in batch.to_pylist():
-            points = np.frombuffer(row["points"], geometry.point_type(row["width"]))
-            yield (row["group"], row["cell"]), points
+            yield row, np.frombuffer(row["points"], geometry.point_type(row["width"]))

@@ -1,6 +1,7 @@
 """Properties of the block-level neighbour search, on generated points with many ties."""
 
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -37,3 +38,22 @@ def test_a_point_reaches_the_cell_of_everything_within_its_radius(vectors, radiu
     visitors = {cell: near["id"] for cell, near in geometry.cells_in_reach(nodes, 0, points, 1)}
     close = np.abs(vectors[:, None] - vectors).max(axis=2) <= radius
     assert all(point in visitors[cells[other]] for point, other in zip(*np.nonzero(close)))
+
+
+@repeatable
+@given(clouds, st.integers(1, 6), st.integers(1, 8))
+def test_tiles_together_hold_every_neighbour(vectors, k, tile_cells):
+    ids = np.arange(len(vectors))[::-1] * 3
+    points, roots = geometry.as_points(ids, vectors), np.zeros(len(vectors), int)
+    nodes = geometry.split_sample(vectors, per_cell=2)
+    cells = geometry.descend(nodes, roots, vectors)
+    tiles = geometry.descend(geometry.coarsen(nodes, tile_cells), roots, vectors)
+    found = []
+    for tile in set(tiles):
+        hosts = {cell: points[cells == cell] for cell in set(cells[tiles == tile])}
+        assert len(hosts) <= tile_cells
+        found.append(pd.DataFrame(geometry.Tile(nodes, tile, hosts).nearest(points, None, k, 1)))
+    best = pd.concat(found).sort_values(["distance", "neighbour_id"]).groupby("id").head(k)
+    with np.errstate(over="ignore"):
+        expected = plain.neighbours(ids, vectors, k)
+    assert sorted(best.values.tolist()) == sorted(expected[best.columns].values.tolist())

@@ -4,7 +4,10 @@ import pytest
 
 from rarelens import frames
 from rarelens.frames import local_frame
-from rarelens.operators import neighbours
+from rarelens.operators import neighbours, rebalance
+from rarelens.queries import rebalancing
+from rarelens.queries.common import labelled_payments
+from tests import awkward_tables
 from tests import brute_force as plain
 
 
@@ -95,3 +98,26 @@ def test_a_short_reach_finds_nearly_all_true_neighbours(spark, stretch):
     np.testing.assert_allclose(found.distance, true_distance)
     assert len(found.drop_duplicates(["id", "neighbour_id"])) == 5 * len(ids)
     assert len(found.merge(plain.neighbours(ids, points), on=["id", "neighbour_id"])) > 0.95 * 7500
+
+
+def test_the_ready_made_queries_on_positives_that_fill_many_cells(spark, tmp_path):
+    # Made-up frauds, about 30 a second: too dense for time alone to decide who is near.
+    rng, size = np.random.default_rng(8), 7000
+    points = rng.normal(size=(size, 30))
+    points[:, 0] = rng.uniform(0, size / 30, size)
+    frauds = [dict(zip(plain.FEATURES, row)) | {"class": 1} for row in points.tolist()]
+    rows = frauds + [frauds[0] | {"class": 0}] * 2 * size
+    history = [row | {"txn_id": i} for i, row in enumerate(rows)]
+    folder = awkward_tables.write({"card_txns": history}, tmp_path)
+    expected = plain.neighbours(np.arange(size), points)
+
+    def result(query):
+        return query(spark, folder).withColumnRenamed("txn_id", "id").toPandas()
+
+    assert_exact(ordered(result(rebalancing.minority_neighbours)), expected)
+    rough = result(rebalancing.minority_neighbours_approx)
+    fifth = expected.groupby("id").distance.max()[rough.id].to_numpy()
+    assert len(rough) == 5 * size and 0.9 <= (rough.distance <= fifth).mean() < 1
+    made = rebalance.synthesise(labelled_payments(spark, folder)).toPandas()
+    assert len(made) == rebalancing.smote_synthetic(spark, folder).count() == size
+    assert set(zip(made.txn_id, made.neighbour_id)) <= set(zip(expected.id, expected.neighbour_id))
