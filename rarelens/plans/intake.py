@@ -11,19 +11,30 @@ from rarelens.layout import PAYMENTS, Layout
 from rarelens.operators.labelled import is_usable, usable_rows, validate_rows
 from rarelens.operators.profile import class_balance, table_profile
 from rarelens.session import concurrently
-from rarelens.sources.csv_files import read_csv
+from rarelens.sources.csv_files import read_csv, read_csv_by_name
 from rarelens.sources.stored import publish
 
 
 def load_csv(
-    spark: SparkSession, csv_folder: str, output: str, layout: Layout = PAYMENTS
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    layout: Layout = PAYMENTS,
+    by_name: bool = False,
+    verbatim: bool = False,
 ) -> DataFrame:
-    """The rows of CSV files; how many lines each of the ``files`` gave is stored in ``output``.
+    """The rows of CSV files. A report on the ``files`` and the ``rejects`` are stored in ``output``.
 
-    Files carry no ids, so ids follow file name and then line number.
+    Files must have exactly the features and then the label, unless their columns are to be found
+    ``by_name``. They carry no ids, so ids follow file name and then line number.
     """
-    loaded = read_csv(spark, csv_folder, layout.data_columns)
-    publish(loaded.files, f"{output}/files")
+    read = read_csv_by_name if by_name else read_csv
+    loaded = read(spark, csv_folder, layout.data_columns, verbatim=verbatim)
+    concurrently(
+        spark,
+        lambda: publish(loaded.files, f"{output}/files"),
+        lambda: publish(loaded.rejects, f"{output}/rejects"),
+    )
     return loaded.rows.withColumnRenamed("row_id", layout.id)
 
 
