@@ -10,7 +10,7 @@ import itertools
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.errors import InvalidModelError
@@ -74,6 +74,20 @@ def load_model(terms: DataFrame, features: Sequence[str], name: str) -> list[flo
     return found[0].coefficients
 
 
+def load_models(terms: DataFrame, features: Sequence[str]) -> Models:
+    """All valid models by name, for a job that needs them at once; the others are logged."""
+    if not (models := _keep_valid(check_models(terms, features).collect())):
+        raise InvalidModelError("there is no valid model")
+    return dict(sorted(models.items()))
+
+
+def _keep_valid(checked: Sequence[Row]) -> Models:
+    for model in checked:
+        if not model.valid:
+            log.warning("model %r is left out: %s", model.model_name, model.problem)
+    return {model.model_name: model.coefficients for model in checked if model.valid}
+
+
 def for_valid_models(
     terms: DataFrame, features: Sequence[str], job: Callable[[Models], DataFrame]
 ) -> DataFrame:
@@ -81,13 +95,8 @@ def for_valid_models(
 
     The other models are reported in the log, with the reason.
     """
-    results = []
-    for batch in in_batches(check_models(terms, features), MODELS_PER_SCAN):
-        for model in batch:
-            if not model.valid:
-                log.warning("model %r is left out: %s", model.model_name, model.problem)
-        if models := {model.model_name: model.coefficients for model in batch if model.valid}:
-            results.append(job(models))
+    batches = map(_keep_valid, in_batches(check_models(terms, features), MODELS_PER_SCAN))
+    results = [job(models) for models in batches if models]
     if not results:
         raise InvalidModelError("there is no valid model")
     return union_all(results)

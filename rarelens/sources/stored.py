@@ -93,7 +93,9 @@ class StoredTable:
     def _write(self, df: DataFrame, kind: str, batch: int | None) -> None:
         number = 1 + max((commit.number for commit in self._all_commits()), default=0)
         path = f"{self.path}/{number:010d}-{kind}" + ("" if batch is None else f"-batch{batch}")
-        self._save(df.coalesce(1) if df.isLocal() else df, path)
+        rows = df.coalesce(1) if df.isLocal() else df
+        # Each file is in key order, so a reader of a few keys can skip most of its pages.
+        self._save(rows.sortWithinPartitions(*self.key) if self.key else rows, path)
         folders.create_marker(self.spark, f"{path}/{MARKER}")
 
     def _save(self, df: DataFrame, path: str) -> None:

@@ -1,16 +1,26 @@
-"""Keeping a class-weighted model current while labelled rows arrive."""
+"""Keeping a class-weighted model current while labelled rows arrive.
+
+The class weights change with each batch and apply to early rows too, so only a fit on all stored
+rows is exact. Doing that after every batch would make a backlog cost the square of its length.
+Instead it is done whenever the rows have doubled, which together costs about two full fits. In
+between, a batch only adds its own rows to a quadratic approximation of each class's likelihood.
+"""
 
 from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rarelens.errors import UnusableInput
+from rarelens.frames import local_frame
 from rarelens.layout import INTERCEPT, Layout
 from rarelens.operators.labelled import Labelled, usable_rows
-from rarelens.operators.logistic import LogisticFit, coefficient_table
+from rarelens.operators.likelihood import invert
+from rarelens.operators.logistic import class_quadratics, two_sided_p
+from rarelens.operators.scoring import Coefficients
 from rarelens.plans.strategies import fit_mixes, strategy_mix
 from rarelens.sources.stored import StoredTable
 from rarelens.streaming import sinks
@@ -19,46 +29,94 @@ log = logging.getLogger(__name__)
 
 STRATEGY = "weight_down"
 
+_MODEL = (
+    "term string, train_rows bigint, exact boolean, estimate double, std_error double, z double, "
+    "p double"
+)
+
+# Running class totals, the rows at the last attempt to fit them all, the latest coefficients, and
+# the flattened result of ``class_quadratics`` for all rows so far.
+_PROGRESS = (
+    "negatives bigint, positives bigint, refitted_at bigint, coefficients array<double>, "
+    "quadratics array<double>"
+)
+
 
 def published_model(spark: SparkSession, output: str) -> StoredTable:
-    """The coefficients that ``start_refitting`` published last."""
-    schema = "term string, train_rows bigint, estimate double, std_error double, z double, p double"
-    return StoredTable(spark, f"{output}/model", schema=schema)
+    """The coefficients that were published last, and whether they are ``exact``."""
+    return StoredTable(spark, f"{output}/model", schema=_MODEL)
 
 
 def start_refitting(
     labelled: DataFrame, layout: Layout, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """After every batch, publish the balanced maximum-likelihood model of all rows so far.
+    """After every batch, store its rows and publish the balanced model of all rows so far.
 
-    The class weights change with each batch and apply to early rows too, so rows are stored and the
-    fit is repeated on all of them, starting from the last model to save passes. While no optimum
-    exists, nothing is published and the stream goes on.
+    Until a full fit has found an optimum, nothing is published and the stream goes on. Once it has
+    caught up and stopped, ``publish_exact_model`` settles the last digits.
     """
     spark = labelled.sparkSession
     arrivals = usable_rows(labelled, layout).select(*layout.columns)
     rows = StoredTable(spark, f"{output}/rows", schema=arrivals.schema)
+    progress = StoredTable(spark, f"{output}/progress", schema=_PROGRESS)
     model = published_model(spark, output)
 
-    def refit(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         rows.add(batch, batch_id)
-        if model.has_batch(batch_id):
+        if progress.has_batch(batch_id):
             return
-        try:
-            fit = _fit_from_last(Labelled.of(rows.read(), layout), model)
-        except UnusableInput as reason:
-            log.warning("batch %d publishes no model: %s", batch_id, reason)
-        else:
-            model.replace(coefficient_table(spark, {STRATEGY: fit}), batch_id)
-
-    return sinks.for_each_batch(arrivals, output, refit, every)
-
-
-def _fit_from_last(data: Labelled, model: StoredTable) -> LogisticFit:
-    data.require()
-    start = None
-    if model.exists():
-        last = dict(model.read().select("term", "estimate").collect())
-        start = [last[term] for term in (INTERCEPT, *data.layout.features)]
-    fits = fit_mixes(data, {STRATEGY: strategy_mix(data, STRATEGY)}, start=start)
-    return fits[STRATEGY].require_converged()
+        fresh = Labelled.of(batch, layout)
+        n, p, refitted_at, coefficients, flat = progress.read().first() or (0, 0, 0, None, None)
+        n, p = n + fresh.n_negatives, p + fresh.n_positives
+        if n + p >= 2 * refitted_at:
+            data, refitted_at = Labelled(rows.read(), layout, p, n), n + p
+            coefficients = _refit(data, coefficients, model)
+            if coefficients:
+                flat = class_quadratics(data.rows, layout, coefficients).ravel().tolist()
+        elif coefficients:
+            added = class_quadratics(fresh.rows, layout, coefficients)
+            negatives, positives = quadratics = added + np.reshape(flat, added.shape)
+            system, flat = negatives * p / n + positives, quadratics.ravel().tolist()
+            covariance, _ = invert(system[:, :-1])
+            coefficients = (covariance @ system[:, -1]).tolist()
+            _publish(model, layout, n + p, False, coefficients, np.sqrt(np.diag(covariance)))
+        state = (n, p, refitted_at, coefficients, flat)
+        progress.replace(local_frame(spark, [state], _PROGRESS), batch_id)
+
+    return sinks.for_each_batch(arrivals, output, update, every)
+
+
+def publish_exact_model(spark: SparkSession, layout: Layout, output: str) -> None:
+    """Fit all rows that a stopped ``start_refitting`` stored, unless its last model is exact."""
+    rows, model = StoredTable(spark, f"{output}/rows"), published_model(spark, output)
+    last = {row.term: row for row in model.read().collect()}
+    if rows.exists() and not (last and last[INTERCEPT].exact):
+        start = [last[term].estimate for term in (INTERCEPT, *layout.features)] if last else None
+        _refit(Labelled.of(rows.read(), layout), start, model)
+
+
+def _refit(data: Labelled, start: Coefficients | None, model: StoredTable) -> Coefficients | None:
+    try:
+        data.require()
+        fits = fit_mixes(data, {STRATEGY: strategy_mix(data, STRATEGY)}, start=start)
+        fit = fits[STRATEGY].require_converged()
+    except UnusableInput as reason:
+        log.warning("no model is published for the first %d rows: %s", data.n_rows, reason)
+        return None
+    _publish(model, data.layout, data.n_rows, True, fit.coefficients, fit.std_errors)
+    return fit.coefficients
+
+
+def _publish(
+    model: StoredTable,
+    layout: Layout,
+    n_rows: int,
+    exact: bool,
+    coefficients: Coefficients,
+    errors: Coefficients,
+) -> None:
+    table = []
+    for term, estimate, error in zip((INTERCEPT, *layout.features), coefficients, errors):
+        z = estimate / error if error else None
+        table.append((term, n_rows, exact, estimate, error, z, two_sided_p(z)))
+    model.replace(local_frame(model.spark, table, _MODEL))

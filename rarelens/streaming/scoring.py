@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rarelens.layout import Layout
 from rarelens.operators.scoring import score, score_named_models
-from rarelens.sources.saved_models import for_valid_models, load_model
+from rarelens.sources.saved_models import load_model, load_models
 from rarelens.sources.stored import StoredTable
 from rarelens.streaming import sinks
 
@@ -82,11 +82,8 @@ def start_score_watch(
     hours = F.col(seconds) / 3600
     event_hour = F.when((hours >= -(2.0**63)) & (hours < 2.0**63), F.floor(hours))
     arrivals = first_arrivals(feed, layout.id).withColumn("event_hour", event_hour)
-    scored = for_valid_models(
-        terms,
-        layout.features,
-        lambda models: score_named_models(arrivals, layout.features, models, ["event_hour"]),
-    )
+    models = load_models(terms, layout.features)
+    scored = score_named_models(arrivals, layout.features, models, ["event_hour"])
     hourly = scored.groupBy("model_name", "event_hour").agg(
         F.count("*").alias("n_payments"),
         F.count_if(F.col("logit").isNull()).alias("n_unscored"),

@@ -3,12 +3,13 @@
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rarelens import PAYMENTS
-from rarelens.session import ROCKSDB
-from rarelens.sources import folders, tables
+from rarelens.sources import folders, saved_models, tables
+from rarelens.sources.stored import StoredTable
 from rarelens.sources.tables import read_table, stream_table
-from rarelens.streaming import csv_landing, refitting, scoring, verdicts
+from rarelens.streaming import csv_landing, refitting, scoring, sinks, verdicts
 from tests import awkward_tables
 from tests import brute_force as plain
 
@@ -78,8 +79,7 @@ def site(spark, tmp_path, awkward, monkeypatch, settings):
     return Site(spark, tmp_path, awkward, monkeypatch)
 
 
-def test_scoring(spark, site, settings):
-    settings("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+def test_scoring(spark, site):
     arguments = (PAYMENTS, site.terms, "champion", site.output, ["merchant_id", "received_at"])
     site.feed(site.land_tables, lambda: scoring.start_scoring(site.stream("txn_feed"), *arguments))
     site.check(scoring.scores(spark, site.output).read(), "stream_scoring")
@@ -179,8 +179,45 @@ def test_refitting_waits_for_an_optimum_and_reweights_early_rows(spark, site):
     assert not model.exists()
 
     site.feed(lambda i: site.land("card_txns", rows[25 + i :: DELIVERIES], i), start)
+    refitting.publish_exact_model(spark, PAYMENTS, site.output)
     x, y = plain.xy(plain.history(site.whole))
     published = model.read().toPandas().set_index("term").loc[plain.TERMS]
     assert set(published.train_rows) == {len(y)}
     expected = plain.irls(x, y, plain.class_weights(y, "weight_down"))[0]
     np.testing.assert_allclose(published.estimate, expected, rtol=1e-7)
+
+
+def test_a_backlog_is_refitted_only_as_it_doubles(spark, site, monkeypatch):
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", 1)
+    published, publish = [], refitting._publish
+    monkeypatch.setattr(refitting, "_publish", lambda *a: published.append(a[2:5]) or publish(*a))
+    rows = [row for row in TABLES["card_txns"] if row["class"] in (0, 1)]
+    for delivery in range(7):
+        site.land("card_txns", rows[delivery * 40 :] + rows[40 : delivery * 40 + 60], delivery)
+    refitting.start_refitting(site.stream("card_txns"), PAYMENTS, site.output).awaitTermination()
+    refitting.publish_exact_model(spark, PAYMENTS, site.output)
+    sizes, exact, models = zip(*published)
+    assert len(exact) == 8 and sum(exact[:7]) <= 3 and exact[6:] == (False, True)
+    assert sizes[6] == sizes[7] and list(sizes[:7]) == sorted(set(sizes))
+    np.testing.assert_allclose(models[6], models[7], atol=0.01)
+
+
+def test_state_is_on_disk_and_ids_are_remembered_once_for_any_number_of_models(site, monkeypatch):
+    monkeypatch.setattr(saved_models, "MODELS_PER_SCAN", 1)
+    site.spark = site.spark.newSession()
+    site.land_tables(0)
+    query = scoring.start_score_watch(site.stream("txn_feed"), PAYMENTS, site.terms, site.output)
+    query.awaitTermination()
+    steps = query.lastProgress.stateOperators
+    assert sorted(step.operatorName for step in steps) == ["dedupe", "stateStoreSave"]
+    assert all("rocksdbSstFileSize" in step.customMetrics for step in steps)
+
+
+def test_a_verdict_on_an_old_payment_reads_little_of_the_stored_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id"])
+    table.add(spark.range(2_000_000).repartition(2, "id").sortWithinPartitions(F.hash("id")))
+    changes = spark.range(1_999_000, 2_000_000).union(spark.range(7, 8))
+    nearby = table.read().where(sinks._near_any(changes, "id", 7, 1_999_999))
+    assert len(nearby.collect()) == 1001
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 100_000
