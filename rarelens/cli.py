@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rarelens.errors import UnusableInput
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.layout import PAYMENTS, Layout
+from rarelens.operators.labelled import Labelled
 from rarelens.plans.comparison import compare_table
-from rarelens.plans.explanation import explain_table
-from rarelens.plans.intake import load_csv
+from rarelens.plans.explanation import explain_table, summarise_table
+from rarelens.plans.intake import load_csv, normalise
+from rarelens.plans.selection import select_strategy
 from rarelens.plans.strategies import STRATEGIES
 from rarelens.queries import catalogue
 from rarelens.session import get_session
@@ -37,19 +39,32 @@ def _input(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, La
     layout = _layout(spark, args)
     if args.parquet_id:
         return spark.read.parquet(args.input), layout
-    return load_csv(spark, args.input, args.output, layout), layout
+    return load_csv(spark, args.input, args.output, layout, by_name=True), layout
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rows, layout = _input(spark, args)
-    board = compare_table(rows, args.output, args.seed, layout, args.strategies, args.together)
+    options = args.strategies, args.together, args.report_on
+    board = compare_table(rows, args.output, args.seed, layout, *options)
     shown = board.select("strategy", "train_rows", "converged", "auc", "average_precision")
     return shown.orderBy("average_precision", ascending=False)
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rows, layout = _input(spark, args)
-    return explain_table(rows, args.output, layout, args.detailed)
+    return explain_table(rows, args.output, layout, args.detailed, args.residuals)
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows, layout = _input(spark, args)
+    return summarise_table(rows, args.output, layout)
+
+
+def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows, layout = _input(spark, args)
+    data = Labelled.of(normalise(rows, layout), layout)
+    results = select_strategy(data, args.output, args.strategies, args.folds, args.seed)
+    return results.groupBy("strategy", "selected").avg("auc", "average_precision")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,17 +97,24 @@ def _parser() -> argparse.ArgumentParser:
             type=str.lower,
             default=PAYMENTS.features,
             metavar="NAME",
-            help="the feature columns, in file order (default: time, v1..v28, amount)",
-        )
-        command.add_argument(
-            "--label", type=str.lower, default=PAYMENTS.label, help="the 0/1 column that follows"
+            help="the feature columns (default: time, v1..v28, amount)",
         )
+        command.add_argument("--label", type=str.lower, default=PAYMENTS.label, help="the 0/1 column")
         command.set_defaults(run=run, parquet_id=None)
         return command
 
     compare = job("compare", _compare, "rank rebalancing strategies by AUC and average precision")
-    compare.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    compare.add_argument("--strategies", nargs="+", choices=STRATEGIES, default=STRATEGIES)
+    select = job("select", _select, "choose a strategy by cross-validation and save its model")
+    select.add_argument("--folds", type=int, default=5)
+    for command in (compare, select):
+        command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+        command.add_argument("--strategies", nargs="+", choices=STRATEGIES, default=STRATEGIES)
+    compare.add_argument(
+        "--report-on",
+        type=str.lower,
+        metavar="NAME",
+        help="also store residuals, chart points, suspect rows and the dependence on this feature",
+    )
     compare.add_argument(
         "--together",
         type=int,
@@ -104,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     explain.add_argument(
         "--detailed", type=str.lower, metavar="NAME", help="the feature to trace at 100 points"
     )
-    for command in (compare, explain):
+    explain.add_argument("--residuals", action="store_true", help="also find residual quartiles")
+    fit = job("fit", _fit, "fit the plain model and store its full summary")
+    for command in (compare, select, explain, fit):
         command.add_argument(
             "--parquet-id", metavar="NAME", help="read Parquet instead, with this unique integer id"
         )

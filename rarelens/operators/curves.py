@@ -8,18 +8,22 @@ Nothing is interpolated, and a value whose divisor is 0 is null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from rarelens.frames import local_frame
 from rarelens.functions.columns import share
 from rarelens.layout import Layout
 from rarelens.operators.ordering import (
     POSITION,
     SLICE,
     GroupedOrder,
+    Keep,
     Order,
     in_all_slices,
     in_earlier_slices,
@@ -29,6 +33,9 @@ from rarelens.operators.ordering import (
 )
 from rarelens.sources.scratch import materialise
 
+# The most scored positives, of all models together, that are collected and broadcast: 48 MB.
+BROADCAST_POSITIVES = 2_000_000
+
 
 def _ranking_order(scored: DataFrame, layout: Layout, score: str, by: Sequence[str]) -> Order:
     """By score and then id. NaN, which Spark would sort first, counts as null."""
@@ -44,7 +51,11 @@ def _ranking_order(scored: DataFrame, layout: Layout, score: str, by: Sequence[s
 
 
 def curves(
-    scored: DataFrame, layout: Layout, score: str = "prob", by: Sequence[str] = ()
+    scored: DataFrame,
+    layout: Layout,
+    score: str = "prob",
+    by: Sequence[str] = (),
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Add both curves to rows labelled 0 or 1, restarting for every ``by`` group.
 
@@ -72,7 +83,7 @@ def curves(
         "fpr_step": share(1 - label, "n_negatives"),
     }
     return (
-        number_rows(scored, _ranking_order(scored, layout, score, by), by, within=layout.label)
+        number_rows(scored, _ranking_order(scored, layout, score, by), by, layout.label, keep)
         .withColumns(counts)
         .drop("row_number", "group_rows", "within_number", "within_rows")
         .withColumns(rates)
@@ -150,3 +161,75 @@ def ranking_metrics(
             *(share(F.sum(f"_sum_{c}"), F.sum(f"_count_{c}")).alias(f"mean_{c}") for c in means),
         )
     )
+
+
+def model_metrics(scored: DataFrame, layout: Layout, score: str = "prob") -> DataFrame:
+    """``ranking_metrics`` per integer ``model``, with ``mean_prob``, without sorting the negatives.
+
+    The positives are sorted and broadcast, and one scan counts the negatives into the gaps between
+    them. Beyond ``BROADCAST_POSITIVES``, all rows are range-sorted instead, with the same result.
+    """
+    is_positive = F.col(layout.label) == 1
+    rows = scored.select(
+        "model",
+        (-F.col(score)).alias("key"),
+        F.col(layout.id).cast("long").alias("id"),
+        is_positive.alias("is_positive"),
+        "prob",
+    )
+    rare = rows.where("is_positive").select("model", "key", "id")
+    head = rare.limit(BROADCAST_POSITIVES + 1).toArrow()
+    if head.num_rows > BROADCAST_POSITIVES:
+        return ranking_metrics(scored, layout, score, by=["model"], means=["prob"])
+    model, key, ids = (column.to_numpy() for column in head.columns)
+    ladders = {m: _ladder(key[model == m], ids[model == m]) for m in np.unique(model).tolist()}
+    shared, no_ladder = scored.sparkSession.sparkContext.broadcast(ladders), _ladder([], [])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Per model: the negatives in each gap, then the number and the sum of the probabilities.
+        totals = {}
+        for batch in batches:
+            model, key, ids, positive, prob = (c.to_numpy(zero_copy_only=False) for c in batch)
+            for m in np.unique(model).tolist():
+                ladder, own = shared.value.get(m, no_ladder), model == m
+                total = totals.setdefault(m, np.zeros(len(ladder[-1]) + 3))
+                np.add.at(total, _positives_ahead(ladder, key[own], ids[own])[~positive[own]], 1)
+                total[-2:] += np.count_nonzero(~np.isnan(prob[own])), np.nansum(prob[own])
+        for m, total in totals.items():
+            slots = np.flatnonzero(total)
+            yield pa.record_batch({"model": np.full(len(slots), m), "slot": slots, "n": total[slots]})
+
+    counted = rows.mapInArrow(count, "model bigint, slot bigint, n double")
+    model, slot, n = (c.to_numpy() for c in counted.groupBy("model", "slot").sum("n").toArrow())
+    table = []
+    for m in sorted({*ladders, *np.unique(model).tolist()}):
+        tp = np.arange(1, len(ladders.get(m, no_ladder)[-1]) + 1)
+        total = np.zeros(len(tp) + 3)
+        total[slot[model == m]] = n[model == m]
+        fp, negatives = np.cumsum(total[: len(tp)]), total[:-2].sum()
+        auc = 1 - fp.mean() / negatives if len(tp) and negatives else None
+        precision = (tp / (tp + fp)).mean() if len(tp) else None
+        counts = len(tp) + int(negatives), len(tp), int(negatives)
+        table.append((m, *counts, auc, precision, total[-1] / total[-2] if total[-2] else None))
+    schema = (
+        "model int, n_rows bigint, n_positives bigint, n_negatives bigint, auc double, "
+        "average_precision double, mean_prob double"
+    )
+    return local_frame(scored.sparkSession, table, schema)
+
+
+def _ladder(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The positives' sorted keys and ids, and one sorted integer per positive for the two together."""
+    sorted_keys, sorted_ids = np.sort(keys), np.sort(ids)
+    codes = sorted_keys.searchsorted(keys) * (len(ids) + 1) + sorted_ids.searchsorted(ids)
+    return sorted_keys, sorted_ids, np.sort(codes)
+
+
+def _positives_ahead(ladder: tuple[np.ndarray, ...], keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """How many positives have a lower key, or the same and a lower id. NaN is the highest key."""
+    sorted_keys, sorted_ids, codes = ladder
+    ahead = sorted_keys.searchsorted(keys)
+    tied = np.flatnonzero(sorted_keys.searchsorted(keys, side="right") > ahead)
+    own_codes = ahead[tied] * (len(codes) + 1) + sorted_ids.searchsorted(ids[tied])
+    ahead[tied] = codes.searchsorted(own_codes)
+    return ahead

@@ -12,7 +12,7 @@ are read twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ POSITION = "_position"
 
 Order = Sequence[Column | str]
 
+# Fixes a table, so that it reads the same every time.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 class GroupedOrder(list):
     """Sort keys that keep each group together by themselves, so ``by`` need not precede them."""
@@ -64,13 +67,18 @@ def with_carry(
 
 
 def number_rows(
-    df: DataFrame, order: Order, by: Sequence[str] = (), within: str | None = None
+    df: DataFrame,
+    order: Order,
+    by: Sequence[str] = (),
+    within: str | None = None,
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Number the rows of each ``by`` group from 1, with one shuffle of the rows.
 
     Adds ``row_number`` and the group's size ``group_rows``. If ``within`` names a column with few
     values, such as the label, also adds ``within_number`` and ``within_rows``: the same among the
-    group's rows that share this row's value.
+    group's rows that share this row's value. The sorted rows are written to the shared folder,
+    unless the caller has a better way to ``keep`` them until the result has been used.
     """
     sliced = sorted_slices(df, order, by)
     keys = [*by]
@@ -93,7 +101,7 @@ def number_rows(
         ]
         numbers["within_number"] = F.col("within_number") + F.col("_inner")
 
-    sliced = materialise(sliced)
+    sliced = (keep or materialise)(sliced)
     lookup = sliced.groupBy(SLICE, *keys).agg(*counts).select(SLICE, *keys, *offsets)
     numbered = join_lookup(sliced, lookup, [SLICE, *keys]).withColumns(numbers)
     return numbered.drop(SLICE, POSITION, "_inner")

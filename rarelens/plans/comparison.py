@@ -7,6 +7,13 @@ The output folder holds::
     runs/<run>/balance/          their training rows and weight per class
     runs/<run>/curves/           their precision-recall and ROC curves
 
+A full report adds, from the same draws and fits::
+
+    runs/<run>/summary/          the leaderboard's fit statistics, with residual quartiles
+    runs/<run>/chart_points/     every hundredth point of the curves, with captions
+    runs/<run>/suspect_rows/     the rows whose probability is exactly 0, exactly 1 or missing
+    runs/<run>/dependence/       the undersampled model's partial dependence on one feature
+
 A strategy is finished only when the leaderboard names its folder, which happens last. What a crash
 left half-written is therefore never read, and the next run fits those strategies again.
 """
@@ -16,21 +23,27 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rarelens.errors import ClassBalanceError
-from rarelens.frames import local_frame, union_all
+from rarelens.frames import cached, local_frame, union_all
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.layout import PAYMENTS, Layout
+from rarelens.operators import dependence, rebalance
 from rarelens.operators.curves import curve_areas
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.logistic import LogisticFit, coefficient_table
 from rarelens.operators.scoring import score_health
+from rarelens.plans import diagnostics
 from rarelens.plans.intake import load_csv, normalise, store_profile
 from rarelens.plans.strategies import (
     STRATEGIES,
+    chart_points,
     check_strategies,
     fit_strategies,
     strategy_curves,
@@ -43,13 +56,25 @@ EXACTLY_BALANCED = ("weight_down", "weight_up", "oversample", "undersample")
 
 LEADERBOARD_SCHEMA = (
     "strategy string, finished_in_run int, run_folder string, fingerprint string, "
-    "train_rows bigint, train_negatives bigint, train_positives bigint, "
-    "negatives_weight double, positives_weight double, converged boolean, deviance double, "
-    "null_deviance double, aic double, coefficients array<double>, "
+    f"{diagnostics.SUMMARY}, train_negatives bigint, train_positives bigint, "
+    "negatives_weight double, positives_weight double, coefficients array<double>, "
     "n_scored bigint, n_positives bigint, n_missing bigint, n_zero bigint, n_one bigint, "
     "mean_prob double, auc double, average_precision double"
 )
 _BALANCE_SCHEMA = "strategy string, class int, n_rows bigint, n_added bigint, total_weight double"
+_DEPENDENCE_SCHEMA = (
+    "strategy string, var_name string, grid_index int, var_value double, mean_logit double"
+)
+
+
+class Report(NamedTuple):
+    """Asks for the outputs that take extra scans.
+
+    ``rows`` are all loaded rows, usable or not, and ``feature`` is the one to explain.
+    """
+
+    rows: DataFrame
+    feature: str
 
 
 class Comparison:
@@ -64,7 +89,7 @@ class Comparison:
         return self._board.read()
 
     def read(self, name: str) -> DataFrame:
-        """The ``curves``, ``coefficients`` or ``balance`` of all finished strategies."""
+        """One of the runs' tables, such as ``curves``, for all finished strategies."""
         runs = sorted({row.run_folder for row in self._finished()})
         if not runs:
             raise FileNotFoundError(f"no strategy has finished in {self.output}")
@@ -77,6 +102,7 @@ class Comparison:
         seed: int = DEFAULT_SEED,
         must_converge: Sequence[str] = ("weight_down",),
         together: int = len(STRATEGIES),
+        report: Report | None = None,
     ) -> DataFrame:
         """Finish those of ``strategies`` that are not finished yet, and return the leaderboard.
 
@@ -90,6 +116,9 @@ class Comparison:
             raise ValueError("together must be at least 1")
         check_strategies(data, strategies)
         fingerprint = f"seed {seed}, {data.n_rows} rows, checksum {data.checksum}"
+        if report:
+            dependence.chosen_features(data.layout.features, [report.feature])
+            fingerprint += f", report on {report.feature}"
         finished = [row for row in self._finished() if row.fingerprint == fingerprint]
         pending = [s for s in strategies if s not in {row.strategy for row in finished}]
         pending.sort(key=lambda strategy: strategy not in must_converge)
@@ -98,9 +127,9 @@ class Comparison:
             fits = fit_strategies(data, pending[first : first + together], seed)
             _check_fits(fits, must_converge)
             folder = f"runs/{run:04d}-{uuid.uuid4().hex[:12]}"
-            metrics = self._store_run(data, fits, f"{self.output}/{folder}")
+            metrics = self._store_run(data, fits, f"{self.output}/{folder}", seed, report)
             finished += [
-                (name, run, folder, fingerprint, *_fit_facts(fit), *metrics[name])
+                (name, run, folder, fingerprint, *_fit_facts(name, fit), *metrics[name])
                 for name, fit in fits.items()
             ]
             self._board.replace(local_frame(self.spark, finished, LEADERBOARD_SCHEMA))
@@ -110,23 +139,46 @@ class Comparison:
         return self.leaderboard().collect() if self._board.exists() else []
 
     def _store_run(
-        self, data: Labelled, fits: Mapping[str, LogisticFit], folder: str
+        self,
+        data: Labelled,
+        fits: Mapping[str, LogisticFit],
+        folder: str,
+        seed: int,
+        report: Report | None,
     ) -> dict[str, tuple]:
         """Write a run's tables, and return each strategy's metrics as read from its curve."""
+        layout = data.layout
+
+        def write(name: str, table: DataFrame) -> DataFrame:
+            (table.coalesce(1) if table.isLocal() else table).write.parquet(f"{folder}/{name}")
+            return self.spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
         def store_curves() -> list[Row]:
-            points = strategy_curves(data, fits)
-            points.write.parquet(f"{folder}/curves")
-            stored = self.spark.read.schema(points.schema).parquet(f"{folder}/curves")
-            positive = F.col(data.layout.label) == 1
+            with ExitStack() as caches:
+                # Cached rather than written, the sorted scores reach storage only as curves.
+                keep = (lambda df: caches.enter_context(cached(df))) if data.cacheable else None
+                stored = write("curves", strategy_curves(data, fits, keep))
+            if report:
+                write("chart_points", chart_points(stored, layout.label))
+            positive = F.col(layout.label) == 1
             measures = [F.count("*"), F.count_if(positive), *score_health(), *curve_areas(positive)]
             return stored.groupBy("strategy").agg(*measures).collect()
 
-        def store_summaries() -> None:
-            coefficient_table(self.spark, fits).coalesce(1).write.parquet(f"{folder}/coefficients")
-            _training_balance(data, fits).coalesce(1).write.parquet(f"{folder}/balance")
-
-        metrics, _ = concurrently(self.spark, store_curves, store_summaries)
+        steps = [
+            store_curves,
+            lambda: write("coefficients", coefficient_table(self.spark, fits)),
+            lambda: write("balance", _training_balance(data, fits)),
+        ]
+        if report:
+            origin = [name for name in ("file_name", "line_no") if name in report.rows.columns]
+            places = [layout.id, *origin, layout.label]
+            suspects = diagnostics.suspect_rows(report.rows, layout.features, fits, places)
+            steps += [
+                lambda: write("summary", diagnostics.full_summaries(data, fits, seed)),
+                lambda: write("suspect_rows", suspects),
+                lambda: write("dependence", _explain_undersample(data, fits, seed, report.feature)),
+            ]
+        metrics, *_ = concurrently(self.spark, *steps)
         return {strategy: tuple(values) for strategy, *values in metrics}
 
 
@@ -137,16 +189,20 @@ def compare_table(
     layout: Layout = PAYMENTS,
     strategies: Sequence[str] = STRATEGIES,
     together: int = len(STRATEGIES),
+    report_on: str | None = None,
 ) -> DataFrame:
-    """From a labelled table to the leaderboard, with the opening profile stored beside it."""
+    """From a labelled table to the leaderboard, with the opening profile stored beside it.
+
+    Naming a feature to ``report_on`` adds the tables of the full report.
+    """
     spark, rows = df.sparkSession, normalise(df, layout)
-    comparison = Comparison(spark, output)
-    leaderboard, _ = concurrently(
-        spark,
-        lambda: comparison.run(Labelled.of(rows, layout), strategies, seed, together=together),
-        lambda: store_profile(rows, output, layout),
-    )
-    return leaderboard
+    report = Report(rows, report_on) if report_on else None
+
+    def compare() -> DataFrame:
+        data = Labelled.of(rows, layout)
+        return Comparison(spark, output).run(data, strategies, seed, together=together, report=report)
+
+    return concurrently(spark, compare, lambda: store_profile(rows, output, layout))[0]
 
 
 def compare_csv(
@@ -156,10 +212,24 @@ def compare_csv(
     seed: int = DEFAULT_SEED,
     layout: Layout = PAYMENTS,
     strategies: Sequence[str] = STRATEGIES,
+    report_on: str | None = None,
+    **reading: bool,
+) -> DataFrame:
+    """``compare_table`` on a folder of CSV files; ``reading`` holds the options of ``load_csv``."""
+    rows = load_csv(spark, csv_folder, output, layout, **reading)
+    return compare_table(rows, output, seed, layout, strategies, report_on=report_on)
+
+
+def _explain_undersample(
+    data: Labelled, fits: Mapping[str, LogisticFit], seed: int, feature: str
 ) -> DataFrame:
-    """``compare_table`` on a folder of CSV files."""
-    rows = load_csv(spark, csv_folder, output, layout)
-    return compare_table(rows, output, seed, layout, strategies)
+    """The undersampled model's mean logit across a feature's range, over its own training rows."""
+    if "undersample" not in fits:
+        return local_frame(data.spark, [], _DEPENDENCE_SCHEMA)
+    rows, model = rebalance.undersample(data, seed), fits["undersample"].coefficients
+    points = dependence.logit_dependence(rows, data.layout.features, model, [feature])
+    tagged = points.withColumn("strategy", F.lit("undersample"))
+    return tagged.to(StructType.fromDDL(_DEPENDENCE_SCHEMA)).coalesce(1)
 
 
 def _check_fits(fits: Mapping[str, LogisticFit], must_converge: Sequence[str]) -> None:
@@ -170,9 +240,9 @@ def _check_fits(fits: Mapping[str, LogisticFit], must_converge: Sequence[str]) -
             fit.require_converged(name)
 
 
-def _fit_facts(fit: LogisticFit) -> tuple:
-    training = (fit.train_rows, *map(round, fit.class_rows), *fit.class_weight)
-    return (*training, fit.converged, fit.deviance, fit.null_deviance, fit.aic, fit.coefficients)
+def _fit_facts(name: str, fit: LogisticFit) -> tuple:
+    training = (*map(round, fit.class_rows), *fit.class_weight)
+    return (*diagnostics.summary(name, fit), *training, fit.coefficients)
 
 
 def _training_balance(data: Labelled, fits: Mapping[str, LogisticFit]) -> DataFrame:

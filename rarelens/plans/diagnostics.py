@@ -12,7 +12,7 @@ from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.logistic import LogisticFit, trace_irls
 from rarelens.operators.quantiles import find_quantiles
-from rarelens.operators.scoring import model_value, score_models
+from rarelens.operators.scoring import model_value, score_models, score_named_models, suspect_scores
 from rarelens.plans.strategies import (
     ORIGINAL,
     WEIGHTINGS,
@@ -22,6 +22,10 @@ from rarelens.plans.strategies import (
 )
 from rarelens.sources.scratch import materialise
 
+SUMMARY = (
+    "train_rows bigint, converged boolean, passes int, deviance double, null_deviance double, "
+    "df_null bigint, df_residual bigint, aic double"
+)
 RESIDUAL_LEVELS = {
     "resid_min": 0.0,
     "resid_q1": 0.25,
@@ -34,11 +38,14 @@ RESIDUAL_LEVELS = {
 def fit_statistics(
     data: Labelled, strategies: Sequence[str] = WEIGHTINGS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Deviances, degrees of freedom, AIC and exact residual quartiles on each training table.
+    """Fit the strategies and give their ``full_summaries``."""
+    return full_summaries(data, fit_strategies(data, strategies, seed), seed)
+
 
-    AIC is null for weighted fits: fractional weights are not counts, so it has no meaning there.
-    """
-    fits = fit_strategies(data, strategies, seed)
+def full_summaries(
+    data: Labelled, fits: Mapping[str, LogisticFit], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``summaries`` with the exact quartiles of the deviance residuals on each training table."""
     residuals = [
         materialise(_deviance_residuals(training_table(data, name, seed), data, fits, [name]))
         for name in fits
@@ -50,35 +57,33 @@ def fit_statistics(
         found = find_quantiles(union_all(residuals), list(RESIDUAL_LEVELS.values()))
 
     table = [
-        (
-            name,
-            fit.deviance,
-            fit.null_deviance,
-            fit.train_rows - 1,
-            fit.train_rows - len(fit.terms),
-            None if name in ("weight_down", "weight_up") else fit.aic,
-            *(quantile.value for quantile in found[series].quantiles),
-        )
+        (name, *summary(name, fit), *(quantile.value for quantile in found[series].quantiles))
         for series, (name, fit) in enumerate(fits.items())
     ]
-    schema = (
-        "strategy string, deviance double, null_deviance double, df_null bigint, "
-        "df_residual bigint, aic double, " + ", ".join(f"{q} double" for q in RESIDUAL_LEVELS)
-    )
-    return local_frame(data.spark, table, schema)
+    quartiles = ", ".join(f"{level} double" for level in RESIDUAL_LEVELS)
+    return local_frame(data.spark, table, f"strategy string, {SUMMARY}, {quartiles}")
 
 
-def convergence_report(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> DataFrame:
-    """Per fit: whether it reached a unique finite optimum, in how many passes, and its deviance."""
-    table = [
-        (name, fit.train_rows, fit.converged, fit.passes, fit.deviance, fit.null_deviance, fit.aic)
-        for name, fit in fits.items()
-    ]
-    schema = (
-        "strategy string, train_rows bigint, converged boolean, passes int, deviance double, "
-        "null_deviance double, aic double"
-    )
-    return local_frame(spark, table, schema)
+def summaries(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> DataFrame:
+    """Per fit: convergence, passes, deviances, degrees of freedom and AIC, at no further scan."""
+    table = [(name, *summary(name, fit)) for name, fit in fits.items()]
+    return local_frame(spark, table, f"strategy string, {SUMMARY}")
+
+
+def summary(strategy: str, fit: LogisticFit) -> tuple:
+    """The columns of ``SUMMARY``. Weights are not counts, so the weightings have no AIC."""
+    freedom = fit.train_rows - 1, fit.train_rows - len(fit.terms)
+    aic = None if strategy in ("weight_down", "weight_up") else fit.aic
+    return fit.train_rows, fit.converged, fit.passes, fit.deviance, fit.null_deviance, *freedom, aic
+
+
+def suspect_rows(
+    df: DataFrame, features: Sequence[str], fits: Mapping[str, LogisticFit], keep: Sequence[str]
+) -> DataFrame:
+    """The rows, of any class, to which a fit gives a probability of exactly 0, exactly 1 or none."""
+    models = {name: fit.coefficients for name, fit in fits.items()}
+    scored = score_named_models(df, features, models, keep)
+    return suspect_scores(scored).withColumnRenamed("model_name", "strategy")
 
 
 def convergence_trace(

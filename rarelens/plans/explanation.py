@@ -16,14 +16,12 @@ from rarelens.operators import dependence
 from rarelens.operators.labelled import Labelled, complete_rows
 from rarelens.operators.logistic import coefficient_table
 from rarelens.operators.scoring import Coefficients
+from rarelens.plans import diagnostics
 from rarelens.plans.intake import load_csv, normalise, store_profile
 from rarelens.plans.strategies import fit_strategy
 from rarelens.session import concurrently
 from rarelens.sources.saved_models import MODELS_PER_SCAN, valid_models
-from rarelens.sources.stored import StoredCsv, publish
-
-# Each category becomes a model term, so there cannot be arbitrarily many.
-MAX_CATEGORIES = 500
+from rarelens.sources.stored import StoredCsv, StoredTable, publish
 
 _RESPONSE = "mean_prob double, lower double, upper double"
 
@@ -34,19 +32,46 @@ def explain_csv(
     output: str,
     layout: Layout = PAYMENTS,
     detailed: str | None = None,
+    **reading: bool,
+) -> DataFrame:
+    """``explain_table`` on a folder of CSV files; ``reading`` holds the options of ``load_csv``."""
+    rows = load_csv(spark, csv_folder, output, layout, **reading)
+    return explain_table(rows, output, layout, detailed)
+
+
+def summarise_csv(
+    spark: SparkSession, csv_folder: str, output: str, layout: Layout, verbatim: bool = False
 ) -> DataFrame:
-    """``explain_table`` on a folder of CSV files."""
-    return explain_table(load_csv(spark, csv_folder, output, layout), output, layout, detailed)
+    """``summarise_table`` on CSV files of any layouts, whose columns are found by name.
+
+    Adds ``n_loaded`` and ``n_rejected``, the lines of all files together.
+    """
+    rows = load_csv(spark, csv_folder, output, layout, by_name=True, verbatim=verbatim)
+    lines = {"n_loaded": rows, "n_rejected": StoredTable(spark, f"{output}/rejects").read()}
+    counts = {name: F.lit(table.count()).cast("long") for name, table in lines.items()}
+    return summarise_table(rows, output, layout).withColumns(counts)
+
+
+def summarise_table(df: DataFrame, output: str, layout: Layout = PAYMENTS) -> DataFrame:
+    """Fit the plain model; store its full ``summary`` and its ``coefficients``, and return these."""
+    data = Labelled.of(normalise(df, layout), layout)
+    fits = {"base": fit_strategy(data)}
+    publish(diagnostics.full_summaries(data, fits), f"{output}/summary")
+    return publish(coefficient_table(data.spark, fits), f"{output}/coefficients")
 
 
 def explain_table(
-    df: DataFrame, output: str, layout: Layout = PAYMENTS, detailed: str | None = None
+    df: DataFrame,
+    output: str,
+    layout: Layout = PAYMENTS,
+    detailed: str | None = None,
+    residuals: bool = False,
 ) -> DataFrame:
     """From a labelled table to the plain model's partial dependence on every feature.
 
-    Stores the opening profile, the model's ``coefficients``, the ten-point table that it returns
-    (``partial_dependence``, as CSV) and a 100-point ``detailed_dependence`` on one feature, by
-    default the first.
+    Stores the opening profile, the model's ``coefficients`` and ``summary``, the ten-point table
+    that it returns (``partial_dependence``, as CSV) and a 100-point ``detailed_dependence`` on one
+    feature, by default the first. Quartiles of the ``residuals`` in the summary take extra scans.
     """
     spark, features = df.sparkSession, layout.features
     in_detail = dependence.chosen_features(features, [detailed or features[0]])
@@ -60,9 +85,17 @@ def explain_table(
         lambda: dependence.usual_grids(data.rows, in_detail, 100),
     )
     overview, detail = dependence.dependence_on_grids(data.rows, features, fit.coefficients, grids)
+    fits = {"base": fit}
+
+    def summary() -> DataFrame:
+        if residuals:
+            return diagnostics.full_summaries(data, fits)
+        return diagnostics.summaries(spark, fits)
+
     concurrently(
         spark,
-        lambda: publish(coefficient_table(spark, {"base": fit}), f"{output}/coefficients"),
+        lambda: publish(summary(), f"{output}/summary"),
+        lambda: publish(coefficient_table(spark, fits), f"{output}/coefficients"),
         lambda: publish(detail, f"{output}/detailed_dependence"),
         lambda: StoredCsv(spark, f"{output}/partial_dependence").replace(overview),
     )
@@ -128,15 +161,18 @@ def _answer(
     return local_frame(rows.sparkSession, answers, schema)
 
 
-def categorical_dependence(data: Labelled, name: str, category: Column) -> DataFrame:
+def categorical_dependence(
+    data: Labelled, name: str, category: Column, max_categories: int = 500
+) -> DataFrame:
     """Add an unordered, never-null category to the plain model and give all rows each value.
 
-    The category enters as one indicator per value but the lowest, which is the baseline.
+    The category enters as one indicator per value but the lowest, which is the baseline. A fit's
+    work grows with the square of its terms, so more than ``max_categories`` values are refused.
     """
     rows = data.rows.withColumn(name, category)
-    counts = sorted(rows.groupBy(name).count().take(MAX_CATEGORIES + 1))
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"{name} has more than {MAX_CATEGORIES} values")
+    counts = sorted(rows.groupBy(name).count().take(max_categories + 1))
+    if len(counts) > max_categories:
+        raise ValueError(f"{name} has more than {max_categories} values")
     indicators = {f"{name}_{i}": value for i, (value, _) in enumerate(counts) if i}
     rows = rows.select(
         "*", *((F.col(name) == value).cast("double").alias(c) for c, value in indicators.items())

@@ -12,6 +12,7 @@ smote          every positive adds floor((N - P) / P) synthetic positives
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -22,9 +23,10 @@ from rarelens.frames import local_frame, spread, union_all, union_tagged
 from rarelens.functions.columns import metric_caption, quoted
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.operators import rebalance
-from rarelens.operators.curves import curve_areas, curves, ranking_metrics, thin_curves
+from rarelens.operators.curves import curve_areas, curves, model_metrics, thin_curves
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.logistic import LogisticFit, Mix, Name, class_mix, fit_models
+from rarelens.operators.ordering import Keep
 from rarelens.operators.scoring import Coefficients, model_value, score_diagnostics, score_models
 from rarelens.session import concurrently
 from rarelens.sources.scratch import materialise
@@ -138,7 +140,12 @@ def fit_strategies(
 
     steps = [partial(derive, strategy) for strategy in RESAMPLINGS if strategy in strategies]
     mixes = {strategy: strategy_mix(data, strategy) for strategy in strategies}
-    return fit_mixes(data, mixes, concurrently(data.spark, *steps))
+    # The two weightings differ only by the factor N/P, so one fit serves both.
+    mirrored = "weight_down" in mixes and mixes.pop("weight_up", None)
+    fits = fit_mixes(data, mixes, concurrently(data.spark, *steps))
+    if mirrored:
+        fits["weight_up"] = fits["weight_down"].reweighted(data.n_negatives / data.n_positives)
+    return {strategy: fits[strategy] for strategy in strategies}
 
 
 def fit_strategy(data: Labelled, strategy: str = "base", seed: int = DEFAULT_SEED) -> LogisticFit:
@@ -152,11 +159,23 @@ def score_rows(data: Labelled, models: Sequence[Coefficients]) -> DataFrame:
     return score_models(rows, layout.features, models, keep=[layout.id, layout.label])
 
 
-def strategy_curves(data: Labelled, fits: Mapping[str, LogisticFit]) -> DataFrame:
+def _distinct_models(fits: Mapping[Name, LogisticFit]) -> dict[Coefficients, list[Name]]:
+    """The names of the fits with each set of coefficients, which need be scored only once."""
+    names = defaultdict(list)
+    for name, fit in fits.items():
+        names[fit.coefficients].append(name)
+    return names
+
+
+def strategy_curves(
+    data: Labelled, fits: Mapping[str, LogisticFit], keep: Keep | None = None
+) -> DataFrame:
     """The curves of every fit on the original, unweighted rows, tagged by ``strategy``."""
-    scored = score_rows(data, [fit.coefficients for fit in fits.values()]).drop("logit")
-    points = curves(scored, data.layout, by=["model"])
-    return points.select(model_value(list(fits), "string").alias("strategy"), "*").drop("model")
+    models = _distinct_models(fits)
+    scored = score_rows(data, list(models)).drop("logit")
+    points = curves(scored, data.layout, by=["model"], keep=keep)
+    names = model_value(list(models.values()), "array<string>")
+    return points.select(F.explode(names).alias("strategy"), "*").drop("model")
 
 
 def chart_points(curve: DataFrame, label: str, every: int = 100) -> DataFrame:
@@ -179,16 +198,15 @@ def strategy_score_diagnostics(data: Labelled, fits: Mapping[str, LogisticFit])
 
 def evaluate_fits(test: Labelled, fits: Mapping, key: str = "strategy string") -> DataFrame:
     """One row per fit with its metrics on ``test``; ``key`` declares the column of fit names."""
-    scored = score_rows(test, [fit.coefficients for fit in fits.values()])
-    metrics = ranking_metrics(scored, test.layout, by=["model"], means=["prob"])
-    facts = local_frame(
-        test.spark,
-        [
-            (model, name, fit.train_rows, fit.converged, fit.coefficients)
-            for model, (name, fit) in enumerate(fits.items())
-        ],
-        f"model int, {key}, train_rows bigint, converged boolean, coefficients array<double>",
-    )
-    # ``metrics`` has at most one row per fit.
-    evaluated = facts.join(F.broadcast(metrics), "model", "left").drop("model")
-    return evaluated.fillna(0, ["n_rows", "n_positives", "n_negatives"])
+    layout, models = test.layout, _distinct_models(fits)
+    scored = score_models(test.rows, layout.features, list(models), [layout.id, layout.label])
+    metrics = model_metrics(scored, layout)
+    found = {row.model: row[1:] for row in metrics.collect()}
+    unscored = (0, 0, 0, None, None, None)
+    table = [
+        (name, fits[name].train_rows, fits[name].converged, coefficients, *found.get(i, unscored))
+        for i, (coefficients, names) in enumerate(models.items())
+        for name in names
+    ]
+    facts = f"{key}, train_rows bigint, converged boolean, coefficients array<double>"
+    return local_frame(test.spark, table, f"{facts}, {metrics.schema[1:].toDDL()}")

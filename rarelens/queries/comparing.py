@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rarelens.frames import local_frame, union_tagged
 from rarelens.layout import PAYMENTS
-from rarelens.plans import experiments, strategies
+from rarelens.plans import diagnostics, experiments, strategies
 from rarelens.plans.comparison import Comparison, compare_csv
+from rarelens.plans.selection import select_strategy
 from rarelens.queries.common import labelled_payments, restored_csv_folder, returns
 from rarelens.sources.scratch import scratch_path
+from rarelens.sources.stored import StoredTable
 from rarelens.sources.tables import read_table
 
 SMOTE_SIZES = (1, 5, 20)
@@ -28,7 +32,57 @@ _RESAMPLED_MODEL = (
 @returns(f"strategy string, {_FIT_AND_METRICS}")
 def strategy_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: from CSV files to a leaderboard of the six ways to handle a rare class."""
-    return compare_csv(spark, restored_csv_folder(spark, folder), scratch_path(spark, "comparison"))
+    files, output = restored_csv_folder(spark, folder), scratch_path(spark, "comparison")
+    return compare_csv(spark, files, output, verbatim=True)
+
+
+@returns(
+    "strategy string, train_rows bigint, converged boolean, coefficients array<double>, "
+    "deviance double, null_deviance double, df_null bigint, df_residual bigint, aic double, "
+    "resid_min double, resid_q1 double, resid_median double, resid_q3 double, resid_max double, "
+    "rejected_rows bigint, chart_rows bigint, suspect_rows bigint, dependence_rows bigint"
+)
+def comparison_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job with its full report: each model's summary, and the size of what was stored."""
+    files, output = restored_csv_folder(spark, folder), scratch_path(spark, "comparison")
+    board = compare_csv(spark, files, output, report_on="amount", verbatim=True)
+    stored = Comparison(spark, output)
+    tables = {"chart": "chart_points", "suspect": "suspect_rows", "dependence": "dependence"}
+    sizes = (
+        union_tagged({kind: stored.read(name)[["strategy"]] for kind, name in tables.items()}, "kind")
+        .groupBy("strategy")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in tables))
+    )
+    rejected = F.lit(StoredTable(spark, f"{output}/rejects").read().count()).cast("long")
+    summary = stored.read("summary").join(board["strategy", "coefficients"], "strategy")
+    return summary.join(sizes, "strategy").withColumn("rejected_rows", rejected)
+
+
+@returns(
+    "strategy string, fold int, train_rows bigint, test_rows bigint, test_positives bigint, "
+    "converged boolean, coefficients array<double>, auc double, average_precision double, "
+    "selected boolean"
+)
+def cross_validated_selection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose a strategy by stratified five-fold cross-validation, and save it refitted."""
+    return select_strategy(labelled_payments(spark, folder), scratch_path(spark, "selection"))
+
+
+@returns(
+    "strategy string, txn_id bigint, kind string, logit double, prob double, converged boolean, "
+    "coefficients array<double>"
+)
+def fitted_suspect_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that the undersampled or the SMOTE model scores exactly 0, 1 or not at all."""
+    fits = strategies.fit_strategies(labelled_payments(spark, folder), ["undersample", "smote"])
+    history = read_table(spark, folder, "card_txns")
+    facts = local_frame(
+        spark,
+        [(name, fit.converged, fit.coefficients) for name, fit in fits.items()],
+        "strategy string, converged boolean, coefficients array<double>",
+    )
+    suspects = diagnostics.suspect_rows(history, PAYMENTS.features, fits, [PAYMENTS.id])
+    return suspects.join(F.broadcast(facts), "strategy")
 
 
 @returns(f"strategy string, {_FIT_AND_METRICS}, mean_prob double")

@@ -10,6 +10,7 @@ from rarelens.operators import curves, thresholds, verdicts
 from rarelens.plans import model_review
 from rarelens.queries import sql_parts as sql
 from rarelens.queries.common import champion, returns
+from rarelens.sources.scratch import scratch_path
 from rarelens.sources.tables import read_table
 
 RECALL_TARGETS = (50, 80, 90, 95)
@@ -192,7 +193,7 @@ scored AS (
 def saved_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole history with every valid saved model and compare their exact metrics."""
     history, terms = _history_and_models(spark, folder)
-    return model_review.leaderboard(history, PAYMENTS, terms)
+    return model_review.leaderboard(history, PAYMENTS, terms, scratch_path(spark, "review"))
 
 
 SAVED_MODEL_LEADERBOARD_SQL = f"""
@@ -268,3 +269,12 @@ SELECT model_name, least(floor(10 * prob), 9)::INT AS band, count(*) AS n_rows,
     count(*) FILTER (class = 1) AS n_positives, avg(prob) AS mean_prob, avg(class) AS positive_rate
 FROM scored GROUP BY model_name, band
 """
+
+
+@returns(
+    "model_a string, model_b string, auc_a double, auc_b double, std_error double, z double, p double"
+)
+def auc_difference_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the AUC gap between any two saved models is more than chance, by a paired test."""
+    history, terms = _history_and_models(spark, folder)
+    return model_review.auc_differences(history, PAYMENTS, terms)

@@ -64,7 +64,7 @@ SELECT var_name, grid_index, var_value, {_RESPONSE_SQL} FROM scored GROUP BY ALL
 def model_explanation_job(spark: SparkSession, folder: str) -> DataFrame:
     """The second job: from CSV files to a fitted model and its dependence on every feature."""
     csv_folder, output = restored_csv_folder(spark, folder), scratch_path(spark, "explanation")
-    return explanation.explain_csv(spark, csv_folder, output)
+    return explanation.explain_csv(spark, csv_folder, output, verbatim=True)
 
 
 @returns("var_name string, grid_index int, var_value double")

@@ -63,7 +63,7 @@ def resampled_fit_statistics(spark: SparkSession, folder: str) -> DataFrame:
 )
 def convergence_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each of the six strategies has a unique finite optimum, with deviance and AIC."""
-    return diagnostics.convergence_report(spark, fit_strategies(labelled_payments(spark, folder)))
+    return diagnostics.summaries(spark, fit_strategies(labelled_payments(spark, folder)))
 
 
 @returns("strategy string, iteration int, deviance double, converged boolean")

@@ -161,3 +161,18 @@ def response(probs):
 def usual_grid(values, points):
     spread = 1.96 * values.std(ddof=1)
     return np.linspace(values.mean() - spread, values.mean() + spread, points)
+
+
+def isotonic(probs, y):
+    """Each score's calibrated value by the max-min formula; NaN marks what is unknown."""
+    known = ~np.isnan(probs + y)
+    levels, level = np.unique(probs[known], return_inverse=True)
+    if not len(levels):
+        return np.full(len(probs), np.nan)
+    counts, hits = np.bincount(level), np.bincount(level, y[known])
+    fitted = np.zeros(len(levels))
+    for start in range(len(levels)):
+        rates = hits[start:].cumsum() / counts[start:].cumsum()
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(rates[::-1])[::-1])
+    step = np.maximum(np.searchsorted(levels, probs, side="right") - 1, 0)
+    return np.where(np.isnan(probs), np.nan, fitted[step])

@@ -19,6 +19,7 @@ from rarelens.sources import folders
 from rarelens.sources.saved_models import load_model, model_terms
 from rarelens.sources.stored import StoredTable
 from rarelens.sources.tables import read_table
+from tests import brute_force as plain
 
 LAYOUT = Layout(("a", "b"), label="fraud")
 OPTIONS = ["--features", "A", "b", "--label", "fraud"]
@@ -56,7 +57,7 @@ def test_compare_command_stores_every_table(spark, command, tmp_path, capsys):
     output = tmp_path / "out"
     assert command("compare", csv_folder(tmp_path, sample()), output, "--seed", 3, *OPTIONS) == 0
     assert "undersample" in capsys.readouterr().out
-    assert stored(spark, output / "files").collect() == [("rows.csv", True, 400, 400)]
+    assert stored(spark, output / "files").collect() == [("rows.csv", True, [], [], 400, 400)]
     assert stored(spark, output / "profile").count() == 3
     assert dict(stored(spark, output / "class_balance")["fraud", "n"].collect()) == {0: 360, 1: 40}
     results = Comparison(spark, str(output))
@@ -66,6 +67,49 @@ def test_compare_command_stores_every_table(spark, command, tmp_path, capsys):
     assert results.read("balance").where("strategy = 'smote' AND class = 1").first().n_added == 320
 
 
+def test_the_full_report_of_a_wider_file(spark, command, tmp_path):
+    rows = sample().assign(shop="kiosk").astype({"b": object})[["id", "fraud", "shop", "b", "a"]]
+    rows.loc[0, "a"], rows.loc[1, "a"], rows.loc[2, "b"], rows.loc[3, "b"] = 900, -900, None, "junk"
+    output, options = tmp_path / "out", ["--strategies", "base", "undersample", "--report-on", "B"]
+    assert command("compare", csv_folder(tmp_path, rows), output, *options, *OPTIONS) == 0
+    rejects = stored(spark, output / "rejects")["line_no", "reason", "bad_column"]
+    assert rejects.collect() == [(5, "bad_value", "b")]
+
+    results = Comparison(spark, str(output))
+    suspects = results.read("suspect_rows").where("strategy = 'base'")["line_no", "kind"]
+    assert sorted(suspects.collect()) == [(2, "one"), (3, "zero"), (4, "missing")]
+    points = results.read("chart_points").where("strategy = 'base'").collect()
+    assert sorted(point.rank for point in points) == [1, 100, 200, 300, 398]
+    assert dict(results.read("summary")["strategy", "df_residual"].collect()) == {
+        "base": 395,
+        "undersample": 77,
+    }
+    line = results.read("dependence").toPandas()
+    [slope] = results.leaderboard().where("strategy = 'undersample'").first().coefficients[2:]
+    assert len(line) == 51 and np.polyfit(line.var_value, line.mean_logit, 1)[0] == pytest.approx(slope)
+
+
+@pytest.mark.parametrize("separable", [False, True])
+def test_selection_saves_the_refitted_winner_if_there_is_one(spark, command, tmp_path, separable):
+    rows, output = sample(separable), tmp_path / "out"
+    options = ["--strategies", "weight_up", "weight_down", "--folds", 2, *OPTIONS]
+    assert command("select", csv_folder(tmp_path, rows), output, *options) == 0
+    selected = [row.strategy for row in stored(spark, output / "folds").where("selected").collect()]
+    assert selected == ([] if separable else ["weight_down"] * 2)
+    assert (output / "model").exists() != separable
+    if selected:
+        y = rows.fraud.to_numpy()
+        expected = plain.irls(rows[["a", "b"]].to_numpy(), y, plain.class_weights(y, "weight_down"))
+        saved = load_model(stored(spark, output / "model"), LAYOUT.features, "weight_down")
+        np.testing.assert_allclose(saved, expected[0])
+
+
+def test_fit_command_stores_the_full_summary(spark, command, tmp_path):
+    assert command("fit", csv_folder(tmp_path, sample()), tmp_path / "out", *OPTIONS) == 0
+    [summary] = stored(spark, tmp_path / "out" / "summary").collect()
+    assert summary.passes > 1 and summary.resid_min < summary.resid_median < 0 < summary.resid_max
+
+
 def test_compare_command_publishes_no_leaderboard_without_an_optimum(command, tmp_path, capsys):
     output = tmp_path / "out"
     assert command("compare", csv_folder(tmp_path, sample(separable=True)), output, *OPTIONS) == 1
@@ -93,6 +137,8 @@ def test_explain_command_writes_a_flat_file(spark, command, tmp_path):
     assert pd.read_csv(flat_file).var_name.value_counts().to_dict() == {"a": 10, "b": 10}
     assert stored(spark, output / "detailed_dependence").where("var_name = 'a'").count() == 100
     assert stored(spark, output / "coefficients").count() == 3
+    [summary] = stored(spark, output / "summary").collect()
+    assert (summary.df_null, summary.df_residual, summary.aic) == (399, 397, summary.deviance + 6)
 
 
 def test_ingest_and_report_commands(spark, command, tiny_tables, tmp_path):

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rarelens import PAYMENTS
 from rarelens.operators import neighbours, ordering, profile, scoring
@@ -22,6 +23,19 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written from now on, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def history(spark, tiny_tables):
     return read_table(spark, tiny_tables, "card_txns")
@@ -63,6 +77,17 @@ def test_copies_of_a_vector_are_limited_before_their_shuffle(spark, plan_of):
 @pytest.mark.parametrize(
     "name", ["class_weights", "smote_resample", "random_oversample", "what_if_batch", "roc_auc"]
 )
-def test_no_cross_joins_and_no_row_wise_python(spark, tiny_tables, plan_of, name):
-    plan = plan_of(catalogue()[name](spark, tiny_tables))
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", plan)
+def test_no_cross_joins_and_no_row_wise_python(spark, tiny_tables, plan_of, written_plans, name):
+    for plan in [plan_of(catalogue()[name](spark, tiny_tables)), *written_plans]:
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", plan)
+
+
+def test_leaderboards_sort_no_scores(spark, tiny_tables, written_plans):
+    assert catalogue()["saved_model_leaderboard"](spark, tiny_tables).count() == 6
+    assert not any("rangepartitioning" in shuffles(plan) for plan in written_plans)
+
+
+def test_the_comparison_writes_its_sorted_scores_once(spark, tiny_tables, written_plans):
+    catalogue()["base_model_job"](spark, tiny_tables)
+    assert sum("rangepartitioning" in shuffles(plan) for plan in written_plans) == 1
+    assert sum("prob#" in plan and "recall_step" not in plan for plan in written_plans[:-1]) == 0
