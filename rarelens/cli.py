@@ -99,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
             metavar="NAME",
             help="the feature columns (default: time, v1..v28, amount)",
         )
-        command.add_argument("--label", type=str.lower, default=PAYMENTS.label, help="the 0/1 column")
+        command.add_argument("--label", type=str.lower, default=PAYMENTS.label, help="0/1 column")
         command.set_defaults(run=run, parquet_id=None)
         return command
 

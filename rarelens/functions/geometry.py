@@ -82,7 +82,7 @@ def cells_in_reach(
 
 
 class Tile:
-    """The cells below one ``root``, each with its points and the smallest ball around their mean."""
+    """The cells below one ``root``, each with its points and a ball that holds them."""
 
     def __init__(self, nodes: np.ndarray, root: int, hosts: dict[int, np.ndarray]) -> None:
         self._nodes, self._root, self._hosts, self._balls = nodes, root, hosts, {}
@@ -115,8 +115,9 @@ class Tile:
             distances[rows], ids[rows] = distances[order], ids[order]
             distances[rows, k:] = np.nan
             points["radius"][rows] = np.fmin(points["radius"][rows], distances[rows, k - 1])
-        taken = np.nonzero(~np.isnan(distances))
-        return {"id": points["id"][taken[0]], "neighbour_id": ids[taken], "distance": distances[taken]}
+        taken = ~np.isnan(distances)
+        own_ids = np.repeat(points["id"], taken.sum(axis=1))
+        return {"id": own_ids, "neighbour_id": ids[taken], "distance": distances[taken]}
 
     def _within_ball(self, cell: int, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
         centre, extent = self._balls[cell]

@@ -197,7 +197,8 @@ def model_metrics(scored: DataFrame, layout: Layout, score: str = "prob") -> Dat
                 total[-2:] += np.count_nonzero(~np.isnan(prob[own])), np.nansum(prob[own])
         for m, total in totals.items():
             slots = np.flatnonzero(total)
-            yield pa.record_batch({"model": np.full(len(slots), m), "slot": slots, "n": total[slots]})
+            columns = [np.full(len(slots), m), slots, total[slots]]
+            yield pa.record_batch(columns, ["model", "slot", "n"])
 
     counted = rows.mapInArrow(count, "model bigint, slot bigint, n double")
     model, slot, n = (c.to_numpy() for c in counted.groupBy("model", "slot").sum("n").toArrow())
@@ -219,13 +220,13 @@ def model_metrics(scored: DataFrame, layout: Layout, score: str = "prob") -> Dat
 
 
 def _ladder(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The positives' sorted keys and ids, and one sorted integer per positive for the two together."""
+    """The positives' sorted keys and ids, and sorted integers that stand for the two together."""
     sorted_keys, sorted_ids = np.sort(keys), np.sort(ids)
     codes = sorted_keys.searchsorted(keys) * (len(ids) + 1) + sorted_ids.searchsorted(ids)
     return sorted_keys, sorted_ids, np.sort(codes)
 
 
-def _positives_ahead(ladder: tuple[np.ndarray, ...], keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def _positives_ahead(ladder: tuple, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """How many positives have a lower key, or the same and a lower id. NaN is the highest key."""
     sorted_keys, sorted_ids, codes = ladder
     ahead = sorted_keys.searchsorted(keys)

@@ -199,8 +199,8 @@ def compare_table(
     report = Report(rows, report_on) if report_on else None
 
     def compare() -> DataFrame:
-        data = Labelled.of(rows, layout)
-        return Comparison(spark, output).run(data, strategies, seed, together=together, report=report)
+        data, comparison = Labelled.of(rows, layout), Comparison(spark, output)
+        return comparison.run(data, strategies, seed, together=together, report=report)
 
     return concurrently(spark, compare, lambda: store_profile(rows, output, layout))[0]
 

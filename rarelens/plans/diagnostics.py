@@ -80,7 +80,7 @@ def summary(strategy: str, fit: LogisticFit) -> tuple:
 def suspect_rows(
     df: DataFrame, features: Sequence[str], fits: Mapping[str, LogisticFit], keep: Sequence[str]
 ) -> DataFrame:
-    """The rows, of any class, to which a fit gives a probability of exactly 0, exactly 1 or none."""
+    """The rows, of any class, to which a fit gives a probability of exactly 0 or 1, or none."""
     models = {name: fit.coefficients for name, fit in fits.items()}
     scored = score_named_models(df, features, models, keep)
     return suspect_scores(scored).withColumnRenamed("model_name", "strategy")

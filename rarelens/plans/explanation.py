@@ -53,7 +53,7 @@ def summarise_csv(
 
 
 def summarise_table(df: DataFrame, output: str, layout: Layout = PAYMENTS) -> DataFrame:
-    """Fit the plain model; store its full ``summary`` and its ``coefficients``, and return these."""
+    """Fit the plain model; store its full ``summary`` and the returned ``coefficients``."""
     data = Labelled.of(normalise(df, layout), layout)
     fits = {"base": fit_strategy(data)}
     publish(diagnostics.full_summaries(data, fits), f"{output}/summary")

@@ -23,7 +23,7 @@ def load_csv(
     by_name: bool = False,
     verbatim: bool = False,
 ) -> DataFrame:
-    """The rows of CSV files. A report on the ``files`` and the ``rejects`` are stored in ``output``.
+    """The rows of CSV files. The tables ``files`` and ``rejects`` are stored in ``output``.
 
     Files must have exactly the features and then the label, unless their columns are to be found
     ``by_name``. They carry no ids, so ids follow file name and then line number.

@@ -86,7 +86,7 @@ def cross_validate(
 
 def _winner(results: Sequence[Row]) -> str | None:
     """Means that agree to six decimals tie, and the first name wins."""
-    contenders = {row.strategy for row in results} - {r.strategy for r in results if not r.converged}
+    contenders = {r.strategy for r in results} - {r.strategy for r in results if not r.converged}
 
     def merit(strategy: str) -> float:
         return round(fmean(r.average_precision for r in results if r.strategy == strategy), 6)

@@ -48,8 +48,9 @@ def comparison_report_job(spark: SparkSession, folder: str) -> DataFrame:
     board = compare_csv(spark, files, output, report_on="amount", verbatim=True)
     stored = Comparison(spark, output)
     tables = {"chart": "chart_points", "suspect": "suspect_rows", "dependence": "dependence"}
+    rows = {kind: stored.read(name).select("strategy") for kind, name in tables.items()}
     sizes = (
-        union_tagged({kind: stored.read(name)[["strategy"]] for kind, name in tables.items()}, "kind")
+        union_tagged(rows, "kind")
         .groupBy("strategy")
         .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in tables))
     )

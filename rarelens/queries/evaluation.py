@@ -272,7 +272,8 @@ FROM scored GROUP BY model_name, band
 
 
 @returns(
-    "model_a string, model_b string, auc_a double, auc_b double, std_error double, z double, p double"
+    "model_a string, model_b string, auc_a double, auc_b double, std_error double, z double, "
+    "p double"
 )
 def auc_difference_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the AUC gap between any two saved models is more than chance, by a paired test."""

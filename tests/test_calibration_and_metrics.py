@@ -12,7 +12,11 @@ SCORES = "scorer string, prob double, class int"
 def test_a_stored_map_applies_to_later_scores(spark):
     training = [("a", prob, y) for prob, y in zip([0.2, 0.4, 0.6, 0.8], [0, 1, 0, 1])]
     steps = isotonic.fit_calibration(local_frame(spark, training, SCORES), "class", "scorer")
-    assert sorted(steps.collect()) == [("a", 0.2, 1, 0, 0), ("a", 0.4, 2, 1, 0.5), ("a", 0.8, 1, 1, 1)]
+    assert sorted(steps.collect()) == [
+        ("a", 0.2, 1, 0, 0),
+        ("a", 0.4, 2, 1, 0.5),
+        ("a", 0.8, 1, 1, 1),
+    ]
     expected = {0.0: 0, 0.39: 0, 0.4: 0.5, 0.79: 0.5, 1.0: 1, None: None}
     later = local_frame(spark, [("a", prob, None) for prob in expected] + [("b", 0.5, 1)], SCORES)
     found = isotonic.apply_calibration(later, steps, "scorer")["prob", "calibrated_prob"].collect()
@@ -44,4 +48,5 @@ def test_counting_into_gaps_and_sorting_give_the_same_metrics(spark, monkeypatch
     ranked, no_positive, no_negative = sorted(curves.model_metrics(scored, Layout(["x"])).collect())
     counts = (0, 400, y.sum(), 400 - y.sum())
     assert ranked == pytest.approx((*counts, *plain.areas(probs, y), probs[probs >= 0].mean()))
-    assert (no_positive, no_negative) == ((1, 1, 0, 1, None, None, 0.5), (2, 1, 1, 0, None, 1, None))
+    assert no_positive == (1, 1, 0, 1, None, None, 0.5)
+    assert no_negative == (2, 1, 1, 0, None, 1, None)

@@ -86,7 +86,8 @@ def test_the_full_report_of_a_wider_file(spark, command, tmp_path):
     }
     line = results.read("dependence").toPandas()
     [slope] = results.leaderboard().where("strategy = 'undersample'").first().coefficients[2:]
-    assert len(line) == 51 and np.polyfit(line.var_value, line.mean_logit, 1)[0] == pytest.approx(slope)
+    assert len(line) == 51
+    assert np.polyfit(line.var_value, line.mean_logit, 1)[0] == pytest.approx(slope)
 
 
 @pytest.mark.parametrize("separable", [False, True])
