@@ -25,7 +25,7 @@ from rarelens.llm.vocabularies import broadcast_file
 # A task remembers the tokens of the first chunks that it meets, up to this much memory.
 MEMO_BYTES = 16 * 2**20
 
-# Tried on every tokenizer: its words must not reach across a space that follows a visible character.
+# Tried on every tokenizer: no word may reach across a space that follows a visible character.
 _PROBE = "It's 12 o'clock,  Mr. Éa \n ok ?! 3 4 a b"
 
 

@@ -14,7 +14,7 @@ _BLOCK_TAGS = frozenset(
     " p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _BREAK_TAGS = frozenset({"br", "hr"})
-_VOID_TAGS = frozenset("area base col embed head img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 

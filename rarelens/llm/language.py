@@ -100,8 +100,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
                     np.add.reduceat(weights.take(grams).sum(axis=0), word_starts)
                     for weights in table.value
                 ]
-                known = n_words > 0
-                mixture, score[known] = _infer(np.array(by_word), n_words[known], log_prior, penalty)
+                by_word, known = np.array(by_word), n_words > 0
+                mixture, score[known] = _infer(by_word, n_words[known], log_prior, penalty)
                 shares[known, :-1], best[known] = mixture.T, mixture.argmax(axis=0)
             row, language = np.nonzero(shares)
             bounds = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)

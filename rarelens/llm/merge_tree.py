@@ -76,8 +76,8 @@ class Merges:
         words = np.arange(n)
         while len(words := words[trees[words, 1] < _NO_RANK * width]):
             rank, at = np.divmod(trees[words, 1], width)
-            merged, before, absorbed = self._merged[rank], preceding[words, at], following[words, at]
-            after = following[words, absorbed]
+            merged, absorbed = self._merged[rank], following[words, at]
+            before, after = preceding[words, at], following[words, absorbed]
             grid[words, at], grid[words, absorbed] = merged, _GONE
             following[words, at], preceding[words, after] = after, at
             update(words, absorbed, _NO_RANK)

@@ -95,7 +95,7 @@ def calibrate(
     """Add a column per margin, ``n_tokens``, the calibrated ``probability`` and ``selected``.
 
     The sample is expected to have ``fill`` times the most tokens at which every value could still
-    supply its share. Raking stops when, in each margin, at most ``tolerance`` of them are misplaced.
+    supply its share. Raking stops when no margin has more than ``tolerance`` of them misplaced.
     Targets that contradict each other are met as well as ``max_sweeps`` allow, with a warning.
 
     ``tokens`` defaults to the number of words; null counts as 0. A document without tokens has its

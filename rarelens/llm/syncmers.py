@@ -80,7 +80,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def best_alignment(left: Column, right: Column) -> Column:
-    """Match two texts by position: ``struct<anchors: int, shift: int>``, or null if nothing matches.
+    """Match two texts by position: ``struct<anchors: int, shift: int>``, or null if none match.
 
     ``shift`` is the displacement, in words from left to right, on which the most equal anchors
     agree, and ``anchors`` their number; of tied shifts the largest counts. Anchors that occur
@@ -122,7 +122,7 @@ def best_alignment(left: Column, right: Column) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; inside a lambda it would be once per element."""
+    """``body(value)`` with ``value`` computed once, not once per element of a lambda's array."""
     return F.transform(F.array(value), body)[0]
 
 

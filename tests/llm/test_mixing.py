@@ -35,7 +35,8 @@ def test_probabilities_equal_plain_raking_and_the_sample_meets_the_targets(skewe
     budget = 0.3 * table.n_tokens[table.source == "books"].sum() / 0.35
     raked = cells.tokens.astype(float)
     for name in list(TARGETS) * 100:
-        raked *= budget * cells[name].map(wanted[name]) / raked.groupby(cells[name]).transform("sum")
+        totals = raked.groupby(cells[name]).transform("sum")
+        raked *= budget * cells[name].map(wanted[name]) / totals
     np.testing.assert_allclose(cells.probability, raked / cells.tokens, rtol=0.01)
     sample = table[table.selected]
     for name, shares in wanted.items():
@@ -51,7 +52,8 @@ def test_odd_rows(odd_docs, odd_rows):
     mixed = mixing.mix(odd_docs.repartition(5))
     assert mixed.columns == odd_docs.columns
     chosen = [(row.doc_id, row.text, "extra") for row in rows if row.selected]
-    assert chosen and unordered(mixed.select("doc_id", "text", "selected").collect()) == unordered(chosen)
+    assert 0 < len(chosen) < len(rows)
+    assert unordered(mixed.select("doc_id", "text", "selected").collect()) == unordered(chosen)
 
 
 def test_tempered_shares_are_boosted_only_so_far(spark):

@@ -50,8 +50,8 @@ def test_token_reports(spark, odd_folder, odd_rows):
         spelled = " ".join(map(str, ids)), encoder.decode(ids, skip_special_tokens=False)
         trips.append((doc_id, len(ids), *(hashlib.sha256(s.encode()).hexdigest() for s in spelled)))
         counts.append((doc_id, len(text.encode()), n, n > 4096))
-    assert unordered(queries.token_round_trip(spark, odd_folder).collect()) == unordered(trips)
-    assert unordered(queries.document_token_counts(spark, odd_folder).collect()) == unordered(counts)
+    for report, rows in (queries.token_round_trip, trips), (queries.document_token_counts, counts):
+        assert unordered(report(spark, odd_folder).collect()) == unordered(rows)
 
 
 def test_empty_tables_give_empty_results(spark, empty_folder):

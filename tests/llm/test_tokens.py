@@ -80,7 +80,7 @@ def test_a_tokenizer_whose_words_cross_spaces_is_refused(spark, tmp_path):
         bpe.encode(frame(spark, []), tmp_path / "other.json")
 
 
-def test_counts_equal_the_libraries_and_each_text_is_cached_once(spark, odd_docs, odd_rows, tmp_path):
+def test_counts_equal_the_libraries_and_are_cached_once(spark, odd_docs, odd_rows, tmp_path):
     pieces = sentencepiece.SentencePieceProcessor(model_file=str(tokenizer_file(PIECES)))
     pairs = Tokenizer.from_file(str(tokenizer_file(BYTE_BPE)))
     cache, distinct = str(tmp_path / "cache"), len({row[1] or "" for row in odd_rows})
