@@ -11,32 +11,57 @@ from __future__ import annotations
 
 import itertools
 import math
+import operator
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from rarelens.errors import ClassBalanceError
+from rarelens.layout import Layout
 from rarelens.llm import corpus
 from rarelens.llm.html_blocks import Block, Element, read_blocks
 from rarelens.llm.texts import slices
+from rarelens.operators.logistic import fit_logistic
 
 # Capacities are whole hundredths of a log-odd, which keeps the flow exact.
 _RESOLUTION = 100
 
 
+class Features(NamedTuple):
+    """What the classifier sees of a block, or the log-odds that it gives to each unit of that."""
+
+    bias: float
+    inside_article: float
+    beside_article: float
+    inside_furniture: float
+    link_share: float
+    log_length: float
+    ends_sentence: float
+    headline: float
+
+
 @dataclass(frozen=True)
 class Weights:
-    """The classifier's log-odds per feature, and the cost of labelling two neighbours apart."""
-
-    bias: float = -0.5
-    inside_article: float = 4.0
-    beside_article: float = -5.0
-    inside_furniture: float = -14.0
-    link_share: float = -6.0
-    log_length: float = 1.5
-    ends_sentence: float = 1.0
-    headline: float = 2.0
+    """The classifier, and the costs of labelling two neighbours apart.
+
+    The default classifier is set by hand; ``fit_weights`` learns one from labelled pages.
+    """
+
+    classifier: Features = Features(
+        bias=-0.5,
+        inside_article=4.0,
+        beside_article=-5.0,
+        inside_furniture=-14.0,
+        link_share=-6.0,
+        log_length=1.5,
+        ends_sentence=1.0,
+        headline=2.0,
+    )
     adjacent: float = 3.0
     siblings: float = 0.8
 
@@ -58,28 +83,59 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
     return corpus.with_computed(pages, extract, schema, html=corpus.whole_text("html"))
 
 
+def fit_weights(pages: DataFrame) -> Weights:
+    """Fit the classifier by logistic regression on pages whose right main ``text`` is known.
+
+    The blocks that align with that text's lines are content. Every block of every page is used.
+    """
+
+    def describe(batches):
+        for batch in slices(batches, column="html"):
+            rows = [row for page in batch.to_pylist() for row in _labelled_blocks(**page)]
+            if rows:
+                yield list(np.array(rows, float).T)
+
+    layout = Layout(Features._fields[1:], label="is_content")
+    known = pages.select(*(corpus.whole_text(name).alias(name) for name in ("html", "text")))
+    schema = ", ".join(f"{name} double" for name in layout.data_columns)
+    fit = fit_logistic(corpus.map_batches(known, describe, schema), layout)
+    if not all(fit.class_rows):
+        raise ClassBalanceError("the pages need blocks of content and of boilerplate")
+    return Weights(Features(*fit.coefficients))
+
+
+def _labelled_blocks(html: str, text: str) -> list[tuple]:
+    blocks, elements = read_blocks(html)
+    runs = SequenceMatcher(None, [b.text for b in blocks], text.split("\n")).get_matching_blocks()
+    content = {run.a + i for run in runs for i in range(run.size)}
+    return [(*values[1:], i in content) for i, values in enumerate(_features(blocks, elements))]
+
+
 def _extract(html: str, weights: Weights) -> tuple[str, int, int]:
     blocks, elements = read_blocks(html)
-    odds = [round(_RESOLUTION * value) for value in _log_odds(blocks, elements, weights)]
+    odds = [
+        round(_RESOLUTION * sum(map(operator.mul, weights.classifier, values)))
+        for values in _features(blocks, elements)
+    ]
     ties = [(a, b, round(_RESOLUTION * cost)) for a, b, cost in _smoothness(blocks, weights)]
     content = [block.text for block in itertools.compress(blocks, minimum_cut(odds, ties))]
     return "\n".join(content), len(blocks), len(content)
 
 
-def _log_odds(blocks: list[Block], elements: list[Element], weights: Weights) -> Iterator[float]:
+def _features(blocks: list[Block], elements: list[Element]) -> Iterator[Features]:
     in_article, in_furniture = _regions(blocks, elements)
     marks_article = any(element not in in_furniture for element in in_article)
     for block in blocks:
         inside = block.element in in_article
-        yield (
-            weights.bias
-            + weights.inside_article * inside
-            + weights.beside_article * (marks_article and not inside)
-            + weights.inside_furniture * (block.element in in_furniture)
-            + weights.link_share * block.link_share
-            + weights.log_length * min(max(math.log(len(block.text) / 50), -0.5), 2.5)
-            + weights.ends_sentence * (block.text[-1] in ".!?…。")
-            + weights.headline * (block.element.tag == "h1")
+        yield Features(
+            bias=1,
+            inside_article=inside,
+            beside_article=marks_article and not inside,
+            inside_furniture=block.element in in_furniture,
+            link_share=block.link_share,
+            log_length=min(max(math.log(len(block.text) / 50), -0.5), 2.5),
+            ends_sentence=block.text[-1] in ".!?…。",
+            headline=block.element.tag == "h1",
         )
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from rarelens.frames import local_frame
 from rarelens.llm import queries
-from rarelens.llm.main_text import Weights, extract_main_text, minimum_cut
+from rarelens.llm.main_text import Weights, extract_main_text, fit_weights, minimum_cut
 
 LONG = "The river rose through the night, and by morning the lower town stood in a metre of water."
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport"))
@@ -85,3 +85,14 @@ def test_sample_pages_give_their_article_element(spark, small_tables):
         expected[page.page_id] = (page.url, text, len(text))
     found = queries.page_main_texts(spark, small_tables).collect()
     assert {row.page_id: (row.url, row.text, row.n_chars) for row in found} == expected
+
+
+def test_a_fitted_classifier_learns_what_the_labels_call_content(spark, small_tables):
+    pages = spark.read.parquet(f"{small_tables}/pages.parquet")
+    # These labels leave out the headline, which the default classifier keeps.
+    body = extract_main_text(pages).selectExpr(
+        "page_id", "html", r"regexp_replace(text, '^.*\\n', '') AS text"
+    )
+    weights = fit_weights(body.where("page_id % 2 = 0"))
+    held_out = body.where("page_id % 2 = 1").withColumnRenamed("text", "expected")
+    assert all(row.text == row.expected for row in extract_main_text(held_out, weights).collect())
