@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -78,39 +78,36 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Co
     return [left[key].eqNullSafe(right[key]) for key in keys]
 
 
-def _as_broadcast(lookup: DataFrame) -> DataFrame | None:
-    """Measure a join side, and mark it for broadcast if it is small."""
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a join side: mark it for broadcast if it is small, else leave it to be shuffled."""
     head = lookup.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return None
+        return lookup.hint("merge")
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def fits_in_broadcast(n_rows: int, width: int) -> bool:
+    """Whether ``n_rows`` of ``width`` numbers are few enough to be sent to every executor."""
+    return n_rows <= BROADCAST_ROWS and 8 * n_rows * width <= BROADCAST_BYTES
+
+
 def sized_side(lookup: DataFrame, n_rows: int, width: int) -> DataFrame:
-    """A join side of ``n_rows`` of ``width`` numbers: broadcast if it is small, else shuffled."""
-    small = n_rows <= BROADCAST_ROWS and 8 * n_rows * width <= BROADCAST_BYTES
-    return F.broadcast(lookup) if small else lookup.hint("merge")
+    """Like ``broadcast_if_small``, for a side known to have ``n_rows`` of ``width`` numbers."""
+    return F.broadcast(lookup) if fits_in_broadcast(n_rows, width) else lookup.hint("merge")
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    if_shuffled: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a table with one row per key to ``rows``, where one key may be very common.
+    """Join a table with one or a few rows per key to ``rows``, where one key may be very common.
 
     A small lookup is broadcast and ``rows`` stay in place. A large one goes through a sort-merge
-    join, whose oversized partitions adaptive execution splits, and then through ``if_shuffled``;
-    callers that scan the result repeatedly store it there.
+    join, whose oversized partitions adaptive execution splits.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    side = lookup.withColumnsRenamed(renamed)
+    side = broadcast_if_small(lookup.withColumnsRenamed(renamed))
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    if (small := _as_broadcast(side)) is not None:
-        return rows.join(small, matches, how).drop(*renamed.values())
-    return if_shuffled(rows.join(side.hint("merge"), matches, how).drop(*renamed.values()))
+    return rows.join(side, matches, how).drop(*renamed.values())
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.errors import ClassBalanceError
-from rarelens.frames import sized_side, task_count
+from rarelens.frames import fits_in_broadcast, sized_side, task_count
 from rarelens.functions.columns import constant, quoted, vector
 from rarelens.functions.draws import DEFAULT_SEED, uniform, uniform_index
 from rarelens.operators.labelled import Labelled
@@ -59,7 +59,12 @@ def _per_positive(data: Labelled, table: DataFrame) -> DataFrame:
 
 
 def _join_positives(data: Labelled, draws: DataFrame) -> DataFrame:
-    positives = number_rows(data.positives, [data.layout.id]).drop("group_rows")
+    if fits_in_broadcast(data.n_positives, len(data.layout.columns)):
+        # What every executor can hold, one task can number without a shuffle.
+        place = F.row_number().over(Window.orderBy(data.layout.id)).cast("long")
+        positives = data.positives.coalesce(1).withColumn("row_number", place)
+    else:
+        positives = number_rows(data.positives, [data.layout.id]).drop("group_rows")
     return draws.join(_per_positive(data, positives), "row_number").drop("row_number")
 
 
