@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.llm import corpus
 
+# How many links a task contracts at once.
+TASK_LINKS = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for links ``(node, other)``.
 
-    Roots themselves are not listed. In each step every node hooks onto its smallest neighbour and
-    jumps to that one's parent, while its other links move up to the parents of their ends. Links
-    never multiply, and no node's neighbours are gathered, so a hub may have any number of them.
-    Every step is stored, which is all that a lost executor can cost.
+    Roots themselves are not listed. Each task first contracts a bounded run of links into stars.
+    Then, step by step, every node hooks onto its smallest neighbour and jumps to that one's parent,
+    while its other links move up to the parents of their ends. Links never multiply, and no node's
+    neighbours are gathered, so a hub may have any number of them. Every step is stored, so one step
+    is all that a lost executor can cost.
     """
     ordered = links.select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
     edges, unsettled = corpus.store_and_sum(ordered.where("node > other"), F.lit(1))
+    runs = edges.coalesce(max(1, math.ceil(unsettled / TASK_LINKS)))
+    edges = corpus.store(corpus.map_batches(runs, _contract, "node long, other long"))
     while unsettled:
         parents = corpus.store(edges.groupBy("node").agg(F.min("other").alias("parent")))
         lifted = edges.join(parents, "node").join(parents.toDF("other", "above"), "other", "left")
@@ -36,3 +47,27 @@ def connected_components(links: DataFrame) -> DataFrame:
             merged.agg(F.max("changed").alias("changed")), F.col("changed")
         )
     return edges.select("node", F.col("other").alias("root"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    held = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch["node"].to_numpy(), batch["other"].to_numpy()]])
+        if held.shape[1] >= TASK_LINKS:
+            yield _stars(held)
+            held = held[:, :0]
+    yield _stars(held)
+
+
+def _stars(links: np.ndarray) -> list:
+    """Links from each node to the smallest one that the given links connect it with."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, parent = ends.reshape(links.shape), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_child = nodes != nodes[parent]
+    return [nodes[is_child], nodes[parent][is_child]]

@@ -15,11 +15,12 @@ much of their wording and yet are not near duplicates.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.frames import one_per_key
@@ -32,6 +33,9 @@ from rarelens.llm.texts import Bytes, binary_array, dense_ids, slices
 # A tile holds two blocks of texts with about this many words each.
 BLOCK_WORDS = 500_000
 
+# The room that a row takes beside its words.
+_ROW_WORDS = 20
+
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Add ``class_id``, the smallest ``doc_id`` of the document's class, and ``class_size``.
@@ -64,7 +68,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         corpus.whole_text().alias("text"),
     )
     texts = _sketched_texts(rows, method)
-    members = _shared_buckets(texts)
+    members = _of_like_length(_shared_buckets(texts), method)
     words = _words_of(texts.join(members.select("node"), "node", "semi"), rows)
     roots = connected_components(_links_to_leaders(members, words, method))
     late_links = _links_in_tiles(_with_roots(members, roots), words, method)
@@ -125,17 +129,38 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     return corpus.store(entries.join(corpus.store(distinct.drop("roll")), "bucket"))
 
 
+def _of_like_length(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Leave out the members whose length alone rules out everyone else in their bucket.
+
+    Lengths are counted in narrow bands, so that no task has to sort a whole bucket.
+    """
+    banded = members.withColumn("band", F.floor(8 * F.log1p("n_words")))
+    bands = banded.groupBy("bucket", "band").agg(
+        F.count("*").alias("n"), F.min("n_words").alias("least"), F.max("n_words").alias("most")
+    )
+    least, most = F.col("least"), F.col("most")
+    rising = Window.partitionBy("bucket").orderBy("band")
+    below, above = F.lag(most).over(rising), F.lead(least).over(rising)
+    has_company = (
+        (F.col("n") > 1)
+        | (least - below <= method.allowed_edits(least))
+        | (above - most <= method.allowed_edits(above))
+    )
+    viable = bands.withColumn("viable", has_company).where("viable").select("bucket", "band")
+    return corpus.store(banded.join(viable, ["bucket", "band"]).drop("band"))
+
+
 def _words_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """``node``, ``sketch`` and ``words``, the packed word hashes, of some of the distinct texts."""
+    """``node`` and ``words``, the packed word hashes, of some of the distinct texts."""
 
     def pack(batches):
         for batch in slices(batches):
             words, bounds = word_ids(batch["text"])
-            yield [batch["node"], batch["sketch"], binary_array(words.view(np.uint8), 4 * bounds)]
+            yield [batch["node"], binary_array(words.view(np.uint8), 4 * bounds)]
 
     wanted = one_per_key(rows.select("digest", "text"), "digest").join(texts, "digest")
-    schema = "node long, sketch array<long>, words binary"
-    return corpus.store(corpus.map_batches(wanted.select("node", "sketch", "text"), pack, schema))
+    packed = corpus.map_batches(wanted.select("node", "text"), pack, "node long, words binary")
+    return corpus.store(packed)
 
 
 class _Texts:
@@ -182,16 +207,19 @@ def _links_to_leaders(members: DataFrame, words: DataFrame, method: OrderMinHash
     gap = F.abs(F.col("n_words") - F.col("leader_words"))
     reachable = gap <= method.allowed_edits(F.greatest("n_words", "leader_words"))
     followers = members.where(reachable & (F.col("node") != F.col("leader")))
-    pairs = followers.select("node", F.col("leader").alias("other")).distinct()
-    packed = words.select("node", "words")
-    loaded = pairs.join(packed.toDF("other", "other_words"), "other").join(packed, "node")
+    pairs = followers.select(F.col("node").alias("follower"), "leader").distinct()
+    loaded = (
+        pairs.join(words.alias("theirs"), F.col("leader") == F.col("theirs.node"))
+        .join(words.alias("ours"), F.col("follower") == F.col("ours.node"))
+        .selectExpr("ours.*", "leader AS other", "theirs.words AS other_words")
+    )
     return corpus.map_batches(loaded, verify, "node long, other long")
 
 
 def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """Links between the roots of classes that share a bucket, but not a similar leader."""
     members = members.where("n_members > 2")
-    load = F.sum(F.col("n_words") + 2 * method.sketches).alias("load")
+    load = F.sum(F.col("n_words") + _ROW_WORDS).alias("load")
     by_bucket = members.groupBy("bucket", "root").agg(load).groupBy("bucket")
     mixed = by_bucket.agg(
         F.sum("load").alias("load"),
@@ -210,12 +238,19 @@ def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash)
     n_open, n_main, draw = F.col("open_blocks"), F.col("main_blocks"), F.xxhash64("node")
     in_main = (n_main > 0) & (F.col("root") == F.col("main"))
     block = F.when(in_main, n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open))
-    partners = F.sequence(F.lit(0), F.when(in_main, n_open).otherwise(n_open + n_main) - 1)
-    placed = members.join(corpus.store(layout), "bucket").select(
-        "bucket", "node", "root", block.alias("block"), F.explode(partners).alias("partner")
+    last_partner = F.when(in_main, n_open).otherwise(n_open + n_main) - 1
+    place = F.struct("bucket", block.alias("block"), last_partner.alias("last_partner"))
+    # A text has at most one place per sketch, and its words are fetched once for all of them.
+    placed = (
+        members.join(corpus.store(layout), "bucket")
+        .groupBy("node", "root")
+        .agg(F.collect_list(place).alias("places"))
     )
-    tiles = placed.join(words, "node").withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    tiles = (
+        placed.join(words, "node")
+        .select("root", "words", F.col("places.bucket").alias("buckets"), F.inline("places"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), "last_partner")))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 
     def link(batches):
@@ -231,17 +266,20 @@ def _tile_links(tile: pa.RecordBatch, method: OrderMinHash) -> Iterator[tuple[in
     tile = tile.take(np.argsort(np.diff(Bytes(tile["words"]).offsets)))
     texts, root = _Texts(tile["words"], method), tile["root"].to_numpy().copy()
     block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
-    sketches = tile["sketch"].flatten().to_numpy().reshape(len(tile), -1)
-    lower_buckets = sketches < tile["bucket"][0].as_py()
+    bucket = tile["bucket"][0].as_py()
+
+    @functools.cache
+    def lower_buckets(i: int) -> set[int]:
+        return {other for other in tile["buckets"][i].as_py() if other < bucket}
+
     shortest = np.searchsorted(texts.sizes, texts.sizes - method.allowed_edits(texts.sizes))
     for i in np.flatnonzero(shortest < np.arange(len(tile))):
         others = texts.plausible(i, shortest[i], i)
         if not len(others):
             continue
-        others = others[(block[others] == partner[i]) & (root[others] != root[i])]
-        # A pair that shares several buckets is aligned only in the lowest.
-        others = others[~((sketches[others] == sketches[i]) & lower_buckets[i]).any(axis=1)]
-        for j in others:
-            if root[j] != root[i] and texts.similar(i, j):
+        for j in others[(block[others] == partner[i]) & (root[others] != root[i])]:
+            # A pair that shares several buckets is aligned only in the lowest.
+            is_due = root[j] != root[i] and lower_buckets(i).isdisjoint(lower_buckets(j))
+            if is_due and texts.similar(i, j):
                 yield root[i], root[j]
                 root[root == root[j]] = root[i]
