@@ -27,6 +27,7 @@ SHARD_SLOTS = 32_000
 PROBES = 250_000
 
 _WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
+_HIT = "digest binary, n_probes long, winner_id long, winner_size int"
 _SHARD = (
     "shard long, level_sizes array<int>, bits binary, digests binary,"
     " winner_ids array<long>, winner_sizes array<int>"
@@ -68,26 +69,27 @@ def find_copies(docs: DataFrame, index: DigestIndex, includes_history: bool = Fa
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
     Also ``in_history``, and ``text_key``, a hash of the original text. ``group_size`` counts the
-    equal texts in ``docs``. If ``docs`` are new arrivals, all those that the history has are dropped
+    equal texts in ``docs``. If ``docs`` are new arrivals, those that the history has are dropped
     in favour of its winner. If ``docs`` also ``includes_history``, the best row of all stays.
 
     A null text equals an empty or blank one. A null id loses to every other id. Of fully repeated
     rows at most one is ``kept``. Groups are only ever aggregated, so one may hold most of the rows.
     """
     described = _described(docs)
-    hits = _look_up(described, index, docs.count())
-    # A winner that meets only itself has nothing to be compared with.
-    alone = F.col("n_probes") == 1 if includes_history else F.lit(False)
-    hits = corpus.store(hits.withColumn("alone", alone))
-    originals = _fetch_winners(hits.where(~F.col("alone")), index.history)
-    slots = hits.where("alone").unionByName(originals, allowMissingColumns=True)
-
-    is_member = F.coalesce(F.col("alone") | (F.col("content") == F.col("original")), F.lit(False))
-    checked = described.join(slots, "digest", "left").withColumn("in_history", is_member)
-    numbered = checked.withColumn("row", F.monotonically_increasing_id())
-    rows = corpus.store(
-        numbered.select("doc_id", "size", "text_key", "digest", "in_history", "winner_id", "row")
+    hits = corpus.store(_look_up(described, index, docs.count()))
+    # Texts are kept only for the byte check, which a winner that meets just itself can do without.
+    to_check = F.when(F.col("n_probes") > int(includes_history), F.col("content"))
+    located = corpus.store(
+        described.join(hits, "digest", "left").withColumns(
+            {"content": to_check, "row": F.monotonically_increasing_id()}
+        )
     )
+    suspects, others = located.where("content IS NOT NULL"), located.where("content IS NULL")
+    candidates = suspects if includes_history else _described(index.history).join(hits, "digest")
+    compared = suspects.join(_winning_texts(candidates), "digest", "left")
+    columns = ["doc_id", "size", "text_key", "digest", "winner_id", "row"]
+    members = compared.selectExpr(*columns, "content <=> original AS in_history")
+    rows = corpus.store(members).union(others.selectExpr(*columns, "n_probes IS NOT NULL"))
 
     group = ["digest", "in_history"]
     groups = rows.groupBy(*group).agg(
@@ -151,7 +153,7 @@ def _look_up(described: DataFrame, index: DigestIndex, n_docs: int) -> DataFrame
     distinct = described.groupBy("digest").agg(F.count("*").alias("n_probes"))
     replica = F.pmod(F.hash("digest"), F.lit(replicas)).alias("replica")
     probes = distinct.select("*", _shard(index.n_shards), replica)
-    shards = index.shards.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
+    shards = index.shards.selectExpr("*", f"explode(sequence(0, {replicas - 1})) AS replica")
 
     def probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
         found = slots = np.zeros(0, np.int64)
@@ -168,14 +170,10 @@ def _look_up(described: DataFrame, index: DigestIndex, n_docs: int) -> DataFrame
         return hits
 
     paired = probes.groupBy("shard", "replica").cogroup(shards.groupBy("shard", "replica"))
-    return paired.applyInArrow(probe, "digest binary, n_probes long, winner_id long, winner_size int")
+    return paired.applyInArrow(probe, _HIT)
 
 
-def _fetch_winners(hits: DataFrame, history: DataFrame) -> DataFrame:
-    """Follow the locators, adding each winner's text without white space as ``original``."""
-    texts = history.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sized = texts.withColumn("size", F.length(corpus.whole_text()))
-    located = [F.col("doc_id").eqNullSafe(F.col("winner_id")), F.col("size") == F.col("winner_size")]
-    winners = _described(sized.join(hits, located, "semi"))
-    originals = winners.select("digest", F.col("content").alias("original"))
-    return corpus.store(one_per_key(originals, "digest").join(hits, "digest"))
+def _winning_texts(candidates: DataFrame) -> DataFrame:
+    """Per ``digest``, the ``original``: the content of the row that its slot's locator names."""
+    winners = candidates.where("doc_id <=> winner_id AND size = winner_size")
+    return corpus.store(one_per_key(winners.selectExpr("digest", "content AS original"), "digest"))
