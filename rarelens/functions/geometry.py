@@ -160,10 +160,15 @@ def _shortlist(points: np.ndarray, hosts: np.ndarray, k: int) -> tuple[np.ndarra
     a_norm = (a * a).sum(axis=1)
     rough = a @ (-2 * b.T)
     rough += (b * b).sum(axis=1)
-    limit = points["radius"] ** 2
-    if len(hosts) > k + 1:
-        # One place more than k, as a point may meet itself among the hosts.
-        limit = np.fmin(limit, np.partition(rough, k, axis=1)[:, k] + a_norm)
-    slack = 1e-10 * (np.abs(limit) + a_norm)
-    # Negated, so that pairs whose rough distance overflowed to NaN stay on the list.
-    return np.nonzero(~(rough > (limit - a_norm + slack)[:, None]))
+
+    def within(rows: np.ndarray | slice, limit: np.ndarray) -> np.ndarray:
+        slack = 1e-10 * (np.abs(limit) + a_norm[rows])
+        # Negated, so that pairs whose rough distance overflowed to NaN stay on the list.
+        return ~(rough[rows] > (limit - a_norm[rows] + slack)[:, None])
+
+    listed = within(slice(None), points["radius"] ** 2)
+    # Where the radius admits too many, the nearest are found by selection: one more than k, as a
+    # point may meet itself among the hosts.
+    if len(loose := np.flatnonzero(np.count_nonzero(listed, axis=1) > 2 * (k + 1))):
+        listed[loose] &= within(loose, np.partition(rough[loose], k, axis=1)[:, k] + a_norm[loose])
+    return np.divmod(np.flatnonzero(listed), len(hosts))
