@@ -13,8 +13,9 @@ Hashes only bring candidates together, so a collision costs time but never chang
 Pieces overlap, and in a repetitive corpus add up to many times its size; the second pass then runs
 in waves, each with a share of the anchors, so that the disk it needs stays bounded.
 
-Hot keys are handled in two ways. Many copies of an anchor or piece are folded before each shuffle,
-and again whenever a shard's buffer fills. And the pieces of a *crowded* anchor, whose surroundings
+Hot keys are handled in three ways. Many copies of an anchor or piece are folded before each
+shuffle, and again whenever a shard's buffer fills. A piece that recurs within one text is sent
+once, with the distances of its *echoes*. And the pieces of a *crowded* anchor, whose surroundings
 may all differ, are split into single windows that are sharded by their whole content.
 """
 
@@ -26,7 +27,6 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,7 @@ MAX_CROWDED = 2**20
 _ANCHOR = np.dtype([("hash", "u4"), ("at", "i4"), ("indexed", "?"), ("doc_id", "i8")])
 _PIECE = (
     "route long, doc_id long, text_key long, start int, windows int, lead int, indexed boolean,"
-    " piece binary"
+    " piece binary, echoes array<int>"
 )
 _PIECE_HEADER_BYTES = 24
 NO_DOCUMENT = np.iinfo(np.int64).max
@@ -267,9 +267,10 @@ def _repeated_ranges(
             for part in slices([pieces], column="piece"):
                 routes = part["route"].to_numpy()
                 is_crowded = crowded[np.searchsorted(crowded, routes)] == routes
-                yield part.filter(~is_crowded).columns
-                for singles in _fold_pieces(_single_windows(part.filter(is_crowded), method)):
-                    yield singles.columns
+                settled, singles = _fold_pieces(_single_windows(part.filter(is_crowded), method))
+                yield settled.columns
+                yield _fold_echoes(singles).columns
+                yield _fold_echoes(part.filter(~is_crowded)).columns
 
     def compare(batches):
         held, n_held, limit = [], 0, 2 * SHARD_PIECES
@@ -311,8 +312,8 @@ def _buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pieces(batch: pa.RecordBatch, method: Method, routing: _Routing, wave: int) -> pa.RecordBatch:
     """The text of all the windows of each shared anchor that belongs to ``wave``."""
     units = method.units(batch["text"])
-    rows, _ = expand(batch["values"].value_lengths().to_numpy())
-    places = units.offsets[rows] + batch["values"].flatten().to_numpy()
+    rows, positions = _elements(batch["values"])
+    places = units.offsets[rows] + positions
     is_shared = np.zeros(units.offsets[-1], bool)
     # Rows with the same id receive each other's positions, which only adds candidates.
     is_shared[places[places < units.offsets[rows + 1]]] = True
@@ -332,6 +333,7 @@ def _pieces(batch: pa.RecordBatch, method: Method, routing: _Routing, wave: int)
             "lead": found.at - found.first_window,
             "indexed": found.indexed,
             "piece": units.cut(origin, origin + windows + method.window - 1),
+            "echoes": pa.nulls(len(origin), pa.list_(pa.int32())),
         }
     )
 
@@ -351,6 +353,19 @@ def _fold_pieces(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
     return settled, pieces.filter(~is_copy)
 
 
+def _fold_echoes(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """Of one text's equal pieces keep one, and list in ``echoes`` how far each is from that."""
+    kind = dense_ids(pieces["piece"])
+    for name in ("doc_id", "text_key", "lead", "indexed"):
+        kind = dense_ids(kind << 32 | dense_ids(pieces[name]))
+    order, copies = np.argsort(kind, kind="stable"), np.bincount(kind)
+    first, starts = order[offsets_of(copies)[:-1]], pieces["start"].to_numpy()
+    distances = starts[order] - np.repeat(starts[first], copies)
+    echoes = pa.LargeListArray.from_arrays(offsets_of(copies), distances)
+    wanted = pa.array(np.arange(len(copies)), mask=copies == 1)
+    return _replace(pieces.take(first), echoes=echoes.take(wanted))
+
+
 def _single_windows(pieces: pa.RecordBatch, method: Method) -> pa.RecordBatch:
     piece, offset = expand(pieces["windows"].to_numpy())
     singles, units = pieces.take(piece), method.units(pieces["piece"])
@@ -368,7 +383,11 @@ def _single_windows(pieces: pa.RecordBatch, method: Method) -> pa.RecordBatch:
 
 def _ranges(pieces: pa.RecordBatch, piece: np.ndarray, offset, length: np.ndarray) -> list:
     start = pieces["start"].to_numpy()[piece].astype(np.int64) + offset
-    span = start << 32 | start + length
+    end, echoes = start + length, pieces["echoes"].take(piece)
+    which, distance = _elements(echoes)
+    which, echo_start, echo_end = _union(which, start[which] + distance, end[which] + distance)
+    piece = np.append(piece, piece[which])
+    span = np.append(start, echo_start) << 32 | np.append(end, echo_end)
     return [pieces["doc_id"].take(piece), pieces["text_key"].take(piece), span]
 
 
@@ -376,16 +395,25 @@ def _whole_pieces(pieces: pa.RecordBatch, window: int) -> list:
     return _ranges(pieces, np.arange(len(pieces)), 0, pieces["windows"].to_numpy() + window - 1)
 
 
-def _cut_out(units: Bytes | Words, ranges: pa.Array) -> list:
-    """Each text's size, removed units, maximal removed spans, and what remains."""
-    row, _ = expand(pc.fill_null(ranges.value_lengths(), 0).to_numpy())
-    packed = ranges.flatten().to_numpy()
-    # With the row in the upper half, the ranges of different texts never touch.
-    starts, ends = np.sort(row << 32 | packed >> 32), np.sort(row << 32 | packed & 0xFFFFFFFF)
+def _elements(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every element of some lists; a null list has none."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy()
+
+
+def _union(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Merge each owner's ranges where they overlap or touch; the result is in ascending order."""
+    # With the owner in the upper half, the ranges of different owners never touch.
+    starts, ends = np.sort(owner << 32 | starts), np.sort(owner << 32 | ends)
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
     starts, ends = np.append(starts[:1], starts[gaps + 1]), np.append(ends[gaps], ends[-1:])
-    row, starts, ends = starts >> 32, starts.astype(np.int32), ends.astype(np.int32)
+    return starts >> 32, starts.astype(np.int32), ends.astype(np.int32)
+
 
+def _cut_out(units: Bytes | Words, ranges: pa.Array) -> list:
+    """Each text's size, removed units, maximal removed spans, and what remains."""
+    row, packed = _elements(ranges)
+    row, starts, ends = _union(row, packed >> 32, packed & 0xFFFFFFFF)
     per_text = np.searchsorted(row, np.arange(len(ranges) + 1))
     edges = (units.offsets[row, None] + np.column_stack([starts, ends])).ravel()
     lengths = np.diff(edges, prepend=0, append=units.offsets[-1])

@@ -81,7 +81,8 @@ def test_hot_copies_and_crowded_anchors_lose_nothing(spark, monkeypatch, window,
     rng = random.Random(1)
     line, copy, endings = prose(rng, 8), prose(rng, 30), [prose(rng, 7) for _ in range(40)]
     texts = [f"{prose(rng, rng.randint(0, 9))} {line} {rng.choice(endings)}" for _ in range(160)]
-    rows = list(zip(rng.sample(range(999), 240), texts + [copy] * 80))
+    texts += [f"{prose(rng, 3)} " + "la di da " * rng.randint(5, 60) + line for _ in range(40)]
+    rows = list(zip(rng.sample(range(999), 280), texts + [copy] * 80))
     found = removed(frame(spark, rows, partitions=16), window, by_words)
     assert unordered(found) == unordered(brute_force(rows, window, by_words))
 
