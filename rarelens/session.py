@@ -17,6 +17,9 @@ AT_START = {
     "spark.ui.enabled": "false",
     # A job runs a few hundred small stages; the default cache would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Loopback TCP to the Python workers can stall on some kernels when both directions are full.
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
 }
 
 # The streams remember every payment, which is more state than an executor's heap holds.

@@ -1,10 +1,12 @@
 """No query may fail on tables that are empty or hold a single class."""
 
+import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
 from rarelens.queries import catalogue
 from tests import awkward_tables
+from tests import brute_force as plain
 
 QUERIES = catalogue()
 
@@ -84,3 +86,20 @@ def test_a_separable_undersample_is_reported_but_still_scored(spark, tiny_tables
     [row] = QUERIES["undersampled_model_job"](spark, tiny_tables).collect()
     assert not row.converged
     assert 0 <= row.auc <= 1 and 0 <= row.mean_prob <= 1
+
+
+def test_a_huge_but_finite_value_costs_no_fitting_query_its_optimum(spark, tables, tmp_path):
+    x, y = plain.xy(plain.history(awkward_tables.write(tables, tmp_path)))
+    expected = plain.irls(x, y)[0]
+    # One more negative, far out on the honest side of the strongest feature.
+    strongest = np.abs(expected[1:] * x.std(axis=0)).argmax()
+    outlier = dict.fromkeys(plain.FEATURES, 0.0) | {"txn_id": 10**12, "class": 0}
+    outlier[plain.FEATURES[strongest]] = -1e160 * np.sign(expected[strongest + 1])
+    folder = awkward_tables.write({"card_txns": [*tables["card_txns"], outlier]}, tmp_path)
+
+    estimates = dict(QUERIES["base_coefficients"](spark, folder)["term", "estimate"].collect())
+    np.testing.assert_allclose([estimates[term] for term in plain.TERMS], expected, rtol=1e-7)
+    [base] = QUERIES["base_model_job"](spark, folder).collect()
+    assert base.n_rows == len(y) + 1
+    assert base.average_precision == pytest.approx(plain.areas(plain.logits(x, expected), y)[1])
+    assert row_count(spark, "weighted_models_job", folder) == 2
