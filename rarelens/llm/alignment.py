@@ -1,4 +1,4 @@
-"""Banded alignment of two word sequences, with bit vectors (Myers, 1999; Hyyrö, 2003)."""
+"""Banded alignment of two sequences of hashes, with bit vectors (Myers, 1999; Hyyrö, 2003)."""
 
 from __future__ import annotations
 
@@ -45,9 +45,9 @@ def banded_distance(rows: list[int], columns: list[int], edits: int) -> int:
 
     # Bit i of ``up`` and ``down`` says that the cost rises or falls on entering row ``top + i``.
     up, down, top, cost_above = full, 0, 0, 0
-    # For each word, a row and the bits of the word's occurrences from that row on.
+    # For each symbol, a row and the bits of the symbol's occurrences from that row on.
     seen, entered = {}, 0
-    for column, word in enumerate(columns):
+    for column, symbol in enumerate(columns):
         if column > slack:
             cost_above += (up & 1) - (down & 1)
             up, down, top = up >> 1 | last_bit, down >> 1, top + 1
@@ -57,7 +57,7 @@ def banded_distance(rows: list[int], columns: list[int], edits: int) -> int:
                 origin, bits = top, bits >> (top - origin)
             seen[entering] = origin, bits | 1 << (entered - origin)
             entered += 1
-        origin, bits = seen.get(word, (top, 0))
+        origin, bits = seen.get(symbol, (top, 0))
         equal = bits >> (top - origin) if origin < top else bits << (origin - top)
 
         free = ((equal & up) + up ^ up) | equal | down

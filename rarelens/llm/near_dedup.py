@@ -3,14 +3,14 @@
 Distinct texts that agree on a sketch share a bucket. The classes are the connected components of
 all similar pairs within buckets, but those pairs are never listed:
 
-1. Each text is aligned with the leader of its bucket. That joins a group of near copies, however
-   large, with work in proportion to its size.
+1. Each text is aligned with the leader of its bucket, its most central member. That joins a group
+   of near copies, however large, with work in proportion to its size.
 2. Buckets that still hold several classes are cut into tiles of bounded size. Inside a tile, exact
-   bounds on length and shared words discard most pairs, the rest are aligned, and only links that
+   bounds on length and shared shingles discard most pairs, the rest are aligned, and only links that
    join two classes come out. A bucket's large main class is never compared with itself.
 
 No bucket is capped or skipped. Work grows faster than the corpus only where very many texts share
-much of their wording and yet are not near duplicates.
+much of their wording and yet are not near duplicates, since their bucket then needs many tiles.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from rarelens.frames import one_per_key
 from rarelens.llm import corpus
 from rarelens.llm.alignment import within_edits
 from rarelens.llm.components import connected_components
-from rarelens.llm.order_minhash import OrderMinHash, label_occurrences, word_ids
-from rarelens.llm.texts import Bytes, binary_array, dense_ids, slices
+from rarelens.llm.order_minhash import OrderMinHash, label_occurrences, word_hashes
+from rarelens.llm.texts import Bytes, binary_array, dense_ids, offsets_of, slices
 
 # A tile holds two blocks of texts with about this many words each.
 BLOCK_WORDS = 500_000
@@ -98,15 +98,15 @@ def _sketched_texts(rows: DataFrame, method: OrderMinHash) -> DataFrame:
 
     def sketch(batches):
         for batch in slices(batches, 2**18):
-            words, bounds = word_ids(batch["text"])
-            hashes = method.sketch(words, bounds).ravel()
+            shingles, sizes = method.shingles(*word_hashes(batch["text"]))
+            hashes = method.sketch(shingles, sizes).ravel()
             sketches = pa.FixedSizeListArray.from_arrays(hashes, method.sketches)
-            yield [batch["doc_id"], batch["digest"], np.diff(bounds), sketches]
+            yield [batch["doc_id"], batch["digest"], sizes, sketches]
 
-    schema = "doc_id long, digest binary, n_words long, sketch array<long>"
+    schema = "doc_id long, digest binary, length long, sketch array<long>"
     distinct = (
         corpus.map_batches(rows, sketch, schema)
-        .groupBy("digest", "n_words", "sketch")
+        .groupBy("digest", "length", "sketch")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     return corpus.store(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -114,19 +114,18 @@ def _sketched_texts(rows: DataFrame, method: OrderMinHash) -> DataFrame:
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """The members of the buckets with several texts; buckets with the same members count once."""
-    entries = texts.select("node", "n_words", F.explode("sketch").alias("bucket"))
+    entries = texts.select("node", "length", F.explode("sketch").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("n_members"),
-        F.min("node").alias("leader"),
-        F.min_by("n_words", "node").alias("leader_words"),
+        F.min("node").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("roll"),
     )
     distinct = (
         buckets.where("n_members > 1")
-        .groupBy("n_members", "leader", "leader_words", "roll")
+        .groupBy("n_members", "first", "roll")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return corpus.store(entries.join(corpus.store(distinct.drop("roll")), "bucket"))
+    return corpus.store(entries.join(corpus.store(distinct.drop("first", "roll")), "bucket"))
 
 
 def _of_like_length(members: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -134,9 +133,9 @@ def _of_like_length(members: DataFrame, method: OrderMinHash) -> DataFrame:
 
     Lengths are counted in narrow bands, so that no task has to sort a whole bucket.
     """
-    banded = members.withColumn("band", F.floor(8 * F.log1p("n_words")))
+    banded = members.withColumn("band", F.floor(8 * F.log1p("length")))
     bands = banded.groupBy("bucket", "band").agg(
-        F.count("*").alias("n"), F.min("n_words").alias("least"), F.max("n_words").alias("most")
+        F.count("*").alias("n"), F.min("length").alias("least"), F.max("length").alias("most")
     )
     least, most = F.col("least"), F.col("most")
     rising = Window.partitionBy("bucket").orderBy("band")
@@ -155,8 +154,8 @@ def _words_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
 
     def pack(batches):
         for batch in slices(batches):
-            words, bounds = word_ids(batch["text"])
-            yield [batch["node"], binary_array(words.view(np.uint8), 4 * bounds)]
+            words, bounds = word_hashes(batch["text"])
+            yield [batch["node"], binary_array(words.astype(np.uint32).view(np.uint8), 4 * bounds)]
 
     wanted = one_per_key(rows.select("digest", "text"), "digest").join(texts, "digest")
     packed = corpus.map_batches(wanted.select("node", "text"), pack, "node long, words binary")
@@ -164,19 +163,24 @@ def _words_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 class _Texts:
-    """Packed word sequences, which can say cheaply which pairs among them are too far apart."""
+    """The shingles of packed texts, with a cheap way to tell which pairs are too far apart."""
 
     def __init__(self, packed: pa.Array, method: OrderMinHash):
         raw = Bytes(packed)
-        self._words, self._bounds, self._method = raw.data.view(np.uint32), raw.offsets // 4, method
-        self.sizes = np.diff(self._bounds)
-        self._tokens = dense_ids(label_occurrences(self._words, self.sizes))
+        self._shingles, self.sizes = method.shingles(raw.data.view(np.uint32), raw.offsets // 4)
+        self._bounds, self._method = offsets_of(self.sizes), method
+        self._tokens = dense_ids(label_occurrences(self._shingles, self.sizes))
         self._marks = np.zeros(len(self._tokens), bool)
 
+    def could_match(self) -> np.ndarray:
+        """Which texts have few enough shingles of their own to be similar to any of the others."""
+        unique = np.bincount(self._tokens)[self._tokens] == 1
+        return np.diff(offsets_of(unique)[self._bounds]) <= self._method.allowed_edits(self.sizes)
+
     def plausible(self, i: int, start: int, end: int) -> np.ndarray:
-        """Those of the texts ``start:end`` that share enough words with text ``i``.
+        """Those of the texts ``start:end`` that share enough shingles with text ``i``.
 
-        Every word of the longer text that the other lacks takes an edit, so none is lost.
+        Every shingle of the longer text that the other lacks takes an edit, so none is lost.
         """
         own = self._tokens[self._bounds[i] : self._bounds[i + 1]]
         bounds = self._bounds[start : end + 1]
@@ -189,10 +193,21 @@ class _Texts:
         return start + np.flatnonzero(missing <= self._method.allowed_edits(longer))
 
     def similar(self, i: int, j: int) -> bool:
-        a, b = (self._words[self._bounds[k] : self._bounds[k + 1]] for k in (i, j))
+        a, b = (self._shingles[self._bounds[k] : self._bounds[k + 1]] for k in (i, j))
         return within_edits(a, b, int(self._method.allowed_edits(max(len(a), len(b)))))
 
 
+def _leaders(members: DataFrame) -> DataFrame:
+    """Per bucket, the member with the most company in all its buckets: the likely original."""
+    bucket = F.explode("buckets").alias("bucket")
+    texts = members.groupBy("node", "length").agg(
+        F.sum("n_members").alias("company"), F.collect_list("bucket").alias("buckets")
+    )
+    bids = texts.select(bucket, F.struct("company", "node", "length").alias("bid"))
+    best = bids.groupBy("bucket").agg(F.max("bid").alias("bid"))
+    return corpus.store(best.selectExpr("bucket", "bid.node leader", "bid.length leader_length"))
+
+
 def _links_to_leaders(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     def verify(batches):
         for batch in batches:
@@ -204,9 +219,10 @@ def _links_to_leaders(members: DataFrame, words: DataFrame, method: OrderMinHash
             ]
             yield batch.select(["node", "other"]).filter(pa.array(close, pa.bool_())).columns
 
-    gap = F.abs(F.col("n_words") - F.col("leader_words"))
-    reachable = gap <= method.allowed_edits(F.greatest("n_words", "leader_words"))
-    followers = members.where(reachable & (F.col("node") != F.col("leader")))
+    gap = F.abs(F.col("length") - F.col("leader_length"))
+    reachable = gap <= method.allowed_edits(F.greatest("length", "leader_length"))
+    led = members.join(_leaders(members), "bucket")
+    followers = led.where(reachable & (F.col("node") != F.col("leader")))
     pairs = followers.select(F.col("node").alias("follower"), "leader").distinct()
     loaded = (
         pairs.join(words.alias("theirs"), F.col("leader") == F.col("theirs.node"))
@@ -219,7 +235,7 @@ def _links_to_leaders(members: DataFrame, words: DataFrame, method: OrderMinHash
 def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """Links between the roots of classes that share a bucket, but not a similar leader."""
     members = members.where("n_members > 2")
-    load = F.sum(F.col("n_words") + _ROW_WORDS).alias("load")
+    load = F.sum(F.col("length") + _ROW_WORDS).alias("load")
     by_bucket = members.groupBy("bucket", "root").agg(load).groupBy("bucket")
     mixed = by_bucket.agg(
         F.sum("load").alias("load"),
@@ -263,6 +279,10 @@ def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash)
 
 def _tile_links(tile: pa.RecordBatch, method: OrderMinHash) -> Iterator[tuple[int, int]]:
     """A spanning forest of the similar pairs between a tile's two blocks, or within its one."""
+    # Texts that merely share a passage drop out here, before any pair is looked at.
+    tile = tile.filter(_Texts(tile["words"], method).could_match())
+    if len(tile["root"].unique()) < 2:
+        return
     tile = tile.take(np.argsort(np.diff(Bytes(tile["words"]).offsets)))
     texts, root = _Texts(tile["words"], method), tile["root"].to_numpy().copy()
     block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()

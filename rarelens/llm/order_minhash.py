@@ -1,4 +1,4 @@
-"""Order MinHash sketches (Marçais et al., 2019) and the test that confirms their candidates."""
+"""Order MinHash sketches (Marçais et al., 2019) of texts as sequences of word shingles."""
 
 from __future__ import annotations
 
@@ -8,44 +8,50 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rarelens.llm.texts import Words, expand, run_starts, scramble, window_hashes
+from rarelens.llm.texts import Words, expand, offsets_of, run_starts, scramble, window_hashes
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Texts are similar if ``1 - word edits / words of the longer`` is ``threshold`` or more.
+    """A text is the sequence of its shingles, each ``shingle`` consecutive words.
 
-    Each of the ``sketches`` hash functions picks the ``picks`` smallest shingles of ``shingle``
-    words, and the sketch is those shingles in text order. Two texts agree on it only if they have
-    the same ones in the same order, which is likely only when few edits separate them.
+    Two texts are similar if ``1 - edit distance / length of the longer``, counted in shingles, is
+    ``threshold`` or more. Each of the ``sketches`` hash functions picks the ``picks`` smallest
+    shingles, and the sketch is those shingles in text order. Two texts agree on it only if they
+    have the same ones in the same order, which is likely only when few edits separate them.
 
-    With the defaults, a pair is missed with a probability below 1e-6 if it shares half of its
-    shingles in order, and of about 0.1 if a fifth of its words, scattered at random, differ.
+    With the defaults, a pair at the threshold agrees on about 30% of the sketches and is missed
+    with a probability of about 1e-7; for texts of under a dozen words it is at most 1e-4.
     """
 
     threshold: float = 0.8
     shingle: int = 5
-    picks: int = 2
-    sketches: int = 64
+    picks: int = 3
+    sketches: int = 48
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.picks < self.shingle and self.sketches > 0):
-            raise ValueError("need 0 < threshold <= 1, 0 < picks < shingle, and a sketch")
+        if not 0 < self.threshold <= 1 or min(self.shingle, self.picks, self.sketches) < 1:
+            raise ValueError("the threshold must lie in (0, 1], and all counts be at least 1")
 
     def allowed_edits(self, longer):
-        """The most edits for a pair whose longer text has so many words, before rounding down."""
+        """The most edits for a pair whose longer text has so many shingles, before rounding."""
         return longer * (1 - self.threshold) + 1e-6
 
-    def sketch(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """One row of sketch hashes for each text ``words[bounds[i]:bounds[i + 1]]``."""
-        # Shingles run over both ends of a text, so that short and empty texts have some too.
-        margin, sizes = self.shingle - 1, np.diff(bounds)
-        padded = np.insert(scramble(words), np.repeat(bounds, margin), 0)
-        shingles = label_occurrences(window_hashes(padded, self.shingle), sizes + margin)
-        starts = bounds[:-1] + margin * np.arange(len(sizes))
+    def shingles(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingle hashes of all texts ``words[bounds[i]:bounds[i + 1]]``, and each one's count.
 
-        upper, places = shingles << np.uint64(32), np.arange(len(shingles), dtype=np.uint64)
+        A text with too few words, or none, is a single shingle.
+        """
+        padded = np.insert(scramble(words), np.repeat(bounds[1:], self.shingle), 0)
+        sizes = np.maximum(np.diff(bounds) - self.shingle + 1, 1)
+        row, at = expand(sizes)
+        return window_hashes(padded, self.shingle)[bounds[row] + self.shingle * row + at], sizes
+
+    def sketch(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One row of sketch hashes per text. A text that runs out of shingles repeats its first."""
+        labelled, starts = label_occurrences(shingles, sizes), offsets_of(sizes)[:-1]
+        upper, places = labelled << np.uint64(32), np.arange(len(labelled), dtype=np.uint64)
         factors = scramble(np.arange(1, self.sketches + 1) + (self.seed << 32)) | np.uint64(1)
         picked = np.empty((self.picks, len(sizes), self.sketches), np.uint32)
         ranked = np.empty_like(upper)
@@ -54,17 +60,17 @@ class OrderMinHash:
             ranked |= places
             for pick in picked:
                 pick[:, j] = np.minimum.reduceat(ranked, starts)
-                ranked[pick[:, j]] = np.iinfo(np.uint64).max
+                ranked[pick[:, j]] |= np.uint64(0xFFFFFFFF << 32)
         combined = factors
         for pick in np.sort(picked, axis=0):
-            combined = scramble(combined + shingles[pick])
+            combined = scramble(combined + labelled[pick])
         return combined.view(np.int64)
 
 
-def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the lower-cased words of all texts, and each text's bounds among them."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of all texts, and each text's bounds among them."""
     words = Words(pc.utf8_lower(texts))
-    return words.hashes().astype(np.uint32), words.offsets
+    return words.hashes(), words.offsets
 
 
 def label_occurrences(items: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from rarelens.frames import local_frame
 from rarelens.llm import components, near_dedup
 from rarelens.llm.alignment import banded_distance, within_edits
-from rarelens.llm.order_minhash import OrderMinHash, word_ids
+from rarelens.llm.order_minhash import OrderMinHash, word_hashes
 from tests.llm.corpora import edited, frame, prose, unordered, words
 
 
@@ -31,7 +31,8 @@ def edit_distance(a, b):
 
 def brute_force(rows):
     """Per row: its id, the smallest id of its class, and the size of the class."""
-    texts = [re.findall("[^ \t-\r]+", (row[1] or "").lower()) for row in rows]
+    split = [tuple(re.findall("[^ \t-\r]+", (row[1] or "").lower())) for row in rows]
+    texts = [[text[i : i + 5] for i in range(max(1, len(text) - 4))] for text in split]
     bags, label = list(map(Counter, texts)), list(range(len(rows)))
     for i, j in itertools.combinations(range(len(rows)), 2):
         shorter, longer = sorted(map(len, (texts[i], texts[j])))
@@ -49,8 +50,12 @@ def classes(docs):
     return unordered(found.select("doc_id", "class_id", "class_size").collect())
 
 
+def sketched(texts, method=OrderMinHash()):
+    return method.sketch(*method.shingles(*word_hashes(pa.array(texts))))
+
+
 def agreement(a, b):
-    sketches = OrderMinHash(sketches=1000).sketch(*word_ids(pa.array([a, b])))
+    sketches = sketched([a, b], OrderMinHash(picks=2, sketches=1000))
     return (sketches[0] == sketches[1]).mean()
 
 
@@ -82,15 +87,16 @@ def test_sketches_tell_order_and_repeats_apart():
     assert 0.18 < agreement(first, f"{first} {first}") < 0.32
 
 
-@pytest.mark.parametrize("share, recall", [(0.1, 1.0), (0.2, 0.9)])
-def test_recall_of_candidates_under_scattered_edits(share, recall):
+@pytest.mark.parametrize("size, changed", [(9, [8]), (29, [14]), (204, range(10, 200, 25))])
+def test_every_pair_right_at_the_threshold_becomes_a_candidate(size, changed):
     rng, texts = random.Random(3), []
     for _ in range(1000):
-        original = words(rng, 200)
-        changed = set(rng.sample(range(200), int(200 * share)))
-        texts += [original, [f"new{i}" if i in changed else w for i, w in enumerate(original)]]
-    sketches = OrderMinHash().sketch(*word_ids(pa.array(map(" ".join, texts))))
-    assert (sketches[::2] == sketches[1::2]).any(axis=1).mean() >= recall
+        original = words(rng, size)
+        copy = ["new" if i in changed else word for i, word in enumerate(original)]
+        texts += [" ".join(original), " ".join(copy)]
+    assert list(brute_force(list(enumerate(texts[:2])))) == [(0, 0, 2), (1, 0, 2)]
+    sketches = sketched(texts)
+    assert (sketches[::2] == sketches[1::2]).any(axis=1).all()
 
 
 @pytest.mark.parametrize("task_links", [1, 1000])
@@ -121,7 +127,7 @@ def test_tiles_find_the_links_that_bypass_the_leaders(spark, monkeypatch):
     rng = random.Random(6)
     template, popular = prose(rng, 60), prose(rng, 80)
     forms = [f"{template} {prose(rng, 25)}" for _ in range(30)]
-    texts = forms + [edited(rng, form, 5) for form in forms[:10] for _ in range(2)]
+    texts = forms + [edited(rng, form, 3) for form in forms[:10] for _ in range(2)]
     texts += [edited(rng, popular, 3) for _ in range(60)]
     rows = list(zip(rng.sample(range(999), len(texts)), texts))
     assert classes(frame(spark, rows)) == unordered(brute_force(rows))

@@ -70,7 +70,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     clean += [(80, prose(rng, 12_000), None, "web"), (None, prose(rng, 80), "aa", "web")]
     rejects = [(100, None, "aa"), (101, ""), (102, "12 - 34", "bb")]
     copies = [clean[0], clean[0], (110, *clean[1][1:]), (111, clean[2][1].replace(" ", "", 1))]
-    near = [(120 + i, edited(rng, clean[i][1], 3) + " ka") for i in range(5)]
+    # Two edits and a new last word change at most 11 of 77 shingles; twelve edits change too many.
+    near = [(120 + i, edited(rng, clean[i][1], 2) + " ka") for i in range(5)]
+    clean.append((130, edited(rng, clean[7][1], 12)))
     docs = original = frame(spark, clean + rejects + copies + near)
 
     kept = []
