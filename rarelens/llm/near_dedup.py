@@ -5,12 +5,14 @@ all similar pairs within buckets, but those pairs are never listed:
 
 1. Each text is aligned with the leader of its bucket, its most central member. That joins a group
    of near copies, however large, with work in proportion to its size.
-2. Buckets that still hold several classes are cut into tiles of bounded size. Inside a tile, exact
-   bounds on length and shared shingles discard most pairs, the rest are aligned, and only links that
-   join two classes come out. A bucket's large main class is never compared with itself.
-
-No bucket is capped or skipped. Work grows faster than the corpus only where very many texts share
-much of their wording and yet are not near duplicates, since their bucket then needs many tiles.
+2. A *crowded* bucket holds many texts outside its main class, typically because they all quote one
+   passage. Those texts are dealt into new buckets by their rarest shingles, which loses no pair.
+3. Buckets that still hold several classes are cut into tiles of bounded size. Inside a tile, exact
+   bounds on length and shared shingles discard most pairs, the rest are aligned, and only links
+   that join two classes come out. A bucket's large main class is never compared with itself.
+
+No bucket is capped or skipped. Work grows faster than the corpus only where very many texts consist
+almost wholly of common passages and yet are not near duplicates.
 """
 
 from __future__ import annotations
@@ -68,10 +70,11 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         corpus.whole_text().alias("text"),
     )
     texts = _sketched_texts(rows, method)
-    members = _of_like_length(_shared_buckets(texts), method)
+    entries = texts.select("node", "length", F.explode("sketch").alias("bucket"))
+    members = _of_like_length(_shared_buckets(entries), method)
     words = _words_of(texts.join(members.select("node"), "node", "semi"), rows)
     roots = connected_components(_links_to_leaders(members, words, method))
-    late_links = _links_in_tiles(_with_roots(members, roots), words, method)
+    late_links = _links_between_classes(_with_roots(members, roots), words, method)
     merged = connected_components(late_links).toDF("root", "merged_root")
 
     rooted = _with_roots(texts.select("node", "digest", "doc_id", "copies"), roots)
@@ -112,9 +115,8 @@ def _sketched_texts(rows: DataFrame, method: OrderMinHash) -> DataFrame:
     return corpus.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _shared_buckets(texts: DataFrame) -> DataFrame:
+def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The members of the buckets with several texts; buckets with the same members count once."""
-    entries = texts.select("node", "length", F.explode("sketch").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("n_members"),
         F.min("node").alias("first"),
@@ -162,12 +164,16 @@ def _words_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
     return corpus.store(packed)
 
 
+def _unpack(packed: pa.Array, method: OrderMinHash) -> tuple[np.ndarray, np.ndarray]:
+    raw = Bytes(packed)
+    return method.shingles(raw.data.view(np.uint32), raw.offsets // 4)
+
+
 class _Texts:
     """The shingles of packed texts, with a cheap way to tell which pairs are too far apart."""
 
     def __init__(self, packed: pa.Array, method: OrderMinHash):
-        raw = Bytes(packed)
-        self._shingles, self.sizes = method.shingles(raw.data.view(np.uint32), raw.offsets // 4)
+        self._shingles, self.sizes = _unpack(packed, method)
         self._bounds, self._method = offsets_of(self.sizes), method
         self._tokens = dense_ids(label_occurrences(self._shingles, self.sizes))
         self._marks = np.zeros(len(self._tokens), bool)
@@ -232,9 +238,50 @@ def _links_to_leaders(members: DataFrame, words: DataFrame, method: OrderMinHash
     return corpus.map_batches(loaded, verify, "node long, other long")
 
 
-def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+def _links_between_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """Links between the roots of classes that share a bucket, but not a similar leader."""
-    members = members.where("n_members > 2")
+    members = members.where("n_members > 2").drop("n_members")
+    is_crowded = F.col("open_blocks") > 1
+    layout, n_crowded = corpus.store_and_sum(_layout(members), is_crowded)
+    if n_crowded:
+        crowds = members.join(layout.where(is_crowded), "bucket", "semi")
+        dealt_anew = _by_first_text(_rarest_shingles(crowds, words, method))
+        members = members.unionByName(dealt_anew)
+        layout = corpus.store(layout.where(~is_crowded).union(_layout(dealt_anew)))
+    return _links_in_tiles(members.join(layout, "bucket"), words, method)
+
+
+def _rarest_shingles(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """A row for each of a text's rarest shingles: one more than the edits that it may have.
+
+    Two similar texts cannot differ in all of those, so they have one in common (prefix filtering;
+    Chaudhuri, Ganti and Kaushik, 2006). A text with enough wording of its own gets none at all.
+    """
+
+    def split(batches):
+        for batch in batches:
+            shingles, sizes = _unpack(batch["words"], method)
+            labelled = label_occurrences(shingles, sizes).view(np.int64)
+            yield [np.repeat(batch["node"].to_numpy(), sizes), labelled]
+
+    texts = members.select("node", "length", "root").distinct()
+    packed = words.join(texts, "node", "semi")
+    shingles = corpus.store(corpus.map_batches(packed, split, "node long, shingle long"))
+    shared = corpus.store(shingles.groupBy("shingle").count().where("count > 1"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    ranked = shingles.join(shared, "shingle").withColumn("rank", rank)
+    is_rare = F.col("length") - F.col("rank") <= method.allowed_edits(F.col("length"))
+    return corpus.store(ranked.join(texts, "node").where(is_rare).drop("count", "rank"))
+
+
+def _by_first_text(rare: DataFrame) -> DataFrame:
+    """One ``bucket`` for all shingles with the same first text, so that a family needs only few."""
+    firsts = rare.groupBy("shingle").agg(F.xxhash64(F.min("node")).alias("bucket"))
+    return corpus.store(rare.join(corpus.store(firsts), "shingle").drop("shingle").distinct())
+
+
+def _layout(members: DataFrame) -> DataFrame:
+    """For each bucket with several classes: its ``main`` class, and the blocks that it needs."""
     load = F.sum(F.col("length") + _ROW_WORDS).alias("load")
     by_bucket = members.groupBy("bucket", "root").agg(load).groupBy("bucket")
     mixed = by_bucket.agg(
@@ -244,24 +291,23 @@ def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash)
     ).where("load > main_load")
     # A main class too large for a block gets blocks of its own, numbered after the open ones.
     apart = F.when(F.col("main_load") > BLOCK_WORDS, F.col("main_load")).otherwise(0)
-    layout = mixed.select(
+    return mixed.select(
         "bucket",
         "main",
         F.ceil((F.col("load") - apart) / BLOCK_WORDS).alias("open_blocks"),
         F.ceil(apart / BLOCK_WORDS).alias("main_blocks"),
     )
 
+
+def _links_in_tiles(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Bring every open block of a bucket together with itself and with each other block."""
     n_open, n_main, draw = F.col("open_blocks"), F.col("main_blocks"), F.xxhash64("node")
     in_main = (n_main > 0) & (F.col("root") == F.col("main"))
     block = F.when(in_main, n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open))
     last_partner = F.when(in_main, n_open).otherwise(n_open + n_main) - 1
     place = F.struct("bucket", block.alias("block"), last_partner.alias("last_partner"))
-    # A text has at most one place per sketch, and its words are fetched once for all of them.
-    placed = (
-        members.join(corpus.store(layout), "bucket")
-        .groupBy("node", "root")
-        .agg(F.collect_list(place).alias("places"))
-    )
+    # A text has at most one place per sketch or rare shingle; its words are fetched once for all.
+    placed = members.groupBy("node", "root").agg(F.collect_list(place).alias("places"))
     tiles = (
         placed.join(words, "node")
         .select("root", "words", F.col("places.bucket").alias("buckets"), F.inline("places"))

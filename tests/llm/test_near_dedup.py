@@ -133,6 +133,17 @@ def test_tiles_find_the_links_that_bypass_the_leaders(spark, monkeypatch):
     assert classes(frame(spark, rows)) == unordered(brute_force(rows))
 
 
+def test_texts_that_only_quote_one_passage_reach_no_tile(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_WORDS", 250)
+    tiled, links = [], near_dedup._links_in_tiles
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", lambda *a: tiled.append(a[0]) or links(*a))
+    rng = random.Random(7)
+    passage = prose(rng, 100)
+    rows = [(i, f"{passage} {prose(rng, 40, 'bb')}") for i in range(400)]
+    assert classes(frame(spark, rows)) == unordered((i, i, 1) for i in range(400))
+    assert tiled[0].isEmpty()
+
+
 def test_sample_documents(spark, tiny_tables):
     docs = spark.read.parquet(f"{tiny_tables}/documents.parquet")
     assert classes(docs) == unordered(brute_force(docs.collect()))
