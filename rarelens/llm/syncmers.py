@@ -19,7 +19,7 @@ KMER_WORDS = 6
 SMER_WORDS = 2
 
 # Thai, Lao, Khmer, Han and kana are written without spaces; each of their characters is a word.
-_UNSPACED = r"฀-໿ក-៿　-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{1780}-\x{17FF}\x{3000}-\x{9FFF}"
 _WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 

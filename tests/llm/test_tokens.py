@@ -34,8 +34,9 @@ def merged_by_scanning(word):
 def troublesome_texts():
     """Made-up runs of the characters on which normalisers and splitters disagree."""
     rng = random.Random(7)
-    parts = [*"aZ'1.\t\n\r\0\x1c\x85\xa0 　éİΣßǅﬁ²漢🙂̸́‍�", "'s", "'LL"]
-    parts += [" "] * 8 + ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "the"]
+    parts = [*"aZ'1.\t\n\r\0\x1c\x85\xa0\u2003\u3000éİΣßǅﬁ²漢🙂\u0301\u0338\u200d\ufffd"]
+    parts += [" "] * 8 + ["'s", "'LL"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "the"]
     return ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(1500)]
 
 
@@ -69,7 +70,7 @@ def test_decoding_skips_what_is_no_token(spark):
     lists = [(None,), ([],), ([64, None, -1, 10**6, 65],), ([127],)]
     ids = local_frame(spark, lists, "token_ids array<int>").coalesce(1)
     decoded = bpe.decode(ids, tokenizer_file(BYTE_BPE))
-    assert [row.decoded for row in decoded.collect()] == ["", "", "ab", "�"]
+    assert [row.decoded for row in decoded.collect()] == ["", "", "ab", "\ufffd"]
 
 
 def test_a_tokenizer_whose_words_cross_spaces_is_refused(spark, tmp_path):
