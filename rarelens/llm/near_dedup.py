@@ -240,7 +240,7 @@ def _links_to_leaders(members: DataFrame, words: DataFrame, method: OrderMinHash
 
 def _links_between_classes(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """Links between the roots of classes that share a bucket, but not a similar leader."""
-    members = members.where("n_members > 2").drop("n_members")
+    members = corpus.store(members.where("n_members > 2").drop("n_members"))
     is_crowded = F.col("open_blocks") > 1
     layout, n_crowded = corpus.store_and_sum(_layout(members), is_crowded)
     if n_crowded:
