@@ -114,21 +114,21 @@ def _arrow_schema(df: DataFrame, schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _typed(kernel: Kernel, types: pa.Schema) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (as_batch(columns, types) for columns in kernel(batches) if len(columns[0]))
+
+    return run
+
+
 def map_batches(df: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Run ``kernel`` on each partition."""
-    types = _arrow_schema(df, schema)
-    return df.mapInArrow(lambda batches: (as_batch(c, types) for c in kernel(batches)), schema)
+    return df.mapInArrow(_typed(kernel, _arrow_schema(df, schema)), schema)
 
 
 def map_groups(df: DataFrame, keys: list[str], kernel: Kernel, schema: str) -> DataFrame:
     """Run ``kernel`` on each group, whose batches it receives as a stream."""
-    types = _arrow_schema(df, schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in kernel(batches):
-            yield as_batch(columns, types)
-
-    return df.groupBy(*keys).applyInArrow(run, schema)
+    return df.groupBy(*keys).applyInArrow(_typed(kernel, _arrow_schema(df, schema)), schema)
 
 
 def with_computed(docs: DataFrame, kernel: Kernel, schema: str, **inputs: Column) -> DataFrame:

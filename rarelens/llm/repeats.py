@@ -268,9 +268,9 @@ def _repeated_ranges(
                 routes = part["route"].to_numpy()
                 is_crowded = crowded[np.searchsorted(crowded, routes)] == routes
                 settled, singles = _fold_pieces(_single_windows(part.filter(is_crowded), method))
-                yield settled.columns
-                yield _fold_echoes(singles).columns
-                yield _fold_echoes(part.filter(~is_crowded)).columns
+                whole = part.filter(~is_crowded)
+                for ready in (settled, *_fold_echoes(singles), *_fold_echoes(whole)):
+                    yield ready.columns
 
     def compare(batches):
         held, n_held, limit = [], 0, 2 * SHARD_PIECES
@@ -353,17 +353,19 @@ def _fold_pieces(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch
     return settled, pieces.filter(~is_copy)
 
 
-def _fold_echoes(pieces: pa.RecordBatch) -> pa.RecordBatch:
+def _fold_echoes(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Of one text's equal pieces keep one, and list in ``echoes`` how far each is from that."""
-    kind = dense_ids(pieces["piece"])
-    for name in ("doc_id", "text_key", "lead", "indexed"):
+    kind = dense_ids(dense_ids(pieces["piece"]) << 32 | dense_ids(pieces["doc_id"]))
+    recurs = np.bincount(kind)[kind] > 1
+    yield pieces.filter(~recurs)
+    pieces, kind = pieces.filter(recurs), kind[recurs]
+    for name in ("text_key", "lead", "indexed"):
         kind = dense_ids(kind << 32 | dense_ids(pieces[name]))
     order, copies = np.argsort(kind, kind="stable"), np.bincount(kind)
     first, starts = order[offsets_of(copies)[:-1]], pieces["start"].to_numpy()
     distances = starts[order] - np.repeat(starts[first], copies)
     echoes = pa.LargeListArray.from_arrays(offsets_of(copies), distances)
-    wanted = pa.array(np.arange(len(copies)), mask=copies == 1)
-    return _replace(pieces.take(first), echoes=echoes.take(wanted))
+    yield _replace(pieces.take(first), echoes=echoes)
 
 
 def _single_windows(pieces: pa.RecordBatch, method: Method) -> pa.RecordBatch:

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from rarelens.llm.repeats import NO_DOCUMENT, Anchors, remove_repeats
 from rarelens.llm.texts import Bytes, expand, run_starts, scramble, window_hashes
 
+# Windows are hashed so many at a time, which keeps the arrays in the processor's cache.
+_BLOCK_WINDOWS = 15_000
+
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that a smaller ``doc_id`` also has.
@@ -46,22 +49,28 @@ class SuffixSorting:
     def anchors(self, texts: Bytes) -> Anchors:
         """Each window's minimiser: its substring of smallest hash. Neighbours mostly share it."""
         padded = np.append(texts.data, np.zeros(self.window, np.uint8))
-        lanes = np.ndarray(len(padded) - 7, np.uint64, padded, strides=1)
-        hashes = window_hashes(scramble(lanes), self._lanes, stride=8)
-        ranked = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
-        chosen = _sliding_minimum(ranked, self._choices).astype(np.uint32)
-
-        first = run_starts(chosen)
-        last = np.append(first[1:], len(chosen)) - 1
-        at = chosen[first].astype(np.int64)
+        blocks = range(0, len(texts.data) + 1, _BLOCK_WINDOWS)
+        found = (self._minimisers(padded, start) for start in blocks)
+        hashes, at, first, last = map(np.concatenate, zip(*found))
         row = np.searchsorted(texts.offsets[1:-1], at, side="right")
         origin = texts.offsets[row]
         first = np.maximum(first, origin)
         last = np.minimum(last, texts.offsets[row + 1] - self.window)
         inside = first <= last
-        found = Anchors(hashes[at], row, at - origin, first - origin, last - origin, inside)
+        found = Anchors(hashes, row, at - origin, first - origin, last - origin, inside)
         return Anchors(*(values[inside] for values in found))
 
+    def _minimisers(self, data: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+        """For one block of windows: each minimiser's hash, place, and first and last window."""
+        block = data[start : start + _BLOCK_WINDOWS + self.window - 1]
+        lanes = np.ndarray(len(block) - 7, np.uint64, block, strides=1)
+        hashes = window_hashes(scramble(lanes), self._lanes, stride=8)
+        ranked = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+        chosen = _sliding_minimum(ranked, self._choices).astype(np.uint32)
+        first = run_starts(chosen)
+        at, last = chosen[first].astype(np.int64), np.append(first[1:], len(chosen)) - 1
+        return hashes[at], start + at, start + first, start + last
+
     def repeated_windows(self, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Sort the suffixes of a shard's distinct pieces, then compare adjacent prefixes."""
         docs, encoded = pieces["doc_id"].to_numpy(), pieces["piece"].dictionary_encode()
@@ -99,8 +108,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
     # Sort the triples at the positions of the cover {1, 2} modulo 3, and name them by rank.
     sample = np.append(np.arange(1, n + 1, 3), np.arange(2, n, 3))
-    triples = _tuple_keys(text[sample], text[sample + 1], text[sample + 2])
-    order = np.argsort(triples)
+    triples = _tuple_keys(text[:-2], text[1:-1], text[2:])[sample]
+    order = _sort_order(triples)
     names = np.empty_like(order)
     names[order] = np.cumsum(np.diff(triples[order], prepend=-1) != 0)
 
@@ -113,16 +122,15 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     rank[sampled] = np.arange(1, len(sampled) + 1)
 
     # One or two steps take any two suffixes into the sample, so the rest can be sorted and merged.
-    rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(_tuple_keys(text[rest], rank[rest + 1]))]
-    places, residue = np.arange(len(rest)), sampled % 3
-    for steps in (1, 2):
-        both = np.append(rest, sampled[residue == steps])
-        keys = _tuple_keys(*(text[both + step] for step in range(steps)), rank[both + steps])
-        places += np.searchsorted(keys[len(rest) :], keys[: len(rest)])
+    keys = [_tuple_keys(text[:n], rank[1 : n + 1])]
+    keys.append(_tuple_keys(text[:n], text[1 : n + 1], rank[2 : n + 2]))
+    rest = 3 * _sort_order(keys[0][::3])
+    places, residue = np.arange(len(rest)), sampled - sampled // 3 * 3
+    for steps, key in enumerate(keys, 1):
+        places += np.searchsorted(key[sampled.compress(residue == steps)], key[rest])
     merged = np.full(n, -1)
     merged[places] = rest
-    merged[merged < 0] = sampled
+    merged[np.flatnonzero(merged < 0)] = sampled
     return merged
 
 
@@ -136,6 +144,14 @@ def _tuple_keys(keys: np.ndarray, *columns: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _sort_order(keys: np.ndarray) -> np.ndarray:
+    """``argsort``; where the index fits beside the key, a plain sort is several times faster."""
+    shift = len(keys).bit_length()
+    if int(keys.max()) << shift >= 2**63:
+        return np.argsort(keys)
+    return np.sort(keys << shift | np.arange(len(keys))) & (1 << shift) - 1
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
