@@ -7,23 +7,27 @@ compare. A ``*_SQL`` constant states the same result plainly for DuckDB.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.llm import bpe, mixing
 from rarelens.llm.corpus import read_corpus_table, whole_text
+from rarelens.llm.divergence import audit_sources
 from rarelens.llm.exact_dedup import find_copies_within
 from rarelens.llm.language import fit_languages, identify_languages
 from rarelens.llm.main_text import extract_main_text
 from rarelens.llm.near_dedup import near_duplicate_classes
+from rarelens.llm.personal_data import KINDS, find_personal_data, spell_spans
 from rarelens.llm.substring_dedup import remove_repeated_passages
 from rarelens.llm.suffix_dedup import remove_repeated_bytes
+from rarelens.llm.token_alignment import align_tokenizers
 from rarelens.llm.token_counts import count_tokens
 from rarelens.llm.vocabularies import tokenizer_file
 from rarelens.sources.scratch import scratch_path
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 CONTEXT_TOKENS = 4096
 
 
@@ -148,3 +152,77 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.calibrate(read_corpus_table(spark, folder)).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected"
     )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document alike, and how usual its links are in the corpus."""
+    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    aligned = align_tokenizers(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS))
+    sizes = (F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    summary = aligned.documents.select(
+        "row_id", "doc_id", *sizes, "n_groups", "n_links", digest.alias("groups_sha256")
+    )
+    return summary.join(aligned.support.hint("merge"), "row_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the 200 terms it overuses."""
+    return audit_sources(read_corpus_table(spark, folder), min_documents=3, top_terms=200)
+
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n, lang_n::HUGEINT AS lang_n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), rates AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER own AS p,
+           1 + 1000000000 * (lang_n + 1) // sum(lang_n + 1) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), gaps AS (
+    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM rates a JOIN rates b USING (lang, term) GROUP BY ALL
+), pairs AS (
+    SELECT a.lang, a.source, b.source AS item
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM pairs LEFT JOIN gaps USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM rates WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data. Counts by kind and the digest cover the undisguised spans."""
+    found = find_personal_data(read_corpus_table(spark, folder).select("doc_id", "text"))
+    found = found.withColumn("base", F.filter("spans", lambda span: ~span["disguised"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base.kind", lambda own: own == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spell_spans(F.col("base")), 256).alias("base_sha256"),
+        spell_spans(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size("base")).cast("long").alias("n_disguised"),
+    )

@@ -16,8 +16,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def broadcast_file(spark: SparkSession, path: str | Path) -> Broadcast:
+def read_tokenizer(path: str | Path) -> bytes:
     """The bytes of a tokenizer file; one above ``MAX_FILE_BYTES`` is refused."""
     if Path(path).stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large to be a tokenizer")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    return Path(path).read_bytes()
+
+
+def broadcast_file(spark: SparkSession, path: str | Path) -> Broadcast:
+    return spark.sparkContext.broadcast(read_tokenizer(path))

@@ -21,6 +21,7 @@ CLASHING = (
     "row key _key _copy _result _row _own_digest _fact_digest _own_doc_id _fact_doc_id digest node"
     " root bucket content size spans ranges values route text_key n_tokens n_words n_removed score"
     " kept weight tokens margin_0 probability selected anchors token_ids class_id with.dot"
+    " a_ids groups row_id pair term n p group value rank"
 ).split()
 
 
@@ -49,7 +50,7 @@ def odd_rows():
     texts += [f"{prose(rng, rng.randint(20, 60))} {passage} {prose(rng, 30)}" for _ in range(12)]
     texts += [edited(rng, text, 2) for text in texts[40:46]] + [texts[3]] * 9
     texts += [texts[41].replace(" ", "\t \n"), texts[41] + " ", " " + texts[41], texts[41].upper()]
-    texts += [None, None, "", " \t\r\n\x0b\x0c", "12 + 34", "a", "a b", "ab", "\0 \0"]
+    texts += [None, None, "", " \t\r\n\x0b\x0c", "12 + 34", "a", "a\u00a0b", "ab", "\0 \0"]
     texts += ["é" * 200, "x" + "é" * 150, "a " * 300, "a " * 200, "漢字かな🙂" * 30, "🙂漢字かな" * 20]
     texts += [long_text, edited(rng, long_text, 40), "z" * 5000, "<|endoftext|>It's<|endoftext|>"]
     ids = rng.sample(range(-50, 400), len(texts))

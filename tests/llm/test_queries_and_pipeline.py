@@ -23,10 +23,14 @@ REPORTS = [
     queries.token_round_trip,
     queries.exact_copies,
     queries.source_mixture,
+    queries.tokenizer_alignment,
+    queries.source_divergences,
+    queries.personal_data_spans,
 ]
 STATED = {
     "passages": (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
     "copies": (queries.exact_copies, queries.EXACT_COPIES_SQL),
+    "divergences": (queries.source_divergences, queries.SOURCE_DIVERGENCES_SQL),
 }
 
 
