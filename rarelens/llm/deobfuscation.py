@@ -108,7 +108,7 @@ def _origin(edits: list[Edit], position: int) -> tuple[int, int]:
 
 
 def _homoglyphs() -> dict[int, str]:
-    """Every character that stands for one ASCII character: wide, circled, bold, foreign or alike."""
+    """The characters that stand for an ASCII one: wide, circled, bold, foreign or alike."""
     table = {}
     for character in map(chr, range(128, 0x20000)):
         by_category = {"Pd": "-", "Zs": " "}.get(unicodedata.category(character))

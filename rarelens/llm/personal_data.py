@@ -44,8 +44,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``spans``, a list of ``Span`` in the order of ``KINDS`` and then by position.
 
     Plain spans of one kind never overlap, and a disguised one is added only if it covers more than
-    a plain one of its kind. A null or empty text has none. Texts are read whole, repeated rows stay,
-    a column ``spans`` is replaced, and an empty table stays empty.
+    a plain one of its kind. A null or empty text has none. Texts are read whole, repeated rows
+    stay, a column ``spans`` is replaced, and an empty table stays empty.
     """
     normalise = Normaliser()
 
@@ -94,7 +94,7 @@ def find_spans(text: str, normalise: Normaliser) -> list[Span]:
 
 
 def _identifiers(text: str) -> Iterator[Span]:
-    """The leftmost matches of each kind that pass its check; one that fails is not tried shorter."""
+    """The leftmost matches of each kind that pass its check; the others are not tried shorter."""
     yield from _emails(text)
     checks = ("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
     for kind, pattern, is_valid in checks:
@@ -102,7 +102,7 @@ def _identifiers(text: str) -> Iterator[Span]:
 
 
 def _emails(text: str) -> Iterator[Span]:
-    """Found from the domain backwards: a search for the mailbox would be quadratic on long words."""
+    """Found from the domain backwards: searching for the mailbox is quadratic on long words."""
     free_from = 0
     for domain in _DOMAIN.finditer(text):
         start = free_from + len(text[free_from : domain.start()].rstrip(_MAILBOX_CHARACTERS))

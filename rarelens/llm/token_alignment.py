@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +27,7 @@ from tokenizers import Tokenizer
 from rarelens.llm import corpus
 from rarelens.llm.texts import offsets_of, slices
 from rarelens.llm.vocabularies import read_tokenizer
+from rarelens.shared import Shared
 
 # The commonest id pairs are broadcast, at most this many (17 MB). The others are joined by a
 # shuffle, which therefore has no hot key.
@@ -63,7 +63,7 @@ def align_tokenizers(docs: DataFrame, a: str | Path, b: str | Path) -> Alignment
     its bytes. Repeated rows count as separate documents, and all pairs that tie are best. Columns
     named like a result are replaced, and an empty table gives three empty ones.
     """
-    vocabularies = docs.sparkSession.sparkContext.broadcast([_Vocabulary(a), _Vocabulary(b)])
+    vocabularies = Shared(docs.sparkSession, [_Vocabulary(a), _Vocabulary(b)])
     encoded = _encode(docs, vocabularies).drop("text")
     tokens = corpus.store(encoded.withColumn("row_id", F.monotonically_increasing_id()))
     counts = corpus.store(_count_pairs(tokens, vocabularies))
@@ -121,7 +121,7 @@ def _sentence_pieces(model: bytes) -> list[bytes]:
     ]
 
 
-def _encode(docs: DataFrame, vocabularies: Broadcast) -> DataFrame:
+def _encode(docs: DataFrame, vocabularies: Shared) -> DataFrame:
     id_lists = pa.list_(pa.int32())
 
     def encode(batches):
@@ -181,7 +181,7 @@ class _AlignedBatch:
         return pa.table({"document": a.document[ours], "pair": a.ids[ours] << 32 | b.ids[theirs]})
 
 
-def _with_groups(tokens: DataFrame, vocabularies: Broadcast) -> DataFrame:
+def _with_groups(tokens: DataFrame, vocabularies: Shared) -> DataFrame:
     def group(batches):
         for batch in batches:
             aligned = _AlignedBatch(batch, vocabularies.value)
@@ -197,7 +197,7 @@ def _with_groups(tokens: DataFrame, vocabularies: Broadcast) -> DataFrame:
     return corpus.with_computed(tokens, group, schema, a_ids=F.col("a_ids"), b_ids=F.col("b_ids"))
 
 
-def _count_pairs(tokens: DataFrame, vocabularies: Broadcast) -> DataFrame:
+def _count_pairs(tokens: DataFrame, vocabularies: Shared) -> DataFrame:
     def merged(partials: list[pa.Table]) -> Iterator[list]:
         if partials:
             by_pair = pa.concat_tables(partials).group_by("pair", use_threads=False)
@@ -222,7 +222,7 @@ def _count_pairs(tokens: DataFrame, vocabularies: Broadcast) -> DataFrame:
     return counts.withColumn("is_best", F.col("n_documents") == highest)
 
 
-def _support(tokens: DataFrame, counts: DataFrame, vocabularies: Broadcast) -> DataFrame:
+def _support(tokens: DataFrame, counts: DataFrame, vocabularies: Shared) -> DataFrame:
     """Look the common pairs up in the tasks, and shuffle only the links of the rare ones."""
     band = F.floor(4 * F.log2("n_documents"))
     bands = sorted(counts.groupBy(band).count().collect(), reverse=True)

@@ -57,7 +57,8 @@ def test_the_audit_equals_brute_force(spark, monkeypatch, odd_rows, block_source
 def test_rates_stay_exact_for_trillions_of_occurrences(spark):
     n, total = 7 * 10**12 + 1, 9 * 10**13
     row = spark.sql(f"SELECT {n} AS n, {total} AS total, 5 AS size")
-    assert row.select(divergence._rate("n", "total")).first()[0] == 1 + 10**9 * (n + 1) // (total + 5)
+    [rate] = row.select(divergence._rate("n", "total")).first()
+    assert rate == 1 + 10**9 * (n + 1) // (total + 5)
 
 
 @settings(deadline=None, derandomize=True, database=None)
