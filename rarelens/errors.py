@@ -13,9 +13,9 @@ class ConvergenceError(UnusableInput):
     """A fit did not reach a unique finite optimum."""
 
 
-class PassLimitError(ConvergenceError):
-    """A fit ran out of passes before it could tell whether there is an optimum."""
-
-
 class InvalidModelError(UnusableInput):
     """A saved model is absent, or its terms do not match the features."""
+
+
+class PassLimitError(RuntimeError):
+    """A search ran out of passes. A result may well exist, so this is no ``UnusableInput``."""

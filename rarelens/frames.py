@@ -5,8 +5,10 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 # The largest lookup table that is broadcast.
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
@@ -28,6 +32,9 @@ ROW_GROUP_ROWS = 2**20
 # The most that a job caches, in memory or on local disk.
 CACHE_BYTES_PER_CORE = 2 * 2**30
 
+# The most partial results that are merged in one place.
+MAX_PARTIALS = 256
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -45,6 +52,32 @@ def in_batches(df: DataFrame, size: int) -> Iterator[list[Row]]:
         yield batch
 
 
+def fold_batches(
+    df: DataFrame,
+    summarise: Callable[[pa.RecordBatch], T],
+    merge: Callable[[T, T], T],
+    n_tasks: int,
+) -> T:
+    """Summarise each batch of a non-empty table in a few arrays, and merge the summaries as a tree.
+
+    This is for summaries that do not simply add up, and that Spark's aggregates cannot express.
+    """
+
+    def merged(values: Iterator[T]) -> Iterator[pa.RecordBatch]:
+        for first in values:
+            yield pa.record_batch({"value": [pickle.dumps(functools.reduce(merge, values, first))]})
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[T]:
+        return (pickle.loads(value) for batch in batches for value in batch["value"].to_pylist())
+
+    schema = "value binary"
+    partials = df.mapInArrow(lambda batches: merged(map(summarise, filter(len, batches))), schema)
+    while n_tasks > MAX_PARTIALS:
+        n_tasks = math.ceil(n_tasks / MAX_PARTIALS)
+        partials = partials.repartition(n_tasks).mapInArrow(lambda b: merged(unpacked(b)), schema)
+    return functools.reduce(merge, unpacked(partials.toArrow().to_batches()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping duplicates; absent columns are null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -20,11 +20,15 @@ class Layout:
 
     Features are listed explicitly so that ids and weights can never leak into a model. The id is
     an integer; it breaks ties between equal scores and keys every random draw.
+
+    A feature that is constant, or a linear combination of earlier ones, is *aliased* and leaves a
+    fit without a unique optimum. With ``drop_aliased``, it is reported and the rest are estimated.
     """
 
     features: tuple[str, ...]
     label: str = "class"
     id: str = "id"
+    drop_aliased: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "features", tuple(self.features))

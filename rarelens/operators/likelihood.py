@@ -4,9 +4,8 @@ Every row belongs to a *stratum*: one class of one part of the training data. A
 per stratum, which lets any number of models share each pass. Each task reduces its Arrow batches to
 a few ``features x features`` matrices; no row is shuffled or collected.
 
-A *far* row has a value thousands of times its feature's usual size, such as a sentinel. Far rows
-count like all others, but are summed apart and in units of their own, so that they can neither
-overflow nor drown the *usual* rows' sums.
+A *far* row has a value thousands of times its feature's usual size, such as a sentinel. It would
+overflow or drown the sums of the *usual* rows, so these passes leave it to ``far_rows``.
 """
 
 from __future__ import annotations
@@ -27,8 +26,6 @@ BLOCK_ROWS = 2048
 # Per-task sums are collected as they are up to this size, and added up by a shuffle beyond it.
 COLLECT_BYTES = 32 * 2**20
 
-USUAL, FAR = 0, 1
-
 # Sizes are counted in bands of a factor 16; band b starts at 2 ** (4 * b - 1023). A value is far
 # from _FAR_BANDS above the band of its feature's median on, and in any case from about 1e60.
 _BANDS = 512
@@ -39,48 +36,43 @@ _ALWAYS_FAR_BAND = 306
 _RANK_TOLERANCE = 1e-12
 
 
-class NewtonStep(NamedTuple):
-    step: np.ndarray
-    # The inverse of the information, if that has full rank.
-    covariance: np.ndarray | None
-
-
 class Likelihood(NamedTuple):
-    """One model's state at given coefficients.
-
-    ``gradient`` and ``information`` are indexed by ``USUAL`` and ``FAR`` first. In the far sums,
-    each column of the design is divided by its entry in ``far_units``.
-    """
+    """One model's state at given coefficients, over some of the rows."""
 
     deviance: float
     misclassified: float
     gradient: np.ndarray
     information: np.ndarray
-    far_units: np.ndarray
 
-    @property
-    def held_by_far_rows(self) -> np.ndarray:
-        """Which coefficients owe more of their information to far rows than to usual ones."""
-        usual, far = (np.sqrt(np.diag(part)) for part in self.information)
-        return far * self.far_units > usual
+    def plus(self, other: Iterable) -> Likelihood:
+        return Likelihood(*(ours + theirs for ours, theirs in zip(self, other)))
+
 
-    def newton(self) -> NewtonStep:
-        """The step to the optimum of the quadratic approximation, over all rows."""
-        units = np.maximum(1, self.far_units * np.sqrt(np.diag(self.information[FAR]).clip(max=1)))
-        factors = np.array([1 / units, self.far_units / units])
-        information = self.information * factors[:, None] * factors[:, :, None]
-        inverse, full_rank = invert(information.sum(axis=0))
-        step = inverse @ (self.gradient * factors).sum(axis=0) / units
-        return NewtonStep(step, inverse / units / units[:, None] if full_rank else None)
+def block_likelihood(design: np.ndarray, weights: np.ndarray, margins: np.ndarray) -> Likelihood:
+    """The state of rows whose ``margins``, the logits of their own class, rise along ``design``."""
+    tail = np.exp(-np.abs(margins))
+    miss = np.where(margins > 0, tail, 1.0) / (1 + tail)
+    spread = design * (np.sqrt(weights * tail) / (1 + tail))[:, None]
+    return Likelihood(
+        deviance=2 * weights @ (np.log1p(tail) + np.maximum(-margins, 0)),
+        misclassified=weights @ (margins <= 0),
+        gradient=(weights * miss) @ design,
+        information=spread.T @ spread,
+    )
+
+
+def balance(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A symmetric matrix scaled to a unit diagonal, in doubles, and the scale of each column."""
+    diagonal, least = np.diag(matrix), 1e8 * np.finfo(matrix.dtype).tiny
+    scale = np.where(diagonal > least, 1 / np.sqrt(np.maximum(diagonal, least)), 0)
+    return (matrix * scale * scale[:, None]).astype(float), scale
 
 
 def invert(matrix: np.ndarray) -> tuple[np.ndarray, bool]:
     """The (pseudo-)inverse of a symmetric matrix, whatever the units, and if it has full rank."""
     if not np.isfinite(matrix).all():
         return np.zeros_like(matrix), False
-    diagonal = np.diag(matrix)
-    scale = np.where(diagonal > 1e-300, 1 / np.sqrt(np.maximum(diagonal, 1e-300)), 0.0)
-    balanced = matrix * scale * scale[:, None]
+    balanced, scale = balance(matrix)
     values, vectors = np.linalg.eigh(balanced)
     kept = values > _RANK_TOLERANCE
     if kept.all():
@@ -95,77 +87,79 @@ def stratum_of(part, label):
     return 2 * part + label
 
 
+def read_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strata, weights and features of a non-empty batch of training rows."""
+    strata = batch["stratum"].to_numpy(zero_copy_only=False)
+    weights = batch["weight"].to_numpy(zero_copy_only=False)
+    values = as_matrix(batch["features"])
+    if not all(np.isfinite(a).all() for a in (strata, weights, values)) or weights.min() < 0:
+        raise ValueError("training rows need a 0/1 label, finite features and a weight >= 0")
+    return strata, weights, values
+
+
 class TrainingRows:
     """Passes over a (cached) table of ``stratum``, ``weight`` and a ``features`` array.
 
     The design matrix is a column of ones followed by the features minus ``centre``, a typical row
-    that outliers do not move; this keeps the sums well conditioned. ``moments[stratum, kind]`` is
-    the weighted cross product of the usual or far rows' design, so its first row holds their total
-    weight and feature sums. Finding them takes one pass, and a second if there are far rows.
+    that outliers do not move; this keeps the sums well conditioned. ``moments[stratum]`` is the
+    weighted cross product of the usual rows' design, and ``weights[stratum]`` the weight of all
+    rows. ``magnitudes`` is each column's largest size, roughly. If there are far rows, ``far_from``
+    holds the sizes from which they start, and finding all this takes a second pass.
+
+    Features known to be ``bounded``, such as standardised ones, are never far.
     """
 
-    def __init__(self, rows: DataFrame, n_features: int, n_strata: int) -> None:
-        self._rows = rows
-        self._tasks: int | None = None
-        self._far_from: np.ndarray | None = None
+    def __init__(
+        self, rows: DataFrame, n_features: int, n_strata: int, bounded: bool = False
+    ) -> None:
+        self.rows = rows
+        self.n_tasks = 0
+        self.far_from: np.ndarray | None = None
         self.width = n_features + 1
         self.centre = np.zeros(n_features)
-        self.far_units = np.ones(self.width)
 
-        def add_moments(totals, stratum, kind, weights, design, scaled):
+        def add_moments(totals, stratum, weights, design):
             moments, medians, bands = totals
-            moments[stratum, kind] += (scaled.T * weights) @ scaled
-            if kind == USUAL:
-                medians += len(design) * np.median(design[:: 1 + len(design) // 64], axis=0)
+            moments[stratum] += (design.T * weights) @ design
+            medians += len(design) * np.median(design[:: 1 + len(design) // 64], axis=0)
             band = (design.view(np.int64) >> 54 & _BANDS - 1) + _BANDS * np.arange(design.shape[1])
             bands += np.bincount(band.ravel(), minlength=bands.size).reshape(bands.shape)
 
-        shapes = (n_strata, 2, self.width, self.width), (self.width,), (self.width, _BANDS)
+        shapes = (n_strata, self.width, self.width), (self.width,), (self.width, _BANDS)
         moments, medians, bands = self._add_up(add_moments, *shapes)
+        self.weights = moments[:, 0, 0]
         bands[:, 0] = 0
         so_far = bands.cumsum(axis=1)
         median, largest = ((so_far >= share * so_far[:, -1:]).argmax(axis=1) for share in (0.5, 1))
+        self.magnitudes = 2.0 ** (4 * largest - 1022)
         first_far = np.minimum(median + _FAR_BANDS, _ALWAYS_FAR_BAND)
-        self.has_far_values = largest >= first_far
-        if self.has_far_values.any():
-            self._far_from = 2.0 ** (4 * first_far[1:] - 1023)
-            self.far_units = np.maximum(1, 2.0 ** (4 * largest - 1023))
+        if not bounded and (largest >= first_far).any():
+            self.far_from = 2.0 ** (4 * first_far[1:] - 1023)
             moments, medians, _ = self._add_up(add_moments, *shapes)
 
         if medians[0] > 0:
             self.centre = medians[1:] / medians[0]
-        shift = np.array([np.eye(self.width)] * 2)
-        shift[:, 1:, 0] = -self.centre, -self.centre / self.far_units[1:]
-        self.moments = shift @ moments @ shift.transpose(0, 2, 1)
-        self.weights = moments[:, :, 0, 0].sum(axis=1)
+        shift = np.eye(self.width)
+        shift[1:, 0] = -self.centre
+        self.raw_moments, self.moments = moments, shift @ moments @ shift.T
 
     def likelihoods(self, mixes: np.ndarray, coefficients: np.ndarray) -> list[Likelihood]:
-        """Evaluate, in one pass, the models given by rows of stratum weights and coefficients."""
+        """Evaluate on the usual rows, in one pass, each row of stratum weights and coefficients."""
 
-        def add_likelihoods(totals, stratum, kind, weights, design, scaled):
-            deviance, misclassified, gradient, information = totals
-            sign = 1.0 if stratum % 2 else -1.0
+        def add_likelihoods(totals, stratum, weights, design):
+            signed = design if stratum % 2 else np.negative(design, out=design)
             for model in np.flatnonzero(mixes[:, stratum]):
-                weight = weights * mixes[model, stratum]
-                margin = sign * (design @ coefficients[model])
-                tail = np.exp(-np.abs(margin))
-                miss = np.where(margin > 0, tail, 1.0) / (1 + tail)
-                spread = scaled * (np.sqrt(weight * tail) / (1 + tail))[:, None]
-                deviance[model] += 2 * weight @ (np.log1p(tail) + np.maximum(-margin, 0))
-                misclassified[model] += weight @ (margin <= 0)
-                gradient[model, kind] += sign * ((weight * miss) @ scaled)
-                information[model, kind] += spread.T @ spread
+                weight, margins = weights * mixes[model, stratum], signed @ coefficients[model]
+                for total, part in zip(totals, block_likelihood(signed, weight, margins)):
+                    total[model] += part
 
         n, width = len(mixes), self.width
-        totals = self._add_up(add_likelihoods, (n,), (n,), (n, 2, width), (n, 2, width, width))
-        return [
-            Likelihood(float(deviance), float(wrong), gradient, information, self.far_units)
-            for deviance, wrong, gradient, information in zip(*totals)
-        ]
+        totals = self._add_up(add_likelihoods, (n,), (n,), (n, width), (n, width, width))
+        return [Likelihood(*state) for state in zip(*totals)]
 
     def _add_up(self, add: Callable, *shapes: tuple[int, ...]) -> list[np.ndarray]:
         """Let ``add`` accumulate each task's blocks into arrays, and sum these over the tasks."""
-        centre, far_from, far_units = self.centre, self._far_from, self.far_units
+        centre, far_from = self.centre, self.far_from
         ends = np.cumsum([np.prod(shape) for shape in shapes])
         size = int(ends[-1])
 
@@ -178,37 +172,32 @@ class TrainingRows:
             totals = as_arrays(total)
             with np.errstate(all="ignore"):
                 for batch in filter(len, batches):
-                    for stratum, kind, weights, design in _blocks(batch, centre, far_from):
-                        scaled = design / far_units if kind == FAR else design
-                        add(totals, stratum, kind, weights, design, scaled)
+                    for block in _usual_blocks(batch, centre, far_from):
+                        add(totals, *block)
             yield pa.record_batch({"sums": [total]})
 
-        per_task = self._rows.mapInArrow(task_total, "sums array<double>")
-        if self._tasks and self._tasks * size * 8 <= COLLECT_BYTES:
+        per_task = self.rows.mapInArrow(task_total, "sums array<double>")
+        if 0 < self.n_tasks * size * 8 <= COLLECT_BYTES:
             total = as_matrix(per_task.toArrow()["sums"]).sum(axis=0)
         else:
             entries = per_task.select(F.posexplode("sums")).where("col != 0")
             slots, sums = entries.groupBy("pos").sum("col").toArrow()
             total = np.zeros(size + 1)
             total[slots.to_numpy()] = sums.to_numpy()
-        self._tasks = int(total[-1])
+        self.n_tasks = int(total[-1])
         return as_arrays(total)
 
 
-def _blocks(
+def _usual_blocks(
     batch: pa.RecordBatch, centre: np.ndarray, far_from: np.ndarray | None
 ) -> Iterator[tuple]:
-    """A batch as blocks of like rows: their stratum, kind, weights and design matrix."""
-    strata = batch["stratum"].to_numpy(zero_copy_only=False)
-    weights = batch["weight"].to_numpy(zero_copy_only=False)
-    values = as_matrix(batch["features"])
-    if not all(np.isfinite(a).all() for a in (strata, weights, values)) or weights.min() < 0:
-        raise ValueError("training rows need a 0/1 label, finite features and a weight >= 0")
-    groups = 2 * strata + (USUAL if far_from is None else (np.abs(values) >= far_from).any(axis=1))
-    for group in np.unique(groups):
-        members = np.flatnonzero(groups == group)
+    """A batch's usual rows as blocks of one stratum, with their weights and design matrix."""
+    strata, weights, values = read_batch(batch)
+    usual = far_from is None or (np.abs(values) < far_from).all(axis=1)
+    for stratum in np.unique(strata):
+        members = np.flatnonzero((strata == stratum) & usual)
         for start in range(0, len(members), BLOCK_ROWS):
             block = members[start : start + BLOCK_ROWS]
             design = np.ones((len(block), len(centre) + 1))
             np.subtract(values[block], centre, out=design[:, 1:])
-            yield *divmod(group, 2), weights[block], design
+            yield stratum, weights[block], design

@@ -7,8 +7,9 @@ of passes, and tells neither the deviance per step nor whether the classes were
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Collection, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from typing import NamedTuple, TypeVar
@@ -21,7 +22,9 @@ from rarelens.errors import ConvergenceError, PassLimitError
 from rarelens.frames import cached, local_frame
 from rarelens.functions.columns import as_column, binary_label, vector
 from rarelens.layout import INTERCEPT, Layout
-from rarelens.operators.likelihood import FAR, USUAL, Likelihood, TrainingRows, invert, stratum_of
+from rarelens.operators.aliasing import aliased_columns
+from rarelens.operators.far_rows import FarRows, FarTable, NoFarRows, Point
+from rarelens.operators.likelihood import Likelihood, TrainingRows, invert, stratum_of
 
 Name = TypeVar("Name", bound=Hashable)
 
@@ -38,6 +41,9 @@ MAX_PASSES = 200
 # A step that moves only rows whose probabilities are this close to 0 or 1 shows partial separation.
 _SATURATED = 1e-22
 
+# The last step of the far rows is below this many logits: between passes, and at the end.
+_ROUGHLY, _FINELY = 0.3, 1e-4
+
 
 def class_mix(negative_weight: float = 1.0, positive_weight: float = 1.0) -> Mix:
     """Train on the whole table (part 0) with one weight per class."""
@@ -48,25 +54,31 @@ def class_mix(negative_weight: float = 1.0, positive_weight: float = 1.0) -> Mix
 class LogisticFit:
     """A fitted model; ``coefficients`` holds the intercept, then the features, in their own units.
 
-    ``converged`` means that a unique finite optimum was reached. Separable classes and collinear
-    features have none; the coefficients are then merely usable for scoring, without standard
-    errors. ``class_rows`` (row weights summed) and ``class_weight`` (the same after the model's
+    ``converged`` means that a unique finite optimum was reached. Separable classes have none; the
+    coefficients are then merely usable for scoring, without standard errors. ``aliased`` features
+    get the coefficient 0 and no standard error, and rule out convergence unless the layout says to
+    drop them. ``class_rows`` (row weights summed) and ``class_weight`` (the same after the model's
     own weights) are indexed by label.
     """
 
     features: tuple[str, ...]
     coefficients: tuple[float, ...]
-    std_errors: tuple[float, ...] | None
+    std_errors: tuple[float | None, ...] | None
     deviance: float
     converged: bool
     passes: int
     class_rows: tuple[float, float]
     class_weight: tuple[float, float]
+    aliased: tuple[str, ...] = ()
 
     @property
     def terms(self) -> tuple[str, ...]:
         return (INTERCEPT, *self.features)
 
+    @property
+    def n_estimated(self) -> int:
+        return len(self.terms) - len(self.aliased)
+
     @property
     def train_rows(self) -> int:
         return round(sum(self.class_rows))
@@ -79,18 +91,21 @@ class LogisticFit:
     @property
     def aic(self) -> float | None:
         """Akaike's criterion, taking row weights as counts. Class weights leave it undefined."""
-        return self.deviance + 2 * len(self.terms) if self.class_weight == self.class_rows else None
+        unweighted = self.class_weight == self.class_rows
+        return self.deviance + 2 * self.n_estimated if unweighted else None
 
     def reweighted(self, factor: float) -> LogisticFit:
         """The fit that results if every weight is ``factor`` times as large."""
-        errors = self.std_errors and tuple(error / math.sqrt(factor) for error in self.std_errors)
+        errors = self.std_errors and tuple(e and e / math.sqrt(factor) for e in self.std_errors)
         weights = tuple(weight * factor for weight in self.class_weight)
         deviance = self.deviance * factor
         return replace(self, std_errors=errors, deviance=deviance, class_weight=weights)
 
     def require_converged(self, name: str = "the model") -> LogisticFit:
         if not self.converged:
-            raise ConvergenceError(f"{name} has no unique finite optimum ({self.passes} passes)")
+            cause = f"aliased: {', '.join(self.aliased)}" if self.aliased else "none aliased"
+            found = f"{self.passes} passes; {cause}"
+            raise ConvergenceError(f"{name} has no unique finite optimum ({found})")
         return self
 
 
@@ -123,19 +138,31 @@ def fit_models(
     Without ``cache``, every pass reads ``rows`` from their source again. Every returned fit is at
     its optimum or known to have no unique one; otherwise ``PassLimitError`` is raised.
     """
-    matrix = _mix_matrix(mixes.values())
-    with _training_rows(rows, layout, matrix, cache, part, weight) as training:
-        searches = {name: _NewtonSearch(training, mix, start) for name, mix in zip(mixes, matrix)}
-        for _ in range(max_passes):
-            if not (active := [search for search in searches.values() if not search.finished]):
-                break
-            trials = [(search.mix, trial) for search in active for trial in search.trials]
-            states = iter(training.likelihoods(*map(np.array, zip(*trials))))
-            for search in active:
-                search.advance([next(states) for _ in search.trials])
-        if unfinished := [name for name, search in searches.items() if not search.finished]:
-            raise PassLimitError(f"the fits {unfinished} are unfinished after {max_passes} passes")
-        return {name: search.result(layout.features) for name, search in searches.items()}
+    matrix = mix_matrix(mixes.values())
+    with training_rows(rows, layout, matrix, cache, part, weight) as training:
+        aliased = np.zeros((len(matrix), training.width), bool)
+        # Beside an extreme row, all that tells its features apart looks like rounding error.
+        if layout.drop_aliased or training.far_from is None:
+            aliased = aliased_columns(training, matrix)
+        far = _far_rows(training, matrix, ~aliased)
+        searches = {
+            name: _NewtonSearch(training, *model, start)
+            for name, *model in zip(mixes, matrix, ~aliased, far)
+        }
+        run_searches(training, searches, max_passes)
+        return {name: search.result(layout) for name, search in searches.items()}
+
+
+def run_searches(training: TrainingRows, searches: Mapping, max_passes: int) -> None:
+    """Let all unfinished searches share each pass, which evaluates every one's ``trial``."""
+    for _ in range(max_passes):
+        if not (active := [search for search in searches.values() if not search.finished]):
+            return
+        mixes, trials = map(np.array, zip(*((search.mix, search.trial) for search in active)))
+        for search, state in zip(active, training.likelihoods(mixes, trials)):
+            search.advance(state)
+    if unfinished := [name for name, search in searches.items() if not search.finished]:
+        raise PassLimitError(f"the fits {unfinished} are unfinished after {max_passes} passes")
 
 
 def class_quadratics(rows: DataFrame, layout: Layout, around: Sequence[float]) -> np.ndarray:
@@ -144,14 +171,14 @@ def class_quadratics(rows: DataFrame, layout: Layout, around: Sequence[float]) -
     Systems of different rows and classes can be weighted and added; the solution of ``A x = b`` is
     then close to the optimum over all of them. Far rows are left out of this approximation.
     """
-    with _training_rows(rows, layout, np.eye(2), cache=False) as training:
+    with training_rows(rows, layout, np.eye(2), cache=False) as training:
         to_centred = np.eye(training.width)
         to_centred[0, 1:] = training.centre
         centred = to_centred @ around
         systems = []
         for state in training.likelihoods(np.eye(2), np.array([centred] * 2)):
-            information = state.information[USUAL]
-            target = state.gradient[USUAL] + information @ centred
+            information = state.information
+            target = state.gradient + information @ centred
             systems.append(to_centred.T @ np.column_stack([information @ to_centred, target]))
         return np.array(systems)
 
@@ -171,19 +198,25 @@ def trace_irls(
     model stops when its deviance changes by less than ``tolerance``, relatively. With ``strict``,
     a model that ends unconverged raises ``ConvergenceError``.
     """
-    matrix = _mix_matrix(mixes.values())
+    matrix = mix_matrix(mixes.values())
     traces: list[list[TraceStep]] = [[] for _ in matrix]
-    with _training_rows(rows, layout, matrix, cache) as training:
-        starts = [_first_irls_step(training, mix) for mix in matrix]
-        coefficients = np.array([first for first, _ in starts])
-        previous = [deviance for _, deviance in starts]
+    with training_rows(rows, layout, matrix, cache) as training:
+        table = None if training.far_from is None else FarTable(training)
+
+        def evaluate(weights: np.ndarray, coefficients: np.ndarray) -> Iterator[Likelihood]:
+            states = training.likelihoods(weights, coefficients)
+            for state, mix, at in zip(states, weights, coefficients):
+                yield state.plus(FarRows(table, training, mix).state(at)) if table else state
+
+        coefficients, previous = _first_irls_steps(evaluate, matrix, training)
         active = list(range(len(matrix)))
         for iteration in range(1, max_iterations + 1):
-            for i, state in zip(active, training.likelihoods(matrix[active], coefficients[active])):
-                change = abs(state.deviance - previous[i]) / (state.deviance + 0.1)
-                traces[i].append(TraceStep(iteration, state.deviance, change < tolerance))
-                previous[i] = state.deviance
-                coefficients[i] += state.newton().step
+            for i, state in zip(active, evaluate(matrix[active], coefficients[active])):
+                deviance = float(state.deviance)
+                change = abs(deviance - previous[i]) / (deviance + 0.1)
+                traces[i].append(TraceStep(iteration, deviance, change < tolerance))
+                previous[i] = deviance
+                coefficients[i] += invert(state.information)[0] @ state.gradient
             active = [i for i in active if not traces[i][-1].converged]
             if not active:
                 break
@@ -199,16 +232,19 @@ def two_sided_p(z: float | None) -> float | None:
 
 
 def coefficient_table(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> DataFrame:
-    """Estimate, standard error and Wald test (``z``, two-sided ``p``) of every model's terms."""
+    """Estimate, standard error and Wald test (``z``, two-sided ``p``) of every model's terms.
+
+    A term that is ``aliased`` has none of these in a converged fit, and the estimate 0 in another.
+    """
     rows = []
     for name, fit in fits.items():
         errors = fit.std_errors or [None] * len(fit.terms)
         for term, estimate, error in zip(fit.terms, fit.coefficients, errors):
-            z = estimate / error if error else None
-            wald = (estimate, error, z, two_sided_p(z))
-            rows.append((name, term, fit.train_rows, fit.converged, *wald))
+            aliased, z = term in fit.aliased, estimate / error if error else None
+            wald = (None if aliased and fit.converged else estimate, error, z, two_sided_p(z))
+            rows.append((name, term, fit.train_rows, fit.converged, aliased, *wald))
     schema = (
-        "strategy string, term string, train_rows bigint, converged boolean, "
+        "strategy string, term string, train_rows bigint, converged boolean, aliased boolean, "
         "estimate double, std_error double, z double, p double"
     )
     return local_frame(spark, rows, schema)
@@ -217,107 +253,130 @@ def coefficient_table(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> D
 class _NewtonSearch:
     """One model's progress: full Newton steps, halved whenever the deviance would rise.
 
-    ``best`` holds the best centred coefficients so far, at first the intercept-only model, and
-    ``trials`` those that the next pass is to evaluate.
-
-    A far row that is not yet saturated lets Newton's method move its logit by only 1 a pass, and
-    may need it moved by hundreds. So two longer steps are then tried in the same pass as the plain.
+    It works on the centred design's ``free`` columns. ``best`` is the best point so far, ``usual``
+    the usual rows' state there, and ``next`` the point that the coming pass is to evaluate.
     """
 
-    def __init__(self, training: TrainingRows, mix: np.ndarray, start: Sequence[float] | None):
-        self.mix, self.centre, self.has_far_values = mix, training.centre, training.has_far_values
+    def __init__(
+        self,
+        training: TrainingRows,
+        mix: np.ndarray,
+        free: np.ndarray,
+        far: FarRows | NoFarRows,
+        start: Sequence[float] | None,
+    ) -> None:
+        self.mix, self.free, self.far, self.centre = mix, free, far, training.centre
         self.class_weight, self.class_rows = (
             tuple(float((factor * training.weights)[y::2].sum()) for y in (0, 1))
             for factor in (mix, mix > 0)
         )
-        self.passes, self.covariance = 0, None
+        self.passes, self.damping, self.covariance = 0, 1, None
         self.deviance = _null_deviance(self.class_weight)
-        self.best = np.zeros(training.width)
+        flat = np.zeros(free.sum())
         # With one class only there is nothing to search for.
         self.finished = min(self.class_weight) <= 0
         if self.finished:
+            self.best = NoFarRows().locate(flat)
             return
 
-        self.best[0] = math.log(self.class_weight[1] / self.class_weight[0])
-        by_class = [np.tensordot(mix[y::2], training.moments[y::2, USUAL], 1) for y in (0, 1)]
+        flat[0] = math.log(self.class_weight[1] / self.class_weight[0])
+        moments = training.moments[:, free][:, :, free]
+        by_class = [np.tensordot(mix[y::2], moments[y::2], 1) for y in (0, 1)]
         self.squares = sum(by_class)
-        # Starting points; the last is tried first and kept if it beats the intercept alone.
-        self.untried = [self.best + _discriminant(*by_class)]
+        guesses = [flat + _discriminant(*by_class)]
         if start is not None:
-            self.untried.append(np.array([start[0] + self.centre @ start[1:], *start[1:]]))
-        self.trials = [self.untried.pop()]
-        if self.has_far_values.any():
-            # No halving would save a start that has a far row on the wrong side.
-            self.trials.append(self.best)
-
-    def advance(self, states: list[Likelihood]) -> None:
-        """Move to the first of the trials whose deviance is the lowest, up to rounding."""
+            guesses.append(np.array([start[0] + self.centre @ start[1:], *start[1:]])[free])
+        # Starting points; the last is tried first and kept if it beats the intercept alone.
+        hopeful = [at for at in map(far.locate, guesses) if at.far.deviance < self.deviance]
+        self.untried = [far.locate(flat), *hopeful]
+        self.next = self.untried.pop()
+        self.best = None
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self._in_all_columns(self.next.coefficients)
+
+    def advance(self, state: Likelihood) -> None:
+        """Move to the point just evaluated unless its deviance is higher, and choose the next."""
         self.passes += 1
-        bar = np.nanmin([self.deviance, *(state.deviance for state in states)]) * (1 + 1e-10)
-        accepted = [pair for pair in zip(self.trials, states) if pair[1].deviance <= bar]
-        if not accepted:
-            self.trials = [self.untried.pop()] if self.untried else self._shorter_steps()
+        deviance = float(state.deviance + self.next.far.deviance)
+        is_last_start = self.best is None and not self.untried
+        if deviance <= self.deviance * (1 + 1e-10) or is_last_start:
+            self._accept(state, deviance)
+        elif self.untried:
+            self.next = self.untried.pop()
+        else:
+            self.damping *= 2
+            stiffer = self.usual._replace(information=self.damping * self.usual.information)
+            self.next = self.far.maximise(self.best, stiffer, _ROUGHLY)
+
+    def _accept(self, state: Likelihood, deviance: float) -> None:
+        has_levelled_off = self.best is not None and deviance > self.deviance * (1 - 1e-13)
+        self.best, self.deviance, self.damping, self.untried = self.next, deviance, 1, []
+        information = state.information[np.ix_(self.free, self.free)]
+        self.usual = state._replace(gradient=state.gradient[self.free], information=information)
+        if state.misclassified + self.best.far.misclassified == 0:
+            # The classes are separated: larger coefficients would always fit better.
+            self.finished = True
             return
-        self.best, state = accepted[0]
-        self.deviance, self.untried = state.deviance, []
-        step, covariance = state.newton()
-        self.trials = [self.best + step]
 
         # Steps are judged, not deviances: under partial separation only the latter level off. Noise
-        # in a coefficient's last digits is ignored, since an extreme outlier would magnify it.
-        moved = np.where(np.abs(step) > 1e-10 * np.abs(self.best), step, 0.0)
+        # in a coefficient's last digits is ignored, since a large offset would magnify it.
+        self.next = self.far.maximise(self.best, self.usual, _ROUGHLY)
+        step = self.next.coefficients - self.best.coefficients
+        moved = np.where(np.abs(step) > 1e-10 * np.abs(self.best.coefficients), step, 0.0)
         movement = abs(moved @ self.squares @ moved)
-        held = np.where(state.held_by_far_rows, moved, 0.0)
-        if state.misclassified == 0:
-            # The classes are separated: larger coefficients would always fit better.
-            self.finished = True
-        elif np.abs(held * state.far_units).max() >= STEP_TOLERANCE:
-            self.trials[:0] = self._longer_steps(state, held)
-        elif movement < STEP_TOLERANCE**2 * sum(self.class_weight):
-            self.best, self.covariance, self.finished = self.trials[0], covariance, True
+        if movement < STEP_TOLERANCE**2 * sum(self.class_weight):
+            self.best, self.finished = self.far.maximise(self.best, self.usual, _FINELY), True
+            self.deviance = float(state.deviance + self.best.far.deviance)
+            self.covariance = self._covariance_at(self.best)
         else:
-            self.finished = abs(moved @ state.information[USUAL] @ moved) < _SATURATED * movement
-
-    def _shorter_steps(self) -> list[np.ndarray]:
-        """Half the failed step; also with the slopes of far values stopped where they cross 0."""
-        halved = (self.trials[-1] + self.best) / 2
-        crosses = self.has_far_values & (np.sign(halved) != np.sign(self.best))
-        return [np.where(crosses, 0.0, halved), halved] if crosses.any() else [halved]
-
-    def _longer_steps(self, state: Likelihood, held: np.ndarray) -> list[np.ndarray]:
-        """Where the optimum lies if the far rows end up saturated, and where if they do not.
-
-        A far row's pull on a coefficient falls by a factor e with each stride, so the strides
-        until it balances the usual rows' pull can be taken at once, forwards or back. Without an
-        opposing pull, a thousand saturate the row.
-        """
-        usual, far = state.gradient
-        released = self.best + invert(state.information[USUAL])[0] @ usual
-        stride = far / np.diag(state.information[FAR]) / state.far_units
-        strides = np.log(np.abs(far)) + np.log(state.far_units) - np.log(np.abs(usual))
-        strides[np.sign(far) != -np.sign(usual)] = 1000
-        distant = (held != 0) & (np.abs(strides) > 1)
-        return [released, np.where(distant, self.best + stride * strides, self.trials[-1])]
-
-    def result(self, features: tuple[str, ...]) -> LogisticFit:
-        uncentre = np.eye(len(self.best))
+            is_flat = has_levelled_off and self._covariance_at(self.next) is None
+            self.finished = is_flat or abs(moved @ information @ moved) < _SATURATED * movement
+
+    def _covariance_at(self, point: Point) -> np.ndarray | None:
+        axes = point.axes
+        inverse, full_rank = invert(axes.T @ self.usual.information @ axes + point.far.information)
+        return axes @ inverse @ axes.T if full_rank else None
+
+    def _in_all_columns(self, values: np.ndarray) -> np.ndarray:
+        padded = np.zeros(len(self.free))
+        padded[self.free] = values
+        return padded
+
+    def result(self, layout: Layout) -> LogisticFit:
+        uncentre = np.eye(len(self.free))
         uncentre[0, 1:] = -self.centre
+        uncentre = uncentre[:, self.free]
+        aliased = tuple(itertools.compress(layout.features, ~self.free[1:]))
         errors = None
-        if self.covariance is not None:
-            errors = tuple(np.sqrt(np.diag(uncentre @ self.covariance @ uncentre.T)).tolist())
+        if self.covariance is not None and (layout.drop_aliased or not aliased):
+            spreads = np.sqrt(np.diag(uncentre @ self.covariance @ uncentre.T)).astype(float)
+            if np.isfinite(spreads).all():
+                errors = tuple(e if free else None for e, free in zip(spreads.tolist(), self.free))
         return LogisticFit(
-            features=features,
-            coefficients=tuple((uncentre @ self.best).tolist()),
+            features=layout.features,
+            coefficients=tuple((uncentre @ self.best.rounded_safely()).tolist()),
             std_errors=errors,
             deviance=self.deviance,
             converged=errors is not None,
             passes=self.passes,
             class_rows=self.class_rows,
             class_weight=self.class_weight,
+            aliased=aliased,
         )
 
 
-def _mix_matrix(mixes: Collection[Mix]) -> np.ndarray:
+def _far_rows(
+    training: TrainingRows, mixes: np.ndarray, free: np.ndarray
+) -> list[FarRows | NoFarRows]:
+    if training.far_from is None:
+        return [NoFarRows()] * len(mixes)
+    table = FarTable(training)
+    return [FarRows(table, training, *model) for model in zip(mixes, free)]
+
+
+def mix_matrix(mixes: Collection[Mix]) -> np.ndarray:
     """One row of stratum weights per model."""
     last_part = max(part for mix in mixes for part, _ in mix)
     matrix = np.zeros((len(mixes), stratum_of(last_part, 1) + 1))
@@ -328,14 +387,16 @@ def _mix_matrix(mixes: Collection[Mix]) -> np.ndarray:
 
 
 @contextmanager
-def _training_rows(
+def training_rows(
     rows: DataFrame,
     layout: Layout,
     matrix: np.ndarray,
     cache: bool,
     part: str | None = None,
     weight: str | None = None,
+    bounded: bool = False,
 ) -> Iterator[TrainingRows]:
+    """The rows of the strata that ``matrix`` weighs, ready for passes until the block ends."""
     n_strata = matrix.shape[1]
     if part is not None:
         rows = rows.where(as_column(part).between(0, n_strata // 2 - 1))
@@ -346,7 +407,7 @@ def _training_rows(
         vector(layout.features).alias("features"),
     )
     with cached(design) if cache else nullcontext(), np.errstate(all="ignore"):
-        yield TrainingRows(design, len(layout.features), n_strata)
+        yield TrainingRows(design, len(layout.features), n_strata, bounded)
 
 
 def _null_deviance(class_weight: Sequence[float]) -> float:
@@ -366,16 +427,19 @@ def _discriminant(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
     return np.array([-slopes @ (high + low) / 2, *slopes])
 
 
-def _first_irls_step(training: TrainingRows, mix: np.ndarray) -> tuple[np.ndarray, float]:
-    """Coefficients after the first step, and the deviance before it.
+def _first_irls_steps(
+    evaluate: Callable, mixes: np.ndarray, training: TrainingRows
+) -> tuple[np.ndarray, list[float]]:
+    """Each model's coefficients after the first step, and its deviance before it.
 
-    All rows of a stratum start at one probability, so the strata's moments are enough.
+    All rows of a stratum start at one probability, so the step is a least-squares fit with one
+    weight and response per stratum. Its two sides are an information and a gradient at zero.
     """
-    sign = np.resize([-1.0, 1.0], len(mix))
-    own = (mix + 0.5) / (mix + 1)
-    working_weight = mix * own * (1 - own)
-    working_response = sign * (np.log(own / (1 - own)) + 1 / own)
-    deviance = float(-2 * (mix * np.log(own)) @ training.weights)
-    target = np.tensordot(working_weight * working_response, training.moments[:, :, 0], 1)
-    information = np.tensordot(working_weight, training.moments, 1)
-    return Likelihood(deviance, 0, target, information, training.far_units).newton().step, deviance
+    own = (mixes + 0.5) / (mixes + 1)
+    working_weight = mixes * own * (1 - own)
+    working_response = np.log(own / (1 - own)) + 1 / own
+    both = np.vstack([4 * working_weight, 2 * working_weight * working_response])
+    states = list(evaluate(both, np.zeros((len(both), training.width))))
+    sides = zip(states, states[len(mixes) :])
+    steps = [invert(left.information)[0] @ right.gradient for left, right in sides]
+    return np.array(steps, float), (-2 * (mixes * np.log(own)) @ training.weights).tolist()

@@ -72,7 +72,7 @@ def summaries(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> DataFrame
 
 def summary(strategy: str, fit: LogisticFit) -> tuple:
     """The columns of ``SUMMARY``. Weights are not counts, so the weightings have no AIC."""
-    freedom = fit.train_rows - 1, fit.train_rows - len(fit.terms)
+    freedom = fit.train_rows - 1, fit.train_rows - fit.n_estimated
     aic = None if strategy in ("weight_down", "weight_up") else fit.aic
     return fit.train_rows, fit.converged, fit.passes, fit.deviance, fit.null_deviance, *freedom, aic
 

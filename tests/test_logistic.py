@@ -1,4 +1,6 @@
+import dataclasses
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -6,9 +8,9 @@ from numpy.testing import assert_allclose
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
-from rarelens import ConvergenceError, Layout, PassLimitError
+from rarelens import ConvergenceError, Layout, PassLimitError, frames
 from rarelens.frames import local_frame
-from rarelens.operators import likelihood
+from rarelens.operators import far_rows, likelihood
 from rarelens.operators.logistic import (
     class_mix,
     coefficient_table,
@@ -87,6 +89,72 @@ def test_an_extreme_outlier_on_the_wrong_side_pins_its_slope(spark, sample, size
     assert own_probability * size == pytest.approx(others, rel=1e-5)
 
 
+def exact_logit(row, coefficients):
+    return sum(Fraction(x) * Fraction(b) for x, b in zip([1, *row], coefficients))
+
+
+def fit_both_ways(spark, x, y):
+    """The plain and a weighted fit, by the weight of the negatives."""
+    df, layout = table(spark, x, y)
+    return fit_models(df.coalesce(2), layout, {weight: class_mix(weight) for weight in (1, 0.2)})
+
+
+@pytest.mark.parametrize("label", [0, 1])
+@pytest.mark.parametrize(
+    "size, n_extreme", [(999_999, 30), (999_999_999, 2), (1e12, 30), (3.4e38, 30), (1.7e308, 2)]
+)
+def test_a_row_extreme_in_many_features_costs_few_passes(spark, size, n_extreme, label):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(1500, 30))
+    y = (rng.random(1500) < plain.probabilities(x, [-2, *[0.2] * 30])).astype(int)
+    row, sign = np.where(np.arange(30) < n_extreme, size, x[0]), 2 * label - 1
+    for weight, fit in fit_both_ways(spark, np.vstack([x, row]), np.append(y, label)).items():
+        assert fit.converged and fit.passes <= 10 and fit.train_rows == 1501
+        residuals = np.where(y, 1, weight) * (y - plain.probabilities(x, fit.coefficients))
+        others = residuals @ np.column_stack([np.ones(1500), x])
+        # The gradient vanishes: the others pull only against this row, and as hard as it does.
+        direction = sign * np.append(1, row) / size
+        force = -others @ direction / (direction @ direction)
+        assert_allclose(others + force * direction, 0, atol=1e-6)
+        margin = sign * exact_logit(row, fit.coefficients)
+        assert margin > 0 and (force > 1) == (label == 0)
+        if size <= 1e12:
+            own_force = (1 if label else weight) * size / (1 + math.exp(min(margin, 700)))
+            assert own_force == pytest.approx(force, rel=1e-3, abs=1e-6)
+
+
+@pytest.mark.parametrize("fetched_rows", [0, 4096])
+def test_sentinels_in_many_rows_of_both_classes(spark, sample, monkeypatch, fetched_rows):
+    monkeypatch.setattr(far_rows, "FETCHED_ROWS", fetched_rows)
+    x, y = sample
+    x[::3, :2] = 1e9
+    fit = fit_logistic(*table(spark, x, y))
+    # The same model in features of which only one holds the sentinel.
+    a, b, c, d = plain.irls(np.column_stack([x[:, 0], x[:, 1] - x[:, 0], x[:, 2]]), y)[0]
+    assert fit.converged and fit.passes <= 10
+    assert_allclose(fit.coefficients, [a, b - c, c, d], rtol=1e-6)
+    assert sum(fit.coefficients[1:3]) == pytest.approx(b, rel=1e-4)
+
+
+def test_more_extreme_rows_than_features_pin_every_slope(spark, sample):
+    x, y = sample
+    corners = np.array([[1, 1, 1], [1, -1, -1], [-1, 1, -1], [-1, -1, 1]])
+    far = corners * np.array([1e20, 1e50, 1e130, 1e300])[:, None]
+    for weight, fit in fit_both_ways(spark, np.vstack([x, far]), np.append(y, [1] * 4)).items():
+        assert fit.converged and fit.passes <= 10
+        # The three larger rows are fitted perfectly at no cost; the smallest is left as it is.
+        odds = (y.sum() + 1) / (weight * (1 - y).sum())
+        assert_allclose(fit.coefficients, [math.log(odds), 0, 0, 0], atol=1e-12)
+
+
+def test_a_trace_counts_extreme_rows_too(spark, sample):
+    x, y = sample
+    x[:40, 0] = 1e9
+    steps = trace_irls(*table(spark, x, y), {"m": class_mix(0.2)})["m"]
+    expected = plain.irls(x, y, np.where(y, 1, 0.2), len(steps))[2]
+    assert_allclose([step.deviance for step in steps], expected[1:])
+
+
 def test_an_unfinished_fit_is_never_returned(spark, sample):
     with pytest.raises(PassLimitError, match="unfinished after 2 passes"):
         fit_models(*table(spark, *sample), {"m": class_mix()}, max_passes=2)
@@ -113,11 +181,46 @@ def test_a_redundant_feature_leaves_no_unique_optimum_but_the_best_fit(spark, sa
     x, y = sample
     wider = np.column_stack([x, x @ redundant + 0.1])
     fit = fit_logistic(*table(spark, wider, y))
-    assert not fit.converged
+    with pytest.raises(ConvergenceError, match="aliased: x3"):
+        fit.require_converged()
     expected = plain.logits(x, plain.irls(x, y)[0])
     assert_allclose(plain.logits(wider, fit.coefficients), expected, atol=1e-6)
 
 
+def dropping_aliased(spark, x, y):
+    df, layout = table(spark, x, y)
+    return df, dataclasses.replace(layout, drop_aliased=True)
+
+
+def test_aliased_terms_are_named_and_the_rest_estimated(spark):
+    x, y = np.repeat([0, 1], 10), [1] + [0] * 9 + [1] * 4 + [0] * 6
+    fit = fit_logistic(*dropping_aliased(spark, np.column_stack([x * 0 + 0.1, x, 1 - x, x * 0]), y))
+    assert fit.converged and fit.aliased == ("x0", "x2", "x3")
+    assert fit.aic == pytest.approx(19.961893 + 2 * 2)
+    found = coefficient_table(spark, {"m": fit})["aliased", "estimate", "std_error"].collect()
+    assert [found[i] for i in (1, 3, 4)] == [(True, None, None)] * 3
+    assert found[2] == pytest.approx((False, math.log(6), math.sqrt(1 + 1 / 9 + 1 / 4 + 1 / 6)))
+
+
+def test_nearly_dependent_features_are_told_from_dependent_ones(spark, sample, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_PARTIALS", 2)
+    x, y = sample
+    near = x[:, 0] + 2e-5 * x[:, 1]
+    wide = np.column_stack([x[:, 0] / 3600, near, x[:, 0], (near - x[:, 0]) * 1e9, x[:, 2] + 1e7])
+    fit = fit_logistic(*dropping_aliased(spark, wide, y))
+    assert fit.converged and fit.aliased == ("x2", "x3")
+    assert fit.deviance == pytest.approx(plain.irls(x, y)[2][-1])
+
+
+def test_a_feature_is_aliased_only_in_the_models_whose_rows_make_it_so(spark, sample):
+    x, y = sample
+    x[:300, 1], x[0, 2] = 5, 1e9
+    df, layout = dropping_aliased(spark, x, y)
+    mixes = {"half": class_mix(), "all": {**class_mix(), (1, 0): 1, (1, 1): 1}}
+    fits = fit_models(df.selectExpr("*", "int(x1 != 5) AS part"), layout, mixes, "part")
+    assert [(fit.converged, fit.aliased) for fit in fits.values()] == [(True, ("x1",)), (True, ())]
+
+
 def test_a_start_saves_passes_or_is_recovered_from(spark, sample):
     df, layout = table(spark, *sample)
     cold = fit_logistic(df, layout)
