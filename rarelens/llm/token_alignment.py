@@ -12,21 +12,19 @@ cumulative sum gives each token's end, a hash join on (document, end) finds the
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rarelens.llm import corpus
 from rarelens.llm.texts import offsets_of, slices
-from rarelens.llm.vocabularies import read_tokenizer
+from rarelens.llm.word_encoder import Vocabulary, WordEncoder
 from rarelens.shared import Shared
 
 # The commonest id pairs are broadcast, at most this many (17 MB). The others are joined by a
@@ -34,7 +32,6 @@ from rarelens.shared import Shared
 BROADCAST_PAIRS = 2**20
 
 _PARTIAL_COUNTS = 2**21
-_SLICE_BYTES = 2**18
 
 
 class Alignment(NamedTuple):
@@ -63,7 +60,7 @@ def align_tokenizers(docs: DataFrame, a: str | Path, b: str | Path) -> Alignment
     its bytes. Repeated rows count as separate documents, and all pairs that tie are best. Columns
     named like a result are replaced, and an empty table gives three empty ones.
     """
-    vocabularies = Shared(docs.sparkSession, [_Vocabulary(a), _Vocabulary(b)])
+    vocabularies = Shared(docs.sparkSession, [Vocabulary(a), Vocabulary(b)])
     encoded = _encode(docs, vocabularies).drop("text")
     tokens = corpus.store(encoded.withColumn("row_id", F.monotonically_increasing_id()))
     counts = corpus.store(_count_pairs(tokens, vocabularies))
@@ -75,65 +72,16 @@ def align_tokenizers(docs: DataFrame, a: str | Path, b: str | Path) -> Alignment
     )
 
 
-class _Vocabulary:
-    """A tokenizer's file, and the ``spelling`` in bytes of each of its ids."""
-
-    def __init__(self, path: str | Path) -> None:
-        self._model, self._is_json = read_tokenizer(path), Path(path).suffix == ".json"
-        spell = _byte_level_entries if self._is_json else _sentence_pieces
-        self.spelling = pa.array(spell(self._model), pa.large_binary())
-        self.sizes = pc.binary_length(self.spelling)
-
-    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
-        if not self._is_json:
-            pieces = sentencepiece.SentencePieceProcessor(model_proto=self._model)
-            return lambda texts: [pieces.encode(text) for text in texts]
-        tokenizer = Tokenizer.from_buffer(self._model)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
-        # Batches of one keep the library on the task's own core; this form skips character offsets.
-        return lambda texts: [
-            tokenizer.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
-            for text in texts
-        ]
-
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        spelled = pa.ListArray.from_arrays(ids.offsets, self.spelling.take(ids.values))
-        return pc.binary_join(spelled, pa.scalar(b"", pa.large_binary()))
-
-
-def _byte_level_entries(model: bytes) -> list[bytes]:
-    """Printable bytes stand for themselves; the others, in order, for the characters from 256."""
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != 32]
-    others = [byte for byte in range(256) if byte not in printable]
-    shifted = dict(enumerate(others, 256))
-    tokenizer = Tokenizer.from_buffer(model)
-    entries = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
-    return [entry.translate(shifted).encode("latin-1", "replace") for entry in entries]
-
-
-def _sentence_pieces(model: bytes) -> list[bytes]:
-    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return [
-        bytes.fromhex(piece[3:5]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
-        for i, piece in enumerate(map(pieces.id_to_piece, range(len(pieces))))
-    ]
-
-
 def _encode(docs: DataFrame, vocabularies: Shared) -> DataFrame:
-    id_lists = pa.list_(pa.int32())
-
     def encode(batches):
-        encoders = [vocabulary.encoder() for vocabulary in vocabularies.value]
-        for batch in slices(batches, _SLICE_BYTES):
+        encoder = WordEncoder(vocabularies.value)
+        for batch in slices(batches):
             texts = batch["text"].cast(pa.string())
             spaced = pc.binary_join_element_wise("", texts, " ").cast(pa.large_binary())
-            sides = [pa.array(encoder(texts.to_pylist()), id_lists) for encoder in encoders]
-            sound = pc.not_equal(texts, "")
+            sides, sound = encoder(spaced), pc.not_equal(texts, "")
             for vocabulary, ids in zip(vocabularies.value, sides):
                 sound = pc.and_(sound, pc.equal(vocabulary.decode(ids), spaced))
-            yield [pc.if_else(sound, ids, pa.scalar([], id_lists)) for ids in sides]
+            yield [pc.if_else(sound, ids, pa.scalar([], ids.type)) for ids in sides]
 
     schema = "a_ids array<int>, b_ids array<int>"
     return corpus.with_computed(docs, encode, schema, text=corpus.whole_text())
@@ -142,7 +90,7 @@ def _encode(docs: DataFrame, vocabularies: Shared) -> DataFrame:
 class _Tokens:
     """One tokenizer's tokens of a batch, end to end; ``ends`` packs document and byte offset."""
 
-    def __init__(self, id_lists: pa.ListArray, vocabulary: _Vocabulary) -> None:
+    def __init__(self, id_lists: pa.ListArray, vocabulary: Vocabulary) -> None:
         self.ids = pc.list_flatten(id_lists).to_numpy().astype(np.int64)
         self.document = pc.list_parent_indices(id_lists).to_numpy()
         running = np.append(0, pc.cumulative_sum(vocabulary.sizes.take(self.ids)))
@@ -161,7 +109,7 @@ class _Tokens:
 class _AlignedBatch:
     """``a_last`` and ``b_last`` index the tokens that close each group, in text order."""
 
-    def __init__(self, batch: pa.RecordBatch, vocabularies: list[_Vocabulary]) -> None:
+    def __init__(self, batch: pa.RecordBatch, vocabularies: list[Vocabulary]) -> None:
         self.a, self.b = map(_Tokens, (batch["a_ids"], batch["b_ids"]), vocabularies)
         shared = self.a.table("a").join(
             self.b.table("b"), "end", join_type="inner", use_threads=False

@@ -3,11 +3,12 @@ import itertools
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from rarelens.llm import queries, token_alignment
+from rarelens.llm import queries, token_alignment, word_encoder
 from rarelens.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import frame, unordered, write_documents
 
@@ -83,3 +84,15 @@ def test_a_table_without_any_token(spark, files):
     assert found.documents.select("n_links", "groups").collect() == [(0, "")] * 2
     assert found.support.select("n_best", "count_sum").collect() == [(0, 0)] * 2
     assert found.pairs.isEmpty()
+
+
+def test_encoding_word_by_word_changes_no_token(files, monkeypatch):
+    monkeypatch.setattr(word_encoder, "MEMO_BYTES", 20_000)
+    pieces = [*"  \n\x1c\x85\xa0\u1680\u2003\u3000aé漢1.▁", "'s", "the"]
+    texts = [" " + "".join(parts) for parts in itertools.product(pieces, repeat=4)][::3]
+    vocabularies = [word_encoder.Vocabulary(file) for file in files]
+    assert all(vocabulary.by_word for vocabulary in vocabularies)
+    encoder = word_encoder.WordEncoder(vocabularies)
+    found = [encoder(pa.array(texts[i : i + 500])) for i in range(0, len(texts), 500)]
+    for vocabulary, batches in zip(vocabularies, zip(*found)):
+        assert pa.concat_arrays(batches).to_pylist() == vocabulary.encoder()(texts)
