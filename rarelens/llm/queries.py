@@ -158,10 +158,9 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers cut each document alike, and how usual its links are in the corpus."""
     docs = read_corpus_table(spark, folder).select("doc_id", "text")
     aligned = align_tokenizers(docs, *map(tokenizer_file, ALIGNED_TOKENIZERS))
-    sizes = (F.size(f"{side}_ids").cast("long").alias(f"n_{side}") for side in "ab")
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     summary = aligned.documents.select(
-        "row_id", "doc_id", *sizes, "n_groups", "n_links", digest.alias("groups_sha256")
+        "row_id", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256")
     )
     return summary.join(aligned.support.hint("merge"), "row_id").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"

@@ -19,11 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.llm import corpus
-from rarelens.llm.texts import offsets_of, slices
+from rarelens.llm.texts import SLICE_BYTES, Bytes, binary_array, offsets_of, slices
 from rarelens.llm.word_encoder import Vocabulary, WordEncoder
 from rarelens.shared import Shared
 
@@ -33,12 +33,15 @@ BROADCAST_PAIRS = 2**20
 
 _PARTIAL_COUNTS = 2**21
 
+# So many bytes of ids are aligned at once, which keeps the hash tables in the processor's cache.
+_CACHED_BYTES = 2**17
+
 
 class Alignment(NamedTuple):
     """The three results of ``align_tokenizers``.
 
     ``documents`` has the input's columns but ``text``, a unique ``row_id``, ``a_ids``, ``b_ids``,
-    ``n_groups``, ``n_links``, and the ``groups`` spelled as ``a1,a2|b1;a3|b2,b3``.
+    ``n_a``, ``n_b``, ``n_groups``, ``n_links``, and ``groups`` spelled as ``a1,a2|b1;a3|b2,b3``.
 
     ``pairs`` has every linked ``a_id`` and ``b_id``, the ``n_documents`` that link them, and
     whether that ``is_best``: no pair of this ``a_id`` has more.
@@ -60,45 +63,61 @@ def align_tokenizers(docs: DataFrame, a: str | Path, b: str | Path) -> Alignment
     its bytes. Repeated rows count as separate documents, and all pairs that tie are best. Columns
     named like a result are replaced, and an empty table gives three empty ones.
     """
-    vocabularies = Shared(docs.sparkSession, [Vocabulary(a), Vocabulary(b)])
-    encoded = _encode(docs, vocabularies).drop("text")
+    vocabularies = [Vocabulary(a), Vocabulary(b)]
+    encoded = _encode(docs, Shared(docs.sparkSession, WordEncoder(vocabularies))).drop("text")
     tokens = corpus.store(encoded.withColumn("row_id", F.monotonically_increasing_id()))
-    counts = corpus.store(_count_pairs(tokens, vocabularies))
+    sizes = [vocabulary.sizes for vocabulary in vocabularies]
+    counts = corpus.store(_count_pairs(tokens, sizes))
     ids = "int(shiftright(pair, 32)) AS a_id", f"int(pair & {2**32 - 1}) AS b_id"
     return Alignment(
-        _with_groups(tokens, vocabularies),
+        _with_groups(tokens, sizes),
         counts.selectExpr(*ids, "n_documents", "is_best"),
-        _support(tokens, counts, vocabularies),
+        _support(tokens, counts, sizes),
     )
 
 
-def _encode(docs: DataFrame, vocabularies: Shared) -> DataFrame:
+def _encode(docs: DataFrame, encoder: Shared[WordEncoder]) -> DataFrame:
+    """Add both id lists, packed into bytes: the JVM then stores them without visiting each id."""
+
     def encode(batches):
-        encoder = WordEncoder(vocabularies.value)
-        for batch in slices(batches):
+        vocabularies = encoder.value.vocabularies
+        for batch in slices(batches, 2 * SLICE_BYTES):
             texts = batch["text"].cast(pa.string())
             spaced = pc.binary_join_element_wise("", texts, " ").cast(pa.large_binary())
-            sides, sound = encoder(spaced), pc.not_equal(texts, "")
-            for vocabulary, ids in zip(vocabularies.value, sides):
+            sides, sound = encoder.value(spaced), pc.not_equal(texts, "")
+            for vocabulary, ids in zip(vocabularies, sides):
                 sound = pc.and_(sound, pc.equal(vocabulary.decode(ids), spaced))
-            yield [pc.if_else(sound, ids, pa.scalar([], ids.type)) for ids in sides]
+            packed = (_pack(ids, vocabulary.sizes) for vocabulary, ids in zip(vocabularies, sides))
+            yield [pc.if_else(sound, ids, pa.scalar(b"", ids.type)) for ids in packed]
 
-    schema = "a_ids array<int>, b_ids array<int>"
+    schema = "a_ids binary, b_ids binary"
     return corpus.with_computed(docs, encode, schema, text=corpus.whole_text())
 
 
+def _pack(ids: pa.ListArray, sizes: pa.Array) -> pa.Array:
+    narrow = ids.values.to_numpy().astype(np.min_scalar_type(len(sizes)))
+    return binary_array(narrow.view(np.uint8), ids.offsets.to_numpy() * np.int64(narrow.itemsize))
+
+
+def _unpack(packed: pa.Array, sizes: pa.Array) -> pa.ListArray:
+    raw, narrow = Bytes(packed), np.min_scalar_type(len(sizes))
+    ids = raw.data.view(narrow).astype(np.int32)
+    return pa.ListArray.from_arrays(raw.offsets // narrow.itemsize, ids)
+
+
 class _Tokens:
     """One tokenizer's tokens of a batch, end to end; ``ends`` packs document and byte offset."""
 
-    def __init__(self, id_lists: pa.ListArray, vocabulary: Vocabulary) -> None:
+    def __init__(self, packed: pa.Array, sizes: pa.Array) -> None:
+        id_lists = _unpack(packed, sizes)
         self.ids = pc.list_flatten(id_lists).to_numpy().astype(np.int64)
         self.document = pc.list_parent_indices(id_lists).to_numpy()
-        running = np.append(0, pc.cumulative_sum(vocabulary.sizes.take(self.ids)))
-        before = running[offsets_of(pc.list_value_length(id_lists).to_numpy())]
+        running = np.append(0, pc.cumulative_sum(sizes.take(self.ids)))
+        before = running[id_lists.offsets.to_numpy()]
         self.ends = self.document << 32 | running[1:] - before[self.document]
 
     def table(self, name: str) -> pa.Table:
-        return pa.table({"end": self.ends, name: np.arange(len(self.ends))})
+        return pa.table({"end": self.ends, name: np.arange(len(self.ends), dtype=np.int32)})
 
     def spell(self, last: np.ndarray) -> pa.Array:
         """The ids of each group, given its last token, joined by commas."""
@@ -106,46 +125,47 @@ class _Tokens:
         return pc.binary_join(pa.LargeListArray.from_arrays(np.append(0, last + 1), digits), ",")
 
 
-class _AlignedBatch:
-    """``a_last`` and ``b_last`` index the tokens that close each group, in text order."""
+def _both_sides(
+    batches: Iterator[pa.RecordBatch], sizes: list[pa.Array]
+) -> Iterator[tuple[pa.RecordBatch, _Tokens, _Tokens]]:
+    for batch in slices(batches, _CACHED_BYTES, "a_ids"):
+        yield batch, *map(_Tokens, (batch["a_ids"], batch["b_ids"]), sizes)
 
-    def __init__(self, batch: pa.RecordBatch, vocabularies: list[Vocabulary]) -> None:
-        self.a, self.b = map(_Tokens, (batch["a_ids"], batch["b_ids"]), vocabularies)
-        shared = self.a.table("a").join(
-            self.b.table("b"), "end", join_type="inner", use_threads=False
-        )
-        # Both indices rise along the text, so sorting them apart keeps them paired.
-        self.a_last, self.b_last = (np.sort(shared[side].to_numpy()) for side in "ab")
 
-    def links(self) -> pa.Table:
-        """Every link's ``document`` and packed id ``pair``.
+def _links(a: _Tokens, b: _Tokens) -> pa.Table:
+    """Every link's ``document`` and packed id ``pair``.
 
-        A link ends where the first of its tokens does, so each distinct end gives exactly one.
-        """
-        a, b = self.a, self.b
-        inner = np.delete(np.arange(len(b.ids)), self.b_last)
-        ours = np.append(np.arange(len(a.ids)), a.ends.searchsorted(b.ends[inner]))
-        theirs = np.append(b.ends.searchsorted(a.ends), inner)
-        return pa.table({"document": a.document[ours], "pair": a.ids[ours] << 32 | b.ids[theirs]})
+    A link ends where the first of its tokens does, so each distinct end gives exactly one.
+    """
+    reached = b.ends.searchsorted(a.ends)
+    inner = np.delete(np.arange(len(b.ids)), reached[b.ends[reached] == a.ends])
+    ours = np.append(np.arange(len(a.ids)), a.ends.searchsorted(b.ends[inner]))
+    theirs = np.append(reached, inner)
+    return pa.table({"document": a.document[ours], "pair": a.ids[ours] << 32 | b.ids[theirs]})
 
 
-def _with_groups(tokens: DataFrame, vocabularies: Shared) -> DataFrame:
+def _with_groups(tokens: DataFrame, sizes: list[pa.Array]) -> DataFrame:
     def group(batches):
-        for batch in batches:
-            aligned = _AlignedBatch(batch, vocabularies.value)
-            a, b = aligned.a, aligned.b
-            owners = a.document, b.document, a.document[aligned.a_last]
+        for batch, a, b in _both_sides(batches, sizes):
+            shared = a.table("a").join(b.table("b"), "end", join_type="inner", use_threads=False)
+            # Both indices rise along the text, so sorting them apart keeps them paired.
+            a_last, b_last = (np.sort(shared[side].to_numpy(), kind="stable") for side in "ab")
+            owners = a.document, b.document, a.document[a_last]
             n_a, n_b, n_groups = (np.bincount(owner, minlength=len(batch)) for owner in owners)
-            sides = a.spell(aligned.a_last), b.spell(aligned.b_last)
-            groups = pc.binary_join_element_wise(*sides, "|")
+            groups = pc.binary_join_element_wise(a.spell(a_last), b.spell(b_last), "|")
             by_document = pa.LargeListArray.from_arrays(offsets_of(n_groups), groups)
-            yield [n_groups, n_a + n_b - n_groups, pc.binary_join(by_document, ";")]
+            yield [n_a, n_b, n_groups, n_a + n_b - n_groups, pc.binary_join(by_document, ";")]
+
+    def unpacked(name: str, own_sizes: pa.Array) -> Column:
+        return F.arrow_udf(lambda packed: _unpack(packed, own_sizes), "array<int>")(name)
 
-    schema = "n_groups long, n_links long, groups string"
-    return corpus.with_computed(tokens, group, schema, a_ids=F.col("a_ids"), b_ids=F.col("b_ids"))
+    ids = {name: F.col(name) for name in ("a_ids", "b_ids")}
+    schema = "n_a long, n_b long, n_groups long, n_links long, groups string"
+    grouped = corpus.with_computed(tokens, group, schema, **ids)
+    return grouped.withColumns(dict(zip(ids, map(unpacked, ids, sizes))))
 
 
-def _count_pairs(tokens: DataFrame, vocabularies: Shared) -> DataFrame:
+def _count_pairs(tokens: DataFrame, sizes: list[pa.Array]) -> DataFrame:
     def merged(partials: list[pa.Table]) -> Iterator[list]:
         if partials:
             by_pair = pa.concat_tables(partials).group_by("pair", use_threads=False)
@@ -154,9 +174,8 @@ def _count_pairs(tokens: DataFrame, vocabularies: Shared) -> DataFrame:
 
     def count(batches):
         partials = []
-        for batch in batches:
-            links = _AlignedBatch(batch, vocabularies.value).links()
-            held = links.group_by(["document", "pair"], use_threads=False).aggregate([])
+        for _, a, b in _both_sides(batches, sizes):
+            held = _links(a, b).group_by(["document", "pair"], use_threads=False).aggregate([])
             partials.append(held.group_by("pair", use_threads=False).aggregate([([], "count_all")]))
             if sum(map(len, partials)) > _PARTIAL_COUNTS:
                 yield from merged(partials)
@@ -170,12 +189,12 @@ def _count_pairs(tokens: DataFrame, vocabularies: Shared) -> DataFrame:
     return counts.withColumn("is_best", F.col("n_documents") == highest)
 
 
-def _support(tokens: DataFrame, counts: DataFrame, vocabularies: Shared) -> DataFrame:
+def _support(tokens: DataFrame, counts: DataFrame, sizes: list[pa.Array]) -> DataFrame:
     """Look the common pairs up in the tasks, and shuffle only the links of the rare ones."""
     band = F.floor(4 * F.log2("n_documents"))
     bands = sorted(counts.groupBy(band).count().collect(), reverse=True)
-    sizes = itertools.accumulate(size for _, size in bands)
-    rare_up_to = next((row[0] for row, size in zip(bands, sizes) if size > BROADCAST_PAIRS), -1)
+    so_far = itertools.accumulate(size for _, size in bands)
+    rare_up_to = next((row[0] for row, size in zip(bands, so_far) if size > BROADCAST_PAIRS), -1)
     common = counts.where(band > rare_up_to).toArrow().combine_chunks()
     shared = tokens.sparkSession.sparkContext.broadcast(common)
 
@@ -184,9 +203,8 @@ def _support(tokens: DataFrame, counts: DataFrame, vocabularies: Shared) -> Data
         # The last slot stands for every pair that is not among the common ones.
         pairs = np.append(known["pair"].to_numpy(), np.iinfo(np.int64).max)
         values = [np.append(known[name].to_numpy(), 0) for name in ("is_best", "n_documents")]
-        for batch in batches:
-            links = _AlignedBatch(batch, vocabularies.value).links()
-            document, pair = (column.to_numpy() for column in links.columns)
+        for batch, a, b in _both_sides(batches, sizes):
+            document, pair = (column.to_numpy() for column in _links(a, b).columns)
             coded = pc.dictionary_encode(pair)
             slot = pairs.searchsorted(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
             rare = np.flatnonzero(pairs[slot] != pair)

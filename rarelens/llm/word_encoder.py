@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from rarelens.llm.texts import Bytes, binary_array
 from rarelens.llm.vocabularies import read_tokenizer
 
-# A task forgets its words once they and their ids take this much.
+# An encoder forgets its words once they and their ids take this much.
 MEMO_BYTES = 32 * 2**20
 
 _IDS = pa.list_(pa.int32())
@@ -59,15 +59,16 @@ class Vocabulary:
 
 
 class WordEncoder:
-    """One task's encoders, with the words that they have met and those words' ids."""
+    """Encoders that remember the words they have met. Broadcast, one serves a worker's tasks."""
 
     def __init__(self, vocabularies: Sequence[Vocabulary]) -> None:
-        self._encoders = [vocabulary.encoder() for vocabulary in vocabularies]
+        self.vocabularies, self._encoders = vocabularies, None
         self._by_word = all(vocabulary.by_word for vocabulary in vocabularies)
         self._forget()
 
     def __call__(self, texts: pa.Array) -> list[pa.ListArray]:
         """For each vocabulary, the ids of texts that open with a space."""
+        self._encoders = self._encoders or [each.encoder() for each in self.vocabularies]
         if self._words.nbytes + sum(ids.nbytes for ids in self._ids) > MEMO_BYTES:
             self._forget()
         raw = Bytes(texts)
@@ -92,7 +93,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
-        self._ids = [pa.array([], _IDS) for _ in self._encoders]
+        self._ids = [pa.array([], _IDS) for _ in self.vocabularies]
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
