@@ -19,6 +19,10 @@ from rarelens.sources.scratch import materialise, materialise_and_measure
 # Runs inside a task: takes its Arrow batches and yields lists of output columns.
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[list]]
 
+# A sieve has at most this many 64-bit words, which bounds its broadcast.
+SIEVE_WORDS = 2**20
+
+_SHARDS_PER_TASK = 6
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,7 +50,7 @@ def unused_name(df: DataFrame, name: str) -> str:
 def shard_count(spark: SparkSession, n_items: int, per_shard: int) -> int:
     """Enough shards to keep each near ``per_shard`` items and to load partitions evenly."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(6 * partitions, math.ceil(n_items / per_shard))
+    return max(_SHARDS_PER_TASK * partitions, math.ceil(n_items / per_shard))
 
 
 @contextmanager
@@ -100,6 +104,26 @@ def keep_one_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return one_per_key(packed, "key").join(wanted, "key", "semi").select("row.*")
 
 
+def sieve(docs: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose hash ``key`` may be among ``keys``, and those whose is not.
+
+    The keys are broadcast as a bitmap of bounded size. Beyond tens of millions it fills up, and the
+    first table then holds more and more of the rows.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(SIEVE_WORDS))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+
+    place, bits = (unused_name(docs, name) for name in ("_word", "_bits"))
+    bitmap = keys.groupBy(word(keys[0]).alias(place)).agg(F.bit_or(bit(keys[0])).alias(bits))
+    marked = docs.join(F.broadcast(store(bitmap)), word(key) == F.col(place), "left")
+    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit(key)) != 0
+    return marked.where(is_set).drop(place, bits), marked.where(~is_set).drop(place, bits)
+
+
 def as_batch(columns: list, schema: pa.Schema) -> pa.RecordBatch:
     """Arrow arrays, NumPy arrays or Python lists as one batch of the given types."""
     arrays = [
@@ -131,6 +155,13 @@ def map_groups(df: DataFrame, keys: list[str], kernel: Kernel, schema: str) -> D
     return df.groupBy(*keys).applyInArrow(_typed(kernel, _arrow_schema(df, schema)), schema)
 
 
+def map_shards(df: DataFrame, key: str, n_shards: int, kernel: Kernel, schema: str) -> DataFrame:
+    """``map_groups`` for numbered shards of equal size, of which each task gets equally many."""
+    tasks = math.ceil(n_shards / _SHARDS_PER_TASK)
+    dealt = df.withColumn("task", F.pmod(key, F.lit(tasks)).cast("int"))
+    return map_groups(dealt.repartitionById(tasks, "task"), [key, "task"], kernel, schema)
+
+
 def with_computed(docs: DataFrame, kernel: Kernel, schema: str, **inputs: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``kernel`` computes row for row from ``inputs``.
 

@@ -4,8 +4,9 @@ Texts are equal if they are identical once all ASCII white space is deleted. Of
 *winner* is the row with the most code points in its original text, then the smallest ``doc_id``.
 
 The history's distinct digests are sharded, and each shard is one row of the index: a perfect hash
-whose slots hold the full digest and a locator of its winner. A document whose digest fills a slot
-is compared byte for byte with that winner. The others are nonmembers and are grouped on their own.
+whose slots hold the full digest and a locator of its winner. A document whose digest fills a slot,
+and whose bytes equal that winner's, is a *member*: the slot is its group and the locator names the
+row that stays. Only the nonmembers are grouped by digest, on their own.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarelens.frames import one_per_key
 from rarelens.llm import corpus
 from rarelens.llm.perfect_hash import PerfectHash, as_lanes, build_perfect_hash
 
@@ -27,12 +27,16 @@ SHARD_SLOTS = 32_000
 PROBES = 250_000
 
 _WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
-_HIT = "digest binary, n_probes long, winner_id long, winner_size int"
+_HIT = "digest binary, n_probes long, slot long, winner_id long, winner_size int, winner_key long"
 _SHARD = (
     "shard long, level_sizes array<int>, bits binary, digests binary,"
-    " winner_ids array<long>, winner_sizes array<int>"
+    " winner_ids array<long>, winner_sizes array<int>, winner_keys array<long>"
 )
 
+# What tells a row from the others of its group, and what a slot holds of its winner.
+_OWN = ("doc_id", "size", "text_key")
+_LOCATOR = ("winner_id", "winner_size", "winner_key")
+
 
 @dataclass(frozen=True)
 class DigestIndex:
@@ -45,9 +49,13 @@ class DigestIndex:
 
 def build_index(history: DataFrame) -> DigestIndex:
     """Index the distinct texts of ``history``, which may be empty."""
-    n_shards = corpus.shard_count(history.sparkSession, history.count(), SHARD_SLOTS)
-    best = _described(history).groupBy("digest").agg(F.min(_precedence()).alias("best"))
-    winners = best.select(_shard(n_shards), "digest", "best.doc_id", "best.size")
+    return _index(history, _described(history), history.count())
+
+
+def _index(history: DataFrame, described: DataFrame, n_rows: int) -> DigestIndex:
+    n_shards = corpus.shard_count(history.sparkSession, n_rows, SHARD_SLOTS)
+    best = described.groupBy("digest").agg(F.min(_precedence(*_OWN)).alias("best"))
+    winners = best.select(_shard(n_shards), "digest", *(f"best.{name}" for name in _OWN))
 
     def fill_slots(batches):
         rows = pa.concat_batches(batches)
@@ -55,8 +63,7 @@ def build_index(history: DataFrame) -> DigestIndex:
         table = build_perfect_hash(digests)
         by_slot = np.argsort(table.slots(digests))
         locators = [
-            pa.ListArray.from_arrays([0, len(rows)], rows[name].take(by_slot))
-            for name in ("doc_id", "size")
+            pa.ListArray.from_arrays([0, len(rows)], rows[name].take(by_slot)) for name in _OWN
         ]
         slots = [[table.level_sizes], [table.bits], [digests[by_slot].tobytes()], *locators]
         yield [rows["shard"][:1], *slots]
@@ -70,59 +77,93 @@ def find_copies(docs: DataFrame, index: DigestIndex, includes_history: bool = Fa
 
     Also ``in_history``, and ``text_key``, a hash of the original text. ``group_size`` counts the
     equal texts in ``docs``. If ``docs`` are new arrivals, those that the history has are dropped
-    in favour of its winner. If ``docs`` also ``includes_history``, the best row of all stays.
+    in favour of its winner. If ``docs`` also ``includes_history``, a better arrival displaces it.
 
     A null text equals an empty or blank one. A null id loses to every other id. Of fully repeated
     rows at most one is ``kept``. Groups are only ever aggregated, so one may hold most of the rows.
     """
-    described = _described(docs)
-    hits = corpus.store(_look_up(described, index, docs.count()))
-    # Texts are kept only for the byte check, which a winner that meets just itself can do without.
-    to_check = F.when(F.col("n_probes") > int(includes_history), F.col("content"))
-    located = corpus.store(
-        described.join(hits, "digest", "left").withColumns(
-            {"content": to_check, "row": F.monotonically_increasing_id()}
-        )
-    )
-    suspects, others = located.where("content IS NOT NULL"), located.where("content IS NULL")
-    candidates = suspects if includes_history else _described(index.history).join(hits, "digest")
-    compared = suspects.join(_winning_texts(candidates), "digest", "left")
-    columns = ["doc_id", "size", "text_key", "digest", "winner_id", "row"]
-    members = compared.selectExpr(*columns, "content <=> original AS in_history")
-    rows = corpus.store(members).union(others.selectExpr(*columns, "n_probes IS NOT NULL"))
-
-    group = ["digest", "in_history"]
-    groups = rows.groupBy(*group).agg(
-        F.count("*").alias("group_size"), F.min(_precedence("text_key", "row")).alias("best")
-    )
-    repeated = corpus.store(groups.where("group_size > 1"))
-    single = F.col("best").isNull()
-    yields = F.lit(False) if includes_history else F.col("in_history")
-    keep_id = F.when(yields, F.col("winner_id")).when(single, F.col("doc_id"))
-    return rows.join(repeated, group, "left").select(
+    return _judge(docs, *_numbered(docs), index, includes_history)
+
+
+def find_copies_within(docs: DataFrame) -> DataFrame:
+    """``find_copies`` for a corpus without an earlier run: its older half serves as the history."""
+    described, n_rows = _numbered(docs)
+    median = described.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    is_older = F.col("doc_id") <= F.lit(median)
+    index = _index(docs.where(is_older), described.where(is_older), n_rows // 2)
+    return _judge(docs, described, n_rows, index, includes_history=True)
+
+
+def drop_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``copies``, a result of ``find_copies`` for them, keeps.
+
+    Rows that cannot be mistaken for a dropped one pass without a shuffle.
+    """
+    verdicts = corpus.store(copies.select("doc_id", "text_key", "kept"))
+    doubtful, sure = corpus.sieve(docs, _text_key(), verdicts.where("NOT kept").select("text_key"))
+    winners = verdicts.where("kept").select(F.struct("doc_id", "text_key").alias("key"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"))
+    return sure.union(corpus.keep_one_each(doubtful, key, winners))
+
+
+def _judge(
+    docs: DataFrame, described: DataFrame, n_rows: int, index: DigestIndex, includes_history: bool
+) -> DataFrame:
+    hits = corpus.store(_look_up(described, index, n_rows))
+    # A winner that meets just itself can do without the byte check.
+    contested = hits.where(F.col("n_probes") > int(includes_history))
+    impostors, n_impostors = _impostors(docs, described, contested, index.history)
+    rows = described.join(hits, "digest", "left")
+    if n_impostors:
+        rows = rows.join(impostors.withColumn("differs", F.lit(True)), impostors.columns, "left")
+        rows = rows.withColumn("slot", F.when(F.isnull("differs"), F.col("slot")))
+    rows = corpus.store(rows)
+
+    own, located, best = _precedence(*_OWN), _precedence(*_LOCATOR), F.col("best")
+    may_stay = (own <= located) & includes_history
+    members = _with_best(rows.where("slot IS NOT NULL"), "slot", may_stay)
+    displaced = F.when(best["precedence"] < located, best["precedence"]["doc_id"])
+    members = members.withColumn("keep_id", displaced.otherwise(F.col("winner_id")))
+    others = _with_best(rows.where("slot IS NULL"), "digest", F.lit(True))
+    return members.unionByName(others.withColumn("keep_id", best["precedence"]["doc_id"])).select(
         "doc_id",
-        keep_id.otherwise(F.col("best.doc_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (~yields & (single | (F.col("row") == F.col("best.row")))).alias("kept"),
+        "keep_id",
+        "group_size",
+        best["row"].eqNullSafe(F.col("row")).alias("kept"),
         "digest",
-        "in_history",
+        F.isnotnull("slot").alias("in_history"),
         "text_key",
     )
 
 
-def find_copies_within(docs: DataFrame) -> DataFrame:
-    """``find_copies`` for a corpus without an earlier run: its older half serves as the history."""
-    median = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
-    history = docs.where(F.col("doc_id") <= F.lit(median))
-    return find_copies(docs, build_index(history), includes_history=True)
+def _with_best(rows: DataFrame, group: str, may_stay: Column) -> DataFrame:
+    """Add ``group_size``, and the precedence and number of the ``best`` row that may stay."""
+    candidate = F.when(may_stay, F.struct(_precedence(*_OWN).alias("precedence"), "row"))
+    size = F.count("*").alias("group_size")
+    groups = rows.groupBy(group).agg(size, F.min(candidate).alias("best"))
+    joined = rows.join(corpus.store(groups.where("group_size > 1")), group, "left")
+    return joined.withColumn("best", F.coalesce("best", candidate)).fillna(1, "group_size")
 
 
-def drop_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``copies``, a result of ``find_copies`` for them, keeps."""
-    doc_id, text_key = F.col("doc_id").cast("long"), F.xxhash64(corpus.whole_text())
-    winners = copies.where("kept").select(F.struct("doc_id", "text_key").alias("key"))
-    key = F.struct(doc_id.alias("doc_id"), text_key.alias("text_key"))
-    return corpus.keep_one_each(docs, key, winners)
+def _impostors(
+    docs: DataFrame, described: DataFrame, hits: DataFrame, history: DataFrame
+) -> tuple[DataFrame, int]:
+    """The texts that share a slot's digest but not its winner's bytes, and how many they are."""
+
+    def contents(table: DataFrame, text_keys: DataFrame) -> DataFrame:
+        wanted, _ = corpus.sieve(table, _text_key(), text_keys)
+        return _described(wanted).select("digest", "text_key", "content")
+
+    suspects = contents(docs, described.join(hits, "digest", "semi").select("text_key"))
+    winners = contents(history, hits.select("winner_key")).toDF("digest", "winner_key", "original")
+    originals = hits.join(winners.distinct(), ["digest", "winner_key"], "left")
+    compared = suspects.join(corpus.store(originals), "digest")
+    differing = compared.where("NOT content <=> original").select("digest", "text_key")
+    return corpus.store_and_sum(differing.distinct(), F.lit(1))
+
+
+def _text_key() -> Column:
+    return F.xxhash64(corpus.whole_text())
 
 
 def _described(docs: DataFrame) -> DataFrame:
@@ -132,15 +173,21 @@ def _described(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.length(text).alias("size"),
-        F.xxhash64(text).alias("text_key"),
+        _text_key().alias("text_key"),
         content.alias("content"),
     ).withColumn("digest", corpus.sha256(F.col("content")))
 
 
-def _precedence(*tie_breakers: str) -> Column:
+def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
+    described = _described(docs).drop("content").withColumn("row", F.monotonically_increasing_id())
+    return corpus.store_and_sum(described, F.lit(1))
+
+
+def _precedence(doc_id: str, size: str, text_key: str) -> Column:
     """Sorts the winner first."""
-    longest, nameless = (-F.col("size")).alias("shortness"), F.isnull("doc_id").alias("nameless")
-    return F.struct(longest, nameless, "doc_id", "size", *tie_breakers)
+    longest, nameless = (-F.col(size)).alias("shortness"), F.isnull(doc_id).alias("nameless")
+    fields = (F.col(name).alias(field) for name, field in zip((doc_id, size, text_key), _OWN))
+    return F.struct(longest, nameless, *fields)
 
 
 def _shard(n_shards: int) -> Column:
@@ -148,7 +195,7 @@ def _shard(n_shards: int) -> Column:
 
 
 def _look_up(described: DataFrame, index: DigestIndex, n_docs: int) -> DataFrame:
-    """The distinct digests that fill a slot, with their number of rows and the slot's locator."""
+    """The distinct digests that fill a slot, with their row count, the slot and its locator."""
     replicas = max(1, math.ceil(n_docs / (index.n_shards * PROBES)))
     distinct = described.groupBy("digest").agg(F.count("*").alias("n_probes"))
     replica = F.pmod(F.hash("digest"), F.lit(replicas)).alias("replica")
@@ -164,16 +211,12 @@ def _look_up(described: DataFrame, index: DigestIndex, n_docs: int) -> DataFrame
             stored = as_lanes(shard["digests"].combine_chunks())
             found = np.flatnonzero((slots >= 0) & (stored[slots] == digests).all(axis=1))
         hits = asked.select(["digest", "n_probes"]).take(found)
-        for name in ("winner_id", "winner_size"):
+        numbers = asked["shard"].to_numpy()[found] << 32 | slots[found]
+        hits = hits.append_column("slot", pa.array(numbers))
+        for name in _LOCATOR:
             locators = shard[f"{name}s"].combine_chunks().flatten()
             hits = hits.append_column(name, locators.take(slots[found]))
         return hits
 
     paired = probes.groupBy("shard", "replica").cogroup(shards.groupBy("shard", "replica"))
     return paired.applyInArrow(probe, _HIT)
-
-
-def _winning_texts(candidates: DataFrame) -> DataFrame:
-    """Per ``digest``, the ``original``: the content of the row that its slot's locator names."""
-    winners = candidates.where("doc_id <=> winner_id AND size = winner_size")
-    return corpus.store(one_per_key(winners.selectExpr("digest", "content AS original"), "digest"))

@@ -1,11 +1,12 @@
 import hashlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rarelens.llm import corpus, exact_dedup
+from rarelens.llm import corpus, exact_dedup, queries
 from rarelens.llm.perfect_hash import as_lanes, build_perfect_hash
 from tests.llm.corpora import frame, unordered
 
@@ -47,10 +48,36 @@ def test_the_byte_check_catches_a_colliding_digest(spark, monkeypatch):
     ]
 
 
-def test_exactly_the_best_row_of_each_group_stays(odd_docs, odd_rows):
-    best = {}
-    for row in sorted(odd_rows, key=lambda r: (-len(r[1] or ""), r[0] is None, r[0] or 0)):
-        best.setdefault((row[1] or "").translate(dict.fromkeys(b" \t\n\v\f\r")), row[:2])
+def plain_groups(rows):
+    """The rows of each normalised text, best first."""
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda r: (-len(r[1] or ""), r[0] is None, r[0] or 0)):
+        groups[(row[1] or "").translate(dict.fromkeys(b" \t\n\v\f\r"))].append(row[:2])
+    return groups
+
+
+@pytest.mark.parametrize("sieve_words", [1, 2**20])
+def test_exactly_the_best_row_of_each_group_stays(odd_docs, odd_rows, monkeypatch, sieve_words):
+    monkeypatch.setattr(corpus, "SIEVE_WORDS", sieve_words)
     kept = exact_dedup.drop_copies(odd_docs, exact_dedup.find_copies_within(odd_docs))
     assert kept.columns == odd_docs.columns
-    assert unordered(kept.select("doc_id", "text").collect()) == unordered(best.values())
+    best = (group[0] for group in plain_groups(odd_rows).values())
+    assert unordered(kept.select("doc_id", "text").collect()) == unordered(best)
+
+
+def test_the_report_equals_brute_force(spark, odd_folder, odd_rows):
+    expected = [
+        (doc_id, group[0][0], len(group), place == 0, hashlib.sha256(text.encode()).hexdigest())
+        for text, group in plain_groups(odd_rows).items()
+        for place, (doc_id, _) in enumerate(group)
+    ]
+    assert unordered(queries.exact_copies(spark, odd_folder).collect()) == unordered(expected)
+
+
+def test_members_take_their_winner_from_the_locator_unless_one_is_better(spark, monkeypatch):
+    look_up = exact_dedup._look_up
+    corrupted = {"winner_id": F.lit(-7).cast("long")}
+    monkeypatch.setattr(exact_dedup, "_look_up", lambda *a: look_up(*a).withColumns(corrupted))
+    docs = frame(spark, enumerate(["a b", "cd", "e", "f", "ab", "c d", "x", "x"]))
+    found = exact_dedup.find_copies_within(docs).orderBy("doc_id").collect()
+    assert [row.keep_id for row in found] == [-7, 5, -7, -7, -7, 5, 6, 6]
