@@ -23,40 +23,45 @@ from rarelens.llm.texts import Bytes, offsets_of, slices
 UNDETERMINED = "und"
 
 NGRAM_LENGTHS = (1, 2, 4)
+
+# N-grams are hashed to so many bits, or to fewer where the languages' counts would be too many.
 FEATURE_BITS = 17
-EM_STEPS = 10
+MODEL_COUNTS = 2**23
+
+# EM stops once it has proved that it is within this much log-likelihood of the optimum.
+EM_TOLERANCE = 0.01
 
 # The share of each language's distribution that is spread evenly over all n-grams.
 _SMOOTHING = 0.01
-_SLICE_BYTES = 2**18
+
+# The bytes of text that are judged at once, times the number of languages.
+_SLICE_CELLS = 2**20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """N-gram counts with one row per language: 1 MB each, whatever the size of the corpus."""
+    """N-gram counts with one row per language: at most 64 MB, whatever the size of the corpus."""
 
     languages: tuple[str, ...]
     counts: np.ndarray
 
 
-def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
+def fit_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` under its ``lang``.
 
-    Rows whose ``lang`` is null or ``und``, or whose text has no letter, teach nothing. More than
-    ``max_languages`` labels are refused, which bounds the model that is collected and broadcast.
+    Rows whose ``lang`` is null or ``und``, or whose text has no letter, teach nothing. Any number
+    of labels is learned; beyond 64, their n-grams share fewer hash values.
     """
     labelled = docs.where(F.col("lang") != UNDETERMINED)
-    labels = labelled.select("lang").distinct().orderBy("lang").limit(max_languages + 1).collect()
-    if len(labels) > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} language labels")
-    names = [row.lang for row in labels]
+    names = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+    bits = min(FEATURE_BITS, max(1, (MODEL_COUNTS // max(1, len(names))).bit_length() - 1))
 
     def count(batches):
-        totals = defaultdict(lambda: np.zeros(2**FEATURE_BITS, np.int64))
+        totals = defaultdict(lambda: np.zeros(2**bits, np.int64))
         for batch in slices(batches):
             for name in pc.unique(batch["lang"]).to_pylist():
-                grams, _, _ = _ngrams(batch["text"].filter(pc.equal(batch["lang"], name)))
-                totals[name] += np.bincount(grams.ravel(), minlength=2**FEATURE_BITS)
+                grams, _, _ = _ngrams(batch["text"].filter(pc.equal(batch["lang"], name)), bits)
+                totals[name] += np.bincount(grams.ravel(), minlength=2**bits)
         for name, total in totals.items():
             seen = np.flatnonzero(total)
             yield [np.full(len(seen), names.index(name)), seen, total[seen]]
@@ -64,7 +69,7 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
     texts = labelled.select("lang", corpus.whole_text().alias("text"))
     partial = corpus.map_batches(texts, count, "language int, gram int, n long")
     summed = partial.groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(names), 2**FEATURE_BITS), np.int64)
+    counts = np.zeros((len(names), 2**bits), np.int64)
     counts[summed["language"].to_numpy(), summed["gram"].to_numpy()] = summed["n"].to_numpy()
     learned = np.flatnonzero(counts.any(axis=1))
     return LanguageModel(tuple(names[i] for i in learned), counts[learned])
@@ -81,8 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     learned no language. Rows are independent, and nothing is shuffled.
     """
-    totals = model.counts.sum(axis=1, keepdims=True)
-    smoothed = (1 - _SMOOTHING) * model.counts / totals + _SMOOTHING / 2**FEATURE_BITS
+    totals, bits = model.counts.sum(axis=1, keepdims=True), model.counts.shape[1].bit_length() - 1
+    smoothed = (1 - _SMOOTHING) * model.counts / totals + _SMOOTHING / 2**bits
     # Every character is part of this many n-grams, which are far from independent evidence.
     tempered = np.log(smoothed) / sum(NGRAM_LENGTHS)
     table = docs.sparkSession.sparkContext.broadcast(tempered.astype(np.float32))
@@ -91,8 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
     def identify(batches):
         labels = pa.array(names)
-        for batch in slices(batches, _SLICE_BYTES):
-            grams, word_starts, n_words = _ngrams(batch["text"])
+        for batch in slices(batches, 1 + _SLICE_CELLS // len(names)):
+            grams, word_starts, n_words = _ngrams(batch["text"], bits)
             shares, score = np.zeros((len(batch), len(names))), np.zeros(len(batch))
             best = np.full(len(batch), len(names) - 1)
             if len(word_starts) and len(table.value):
@@ -122,7 +127,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return accepted.select(filled.alias("row")).select("row.*")
 
 
-def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed n-grams that end in or just after a run of letters, with case folded.
 
     Returns them with one row per length, the column at which each word starts, and each text's
@@ -145,7 +150,7 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rolling += letters[gap - length + 1 :][: len(here)] + np.uint32(length)
         rolling *= np.uint32(0x9E3779B1)
         if length in NGRAM_LENGTHS:
-            grams.append(rolling[counted] >> np.uint32(32 - FEATURE_BITS))
+            grams.append(rolling[counted] >> np.uint32(32 - bits))
     bounds = offsets_of(pc.utf8_length(texts).to_numpy() + gap)
     n_words = np.diff(np.searchsorted(np.flatnonzero(begins), bounds))
     return np.array(grams, np.intp), np.flatnonzero(begins[counted]), n_words
@@ -163,14 +168,15 @@ def _infer(
     best, cost = alone.max(axis=0), penalty * np.log1p(n_words)
 
     # The mixture of all languages ranks them, and shows how much any smaller set could gain.
-    everything, ceiling = _maximise(likelihood, n_words, np.ones(alone.shape, bool))
+    everything, ceiling = _maximise(likelihood, n_words, np.ones(alone.shape, bool), best + cost)
     rank = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0)
     for size in range(2, len(alone) + 1):
         hopeful = ceiling - (size - 1) * cost > best
         if not hopeful.any():
             break
         words = likelihood[:, np.repeat(hopeful, n_words)]
-        mixture, fit = _maximise(words, n_words[hopeful], rank[:, hopeful] < size)
+        bar = (best + (size - 1) * cost)[hopeful]
+        mixture, fit = _maximise(words, n_words[hopeful], rank[:, hopeful] < size, bar)
         fit -= (size - 1) * cost[hopeful]
         gains = fit > best[hopeful]
         improved = np.flatnonzero(hopeful)[gains]
@@ -182,15 +188,24 @@ def _infer(
 
 
 def _maximise(
-    likelihood: np.ndarray, n_words: np.ndarray, allowed: np.ndarray
+    likelihood: np.ndarray, n_words: np.ndarray, allowed: np.ndarray, bar: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """EM for each document's shares of its ``allowed`` languages, and their log-likelihood."""
-    starts = offsets_of(n_words)[:-1]
-    shares = allowed / allowed.sum(axis=0)
-    for _ in range(EM_STEPS):
-        joint = np.repeat(shares, n_words, axis=1)
-        joint *= likelihood
-        evidence = joint.sum(axis=0)
-        joint /= evidence
-        shares = np.add.reduceat(joint, starts, axis=1) / n_words
-    return shares, np.add.reduceat(np.log(evidence), starts)
+    """EM for each document's shares of its ``allowed`` languages, and a bound on their likelihood.
+
+    The log-likelihood is concave, so no shares beat the present ones by more than the words times
+    the log of the largest factor that EM is about to apply. A document is done once that is below
+    ``EM_TOLERANCE``, or shows that it will never reach its ``bar``.
+    """
+    shares, bound = allowed / allowed.sum(axis=0), np.zeros(len(n_words))
+    going = np.arange(len(n_words))
+    while len(going):
+        sizes = n_words[going]
+        starts = offsets_of(sizes)[:-1]
+        evidence = np.einsum("lw,lw->w", np.repeat(shares[:, going], sizes, axis=1), likelihood)
+        factors = np.add.reduceat(likelihood / evidence, starts, axis=1) / sizes
+        room = sizes * np.log((factors * allowed[:, going]).max(axis=0))
+        bound[going] = np.add.reduceat(np.log(evidence), starts) + room
+        shares[:, going] *= factors
+        if not (goes_on := (room > EM_TOLERANCE) & (bound[going] > bar[going])).all():
+            going, likelihood = going[goes_on], likelihood.compress(goes_on.repeat(sizes), axis=1)
+    return shares, bound

@@ -1,6 +1,8 @@
+import itertools
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,8 +58,38 @@ def test_without_labels_nothing_is_identified(spark):
     docs = frame(spark, [(1, "some words")])
     identified = language.identify_languages(docs, language.fit_languages(docs))
     assert identified.select("lang_pred", "score", "languages").collect() == [("und", 0.0, {})]
-    with pytest.raises(ValueError):
-        language.fit_languages(frame(spark, [(1, "a", "aa"), (2, "b", "bb")]), max_languages=1)
+
+
+def test_hundreds_of_languages_fit_into_a_model_of_the_same_size(spark):
+    rng = random.Random(4)
+    # Each made-up language has five Han characters of its own.
+    alphabets = {f"l{i}": [chr(0x4E00 + 5 * i + j) for j in range(5)] + [" "] for i in range(250)}
+    known, new = (
+        [(0, "".join(rng.choices(letters, k=200)), name) for name, letters in alphabets.items()]
+        for _ in range(2)
+    )
+    model = language.fit_languages(frame(spark, known))
+    assert len(model.languages) == 250 and model.counts.size <= language.MODEL_COUNTS
+    found = language.identify_languages(frame(spark, new), model)
+    assert found.where("lang != lang_pred").isEmpty()
+
+
+def test_the_chosen_languages_are_the_best_of_all_subsets_under_plain_em():
+    rng, sizes = np.random.default_rng(6), np.array([3, 40, 150, 400] * 5)
+    # Four made-up languages that are close, so that EM needs many steps.
+    vocabularies = rng.dirichlet(np.full(60, 1.5), 4)
+    words = [rng.choice(60, n, p=rng.dirichlet([0.4] * 4) @ vocabularies) for n in sizes]
+    by_word = np.log(vocabularies[:, np.concatenate(words)])
+    found, _ = language._infer(by_word, sizes, np.zeros((4, 1)), penalty=1.0)
+    for own, shares in zip(words, found.T):
+        mixtures = np.array(list(itertools.product([0.0, 1.0], repeat=4))[1:])
+        for _ in range(2000):
+            mixtures *= (1 / (mixtures @ vocabularies[:, own])) @ vocabularies[:, own].T / len(own)
+        fits = np.log(mixtures @ vocabularies[:, own]).sum(axis=1)
+        penalties = np.log1p(len(own)) * np.bitwise_count(np.arange(1, 16))
+        best = mixtures[np.argmax(fits - penalties)]
+        assert list(shares > 0) == list(best > 0) and shares == pytest.approx(best, abs=0.005)
+    assert {1, 2, 3} <= set(np.count_nonzero(found, axis=0))
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
