@@ -16,7 +16,10 @@ _BLOCK_TAGS = frozenset(
 _BREAK_TAGS = frozenset({"br", "hr"})
 _VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_LANDMARK_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_LANDMARK_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form navigation search".split()
+)
 
 # Open elements that a start tag ends without an end tag.
 _ENDED_BY = {
@@ -28,15 +31,24 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in class, id and role attributes that name page furniture or the article.
+# Words in class and id attributes: for page furniture, for its parts and places, for the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright footer header masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar"
-    " social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent"
+    " cookie cookies copyright footer header masthead menu modal nav navigation newsletter notice"
+    " pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe"
+    " widget".split()
 )
+_PART_WORDS = (
+    "area articles? bar block body bottom box buttons? container content inner items? left links?"
+    " list main page panel posts? reader right section site slot text top unit user wrap wrapper"
+).split()
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+_PART = "|".join(_PART_WORDS)
+_FURNITURE = "|".join(sorted(_FURNITURE_WORDS))
+_FURNITURE_NAME = re.compile(f"(?:{_PART}){{,3}}(?:{_FURNITURE})(?:{_PART}|{_FURNITURE}){{,3}}")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -54,8 +66,11 @@ class Element:
     tag: str
     parent: Element | None = None
     depth: int = 0
-    # "article", "furniture", "unseen", or "" where the markup says nothing.
+    # "article", "unseen", "" where the markup says nothing, or one of three signs of furniture: a
+    # "landmark" element, a class or id that has "named" it so, or one that has only "hinted" at it.
     role: str = ""
+    # The first of its classes.
+    name: str = ""
 
 
 @dataclass
@@ -66,7 +81,7 @@ class Block:
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
-    """The visible blocks in page order, and all elements that delimit blocks, parents first.
+    """The visible blocks in page order, and the elements that shape or mark them, parents first.
 
     Character references are decoded and white space is collapsed. Unclosed and stray tags are
     tolerated, and the time taken is linear in the page however deep it nests.
@@ -74,17 +89,21 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     elements = [Element("")]
     stack, open_tags = list(elements), Counter()
     blocks, parts = [], []
-    in_link, linked, unseen = False, 0, 0
+    in_link, linked, unseen, holder = False, 0, 0, None
 
     def end_block():
-        nonlocal linked
+        nonlocal linked, holder
+        if unseen:
+            return
         if text := " ".join("".join(parts).split()):
-            blocks.append(Block(text, stack[-1], min(1.0, linked / len(text))))
+            blocks.append(Block(text, holder, min(1.0, linked / len(text))))
         parts.clear()
-        linked = 0
+        linked, holder = 0, None
 
     def close():
         nonlocal unseen
+        if stack[-1].tag in _BLOCK_TAGS:
+            end_block()
         element = stack.pop()
         open_tags[element.tag] -= 1
         unseen -= element.role == "unseen"
@@ -95,27 +114,31 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     for text, slash, tag, attributes in zip(items[::5], items[2::5], items[3::5], items[4::5]):
         if text and not unseen:
             parts.append(unescape(text))
-            linked += in_link * len(parts[-1].strip())
+            if visible := len(parts[-1].strip()):
+                linked += in_link * visible
+                # An inline element holds a block only if it holds all of its text.
+                holder = holder if holder and holder.depth <= stack[-1].depth else stack[-1]
         tag = (tag or "").lower()
         if tag == "a":
             in_link = not slash and "href" in attributes.lower()
         elif tag in _BREAK_TAGS:
             end_block()
         elif slash:
-            if open_tags[tag] or tag in _BLOCK_TAGS:
+            if tag in _BLOCK_TAGS:
                 end_block()
             while open_tags[tag] and close() != tag:
                 pass
         elif tag and tag not in _VOID_TAGS:
-            role = _role(tag, attributes)
+            role, name = _role_and_name(tag, attributes)
             is_empty = attributes.endswith("/") and tag not in _BLOCK_TAGS
             if (role or tag in _BLOCK_TAGS or open_tags[tag]) and not is_empty:
-                end_block()
-                if tag in _BLOCK_TAGS and stack[-1].tag == "p":
-                    close()
+                if tag in _BLOCK_TAGS:
+                    end_block()
+                    if stack[-1].tag == "p":
+                        close()
                 while stack[-1].tag in _ENDED_BY.get(tag, ()):
                     close()
-                stack.append(Element(tag, stack[-1], len(stack), role))
+                stack.append(Element(tag, stack[-1], len(stack), role, name))
                 elements.append(stack[-1])
                 open_tags[tag] += 1
                 unseen += role == "unseen"
@@ -125,18 +148,26 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     return blocks, elements
 
 
-def _role(tag: str, attributes: str) -> str:
-    if tag in _UNSEEN_TAGS:
-        return "unseen"
-    words = set()
+def _role_and_name(tag: str, attributes: str) -> tuple[str, str]:
+    values = {}
     if attributes and tag not in ("html", "body"):
-        values = dict(_ATTRIBUTE.findall(attributes.lower()))
-        if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
-            return "unseen"
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        words = set(re.findall("[a-z]+", names))
-    if tag in _FURNITURE_TAGS or tag != "main" and words & _FURNITURE_WORDS:
-        return "furniture"
-    if tag in ("article", "main") or tag in _BLOCK_TAGS and words & _ARTICLE_WORDS:
-        return "article"
-    return ""
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    names = values.get("class", "").split()
+    name, aria = names[0] if names else "", values.get("role", "").lower()
+    style = values.get("style", "").lower()
+    if tag in _UNSEEN_TAGS or "hidden" in values or _INVISIBLE_STYLE.search(style):
+        return "unseen", name
+    if tag in _LANDMARK_TAGS or aria in _LANDMARK_ROLES:
+        return "landmark", name
+
+    # A custom element's tag is one more name.
+    names += [values.get("id", ""), tag if "-" in tag else ""]
+    spelled = [[word.lower() for word in _WORD.findall(own)] for own in names if own]
+    words = {word for own in spelled for word in own}
+    if tag != "main" and any(_FURNITURE_NAME.fullmatch("".join(own)) for own in spelled):
+        return "named", name
+    if {tag, aria} & {"article", "main"} or (tag in _BLOCK_TAGS and words & _ARTICLE_WORDS):
+        return "article", name
+    # An id is often made from the heading, so a word in it tells nothing.
+    hints = _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(values.get("class", ""))))
+    return "hinted" if hints else "", name

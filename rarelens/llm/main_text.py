@@ -10,60 +10,57 @@ terse line inside the article stays and a wordy one among the menus goes.
 from __future__ import annotations
 
 import itertools
-import math
 import operator
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from rarelens.errors import ClassBalanceError
 from rarelens.layout import Layout
 from rarelens.llm import corpus
+from rarelens.llm.block_features import Features, describe_blocks
 from rarelens.llm.html_blocks import Block, Element, read_blocks
 from rarelens.llm.texts import slices
-from rarelens.operators.logistic import fit_logistic
+from rarelens.operators.lasso import fit_lasso_path
+from rarelens.operators.logistic import class_mix
 
 # Capacities are whole hundredths of a log-odd, which keeps the flow exact.
 _RESOLUTION = 100
 
 
-class Features(NamedTuple):
-    """What the classifier sees of a block, or the log-odds that it gives to each unit of that."""
-
-    bias: float
-    inside_article: float
-    beside_article: float
-    inside_furniture: float
-    link_share: float
-    log_length: float
-    ends_sentence: float
-    headline: float
-
-
 @dataclass(frozen=True)
 class Weights:
     """The classifier, and the costs of labelling two neighbours apart.
 
-    The default classifier is set by hand; ``fit_weights`` learns one from labelled pages.
+    The default classifier is what ``fit_weights`` learns from generated pages of many layouts,
+    with and without semantic elements or telling names. Labelled pages of your own may beat it.
     """
 
     classifier: Features = Features(
-        bias=-0.5,
-        inside_article=4.0,
-        beside_article=-5.0,
-        inside_furniture=-14.0,
-        link_share=-6.0,
-        log_length=1.5,
-        ends_sentence=1.0,
-        headline=2.0,
+        bias=-1.9,
+        inside_article=3.0,
+        beside_article=-4.1,
+        inside_landmark=-11.0,
+        named_furniture=-10.1,
+        hinted_furniture=-9.8,
+        inside_record=-8.8,
+        inside_core=3.3,
+        under_headline=2.5,
+        beside_headline=-6.3,
+        link_share=-3.1,
+        surrounding_links=-6.9,
+        log_length=0.0,
+        ends_sentence=1.6,
+        headline=7.8,
+        subheading=1.4,
     )
     adjacent: float = 3.0
     siblings: float = 0.8
+    # The share of a tie that is left where the markup itself draws a line.
+    across_marks: float = 0.1
 
 
 def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFrame:
@@ -83,10 +80,12 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
     return corpus.with_computed(pages, extract, schema, html=corpus.whole_text("html"))
 
 
-def fit_weights(pages: DataFrame) -> Weights:
+def fit_weights(pages: DataFrame, penalty: float = 0.001) -> Weights:
     """Fit the classifier by logistic regression on pages whose right main ``text`` is known.
 
     The blocks that align with that text's lines are content. Every block of every page is used.
+    ``penalty``, a share of the one that drops all features, keeps sure signs from getting infinite
+    weights. Pages without both kinds of block raise ``ClassBalanceError``.
     """
 
     def describe(batches):
@@ -98,9 +97,8 @@ def fit_weights(pages: DataFrame) -> Weights:
     layout = Layout(Features._fields[1:], label="is_content")
     known = pages.select(*(corpus.whole_text(name).alias(name) for name in ("html", "text")))
     schema = ", ".join(f"{name} double" for name in layout.data_columns)
-    fit = fit_logistic(corpus.map_batches(known, describe, schema), layout)
-    if not all(fit.class_rows):
-        raise ClassBalanceError("the pages need blocks of content and of boilerplate")
+    blocks = corpus.store(corpus.map_batches(known, describe, schema))
+    [fit] = fit_lasso_path(blocks, layout, class_mix(), [penalty], cache=False)
     return Weights(Features(*fit.coefficients))
 
 
@@ -108,66 +106,22 @@ def _labelled_blocks(html: str, text: str) -> list[tuple]:
     blocks, elements = read_blocks(html)
     runs = SequenceMatcher(None, [b.text for b in blocks], text.split("\n")).get_matching_blocks()
     content = {run.a + i for run in runs for i in range(run.size)}
-    return [(*values[1:], i in content) for i, values in enumerate(_features(blocks, elements))]
+    described = enumerate(describe_blocks(blocks, elements))
+    return [(*values[1:], i in content) for i, values in described]
 
 
 def _extract(html: str, weights: Weights) -> tuple[str, int, int]:
     blocks, elements = read_blocks(html)
-    odds = [
-        round(_RESOLUTION * sum(map(operator.mul, weights.classifier, values)))
-        for values in _features(blocks, elements)
-    ]
-    ties = [(a, b, round(_RESOLUTION * cost)) for a, b, cost in _smoothness(blocks, weights)]
+    features = list(describe_blocks(blocks, elements))
+    odds = [round(_RESOLUTION * sum(map(operator.mul, weights.classifier, f))) for f in features]
+    ties = []
+    for a, b, cost in _smoothness(blocks, weights):
+        share = 1 if features[a].is_marked == features[b].is_marked else weights.across_marks
+        ties.append((a, b, round(_RESOLUTION * cost * share)))
     content = [block.text for block in itertools.compress(blocks, minimum_cut(odds, ties))]
     return "\n".join(content), len(blocks), len(content)
 
 
-def _features(blocks: list[Block], elements: list[Element]) -> Iterator[Features]:
-    in_article, in_furniture = _regions(blocks, elements)
-    marks_article = any(element not in in_furniture for element in in_article)
-    for block in blocks:
-        inside = block.element in in_article
-        yield Features(
-            bias=1,
-            inside_article=inside,
-            beside_article=marks_article and not inside,
-            inside_furniture=block.element in in_furniture,
-            link_share=block.link_share,
-            log_length=min(max(math.log(len(block.text) / 50), -0.5), 2.5),
-            ends_sentence=block.text[-1] in ".!?…。",
-            headline=block.element.tag == "h1",
-        )
-
-
-def _regions(blocks: list[Block], elements: list[Element]) -> tuple[set[Element], set[Element]]:
-    """The elements inside the article and those inside furniture.
-
-    Furniture that holds the page's main part is only a wrapper, such as a page-wide form, and a
-    header inside the article that holds the headline belongs to the article.
-    """
-    size, holds_headline, holds_main = Counter(), set(), set()
-    for block in blocks:
-        size[block.element] += len(block.text) * (1 - block.link_share)
-    for element in reversed(elements):
-        size[element.parent] += size[element]
-        if element.tag == "h1" or element in holds_headline:
-            holds_headline.update((element, element.parent))
-        if element.tag == "main" or element in holds_main:
-            holds_main.add(element.parent)
-
-    in_article, in_furniture = set(), set()
-    for element in elements:
-        if element.role == "article" or element.parent in in_article:
-            in_article.add(element)
-        if element.parent in in_furniture:
-            in_furniture.add(element)
-        elif element.role == "furniture" and element not in holds_main:
-            dominates = element.tag != "header" and size[element] > 2 / 3 * size[None]
-            if not (element in holds_headline and (dominates or element in in_article)):
-                in_furniture.add(element)
-    return in_article, in_furniture
-
-
 def _smoothness(blocks: list[Block], weights: Weights) -> Iterator[tuple[int, int, float]]:
     """Tie each block to the one before, less so across the tree, and to its last sibling."""
     last_child = {}

@@ -1,6 +1,7 @@
 import html
 import itertools
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,9 @@ from hypothesis import strategies as st
 
 from rarelens.frames import local_frame
 from rarelens.llm import queries
+from rarelens.llm.block_features import Features
 from rarelens.llm.main_text import Weights, extract_main_text, fit_weights, minimum_cut
+from tests.llm.layouts import Layout
 
 LONG = "The river rose through the night, and by morning the lower town stood in a metre of water."
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport"))
@@ -40,6 +43,42 @@ PAGES = {
     "a page-wide form": (f"<form><nav>{MENU}</nav><h1>Flood</h1><p>{LONG}", f"Flood\n{LONG}"),
     "no semantic markup": (PLAIN_PAGE, f"{LONG}\nLater\n{LONG} {LONG}"),
     "stray and cut tags": (f"</div><article><p>{LONG}</span></li><a href='x", LONG),
+    "a wrapper named after its sidebar": (
+        f'<div class="layout has-sidebar"><article><h2>Flood</h2><p>{LONG}</article></div>',
+        f"Flood\n{LONG}",
+    ),
+    "an article named after its category": (
+        f'<h1>Flood</h1><article class="post category-social"><p>{LONG}<p>Yes.</article>',
+        f"Flood\n{LONG}\nYes.",
+    ),
+    "a body named after its buttons": (
+        f'<h1>Flood</h1><div class="entry-content share-enabled"><p>{LONG}</div>',
+        f"Flood\n{LONG}",
+    ),
+    "sections named after their subject": (
+        f'<article><h1>Flood</h1><h2 id="social-impact">Impact</h2><p>{LONG}'
+        f'<section id="related-work"><h2>Related work</h2><p>{LONG}</section></article>',
+        f"Flood\nImpact\n{LONG}\nRelated work\n{LONG}",
+    ),
+    "inline elements": (
+        '<article><p>It rose to <span class="share-price">42 dollars</span> on <svg><g>x</g></svg>'
+        ' Monday <span class="social">too</span>.</p><span class="ad">Buy now.</span></article>',
+        "It rose to 42 dollars on Monday too.",
+    ),
+    "compound names": (
+        f'<div class="cookieBanner"><p>{LONG}</div><article><h1>Flood</h1><p>{LONG}'
+        f'<ol class="commentlist"><li>{LONG}</ol><div id="userComments">{LONG}</div></article>',
+        f"Flood\n{LONG}",
+    ),
+    "comments that outweigh a story without a heading": (
+        f'<article><p>{LONG}</article><div id="comments"><h2>Comments</h2><p>{LONG}<p>{LONG}</div>',
+        LONG,
+    ),
+    "comments known only by their shape": (
+        f"<div class=a><h1>Flood</h1><p>{LONG}<p>{LONG}</div><div class=b>"
+        + f"<div class=c><div class=d>Jo, 12:30</div><p>{LONG} {LONG}</div>" * 3,
+        f"Flood\n{LONG}\n{LONG}",
+    ),
     "very long": ("<article>" + "<p>Go on." * 20_000, "\n".join(["Go on."] * 20_000)),
     "very deep": ("<article>" + "<div>" * 20_000 + LONG, LONG),
 }
@@ -59,7 +98,9 @@ def test_pages(extracted, name):
 
 def test_only_smoothness_keeps_a_short_line(spark):
     pages = local_frame(spark, [(PLAIN_PAGE,)], "html string")
-    assert "Later" not in extract_main_text(pages, Weights(adjacent=0, siblings=0)).first().text
+    by_length = Features(*[0] * len(Features._fields))._replace(log_length=3, link_share=-6)
+    assert "Later" in extract_main_text(pages, Weights(by_length)).first().text
+    assert "Later" not in extract_main_text(pages, Weights(by_length, 0, 0)).first().text
 
 
 @settings(deadline=None, max_examples=200)
@@ -87,6 +128,20 @@ def test_sample_pages_give_their_article_element(spark, small_tables):
     assert {row.page_id: (row.url, row.text, row.n_chars) for row in found} == expected
 
 
+def test_words_of_held_out_layouts_are_found(spark):
+    # The default weights were fitted on the seeds below 600.
+    layouts = [Layout(seed) for seed in range(1000, 1300)]
+    rows = [(layout.style, *layout.page()) for layout in layouts]
+    found = extract_main_text(local_frame(spark, rows, "style string, html string, truth string"))
+    totals = Counter()
+    for style, *texts in found["style", "text", "truth"].collect():
+        kept, true = (Counter(text.split()) for text in texts)
+        totals.update({(style, "kept"): kept.total(), (style, "true"): true.total()})
+        totals[style] += (kept & true).total()
+    for style in ("semantic", "named", "opaque"):
+        assert totals[style] > 0.98 * max(totals[style, "kept"], totals[style, "true"])
+
+
 def test_a_fitted_classifier_learns_what_the_labels_call_content(spark, small_tables):
     pages = spark.read.parquet(f"{small_tables}/pages.parquet")
     # These labels leave out the headline, which the default classifier keeps.
