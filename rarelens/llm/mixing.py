@@ -5,31 +5,38 @@ fitting (Deming and Stephan, 1940) finds a weight for each cell, a combination o
 rescaling the weights to one margin after the other until all agree. A weight, capped at 1, is the
 probability with which the cell's documents are drawn, so no document is repeated.
 
-Only the table of cells is shuffled, and it stays distributed, since a source may be a web domain.
+Only the table of cells is raked. If it is measured to be small, windows do many sweeps in one job;
+otherwise, as when a source is a web domain, each step is an aggregate and a join.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarelens.frames import BROADCAST_BYTES, union_all
+from rarelens.errors import ConvergenceError
+from rarelens.frames import BROADCAST_BYTES
 from rarelens.functions.columns import as_column
 from rarelens.functions.draws import DEFAULT_SEED, uniform
 from rarelens.llm import corpus
+from rarelens.llm.topics import with_topics
+from rarelens.sources.scratch import materialise_and_measure
 
 log = logging.getLogger(__name__)
 
-# Lower-case keywords of the topics that are told apart where documents carry none.
-TOPIC_KEYWORDS = {
-    "legal": ("copyright", "license"),
-    "technical": ("http", "password", "_key"),
-    "contact": ("@",),
-}
+# Subword tokenizers take about this much UTF-8 per token, far more evenly across languages and
+# scripts than they take words.
+BYTES_PER_TOKEN = 3
+
+_SWEEPS_PER_JOB = 6
+
+# Raking has stalled once a sweep gains less than this share of the tolerance.
+_STALLED = 0.02
 
 
 @dataclass(frozen=True)
@@ -56,56 +63,45 @@ class Margin:
     target: Tempered | Mapping[str | None, float] = Tempered()
 
 
-def count_words(text: Column) -> Column:
-    """A stand-in for token counts: the runs between white space."""
-    return F.regexp_count(text, F.lit(r"\S+"))
-
-
-def topic_by_keywords(
-    text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS, otherwise: str = "general"
-) -> Column:
-    """The first topic of which the text, in any case, contains a keyword."""
-
-    def first_match(lowered: Column) -> Column:
-        found = [
-            F.when(lowered.contains(word), topic)
-            for topic, words in keywords.items()
-            for word in words
-        ]
-        return F.coalesce(*found, F.lit(otherwise))
-
-    return F.transform(F.array(F.lower(text)), first_match)[0]
-
-
-def default_margins() -> dict[str, Margin]:
-    """Tempered shares of ``source``, ``lang`` and the keyword topic."""
-    topic = topic_by_keywords(corpus.whole_text())
-    return {"source": Margin("source"), "lang": Margin("lang"), "topic": Margin(topic)}
+# Topics are many and uneven, and evening them out as far would leave the other two no room.
+DEFAULT_MARGINS = {
+    "source": Margin("source"),
+    "lang": Margin("lang"),
+    "topic": Margin("topic", Tempered(exponent=0.9)),
+}
 
 
 def calibrate(
     docs: DataFrame,
-    margins: Mapping[str, Margin] | None = None,
+    margins: Mapping[str, Margin] = DEFAULT_MARGINS,
     tokens: Column | None = None,
     fill: float = 0.8,
     seed: int = DEFAULT_SEED,
     tolerance: float = 1e-3,
-    max_sweeps: int = 50,
 ) -> DataFrame:
-    """Add a column per margin, ``n_tokens``, the calibrated ``probability`` and ``selected``.
+    """Add ``n_tokens``, the calibrated ``probability``, ``selected`` and ``targets_met``.
 
+    Each margin adds its value, with the ``<name>_wanted`` and ``<name>_achieved`` shares of that.
     The sample is expected to have ``fill`` times the most tokens at which every value could still
-    supply its share. Raking stops when no margin has more than ``tolerance`` of them misplaced.
-    Targets that contradict each other are met as well as ``max_sweeps`` allow, with a warning.
-
-    ``tokens`` defaults to the number of words; null counts as 0. A document without tokens has its
-    cell's probability, which is 0 if the cell has none at all. Draws depend only on ``seed``,
-    ``doc_id`` and the text, so they survive retries, and fully repeated rows share their fate.
+    supply its share. Raking goes on until no margin has more than ``tolerance`` of them misplaced,
+    or until it stalls because targets contradict each other. That raises ``ConvergenceError`` if it
+    leaves given weights unmet, and shows in ``targets_met`` if only tempered ones.
+
+    ``tokens`` defaults to a numeric ``n_tokens`` column, as from ``count_tokens``, or else to an
+    estimate from the text's bytes; null counts as 0. Without a ``topic`` column, ``with_topics``
+    makes one. A document without tokens has its cell's probability, which is 0 if the cell has none
+    at all. Draws depend only on ``seed``, ``doc_id`` and the text, so they survive retries, and
+    fully repeated rows share their fate.
     """
     if not 0 < fill <= 1:
         raise ValueError("fill must be above 0 and at most 1")
-    margins = default_margins() if margins is None else margins
-    tokens = count_words(corpus.whole_text()) if tokens is None else tokens
+    if tokens is None:
+        counted = dict(docs.dtypes).get("n_tokens") in ("int", "bigint", "double")
+        estimate = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN)
+        tokens = F.col("n_tokens") if counted else estimate
+    needed = {margin.value for margin in margins.values() if isinstance(margin.value, str)}
+    if "topic" in needed - {name.lower() for name in docs.columns}:
+        docs = with_topics(docs)
     draw = uniform(seed, "mixing", F.xxhash64("doc_id", corpus.whole_text()))
     described = docs.withColumns(
         {name: as_column(margin.value) for name, margin in margins.items()}
@@ -113,79 +109,120 @@ def calibrate(
     )
     keys = {f"margin_{i}": F.col(name).cast("string") for i, name in enumerate(margins)}
     by_cell = described.groupBy(*(value.alias(key) for key, value in keys.items()))
-    counted = by_cell.agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    row_bytes = F.octet_length(F.concat_ws("", *keys)) + 24 * (len(keys) + 1)
-    cells, size = corpus.store_and_sum(counted, row_bytes)
-
-    # Every table that is joined below has at most the keys and the rows of the cells.
-    side = F.broadcast if size <= BROADCAST_BYTES else lambda table: table.hint("merge")
-    cells = cells.withColumn("weight", F.lit(0.0))
-    if size:
-        targets = dict(zip(keys, (margin.target for margin in margins.values()), strict=True))
-        cells, budget = _with_targets(cells, targets, fill, side)
-        cells = _rake(cells, list(keys), tolerance * budget, max_sweeps, side)
-
-    chances = side(cells.select(*keys, _probability().alias("probability")))
-    probability = F.coalesce("probability", F.lit(0.0))
-    return corpus.attach(described, chances, **keys).withColumns(
-        {"probability": probability, "selected": F.col("selected") < probability}
+    cells = by_cell.agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+    row_bytes = F.octet_length(F.concat_ws("", *keys)) + 40 * (len(keys) + 1)
+    cells, size = corpus.store_and_sum(cells, row_bytes)
+
+    raking = _Raking(cells, dict(zip(keys, margins.values())), few=size <= BROADCAST_BYTES)
+    gaps = dict(zip(margins, raking.run(fill, tolerance)))
+    if unmet := {name: round(gap, 4) for name, gap in gaps.items() if gap > tolerance}:
+        problem = f"the targets contradict each other; shares of tokens misplaced: {unmet}"
+        if not all(isinstance(margins[name].target, Tempered) for name in unmet):
+            raise ConvergenceError(problem)
+        log.warning(problem)
+
+    shares = (
+        F.col(f"{key}_{kind}").alias(f"{name}_{kind}")
+        for key, name in zip(keys, margins)
+        for kind in ("wanted", "achieved")
     )
+    chances = raking.cells.select(*keys, _probability().alias("probability"), *shares)
+    chances = F.broadcast(chances) if raking.few else chances.hint("merge")
+    probability = F.coalesce("probability", F.lit(0.0))
+    drawn = {"probability": probability, "selected": F.col("selected") < probability}
+    calibrated = corpus.attach(described, chances, **keys).withColumns(drawn)
+    return calibrated.withColumn("targets_met", F.lit(not unmet))
 
 
-def mix(docs: DataFrame, margins: Mapping[str, Margin] | None = None, **options) -> DataFrame:
+def mix(docs: DataFrame, margins: Mapping[str, Margin] = DEFAULT_MARGINS, **options) -> DataFrame:
     """The documents that ``calibrate`` selects, with their own columns unchanged."""
-    row = corpus.unused_name(docs, "_row")
-    calibrated = calibrate(docs.withColumn(row, F.struct("*")), margins, **options)
-    return calibrated.where("selected").select(f"{row}.*")
+    added = {"n_tokens", "probability", "selected", "targets_met"}
+    added |= {name + ending for name in margins for ending in ("", "_wanted", "_achieved")}
+    clashing = (name for name in docs.columns if name.lower() in added)
+    saved = {name: corpus.unused_name(docs, f"_{name}") for name in clashing}
+    kept = docs.withColumns({copy: as_column(name) for name, copy in saved.items()})
+    chosen = calibrate(kept, margins, **options).where("selected")
+    return chosen.select(*(as_column(saved.get(name, name)).alias(name) for name in docs.columns))
 
 
 def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
-def _shares(cells: DataFrame, key: str, target: Tempered | Mapping) -> tuple[DataFrame, float]:
-    """Each value's target ``share``, and the largest sample in which all values can have it."""
-    supply = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))
-    if isinstance(target, Tempered):
-        tempered = F.pow("tokens", target.exponent)
-        scale = supply.agg(F.sum("tokens") / F.sum(tempered)).first()[0]
-        wish = F.least(tempered * scale, F.col("tokens") * target.max_boost)
-    else:
-        weights = [F.when(F.col(key).eqNullSafe(v), float(w)) for v, w in target.items()]
-        wish = F.coalesce(*weights, F.lit(0.0))
-    total, scarcest = supply.agg(F.sum(wish), F.min(F.try_divide("tokens", wish))).first()
-    if scarcest is None or scarcest < 0:
-        raise ValueError("target weights must not be negative, and some must fall on tokens")
-    return supply.select(key, (wish / total).alias("share")), scarcest * total
-
-
-def _with_targets(cells: DataFrame, targets: Mapping, fill: float, side) -> tuple[DataFrame, float]:
-    """Cells with a starting weight and the tokens wanted of each of their values; the budget."""
-    shares = {key: _shares(cells, key, target) for key, target in targets.items()}
-    budget = fill * min(largest for _, largest in shares.values())
-    for key, (share, _) in shares.items():
-        wanted = share.select(key, (F.col("share") * budget).alias(f"wanted_{key}"))
-        cells = corpus.attach(cells, side(wanted), **{key: F.col(key)})
-    return corpus.store(cells.withColumn("weight", F.lit(1.0))), budget
-
-
-def _rake(cells: DataFrame, keys: list[str], slack: float, max_sweeps: int, side) -> DataFrame:
-    """Sweep over the margins until none has more than ``slack`` tokens out of place."""
-
-    def balance(cells: DataFrame, key: str) -> DataFrame:
-        expected = F.sum(F.col("tokens") * _probability()).alias("expected")
-        return cells.groupBy(key).agg(expected, F.max(f"wanted_{key}").alias("wanted"))
-
-    for _ in range(max_sweeps):
-        for key in keys:
-            factor = F.coalesce(F.try_divide("wanted", "expected"), F.lit(0.0)).alias("factor")
-            factors = side(balance(cells, key).select(key, factor))
-            scaled = corpus.attach(cells, factors, **{key: F.col(key)})
-            weight = F.col("weight") * F.col("factor")
-            cells = corpus.store(scaled.withColumn("weight", weight).drop("factor"))
-        misplaced = F.sum(F.abs(F.col("expected") - F.col("wanted"))).alias("misplaced")
-        gaps = union_all(balance(cells, key).agg(misplaced) for key in keys)
-        if max(row.misplaced for row in gaps.collect()) <= slack:
-            return cells
-    log.warning("the target shares were not all reached in %d sweeps", max_sweeps)
-    return cells
+class _Raking:
+    """The ``cells`` as they are raked, with the ``<key>_wanted`` and ``<key>_achieved`` shares.
+
+    A cell's ``<key>_part`` is its share of its value's tokens, by which a sum over cells counts
+    each value once.
+    """
+
+    def __init__(self, cells: DataFrame, margins: Mapping[str, Margin], few: bool) -> None:
+        self.cells, self._margins, self.few = cells, margins, few
+
+    def run(self, fill: float, tolerance: float) -> list[float]:
+        """Rake, and return the share of the sample that each margin still has misplaced."""
+        self._set_targets(fill)
+        sweeps, worst = _SWEEPS_PER_JOB if self.few else 1, math.inf
+        while True:
+            for key in list(self._margins) * sweeps:
+                self._measure(key)
+                factor = F.coalesce(F.try_divide(f"{key}_wanted", f"{key}_achieved"), F.lit(0.0))
+                self.cells = self.cells.withColumn("weight", F.col("weight") * factor)
+            misplaced = {}
+            for key in self._margins:
+                self._measure(key)
+                misplaced[key] = F.expr(f"sum({key}_part * abs({key}_achieved - {key}_wanted))")
+            gaps = [gap or 0.0 for gap in map(self._store(**misplaced).get, misplaced)]
+            if max(gaps) <= tolerance or worst - max(gaps) < _STALLED * tolerance * sweeps:
+                return gaps
+            worst = max(gaps)
+
+    def _set_targets(self, fill: float) -> None:
+        """Find the wanted shares, and the ``budget``: the tokens that the sample is to have."""
+        self.cells = self._gathered().withColumns({"weight": F.lit(1.0), "budget": F.lit(math.inf)})
+        supply, wish = F.col("supply"), F.col("wish")
+        for key, margin in self._margins.items():
+            self._add_totals([key], supply=F.sum("tokens"))
+            part, target = F.col("tokens") / supply, margin.target
+            if isinstance(target, Tempered):
+                tempered = F.pow(supply, target.exponent)
+                self._add_totals([], natural=F.sum("tokens"), tempered=F.sum(part * tempered))
+                raised = tempered * F.col("natural") / F.col("tempered")
+                wished = F.least(raised, supply * target.max_boost)
+            else:
+                weights = [F.when(F.col(key).eqNullSafe(v), float(w)) for v, w in target.items()]
+                wished = F.coalesce(*weights, F.lit(0.0))
+            self.cells = self.cells.withColumns({"wish": wished, f"{key}_part": part})
+            self._add_totals([], wishes=F.sum(part * wish), room=F.min(F.try_divide(supply, wish)))
+            largest = F.coalesce(F.col("room") * F.col("wishes"), F.lit(0.0))
+            budget = F.least("budget", F.when(wish < 0, 0.0).otherwise(fill * largest))
+            wanted = F.try_divide(wish, "wishes")
+            self.cells = self.cells.withColumns({f"{key}_wanted": wanted, "budget": budget})
+        if self._store(faults=F.count_if(F.col("budget") <= 0))["faults"]:
+            raise ValueError("target weights must not be negative, and some must fall on tokens")
+
+    def _measure(self, key: str) -> None:
+        share = F.col("tokens") * _probability() / F.col("budget")
+        self._add_totals([key], **{f"{key}_achieved": F.sum(share)})
+
+    def _add_totals(self, by: Sequence[str], **totals: Column) -> None:
+        if self.few:
+            over = {name: total.over(Window.partitionBy(*by)) for name, total in totals.items()}
+            self.cells = self.cells.withColumns(over)
+            return
+        cells = corpus.store(self.cells)
+        sums = cells.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
+        if by:
+            self.cells = corpus.attach(cells, sums, **{key: F.col(key) for key in by})
+        else:
+            found = (F.lit(value).cast("double") for value in sums.first())
+            self.cells = cells.withColumns(dict(zip(totals, found)))
+
+    def _store(self, **measures: Column) -> dict:
+        self.cells, seen = materialise_and_measure(self.cells, **measures)
+        self.cells = self._gathered()
+        return seen
+
+    def _gathered(self) -> DataFrame:
+        """Few cells go into one partition, where windows need no shuffle."""
+        return self.cells.coalesce(1) if self.few else self.cells

@@ -150,7 +150,7 @@ WINDOW ranked AS (PARTITION BY text_sha256 ORDER BY size DESC, doc_id NULLS LAST
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance in a sample that evens out sources, languages and topics."""
     return mixing.calibrate(read_corpus_table(spark, folder)).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected"
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected", "targets_met"
     )
 
 

@@ -1,9 +1,17 @@
+import re
+from collections import Counter
+
 import numpy as np
+import pandas as pd
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
-from rarelens.llm import mixing
+from rarelens import ConvergenceError
+from rarelens.frames import local_frame
+from rarelens.llm import mixing, queries, topics
 from rarelens.llm.mixing import Margin
+from rarelens.llm.vocabularies import tokenizer_file
 from tests.llm.corpora import frame, unordered
 
 TARGETS = {
@@ -56,29 +64,84 @@ def test_odd_rows(odd_docs, odd_rows):
     assert unordered(mixed.select("doc_id", "text", "selected").collect()) == unordered(chosen)
 
 
-def test_tempered_shares_are_boosted_only_so_far(spark):
+@pytest.mark.parametrize("few_bytes", [0, 10**6])
+def test_tempered_shares_are_boosted_only_so_far(spark, monkeypatch, few_bytes):
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", few_bytes)
     sizes = {"big": 6400, "small": 1600, "stray": 1}
-    docs = frame(spark, [(n, "w " * n, None, name) for name, n in sizes.items()])
+    docs = frame(spark, [(n, "ww " * n, None, name) for name, n in sizes.items()])
     found = mixing.calibrate(docs, {"source": Margin("source")}).select("source", "probability")
     # Square roots 80, 40 and 1 share 8001 tokens; the stray one stops at 1.5 times its own.
     boosts = {"big": 8001 / 121 / 80, "small": 1.5, "stray": 1.5}
     assert dict(found.collect()) == pytest.approx({k: 0.8 * v / 1.5 for k, v in boosts.items()})
 
 
-def test_unreachable_targets(spark, caplog):
+def test_unreachable_targets(spark):
     docs = frame(spark, [(1, "w", "aa", "web"), (2, "w", "bb", "books"), (3, "w", "aa", "spam")])
     margins = {
         "source": Margin("source", {"web": 1, "books": 1, "absent": 5}),
         "lang": Margin("lang", {"aa": 9, "bb": 1}),
     }
-    found = mixing.calibrate(docs, margins, max_sweeps=2).select("doc_id", "probability")
-    assert dict(found.collect())[3] == 0 and "not all reached" in caplog.text
+    with pytest.raises(ConvergenceError, match="contradict"):
+        mixing.calibrate(docs, margins)
+    tempered = {"source": Margin("source"), "lang": Margin("lang", {"aa": 1, "bb": 1})}
+    found = mixing.calibrate(docs, tempered).orderBy("doc_id")
+    books = found.collect()[1]
+    assert (books.source_wanted, books.lang_wanted) == pytest.approx((1 / 3, 0.5))
+    assert books.source_achieved == books.lang_achieved == pytest.approx(0.5)
+    assert not books.targets_met
+    found = mixing.calibrate(docs, {"source": margins["source"]}).select("doc_id", "probability")
+    assert dict(found.collect()) == pytest.approx({1: 0.8, 2: 0.8, 3: 0})
     with pytest.raises(ValueError):
         mixing.calibrate(docs, {"source": Margin("source", {"absent": 1})})
 
 
-def test_topics_by_keyword(spark):
-    texts = ["COPYRIGHT, see http://example.org", "see http://example.org", "a@b", "none", None]
-    topic = mixing.topic_by_keywords(F.col("text"))
-    found = frame(spark, enumerate(texts)).orderBy("doc_id").select(topic).collect()
-    assert [row[0] for row in found] == ["legal", "technical", "contact", "general", "general"]
+def test_given_tokens_and_topics_are_used_as_they_are(spark):
+    rows = [(1, "same", 300, "law"), (2, "same", 100, "news"), (3, "same", None, "news")]
+    docs = local_frame(spark, rows, "doc_id long, text string, n_tokens int, topic string")
+    found = mixing.calibrate(docs, {"topic": Margin("topic", {"law": 1, "news": 1})}, fill=0.9)
+    assert found.orderBy("doc_id")["topic", "n_tokens", F.round("probability", 9)].collect() == [
+        ("law", 300, 0.3),
+        ("news", 100, 0.9),
+        ("news", 0, 0.9),
+    ]
+
+
+def test_topics_are_the_commonest_key_terms(spark):
+    texts = ["Glacier, the GLACIER and the moraine", "a glacier glacier", "volcano volcano"]
+    texts += ["冰川融化冰川"] * 2 + ["glacier once", "the the the", None]
+    found = topics.with_topics(frame(spark, enumerate(texts)), n_topics=2).orderBy("doc_id")
+    expected = ["glacier", "glacier", "other", "冰川", "冰川", "other", "other", "other"]
+    assert [row.topic for row in found.collect()] == expected
+
+
+def test_the_report_equals_plain_raking_in_few_jobs(spark, small_tables):
+    spark.sparkContext.setJobGroup("mixture", "the report on sample documents")
+    found = queries.source_mixture(spark, small_tables).toPandas().set_index("doc_id")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("mixture")) <= 25
+    docs = pd.read_parquet(f"{small_tables}/documents.parquet").set_index("doc_id").loc[found.index]
+
+    def key_term(text):
+        counts = Counter(re.findall(r"[^\W\d_]{7,40}", text.lower()))
+        return max(((n, term) for term, n in counts.items() if n > 1), default=(0, None))[1]
+
+    terms = docs.text.map(key_term)
+    common = terms.value_counts().sort_index().nlargest(32).index
+    docs["topic"] = terms.where(terms.isin(common), "other")
+    assert list(found.topic) == list(docs.topic) and found.targets_met.all()
+
+    tokens, wanted = np.ceil(docs.text.str.encode("utf-8").map(len) / 3), {}
+    for name, exponent in (("source", 0.5), ("lang", 0.5), ("topic", 0.9)):
+        supply = tokens.groupby(docs[name]).sum()
+        wish = np.minimum(supply**exponent / (supply**exponent).sum(), 1.5 * supply / supply.sum())
+        wanted[name] = wish / wish.sum()
+    budget = 0.8 * min((tokens.groupby(docs[n]).sum() / w).min() for n, w in wanted.items())
+    weight = pd.Series(1.0, docs.index)
+    for name in list(wanted) * 200:
+        drawn = (tokens * weight.clip(upper=1)).groupby(docs[name]).transform("sum")
+        weight *= budget * docs[name].map(wanted[name]) / drawn
+    np.testing.assert_allclose(found.probability, weight.clip(upper=1), atol=0.02)
+
+    pieces = sentencepiece.SentencePieceProcessor(str(tokenizer_file(queries.COUNTING_TOKENIZER)))
+    real = docs.text.map(lambda text: len(pieces.encode(text)))
+    shares = (counts.groupby(docs.lang).sum() / counts.sum() for counts in (found.n_tokens, real))
+    np.testing.assert_allclose(*shares, rtol=0.06)
