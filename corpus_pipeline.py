@@ -1,7 +1,8 @@
 """From raw documents to a deduplicated, balanced and tokenised training corpus.
 
 Each stage takes the session, what the stage before it kept, and the folder of the input tables.
-All but the last return the columns of ``documents``. An empty table passes through every stage.
+All but the last return the columns of ``documents``, with any extra ones unchanged, whatever they
+are called. Every stage reads texts whole, however long, and passes an empty table through.
 """
 
 from __future__ import annotations
@@ -10,36 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.llm import bpe, exact_dedup, language, mixing, near_dedup
-from rarelens.llm.corpus import read_corpus_table, store
+from rarelens.llm.corpus import dropping_shuffle_files, read_corpus_table
 from rarelens.llm.queries import ENCODING_TOKENIZER
 from rarelens.llm.vocabularies import tokenizer_file
+from rarelens.sources.scratch import scratch_path, scratch_scope
+from rarelens.sources.stored import StoredTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop texts that are null, letterless or in none of them.
 
-    A null ``lang`` is replaced by the prediction. Without any label, no document is accepted.
+    So goes a text whose main language has under 40% of its words, such as an even mix of three. A
+    null ``lang`` is replaced by the prediction, and ties go to the first label. Repeated rows and
+    null ids stay. Without any label, no document is accepted.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, and of repeated rows, keep one: the longest."""
+    """Of texts that differ only in white space, and of repeated rows, keep one: the longest.
+
+    Ties go to the smallest id, and a null id loses. Null, empty and blank texts are all equal.
+    """
     return exact_dedup.drop_copies(docs, exact_dedup.find_copies_within(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of texts that are at least 80% alike, keep the one with the smallest id."""
+    """Of each class of texts that are at least 80% alike, keep the one with the smallest id.
+
+    Null, empty and blank texts are one class. A null id loses, and of repeated rows one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards more even shares of sources, languages and topics; null is one more value."""
+    """Sample towards more even shares of sources, languages and topics; null is one more value.
+
+    A null or empty text weighs nothing, and is drawn like the others of its source, language and
+    topic; if those have no text either, it goes. Repeated rows stay or go together.
+    """
     return mixing.mix(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids``, ``n_tokens`` and ``decoded``, what a model will see."""
+    """Replace each text by ``token_ids``, ``n_tokens`` and ``decoded``, what a model will see.
+
+    A null or empty text has no tokens. Every row stays, and columns of those names are replaced.
+    """
     tokenizer = tokenizer_file(ENCODING_TOKENIZER)
     encoded = bpe.encode(docs, tokenizer).drop("text").withColumn("n_tokens", F.size("token_ids"))
     return bpe.decode(encoded, tokenizer)
@@ -54,9 +72,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, storing each result as Parquet.
+
+    With an ``output`` folder, a run that was cut short goes on after its last finished stage, as
+    long as the documents are the same. Without, only the last result is kept, in the shared folder.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    if output is not None:
+        n_rows, checksum = docs.selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
+        folders = [f"{output}/input-{n_rows}-{checksum}/{name}" for name, _ in STAGES]
+        return _run_stages(spark, docs, sf_dir, folders)
+    last = scratch_path(spark, "corpus")
+    with scratch_scope(spark):
+        folders = [scratch_path(spark, name) for name, _ in STAGES[:-1]]
+        return _run_stages(spark, docs, sf_dir, [*folders, last])
+
+
+def _run_stages(spark: SparkSession, docs: DataFrame, sf_dir: str, folders: list[str]) -> DataFrame:
+    for (_, stage), folder in zip(STAGES, folders, strict=True):
+        result = StoredTable(spark, folder)
+        if not result.exists():
+            with scratch_scope(spark), dropping_shuffle_files(spark):
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
