@@ -11,7 +11,8 @@ import corpus_pipeline
 from rarelens.llm import queries
 from rarelens.llm.corpus import store
 from rarelens.llm.vocabularies import tokenizer_file
-from tests.llm.corpora import edited, frame, prose, unordered
+from rarelens.sources.folders import exists
+from tests.llm.corpora import edited, frame, prose, unordered, write_documents
 
 REPORTS = [
     queries.page_main_texts,
@@ -90,3 +91,39 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     encoder = Tokenizer.from_file(str(tokenizer_file(queries.ENCODING_TOKENIZER)))
     texts = {row[0]: row[1] for row in clean}
     assert all(row.token_ids == encoder.encode(texts[row.doc_id]).ids for row in docs.collect())
+
+
+def test_the_later_stages_meet_null_blank_and_repeated_rows_themselves(spark):
+    text = prose(random.Random(9), 9000)
+    rows = [(3, None), (2, ""), (4, " "), (None, None), (None, text), (5, text), (5, text)]
+    docs = frame(spark, [(doc_id, text, None, text and "web") for doc_id, text in rows])
+    with ThreadPoolExecutor(4) as pool:
+        stages = (stage for _, stage in corpus_pipeline.STAGES[1:])
+        results = list(pool.map(lambda stage: stage(spark, docs, "unused").collect(), stages))
+    exact, near, mixed, encoded = ([row.doc_id for row in result] for result in results)
+    assert sorted(exact) == [4, 5] and sorted(near) == [2, 5] and len(encoded) == len(rows)
+    assert not {2, 3} & set(mixed) and mixed.count(5) in (0, 2)
+    assert sorted(row.n_tokens > 0 for row in results[3]) == [False] * 4 + [True] * 3
+    assert {row.selected for result in results for row in result} == {"extra"}
+
+
+def test_a_run_that_was_cut_short_goes_on_and_leaves_no_scratch(spark, monkeypatch, tmp_path):
+    calls, scratch = [], []
+
+    def stage(spark, docs, folder):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise RuntimeError("made-up crash")
+        stored = store(docs.limit(calls[-1] - 1))
+        scratch.extend([*docs.inputFiles(), *stored.inputFiles()])
+        return stored
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    folder, output = write_documents([(i, "a") for i in range(5)], tmp_path), f"{tmp_path}/out"
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, folder, output)
+    assert corpus_pipeline.run(spark, folder, output).count() == 3 and calls == [5, 4, 4]
+    write_documents([(i, "b") for i in range(5)], tmp_path)
+    assert corpus_pipeline.run(spark, folder, output).first().text == "b"
+    assert corpus_pipeline.run(spark, folder).count() == 3
+    assert not any(exists(spark, file) for file in scratch if str(tmp_path) not in file)
