@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarelens.frames import lowercase_columns, union_all
 from rarelens.functions.columns import binary_label
 from rarelens.layout import PAYMENTS, Layout
+from rarelens.operators.column_types import INFERRED_TYPES
 from rarelens.operators.labelled import is_usable, usable_rows, validate_rows
 from rarelens.operators.profile import class_balance, table_profile
 from rarelens.session import concurrently
-from rarelens.sources.csv_files import read_csv, read_csv_by_name
+from rarelens.sources.csv_files import LoadedCsv, read_csv, read_csv_by_name
+from rarelens.sources.csv_tables import read_csv_numbers, read_csv_table
 from rarelens.sources.stored import publish
 
 
@@ -22,14 +27,19 @@ def load_csv(
     layout: Layout = PAYMENTS,
     by_name: bool = False,
     verbatim: bool = False,
+    quoted_text: bool = False,
 ) -> DataFrame:
     """The rows of CSV files. The tables ``files`` and ``rejects`` are stored in ``output``.
 
     Files must have exactly the features and then the label, unless their columns are to be found
-    ``by_name``. They carry no ids, so ids follow file name and then line number.
+    ``by_name``. With ``quoted_text`` they are too, and quoted fields may hold commas and line
+    breaks. Files carry no ids, so ids follow file name and then line number.
     """
-    read = read_csv_by_name if by_name else read_csv
-    loaded = read(spark, csv_folder, layout.data_columns, verbatim=verbatim)
+    if quoted_text:
+        loaded = read_csv_numbers(spark, csv_folder, layout.data_columns)
+    else:
+        read = read_csv_by_name if by_name else read_csv
+        loaded = read(spark, csv_folder, layout.data_columns, verbatim=verbatim)
     concurrently(
         spark,
         lambda: publish(loaded.files, f"{output}/files"),
@@ -38,6 +48,18 @@ def load_csv(
     return loaded.rows.withColumnRenamed("row_id", layout.id)
 
 
+def ingest_csv(
+    spark: SparkSession, csv_folder: str, output: str, types: Sequence[str] = INFERRED_TYPES
+) -> LoadedCsv:
+    """Load any CSV files without a schema, and store the typed ``rows``, ``files`` and ``rejects``.
+
+    Running it again replaces the three tables, so no row is ever doubled.
+    """
+    tables = read_csv_table(spark, csv_folder, types)._asdict()
+    steps = (partial(publish, table, f"{output}/{name}") for name, table in tables.items())
+    return LoadedCsv(*concurrently(spark, *steps))
+
+
 def normalise(df: DataFrame, layout: Layout = PAYMENTS) -> DataFrame:
     """Lower-case the column names and encode the label as 0, 1 or null."""
     return lowercase_columns(df).withColumn(layout.label, binary_label(layout.label))

@@ -9,6 +9,7 @@ from rarelens import PAYMENTS
 from rarelens.operators import neighbours, ordering, profile, scoring
 from rarelens.operators.labelled import usable_rows
 from rarelens.queries import catalogue
+from rarelens.sources.csv_files import read_csv
 from rarelens.sources.tables import read_table
 
 
@@ -68,6 +69,14 @@ def test_numbering_rows_shuffles_them_once_by_range(history, plan_of, monkeypatc
     assert [shuffles(plan_of(df)) for df in (*written, numbered)] == [["rangepartitioning"], []]
 
 
+def test_csv_rows_are_written_once_and_never_shuffled(spark, tmp_path, plan_of, written_plans):
+    (tmp_path / "a.csv").write_text("amount,class\n2,0\n")
+    rows = read_csv(spark, str(tmp_path), ["amount", "class"]).rows
+    written, read = (plan for plan in (*written_plans, plan_of(rows)) if "amount#" in plan)
+    assert not shuffles(written) and not shuffles(read)
+    assert not any(re.search("Coalesce 1|SinglePartition", plan) for plan in written_plans)
+
+
 def test_copies_of_a_vector_are_limited_before_their_shuffle(spark, plan_of):
     points = spark.range(9).selectExpr("0 AS group", "id", "array(double(id % 2)) AS vector")
     plan = plan_of(neighbours._first_copies(points, 5))
