@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarelens.frames import cached, local_frame, rescanned
+from rarelens.functions import moments
 from rarelens.functions.arrays import as_matrix
 from rarelens.functions.columns import constant, probability, quoted, share, vector
-from rarelens.operators.profile import per_column
+from rarelens.operators.profile import column_spreads, per_column
 from rarelens.operators.quantiles import (
     Quantile,
     SeriesQuantiles,
@@ -87,13 +88,12 @@ def hold(
 
 def usual_grids(rows: DataFrame, features: Sequence[str], points: int) -> Grids:
     """Even steps across each feature's mean ± 1.96 deviations, unclipped; none below two rows."""
-    moments = per_column(
-        rows, features, n=F.count("*"), mean=F.avg("value"), deviation=F.stddev_samp("value")
-    ).collect()
-    moments.sort(key=lambda column: column.position)
+    found = column_spreads(rows, features)
     steps = np.linspace(-GRID_DEVIATIONS, GRID_DEVIATIONS, points)
-    values = {m.column_name: (m.mean + m.deviation * steps).tolist() for m in moments if m.n > 1}
-    return Grids(moments[0].n if moments else 0, values)
+    # In halves, a point overflows only if it lies beyond the largest double itself.
+    halves = {c.column_name: c.mean / 2 + c.deviation / 2 * steps for c in found if c.n > 1}
+    values = {name: (2 * half).tolist() for name, half in halves.items()}
+    return Grids(found[0].n if found else 0, values)
 
 
 def feature_grid(rows: DataFrame, features: Sequence[str], points: int = 100) -> DataFrame:
@@ -218,7 +218,7 @@ def logit_dependence(
     measured = per_column(
         rows,
         features,
-        mean=F.avg("value"),
+        mean=moments.mean("value"),
         low=F.min("value"),
         high=F.max("value"),
         # Distinct values may share one of the 64 bits, so this never overstates their number.
@@ -232,7 +232,7 @@ def logit_dependence(
     table = []
     for name in present:
         points = min(max_points, distinct.get(name, max_points))
-        values = np.linspace(stats[name].low, stats[name].high, points).tolist()
+        values = (2 * np.linspace(stats[name].low / 2, stats[name].high / 2, points)).tolist()
         (intercept, *slopes), shifts = hold(features, coefficients, [{name: x} for x in values])
         rest = intercept + math.fsum(b * stats[other].mean for b, other in zip(slopes, features))
         table += [(name, i, x, rest + shift) for i, (x, shift) in enumerate(zip(values, shifts))]

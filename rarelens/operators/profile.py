@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rarelens.frames import local_frame, rescanned
+from rarelens.functions import moments
 from rarelens.functions.columns import (
     constant,
     finite_or_null,
@@ -44,29 +47,101 @@ def per_column(
     )
 
 
-def table_profile(df: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
-    """Type, missing and infinite counts, mean and first value (by ``order``) of numeric columns.
+def table_profile(
+    df: DataFrame, columns: Sequence[str], order: str | Sequence[str], distinct: bool = False
+) -> DataFrame:
+    """Each column's ``data_type``, ``n_rows``, ``n_missing`` (null or NaN) and ``n_infinite``.
 
-    One missing or infinite value makes the mean null, so that a flaw cannot hide in an average.
+    Columns may be of any type, and are all measured in one scan. Numeric ones have a ``mean``; one
+    missing or infinite value makes it null, so that a flaw cannot hide in an average. The first row
+    by ``order`` gives ``first_value`` for finite numbers, and ``first_text`` for all but floating
+    ones, with timestamps in UTC. ``distinct`` adds the exact ``n_distinct`` of the non-missing
+    values, for which each task's distinct values are shuffled.
     """
-    measured = per_column(
-        df,
-        columns,
-        n_rows=F.count("*"),
-        n_missing=F.count_if(is_missing("value")),
-        n_infinite=F.count_if(F.abs("value") == math.inf),
-        mean=F.when(F.every(is_finite("value")), F.avg("value")),
-        first_value=finite_or_null(F.min_by("value", order)),
-    )
-    types = dict(df.selectExpr(*map(quoted, columns)).dtypes)
+    types = [field.dataType for field in df.selectExpr(*map(quoted, columns)).schema]
+    cells = [_cell(quoted(name), data_type) for name, data_type in zip(columns, types)]
     described = local_frame(
         df.sparkSession,
-        [(name, position, types[name]) for position, name in enumerate(columns, 1)],
-        "column_name string, position int, data_type string",
+        [
+            (i, name, i + 1, data_type.simpleString(), isinstance(data_type, T.NumericType))
+            for i, (name, data_type) in enumerate(zip(columns, types))
+        ],
+        "pos int, column_name string, position int, data_type string, numeric boolean",
+    )
+    first_row = _first_row(df, [order] if isinstance(order, str) else order)
+    first = _stacked(first_row, cells, [cell.text for cell in cells]).select(
+        "pos", finite_or_null("value").alias("first_value"), F.col("text").alias("first_text")
     )
-    # ``measured`` has one row per column, or none for an empty table.
-    profile = described.join(F.broadcast(measured), ["column_name", "position"], "left")
-    return profile.fillna(0, ["n_rows", "n_missing", "n_infinite"])
+    # Both sides have one row per column, or none for an empty table.
+    profile = described.join(F.broadcast(_measure(df, cells, distinct)), "pos", "left")
+    profile = profile.join(F.broadcast(first), "pos", "left")
+    numbers = {name: F.when(F.col("numeric"), F.col(name)) for name in ("mean", "first_value")}
+    counts = [name for name in profile.columns if name.startswith("n_")]
+    return profile.withColumns(numbers).fillna(0, counts).drop("pos", "numeric")
+
+
+class _Cell(NamedTuple):
+    """SQL for a value of any type: a ``number`` that is missing when it is, and its ``text``.
+
+    Where the number does not tell it from all other values, ``detail`` does.
+    """
+
+    number: str
+    text: str = "string(NULL)"
+    detail: str = "string(NULL)"
+
+
+def _cell(name: str, data_type: T.DataType) -> _Cell:
+    def whole(count: str, text: str) -> _Cell:
+        inexact = f"if(abs(double({count})) < {2**53}, NULL, string({count}))"
+        return _Cell(f"double({count})", text, inexact)
+
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return _Cell(f"double({name})")
+    if isinstance(data_type, (T.IntegralType, T.BooleanType)):
+        return whole(name, f"string({name})")
+    if isinstance(data_type, T.TimestampType):
+        micros = f"unix_micros({name})"
+        in_utc = f"string(timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01'))"
+        fraction = f"lpad(string(pmod({micros}, 1000000)), 6, '0')"
+        return whole(micros, f"substring_index({in_utc}, '.', 1) || '.' || {fraction}")
+    if isinstance(data_type, T.DecimalType):
+        return _Cell(f"double({name})", f"string({name})", f"string({name})")
+    is_nested = isinstance(data_type, (T.ArrayType, T.MapType, T.StructType))
+    spell = "to_json" if is_nested else "hex" if data_type == T.BinaryType() else "string"
+    return _Cell(f"if({name} IS NULL, NULL, 0D)", f"{spell}({name})", f"{spell}({name})")
+
+
+def _stacked(df: DataFrame, cells: Sequence[_Cell], texts: Sequence[str]) -> DataFrame:
+    """One row per value: its column's index ``pos``, its number as ``value``, and a ``text``."""
+    numbers = f"posexplode(array({', '.join(cell.number for cell in cells)})) AS (pos, value)"
+    stacked = df.selectExpr(numbers, f"array({', '.join(texts)}) AS texts")
+    return stacked.selectExpr("pos", "value", "texts[pos] AS text")
+
+
+def _measure(df: DataFrame, cells: Sequence[_Cell], distinct: bool) -> DataFrame:
+    values, count = _stacked(df, cells, [cell.detail for cell in cells]), F.lit(1)
+    if distinct:
+        values, count = values.groupBy("pos", "value", "text").count(), F.col("count")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    measures = [
+        F.sum(count).alias("n_rows"),
+        rows_where(is_missing("value")).alias("n_missing"),
+        rows_where(F.abs("value") == math.inf).alias("n_infinite"),
+        *([F.count_if(~is_missing("value")).alias("n_distinct")] if distinct else []),
+        F.when(F.every(is_finite("value")), moments.mean("value", count)).alias("mean"),
+    ]
+    return values.groupBy("pos").agg(*measures)
+
+
+def _first_row(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Nulls come last. Looking the lowest key up spares a second scan of all the columns."""
+    keys = [F.col(quoted(name)) for name in order]
+    lowest = df.where(keys[0].eqNullSafe(df.agg(F.min(keys[0])).scalar()))
+    return lowest.orderBy(*map(F.asc_nulls_last, keys)).limit(1)
 
 
 def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -77,13 +152,20 @@ def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
         columns,
         by,
         n_values=F.count(value),
-        mean=F.avg(value),
-        variance=F.var_samp(value),
+        mean=moments.mean(value),
+        variance=moments.variance(value),
         min_value=F.min(value),
         max_value=F.max(value),
     )
 
 
+def column_spreads(rows: DataFrame, columns: Sequence[str]) -> list[Row]:
+    """The ``n``, ``mean`` and sample ``deviation`` of finite columns; none without rows."""
+    mean, deviation = moments.mean("value"), moments.deviation("value")
+    found = per_column(rows, columns, n=F.count("*"), mean=mean, deviation=deviation).collect()
+    return sorted(found, key=lambda column: column.position)
+
+
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:

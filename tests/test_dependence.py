@@ -1,3 +1,5 @@
+import statistics
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
@@ -20,6 +22,26 @@ def test_grid_spans_the_usual_range_unclipped(spark):
     assert dependence.usual_grids(table(spark, [(1, 1)]), FEATURES, 3).values == {}
 
 
+@pytest.mark.parametrize("size", [1e160, 1.7e308])
+def test_grids_equal_exact_arithmetic_at_both_ends_of_the_doubles(spark, size):
+    values = np.random.default_rng(1).normal(size=(200, 2)) * [1, 1e-200]
+    values[0, 0], model = size, [-1, 3 / size, 1e200]
+    found = dependence.partial_dependence(table(spark, values), FEATURES, model, points=3).collect()
+    assert len(found) == 6
+    for name, index, value, *response in found:
+        column = FEATURES.index(name)
+        own = values[:, column].tolist()
+        assert_allclose(value, statistics.mean(own) + (index - 1) * 1.96 * statistics.stdev(own))
+        held = plain.held_probabilities(values, model, column, value)
+        assert_allclose(response, plain.response(held))
+
+
+def test_a_range_grid_may_span_all_doubles(spark):
+    rows = table(spark, [(-1.7e308, 0), (1.7e308, 0), (1e308, 0)])
+    found = dependence.logit_dependence(rows, FEATURES, [0, 1e-308, 0], ["x"]).collect()
+    assert_allclose([row[2:] for row in found], [(-1.7e308, -1.7), (0, 0), (1.7e308, 1.7)])
+
+
 def test_bands_interpolate_probabilities_not_logits(spark):
     rows = table(spark, [(1e300, z) for z in range(-2, 3)])
     sweep = dependence.hold(FEATURES, [-3, 1, 1], [{"x": 3}])

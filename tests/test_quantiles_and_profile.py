@@ -1,4 +1,5 @@
 import math
+import statistics
 
 import numpy as np
 import pytest
@@ -59,11 +60,45 @@ def test_one_missing_value_voids_the_mean(spark):
     rows = [(4, 1.0, 2), (1, None, 4), (2, math.nan, 6), (3, 3.0, 8)]
     df = local_frame(spark, rows, "id int, x double, value int")
     assert sorted(profile.table_profile(df, ["x", "value"], "id").collect()) == [
-        ("value", 2, "int", 4, 0, 0, 5.0, 4.0),
-        ("x", 1, "double", 4, 2, 0, None, None),
+        ("value", 2, "int", 4, 0, 0, 5.0, 4.0, "4"),
+        ("x", 1, "double", 4, 2, 0, None, None, None),
     ]
 
 
 def test_variance_survives_a_large_offset(spark):
     df = local_frame(spark, [(1e9 + x,) for x in (1, 2, 3, 4, 5)], "x double")
     assert profile.column_moments(df, ["x"]).first().variance == pytest.approx(2.5)
+
+
+def test_moments_hold_where_sums_and_squares_overflow(spark):
+    columns = [1.7e308] * 1000, [3e155, *range(999)], [1e-150 * x for x in range(1000)]
+    df = local_frame(spark, zip(*columns), "a double, b double, c double")
+    for found, values in zip(sorted(profile.column_moments(df, df.columns).collect()), columns):
+        exact = statistics.mean(values), statistics.variance(values)
+        np.testing.assert_allclose((found.mean, found.variance), exact, rtol=1e-12)
+
+
+def test_columns_of_every_type_are_profiled(spark, settings):
+    settings("spark.sql.session.timeZone", "America/New_York")
+    # The two times are an hour apart, yet read the same on that zone's clocks.
+    early, late = (f"TIMESTAMP '2024-11-03 {hour}:30:07.25Z'" for hour in (5, 6))
+    df = spark.sql(f"""
+        SELECT * FROM VALUES
+            (1, 'b', 0D, true, {late}, {2**60}, 1.50, array(1), NULL),
+            (1, '', -0D, false, {early}, {2**60 + 1}, 2.25, array(), X'FF'),
+            (4, 'NaN', 3D, NULL, NULL, {2**60}, 2.25, NULL, X'FE'),
+            (NULL, 'B', 5D, true, NULL, {2**60}, 4.00, array(1), NULL)
+        AS t(id, `a.b`, value, flag, at, big, price, list, bytes)
+    """)
+    found = profile.table_profile(df, df.columns, ["id", "a.b"], distinct=True).orderBy("position")
+    assert found["data_type", "n_missing", "n_distinct", "mean", "first_text"].collect() == [
+        ("int", 1, 2, None, "1"),
+        ("string", 0, 4, None, ""),
+        ("double", 0, 3, 2, None),
+        ("boolean", 1, 2, None, "false"),
+        ("timestamp", 2, 2, None, "2024-11-03 05:30:07.250000"),
+        ("bigint", 0, 2, 2**60, str(2**60 + 1)),
+        ("decimal(3,2)", 0, 3, 2.5, "2.25"),
+        ("array<int>", 1, 2, None, "[]"),
+        ("binary", 2, 2, None, "FF"),
+    ]
