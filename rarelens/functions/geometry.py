@@ -2,15 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
-# One node of a k-d partition: points with ``x[axis] <= cut`` go to node ``left``, the others to
-# node ``left + 1``. A node without children is a cell.
-NODE = np.dtype([("axis", np.int32), ("cut", np.float64), ("left", np.int64)])
-CELL = (0, 0.0, -1)
-
 _DISTANCES_AT_ONCE = 2**20
 
 
@@ -25,88 +18,29 @@ def as_points(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return points
 
 
-def split_sample(sample: np.ndarray, per_cell: int) -> np.ndarray:
-    """Halve a sample along its widest axis until the parts hold ``per_cell`` points or fewer."""
-    nodes, pending = [CELL], [(0, sample)]
-    while pending:
-        node, points = pending.pop()
-        if node and len(points) <= per_cell:
-            continue
-        middle = np.quantile(points, 0.5, axis=0, method="lower")
-        axis = int(np.abs(points - middle).mean(axis=0).argmax())
-        values = points[:, axis]
-        lower = values[values < values.max()]
-        if len(lower):
-            cut, left = min(middle[axis], lower.max()), len(nodes)
-            nodes[node] = (axis, cut, left)
-            nodes += [CELL, CELL]
-            pending += [(left, points[values <= cut]), (left + 1, points[values > cut])]
-    return np.array(nodes, NODE)
-
-
-def descend(nodes: np.ndarray, start: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The cell of each point, found from its ``start`` node."""
-    at = start.copy()
-    while len(moving := np.flatnonzero(nodes["left"][at] >= 0)):
-        node = nodes[at[moving]]
-        at[moving] = node["left"] + (points[moving, node["axis"]] > node["cut"])
-    return at
-
-
-def coarsen(nodes: np.ndarray, max_cells: int) -> np.ndarray:
-    """The partition whose cells are the largest subtrees with at most ``max_cells`` cells."""
-    inner = np.flatnonzero(nodes["left"] >= 0)
-    left, cells = nodes["left"][inner], np.ones(len(nodes), np.int64)
-    while ((below := cells[left] + cells[left + 1]) != cells[inner]).any():
-        cells[inner] = below
-    coarse = nodes.copy()
-    coarse["left"][cells <= max_cells] = -1
-    return coarse
-
-
-def cells_in_reach(
-    nodes: np.ndarray, root: int, points: np.ndarray, reach: float
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each cell that some points come within ``reach`` times their radius of, with those points."""
-    limit = points["radius"] * reach * (1 + 1e-12)
-    pending = [(root, np.arange(len(points)))]
-    while pending:
-        node, members = pending.pop()
-        axis, cut, left = nodes[node]
-        if left < 0:
-            yield int(node), points[members]
-            continue
-        beyond = points["vector"][members, axis] - cut
-        sides = members[beyond <= limit[members]], members[-beyond <= limit[members]]
-        pending += [(left + side, near) for side, near in enumerate(sides) if len(near)]
-
-
 class Tile:
-    """The cells below one ``root``, each with its points and a ball that holds them."""
+    """Some cells by their slot, each with its points and a ball that holds them."""
 
-    def __init__(self, nodes: np.ndarray, root: int, hosts: dict[int, np.ndarray]) -> None:
-        self._nodes, self._root, self._hosts, self._balls = nodes, root, hosts, {}
+    def __init__(self, hosts: dict[int, np.ndarray]) -> None:
+        self._hosts, self._balls = hosts, {}
         with np.errstate(all="ignore"):
             for cell, points in hosts.items():
                 centre = points["vector"].mean(axis=0)
                 self._balls[cell] = centre, np.linalg.norm(points["vector"] - centre, axis=1).max()
 
-    def nearest(
-        self, points: np.ndarray, own_cell: int | None, k: int, reach: float
-    ) -> dict[str, np.ndarray]:
-        """``nearest`` over all cells in reach but ``own_cell``, tightening the radii on the way.
+    def nearest(self, points: np.ndarray, visits: np.ndarray, k: int) -> dict[str, np.ndarray]:
+        """``nearest`` over the cells that each point ``visits``, tightening its radius on the way.
 
-        Only the original radii decide what is in reach, so the result does not depend on the tiles.
+        ``visits`` has a row of flags for each point, and a column for each slot.
         """
-        numbered, points = points.copy(), points.copy()
-        numbered["id"] = np.arange(len(points))
+        points = points.copy()
         by_id = np.argsort(points["id"])
         # NaN sorts last, and marks the places that are still free.
         distances, ids = np.full((len(points), 2 * k), np.nan), np.zeros((len(points), 2 * k), int)
-        for cell, near in cells_in_reach(self._nodes, self._root, numbered, reach):
-            if cell == own_cell or not len(rows := self._within_ball(cell, points, near["id"])):
+        for cell, hosts in self._hosts.items():
+            if not len(rows := self._within_ball(cell, points, np.flatnonzero(visits[:, cell]))):
                 continue
-            found = nearest(points[rows], self._hosts[cell], k)
+            found = nearest(points[rows], hosts, k)
             row = by_id[np.searchsorted(points["id"], found["id"], sorter=by_id)]
             spare = k + np.arange(len(row)) - np.searchsorted(row, row)
             distances[row, spare], ids[row, spare] = found["distance"], found["neighbour_id"]

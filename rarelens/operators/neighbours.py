@@ -2,26 +2,28 @@
 
 1. Of equal vectors only the ``k + 1`` lowest ids can be anyone's neighbour. The other copies are
    answered by a lookup, so a burst of identical rows causes no skew.
-2. Samples cut the space into k-d cells of bounded size, until real counts confirm the sizes.
+2. Samples give pivots whose cells are of bounded size, until real counts confirm the sizes.
 3. Each point searches its own cell, which bounds the distance to its k-th neighbour.
-4. Adjacent cells form tiles. A point is shuffled once to each tile within that distance, and there
-   visits the cells in reach with a running best ``k``, whose radius shrinks as it goes. A window
-   then keeps each point's best ``k`` of all tiles.
+4. Near cells form tiles. Bounds from the pivots tell which cells lie within that distance, and a
+   point is shuffled once to each tile that has any. There it visits them with a running best ``k``,
+   whose radius shrinks as it goes. A window then keeps each point's best ``k`` of all tiles.
 
-The same steps run at every size. Where a few features dominate the distance, most points never
-leave their tile. Where none does, exact search has to compare nearly everything, tile by tile.
+The same steps run at every size. Where the points form clusters, or a few features dominate the
+distance, most never leave their tile. Only in wide data without any structure does exact search
+have to compare nearly everything, tile by tile.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-import operator
+import pickle
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,9 @@ from rarelens.frames import local_frame, sized_side
 from rarelens.functions import geometry
 from rarelens.functions.arrays import as_matrix
 from rarelens.functions.draws import uniform
+from rarelens.functions.pivot_tree import PivotTree, split_sample
 from rarelens.session import SMALL_ARROW_BATCHES, prefer
+from rarelens.shared import Shared
 from rarelens.sources.scratch import materialise, materialise_and_measure
 
 CELL_ROWS = 2048
@@ -37,20 +41,46 @@ CELL_ROWS = 2048
 # The most that a task holds of a tile; larger tiles mean fewer copies of each point in the shuffle.
 TILE_BYTES = 64 * 2**20
 
-# Beyond this many full cells the cells grow instead, which bounds the broadcast partition.
-MAX_CELLS = 2**20
+# Where the pivots would take more than this to broadcast, the cells grow instead.
+PIVOT_BYTES = 128 * 2**20
 
 _SAMPLES_PER_CELL = 32
 _MAX_FAN_OUT = 1024
 _VISITORS_AT_ONCE = 4096
 
 _CANDIDATES = "group bigint, id bigint, neighbour_id bigint, distance double"
-_BLOCK = "group bigint, cell bigint, width bigint, points binary"
-_FOUND = "found array<struct<id: bigint, neighbour_id: bigint, distance: double>>"
+_CELL = (
+    "group bigint, cell bigint, size bigint, extent double, points binary, "
+    "found array<struct<id: bigint, neighbour_id: bigint, distance: double>>"
+)
 
-# The groups too large for one cell, sorted, and the nodes of their k-d trees. The i-th group's root
-# is node i + 1; node 0 is the only cell of every other group.
-_Partition = tuple[np.ndarray, np.ndarray]
+# Many points as one row, which is far cheaper to shuffle than a row each. ``visits`` has a bit for
+# each point and slot of the tile; ``slot`` is the points' own, or ``_VISITORS``.
+_PARTY = "group bigint, tile bigint, slot bigint, points binary, visits binary"
+_VISITORS = -1
+
+
+class _Partition(NamedTuple):
+    """The groups too large for one cell, sorted, and their cells.
+
+    The i-th group's root is node i + 1; node 0 is the only cell of every other group.
+    """
+
+    large_groups: np.ndarray
+    tree: PivotTree
+
+    def roots(self, groups: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.large_groups, groups)
+        return np.where(np.isin(groups, self.large_groups), place + 1, 0)
+
+
+class _Tiling(NamedTuple):
+    """By node: a cell's ``tile`` (-1 if it is empty), ``slot`` there and ``extent``."""
+
+    tile: np.ndarray
+    slot: np.ndarray
+    extent: np.ndarray
+    n_slots: Counter
 
 
 def nearest_neighbours(
@@ -80,17 +110,24 @@ def nearest_neighbours(
         full_sets=F.count("twins"),
         width=F.max(F.size("vector")),
     )
-    cell_rows = max(cell_rows, 4 * (k + 1), math.ceil(counts["sites"] / MAX_CELLS))
+    width = counts["width"] or 1
+    # Cells end up about a third full.
+    max_cells = PIVOT_BYTES // (8 * width)
+    cell_rows = max(cell_rows, 4 * (k + 1), math.ceil(3 * counts["sites"] / max_cells))
     large_groups = _crowded(sites, "group", cell_rows) if counts["sites"] > cell_rows else []
     partition = _partition_space(sites, large_groups, cell_rows)
-    cells = materialise(_search_own_cells(_place(sites, partition), k))
-    # Tiles are as large as a task can hold, as long as that leaves one for every core.
-    tile_rows = min(
-        TILE_BYTES // geometry.point_type(counts["width"] or 1).itemsize,
-        2 * counts["sites"] // points.sparkSession.sparkContext.defaultParallelism,
-    )
-    elsewhere = _search_other_cells(cells, partition, max(1, tile_rows // cell_rows), k, reach)
-    candidates = cells.select("group", F.inline("found")).unionByName(elsewhere)
+    cells = _search_own_cells(_place(sites, partition), partition, k)
+    if large_groups:
+        cells = materialise(cells)
+    candidates = cells.select("group", F.inline("found"))
+    if large_groups:
+        # Tiles are as large as a task can hold, as long as that leaves one for every core.
+        point_type = geometry.point_type(width)
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        tile_rows = min(TILE_BYTES // point_type.itemsize, counts["sites"] // cores)
+        tiling = _tile(cells, partition.value, max(cell_rows, tile_rows))
+        parties = _route(cells, partition, tiling, point_type, reach)
+        candidates = candidates.unionByName(_search_tiles(parties, tiling, point_type, k))
 
     closest = Window.partitionBy("id").orderBy("distance", "neighbour_id")
     found = (
@@ -101,7 +138,7 @@ def nearest_neighbours(
     if not counts["full_sets"]:
         return found
     full_sets = sites.where(F.col("twins").isNotNull()).select("group", "vector", "twins")
-    full_sets = sized_side(full_sets, counts["full_sets"], counts["width"] + k)
+    full_sets = sized_side(full_sets, counts["full_sets"], width + k)
     return found.unionByName(_neighbours_of_later_copies(points, full_sets, k))
 
 
@@ -129,24 +166,24 @@ def _neighbours_of_later_copies(points: DataFrame, full_sets: DataFrame, k: int)
 
 
 def _crowded(sites: DataFrame, key: str, cell_rows: int) -> list[Row]:
-    """The keys with more than ``cell_rows`` points, which are fewer than ``MAX_CELLS``."""
+    """The keys with more than ``cell_rows`` points, which are fewer than the pivots."""
     return sorted(sites.groupBy(key).count().where(F.col("count") > cell_rows).collect())
 
 
 def _partition_space(
     sites: DataFrame, large_groups: list[Row], cell_rows: int
-) -> Broadcast[_Partition]:
+) -> Shared[_Partition]:
     """Split crowded cells until none holds more than ``cell_rows`` points."""
-    broadcast = sites.sparkSession.sparkContext.broadcast
     groups = np.array([group for group, _ in large_groups], np.int64)
-    nodes = np.array([geometry.CELL] * (len(groups) + 1), geometry.NODE)
-    partition = broadcast((groups, nodes))
+    tree = PivotTree(len(groups) + 1)
+    partition = Shared(sites.sparkSession, _Partition(groups, tree))
     crowded = [(root, size) for root, (_, size) in enumerate(large_groups, 1)]
     attempts = itertools.count()
     while crowded:
         subtrees = _split_cells(_place(sites, partition), crowded, cell_rows, next(attempts))
-        nodes = _graft(nodes, subtrees)
-        partition = broadcast((groups, nodes))
+        for cell, splits in subtrees:
+            tree.graft(cell, pickle.loads(splits))
+        partition = Shared(sites.sparkSession, _Partition(groups, tree))
         crowded = _crowded(_place(sites, partition), "cell", cell_rows)
     return partition
 
@@ -160,125 +197,143 @@ def _split_cells(placed: DataFrame, cells: list, cell_rows: int, attempt: int) -
 
     def split(sample: pa.Table) -> pa.Table:
         per_cell = _SAMPLES_PER_CELL / max(1.0, sample["rate"][0].as_py())
-        with np.errstate(all="ignore"):
-            nodes = geometry.split_sample(as_matrix(sample.sort_by("id")["vector"]), per_cell)
-        return pa.table({"cell": sample["cell"][:1], "nodes": [nodes.tobytes()]})
+        splits = split_sample(as_matrix(sample.sort_by("id")["vector"]), per_cell)
+        return pa.table({"cell": sample["cell"][:1], "tree": [pickle.dumps(splits)]})
 
     rates = [(cell, rate(size)) for cell, size in cells]
     rates = local_frame(placed.sparkSession, rates, "cell bigint, rate double")
     sample = placed.join(sized_side(rates, len(cells), 2), "cell").where(
         uniform(attempt, "cell sample", "id") < F.col("rate")
     )
-    return sorted(sample.groupBy("cell").applyInArrow(split, "cell bigint, nodes binary").collect())
-
-
-def _graft(nodes: np.ndarray, subtrees: list[Row]) -> np.ndarray:
-    """Replace cells by the roots of their subtrees, and append the other nodes."""
-    parts, size = [nodes.copy()], len(nodes)
-    for cell, packed in subtrees:
-        subtree = np.frombuffer(packed, geometry.NODE).copy()
-        subtree["left"][subtree["left"] >= 0] += size - 1
-        parts[0][cell] = subtree[0]
-        parts.append(subtree[1:])
-        size += len(subtree) - 1
-    return np.concatenate(parts)
+    return sorted(sample.groupBy("cell").applyInArrow(split, "cell bigint, tree binary").collect())
 
 
-def _roots(large_groups: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    return np.where(np.isin(groups, large_groups), np.searchsorted(large_groups, groups) + 1, 0)
-
-
-def _place(sites: DataFrame, partition: Broadcast[_Partition]) -> DataFrame:
+def _place(sites: DataFrame, partition: Shared[_Partition]) -> DataFrame:
     """Add each point's ``cell``."""
 
     @F.arrow_udf("bigint")
     def cell_of(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-        large_groups, nodes = partition.value
-        roots = _roots(large_groups, groups.to_numpy())
-        return pa.array(geometry.descend(nodes, roots, as_matrix(vectors)))
+        roots = partition.value.roots(groups.to_numpy())
+        return pa.array(partition.value.tree.descend(roots, as_matrix(vectors)))
 
     return sites.withColumn("cell", cell_of("group", "vector"))
 
 
-def _search_own_cells(placed: DataFrame, k: int) -> DataFrame:
+def _search_own_cells(placed: DataFrame, partition: Shared[_Partition], k: int) -> DataFrame:
     """One row per cell: its packed points with their search radii, and the neighbours ``found``."""
 
-    def search(cell: pa.Table) -> pa.Table:
-        points = geometry.as_points(cell["id"].to_numpy(), as_matrix(cell["vector"]))
+    def search(members: pa.Table) -> pa.Table:
+        points = geometry.as_points(members["id"].to_numpy(), as_matrix(members["vector"]))
         found = geometry.nearest(points, points, k)
         if len(points) > k:
             points["radius"] = found["distance"][k - 1 :: k]
         pairs = pa.record_batch(found).to_struct_array()
-        block = _block(cell["group"][0].as_py(), cell["cell"][0].as_py(), points)
-        return pa.table(block | {"found": pa.ListArray.from_arrays([0, len(pairs)], pairs)})
+        extent = partition.value.tree.extent(members["cell"][0].as_py(), points["vector"])
+        place = {name: members[name][:1] for name in ("group", "cell")}
+        held = {"size": [len(points)], "extent": [extent], "points": [points.tobytes()]}
+        return pa.table(place | held | {"found": pa.ListArray.from_arrays([0, len(pairs)], pairs)})
 
     cells = placed.select("group", "cell", "id", "vector").groupBy("group", "cell")
-    return cells.applyInArrow(search, f"{_BLOCK}, {_FOUND}")
+    return cells.applyInArrow(search, _CELL)
+
+
+def _tile(cells: DataFrame, partition: _Partition, tile_rows: int) -> Shared[_Tiling]:
+    """Cut each large group's cells, in the tree's order, into runs of ``tile_rows`` points."""
+    n_nodes = len(partition.tree.parents)
+    sizes, extents = np.zeros(n_nodes, int), np.full(n_nodes, np.inf)
+    measured = cells.where("cell > 0").select("cell", "size", "extent").toArrow()
+    filled = measured["cell"].to_numpy()
+    sizes[filled], extents[filled] = measured["size"].to_numpy(), measured["extent"].to_numpy()
+
+    tiles, slots, n_slots, tile = np.full(n_nodes, -1), np.zeros(n_nodes, int), Counter(), -1
+    for root in range(1, len(partition.large_groups) + 1):
+        room = 0
+        for cell in filter(sizes.item, partition.tree.cells(root)):
+            if sizes[cell] > room:
+                tile, room = tile + 1, tile_rows
+            tiles[cell], slots[cell], room = tile, n_slots[tile], room - sizes[cell]
+            n_slots[tile] += 1
+    return Shared(cells.sparkSession, _Tiling(tiles, slots, extents, n_slots))
+
+
+def _route(
+    cells: DataFrame,
+    partition: Shared[_Partition],
+    tiling: Shared[_Tiling],
+    point_type: np.dtype,
+    reach: float,
+) -> DataFrame:
+    """Send each cell to its own tile, and those of its points that may reach another there too."""
+
+    def parties(group: int, own: int, packed: bytes) -> Iterator[tuple]:
+        points = np.frombuffer(packed, point_type)
+        tile_of, slot_of, extents, n_slots = tiling.value
+        root, radii = int(partition.value.roots(group)), points["radius"] * reach
+        reached = partition.value.tree.cells_in_reach(root, points["vector"], radii, extents)
+        others = ((cell, near) for cell, near in reached if cell != own and tile_of[cell] >= 0)
+        home = tile_of[own]
+        at_home = np.zeros((len(points), n_slots[home]), bool)
+        for tile, run in itertools.groupby(others, lambda visit: tile_of[visit[0]]):
+            visits = at_home if tile == home else np.zeros((len(points), n_slots[tile]), bool)
+            for cell, near in run:
+                visits[near, slot_of[cell]] = True
+            if tile != home:
+                going = visits.any(axis=1)
+                yield tile, _VISITORS, points[going], visits[going]
+        yield home, slot_of[own], points, at_home
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, cell, packed in map(dict.values, _rows(batches)):
+            for tile, slot, points, visits in parties(group, cell, packed):
+                place = {"group": group, "tile": tile, "slot": slot}
+                load = {"points": points.tobytes(), "visits": np.packbits(visits, axis=1).tobytes()}
+                yield pa.RecordBatch.from_pylist([place | load])
+
+    return cells.where("cell > 0").select("group", "cell", "points").mapInArrow(route, _PARTY)
 
 
-def _search_other_cells(
-    cells: DataFrame, partition: Broadcast[_Partition], tile_cells: int, k: int, reach: float
+def _search_tiles(
+    parties: DataFrame, tiling: Shared[_Tiling], point_type: np.dtype, k: int
 ) -> DataFrame:
-    """Send points to the tiles within their reach, and search all cells there but their own.
+    """Let all points search the cells that they visit.
 
     A tile's visitors are sorted behind its own cells and stream past, so a task holds one tile and
     a few blocks of visitors, however many there are. No batch that it returns is larger than those.
     """
 
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        large_groups, nodes = partition.value
-        tiles = geometry.coarsen(nodes, tile_cells)
-        for row, points in _read_blocks(batches):
-            root = _roots(large_groups, np.array([row["group"]]))
-            [home] = geometry.descend(tiles, root, points["vector"][:1])
-            for tile, near in geometry.cells_in_reach(tiles, root[0], points, reach):
-                place = {"tile": [tile], "visiting": [bool(tile != home)]}
-                yield pa.record_batch(_block(row["group"], row["cell"], near) | place)
+    def place(row: dict) -> tuple:
+        return row["group"], row["tile"], row["slot"] == _VISITORS
+
+    def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        points = np.frombuffer(row["points"], point_type)
+        return points, np.frombuffer(row["visits"], np.uint8).reshape(len(points), -1)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, nodes = partition.value
-        place = operator.itemgetter("group", "tile", "visiting")
-        runs = itertools.groupby(_read_blocks(batches), lambda block: place(block[0]))
-        for (group, tile, visiting), run in runs:
-            parties = ((row["cell"], points) for row, points in run)
-            if visiting:
-                parties = _gather(parties)
-            else:
-                hosts = dict(parties)
-                parties, area = hosts.items(), geometry.Tile(nodes, tile, hosts)
-            for own_cell, points in parties:
-                found = area.nearest(points, own_cell, k, reach)
+        for (group, _, visiting), run in itertools.groupby(_rows(batches), place):
+            if not visiting:
+                run = list(run)
+                tile = geometry.Tile({row["slot"]: unpacked(row)[0] for row in run})
+            for points, visits in _gather(map(unpacked, run)):
+                found = tile.nearest(points, np.unpackbits(visits, axis=1), k)
                 yield pa.record_batch({"group": np.full(len(found["id"]), group)} | found)
 
-    return (
-        cells.drop("found")
-        .mapInArrow(route, f"{_BLOCK}, tile bigint, visiting boolean")
-        .repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", "visiting")
-        .mapInArrow(search, _CANDIDATES)
-    )
+    # A tile is much work for its bytes, so partitions must not be merged by their size.
+    by_tile = parties.repartition(2 * len(tiling.value.n_slots), "tile")
+    return by_tile.sortWithinPartitions("tile", F.desc("slot")).mapInArrow(search, _CANDIDATES)
 
 
-def _gather(parties: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[None, np.ndarray]]:
-    """Join small blocks of visitors, none of whom has a cell of its own in the tile."""
+def _gather(parties: Iterable[tuple[np.ndarray, ...]]) -> Iterator[Iterator[np.ndarray]]:
+    """Join small parties, so that each search of a cell serves many points."""
     waiting, size = [], 0
-    for _, points in parties:
-        waiting.append(points)
-        size += len(points)
+    for party in parties:
+        waiting.append(party)
+        size += len(party[0])
         if size >= _VISITORS_AT_ONCE:
-            yield None, np.concatenate(waiting)
+            yield map(np.concatenate, zip(*waiting))
             waiting, size = [], 0
     if waiting:
-        yield None, np.concatenate(waiting)
-
-
-def _block(group: int, cell: int, points: np.ndarray) -> dict[str, list]:
-    """Many points as the columns of one row, which is far cheaper to shuffle than a row each."""
-    width = points["vector"].shape[1]
-    return {"group": [group], "cell": [cell], "width": [width], "points": [points.tobytes()]}
+        yield map(np.concatenate, zip(*waiting))
 
 
-def _read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield row, np.frombuffer(row["points"], geometry.point_type(row["width"]))
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())

@@ -15,8 +15,8 @@ from rarelens.sources.tables import FEATURES_DDL, read_table
 
 EMBEDDING_SIZE = 64
 
-# With 30 features, a true neighbour rarely lies further than this share of its distance along any
-# single one.
+# With 30 features, a true neighbour rarely lies further than this share of its distance in any
+# one direction.
 APPROXIMATE_REACH = 0.4
 
 _NEIGHBOURS = "txn_id bigint, neighbour_rank int, neighbour_id bigint, distance double"

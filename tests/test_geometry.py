@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from rarelens.functions import geometry
+from rarelens.functions.pivot_tree import PivotTree, split_sample
 from tests import brute_force as plain
 
 coordinates = st.one_of(st.integers(-2, 2).map(float), st.floats(-1e12, 1e12), st.just(1e200))
@@ -26,33 +27,38 @@ def test_the_shortlist_loses_no_neighbour(vectors, k):
         assert list(column) == list(expected[name])
 
 
-@repeatable
-@given(clouds, st.sampled_from([0.0, 1.0, 2.5, 1e11, np.inf]))
-def test_a_point_reaches_the_cell_of_everything_within_its_radius(vectors, radius):
-    nodes = geometry.split_sample(vectors, per_cell=2)
-    cells = geometry.descend(nodes, np.zeros(len(vectors), int), vectors)
-    assert set(cells) == set(np.flatnonzero(nodes["left"] < 0)), "no cell may be empty"
+def partition(vectors):
+    tree = PivotTree()
+    tree.graft(0, split_sample(vectors[::2], per_cell=2))
+    cells = tree.descend(np.zeros(len(vectors), int), vectors)
+    extents = np.full(len(tree.parents), np.inf)
+    for cell in set(cells):
+        extents[cell] = tree.extent(cell, vectors[cells == cell])
+    return tree, cells, extents
+
 
-    points = geometry.as_points(np.arange(len(vectors)), vectors)
-    points["radius"] = radius
-    visitors = {cell: near["id"] for cell, near in geometry.cells_in_reach(nodes, 0, points, 1)}
-    close = np.abs(vectors[:, None] - vectors).max(axis=2) <= radius
-    assert all(point in visitors[cells[other]] for point, other in zip(*np.nonzero(close)))
+@settings(repeatable, max_examples=400)
+@given(clouds, st.integers(0, 39))
+def test_a_point_reaches_the_cell_of_everything_within_its_radius(vectors, other):
+    tree, cells, extents = partition(vectors)
+    with np.errstate(over="ignore"):
+        distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    # Each radius just touches another point, which leaves the bounds no room.
+    radii = distances[:, other % len(vectors)]
+    visitors = dict(tree.cells_in_reach(0, vectors, radii, extents))
+    assert list(visitors) == [cell for cell in tree.cells(0) if cell in visitors]
+    assert all(i in visitors[cells[j]] for i, j in zip(*np.nonzero(distances <= radii[:, None])))
 
 
 @repeatable
 @given(clouds, st.integers(1, 6), st.integers(1, 8))
-def test_tiles_together_hold_every_neighbour(vectors, k, tile_cells):
+def test_tiles_together_hold_every_neighbour(vectors, k, n_tiles):
     ids = np.arange(len(vectors))[::-1] * 3
-    points, roots = geometry.as_points(ids, vectors), np.zeros(len(vectors), int)
-    nodes = geometry.split_sample(vectors, per_cell=2)
-    cells = geometry.descend(nodes, roots, vectors)
-    tiles = geometry.descend(geometry.coarsen(nodes, tile_cells), roots, vectors)
-    found = []
-    for tile in set(tiles):
-        hosts = {cell: points[cells == cell] for cell in set(cells[tiles == tile])}
-        assert len(hosts) <= tile_cells
-        found.append(pd.DataFrame(geometry.Tile(nodes, tile, hosts).nearest(points, None, k, 1)))
+    points, (_, cells, extents) = geometry.as_points(ids, vectors), partition(vectors)
+    found, everywhere = [], np.ones((len(points), len(extents)), bool)
+    for tile in range(n_tiles):
+        hosts = {cell: points[cells == cell] for cell in set(cells) if cell % n_tiles == tile}
+        found.append(pd.DataFrame(geometry.Tile(hosts).nearest(points, everywhere, k)))
     best = pd.concat(found).sort_values(["distance", "neighbour_id"]).groupby("id").head(k)
     with np.errstate(over="ignore"):
         expected = plain.neighbours(ids, vectors, k)

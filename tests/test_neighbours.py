@@ -79,15 +79,33 @@ def test_groups_of_any_size_are_searched_apart(spark):
 def test_no_cell_is_larger_than_asked(spark, monkeypatch):
     sizes, search_own_cells = [], neighbours._search_own_cells
 
-    def measuring(placed, k):
+    def measuring(placed, *rest):
         sizes.extend(row["count"] for row in placed.groupBy("group", "cell").count().collect())
-        return search_own_cells(placed, k)
+        return search_own_cells(placed, *rest)
 
     monkeypatch.setattr(neighbours, "_search_own_cells", measuring)
     search(spark, *cloud("a third are copies", 6000), cell_rows=200)
     assert sum(sizes) == 4000 + 6 and max(sizes) <= 200
 
 
+@pytest.mark.parametrize("n_clusters", [8, 32])
+def test_clustered_wide_vectors_are_shuffled_about_once_at_any_size(spark, monkeypatch, n_clusters):
+    rng, size = np.random.default_rng(5), 80 * n_clusters
+    points = rng.normal(0, 4, (n_clusters, 64)).repeat(80, axis=0) + rng.normal(size=(size, 64))
+    sent, search_tiles = [], neighbours._search_tiles
+
+    def measuring(parties, tiling, point_type, k):
+        sent.append(parties.selectExpr("sum(length(points))").first()[0] / point_type.itemsize)
+        assert len(tiling.value.n_slots) >= n_clusters / 2
+        return search_tiles(parties, tiling, point_type, k)
+
+    monkeypatch.setattr(neighbours, "_search_tiles", measuring)
+    monkeypatch.setattr(neighbours, "TILE_BYTES", 160 * 528)
+    ids = np.arange(size)
+    assert_exact(search(spark, ids, points, cell_rows=128), plain.neighbours(ids, points))
+    assert sent[0] < 2 * size
+
+
 @pytest.mark.parametrize("stretch", [1, 30, 1e4])
 def test_a_short_reach_finds_nearly_all_true_neighbours(spark, stretch):
     points = np.random.default_rng(6).normal(size=(1500, 30))
