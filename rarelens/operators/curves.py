@@ -31,6 +31,8 @@ from rarelens.operators.ordering import (
     sorted_slices,
     with_carry,
 )
+from rarelens.operators.score_gaps import Ladder, count_in_shards
+from rarelens.shared import Shared
 from rarelens.sources.scratch import materialise
 
 # The most scored positives, of all models together, that are collected and broadcast: 48 MB.
@@ -118,6 +120,32 @@ def ranking_metrics(
     row for all its negatives before anything is written. Also returns ``n_rows``, ``n_positives``,
     ``n_negatives`` and ``mean_<column>`` for each of ``means``.
     """
+    hit = F.col("_hit")
+    return (
+        _ranked_hits(scored, layout, score, by, means)
+        .groupBy(*by)
+        .agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_rows"),
+            F.count(hit).alias("n_positives"),
+            F.coalesce(F.max("n_negatives"), F.lit(0)).alias("n_negatives"),
+            *curve_areas(hit.isNotNull()),
+            *(share(F.sum(f"_sum_{c}"), F.sum(f"_count_{c}")).alias(f"mean_{c}") for c in means),
+        )
+    )
+
+
+def positive_ranks(
+    scored: DataFrame, layout: Layout, score: str = "prob", by: Sequence[str] = ()
+) -> DataFrame:
+    """Each positive's ``tp`` and ``fp``, with its group's ``n_positives`` and ``n_negatives``."""
+    hits = _ranked_hits(scored, layout, score, by, ()).where("_hit IS NOT NULL")
+    return hits.select(*by, "tp", "fp", "n_positives", "n_negatives")
+
+
+def _ranked_hits(
+    scored: DataFrame, layout: Layout, score: str, by: Sequence[str], means: Sequence[str]
+) -> DataFrame:
+    """The positives, whose ``_hit`` is not null, and rows that stand for all the negatives."""
     keys = [SLICE, *by]
     hit = F.col("_hit")
     narrow = scored.select(*dict.fromkeys([*by, layout.id, layout.label, score, *means]))
@@ -140,6 +168,7 @@ def ranking_metrics(
             *keys,
             in_earlier_slices("_rows", by).alias("rank"),
             in_earlier_slices("_hits", by).alias("tp"),
+            in_all_slices("_hits", by).alias("n_positives"),
             in_all_slices(F.col("_rows") - F.col("_hits"), by).alias("n_negatives"),
         )
     )
@@ -147,27 +176,17 @@ def ranking_metrics(
     counts = {
         "rank": F.max("rank").over(so_far) + (hit - F.min(POSITION).over(so_far) + 1),
         "tp": F.max("tp").over(so_far) + F.count(hit).over(so_far),
+        "n_positives": F.max("n_positives").over(so_far),
         "n_negatives": F.max("n_negatives").over(so_far),
     }
-    return (
-        rows.withColumns(counts)
-        .withColumn("fp", F.col("rank") - F.col("tp"))
-        .groupBy(*by)
-        .agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_rows"),
-            F.count(hit).alias("n_positives"),
-            F.coalesce(F.max("n_negatives"), F.lit(0)).alias("n_negatives"),
-            *curve_areas(hit.isNotNull()),
-            *(share(F.sum(f"_sum_{c}"), F.sum(f"_count_{c}")).alias(f"mean_{c}") for c in means),
-        )
-    )
+    return rows.withColumns(counts).withColumn("fp", F.col("rank") - F.col("tp"))
 
 
 def model_metrics(scored: DataFrame, layout: Layout, score: str = "prob") -> DataFrame:
     """``ranking_metrics`` per integer ``model``, with ``mean_prob``, without sorting the negatives.
 
     The positives are sorted and broadcast, and one scan counts the negatives into the gaps between
-    them. Beyond ``BROADCAST_POSITIVES``, all rows are range-sorted instead, with the same result.
+    them. Beyond ``BROADCAST_POSITIVES``, they are sharded by score instead, with the same result.
     """
     is_positive = F.col(layout.label) == 1
     rows = scored.select(
@@ -180,10 +199,10 @@ def model_metrics(scored: DataFrame, layout: Layout, score: str = "prob") -> Dat
     rare = rows.where("is_positive").select("model", "key", "id")
     head = rare.limit(BROADCAST_POSITIVES + 1).toArrow()
     if head.num_rows > BROADCAST_POSITIVES:
-        return ranking_metrics(scored, layout, score, by=["model"], means=["prob"])
+        return _sharded_metrics(rows)
     model, key, ids = (column.to_numpy() for column in head.columns)
-    ladders = {m: _ladder(key[model == m], ids[model == m]) for m in np.unique(model).tolist()}
-    shared, no_ladder = scored.sparkSession.sparkContext.broadcast(ladders), _ladder([], [])
+    ladders = {m: Ladder(key[model == m], ids[model == m]) for m in np.unique(model).tolist()}
+    shared, no_ladder = Shared(scored.sparkSession, ladders), Ladder()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Per model: the negatives in each gap, then the number and the sum of the probabilities.
@@ -192,8 +211,8 @@ def model_metrics(scored: DataFrame, layout: Layout, score: str = "prob") -> Dat
             model, key, ids, positive, prob = (c.to_numpy(zero_copy_only=False) for c in batch)
             for m in np.unique(model).tolist():
                 ladder, own = shared.value.get(m, no_ladder), model == m
-                total = totals.setdefault(m, np.zeros(len(ladder[-1]) + 3))
-                np.add.at(total, _positives_ahead(ladder, key[own], ids[own])[~positive[own]], 1)
+                total = totals.setdefault(m, np.zeros(len(ladder) + 3))
+                np.add.at(total, ladder.rungs_ahead(key[own], ids[own])[~positive[own]], 1)
                 total[-2:] += np.count_nonzero(~np.isnan(prob[own])), np.nansum(prob[own])
         for m, total in totals.items():
             slots = np.flatnonzero(total)
@@ -204,7 +223,7 @@ def model_metrics(scored: DataFrame, layout: Layout, score: str = "prob") -> Dat
     model, slot, n = (c.to_numpy() for c in counted.groupBy("model", "slot").sum("n").toArrow())
     table = []
     for m in sorted({*ladders, *np.unique(model).tolist()}):
-        tp = np.arange(1, len(ladders.get(m, no_ladder)[-1]) + 1)
+        tp = np.arange(1, len(ladders.get(m, no_ladder)) + 1)
         total = np.zeros(len(tp) + 3)
         total[slot[model == m]] = n[model == m]
         fp, negatives = np.cumsum(total[: len(tp)]), total[:-2].sum()
@@ -219,18 +238,23 @@ def model_metrics(scored: DataFrame, layout: Layout, score: str = "prob") -> Dat
     return local_frame(scored.sparkSession, table, schema)
 
 
-def _ladder(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The positives' sorted keys and ids, and sorted integers that stand for the two together."""
-    sorted_keys, sorted_ids = np.sort(keys), np.sort(ids)
-    codes = sorted_keys.searchsorted(keys) * (len(ids) + 1) + sorted_ids.searchsorted(ids)
-    return sorted_keys, sorted_ids, np.sort(codes)
-
-
-def _positives_ahead(ladder: tuple, keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """How many positives have a lower key, or the same and a lower id. NaN is the highest key."""
-    sorted_keys, sorted_ids, codes = ladder
-    ahead = sorted_keys.searchsorted(keys)
-    tied = np.flatnonzero(sorted_keys.searchsorted(keys, side="right") > ahead)
-    own_codes = ahead[tied] * (len(codes) + 1) + sorted_ids.searchsorted(ids[tied])
-    ahead[tied] = codes.searchsorted(own_codes)
-    return ahead
+def _sharded_metrics(rows: DataFrame) -> DataFrame:
+    tp = F.col("positives_before") + F.col("pos") + 1
+    fp = F.col("negatives_before") + F.col("col")
+    n_positives, n_negatives, n_probs, prob_sum = (
+        F.sum(F.when(F.coalesce("pos", F.lit(0)) == 0, F.col(name)))
+        for name in ("n_positives", "n_negatives", "n_probs", "prob_sum")
+    )
+    return (
+        count_in_shards(rows)
+        .select("*", F.posexplode_outer("negatives_ahead"))
+        .groupBy(F.col("model").cast("int").alias("model"))
+        .agg(
+            (n_positives + n_negatives).alias("n_rows"),
+            n_positives.alias("n_positives"),
+            n_negatives.alias("n_negatives"),
+            (1 - share(F.avg(fp), n_negatives)).alias("auc"),
+            F.avg(tp / (tp + fp)).alias("average_precision"),
+            share(prob_sum, n_probs).alias("mean_prob"),
+        )
+    )

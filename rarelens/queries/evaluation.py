@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rarelens.functions.columns import metric_caption, share
 from rarelens.layout import PAYMENTS
-from rarelens.operators import curves, thresholds, verdicts
+from rarelens.operators import bootstrap, curves, thresholds, verdicts
 from rarelens.plans import model_review
 from rarelens.queries import sql_parts as sql
 from rarelens.queries.common import champion, returns
@@ -78,6 +78,16 @@ FROM ranked GROUP BY scorer
 """
 
 
+@returns(
+    "scorer string, n_positives bigint, n_negatives bigint, average_precision double, "
+    "lower double, upper double"
+)
+def average_precision_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    """A 95% bootstrap interval around each scorer's average precision."""
+    scores = _logged_scores(spark, folder)
+    return bootstrap.average_precision_intervals(scores, PAYMENTS, by=["scorer"])
+
+
 @returns(
     "scorer string, rank bigint, txn_id bigint, class int, prob double, fp bigint, fpr double, "
     "fpr_step double, recall double"

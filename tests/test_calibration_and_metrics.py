@@ -3,7 +3,9 @@ import pytest
 
 from rarelens import Layout, frames
 from rarelens.frames import local_frame
-from rarelens.operators import curves, isotonic
+from rarelens.operators import curves, isotonic, score_gaps
+from rarelens.plans.model_review import recalibrate
+from rarelens.sources.stored import StoredTable
 from tests import brute_force as plain
 
 SCORES = "scorer string, prob double, class int"
@@ -37,8 +39,31 @@ def test_pools_form_across_slices_and_levels(spark, many_slices, monkeypatch):
     np.testing.assert_allclose(found.calibrated_prob, expected)
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_counting_into_gaps_and_sorting_give_the_same_metrics(spark, monkeypatch, limit):
+def test_the_maps_that_a_job_stored_apply_to_later_scores(spark, tmp_path):
+    logged = spark.range(1, 5).selectExpr("'a' AS scorer", "id", "id / 5 AS prob")
+    history = local_frame(spark, [(1, 0), (2, 1), (3, 0), (4, 1)], "id long, class int")
+    recalibrate(logged, history, Layout(["x"]), str(tmp_path))
+    later = local_frame(spark, [("a", prob, None) for prob in (0.1, 0.5, 0.9)], SCORES)
+    maps = StoredTable(spark, f"{tmp_path}/maps").read()
+    found = isotonic.apply_calibration(later, maps, "scorer")
+    assert dict(found["prob", "calibrated_prob"].collect()) == {0.1: 0, 0.5: 0.5, 0.9: 1}
+
+
+def test_shards_stay_even_where_a_model_separates_or_ties_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(score_gaps, "SHARD_POSITIVES", 100)
+    monkeypatch.setattr(score_gaps, "SHARD_NEGATIVES", 1000)
+    rows = spark.range(6000).selectExpr(
+        "explode(array(0, 1)) AS model", "id", "id < 500 AS is_positive", "0.5D AS prob"
+    )
+    keyed = rows.selectExpr("model", "double(model * id) AS key", "id", "is_positive", "prob")
+    shards = score_gaps.count_in_shards(keyed).collect()
+    assert sum(shard.n_positives + shard.n_negatives for shard in shards) == 12_000
+    assert all(shard.n_positives < 200 and shard.n_negatives < 2000 for shard in shards)
+
+
+@pytest.mark.parametrize("limit, shard", [(0, 30), (0, 10**6), (1000, 30)])
+def test_one_ladder_and_many_shards_give_the_same_metrics(spark, monkeypatch, limit, shard):
+    monkeypatch.setattr(score_gaps, "SHARD_POSITIVES", shard)
     monkeypatch.setattr(curves, "BROADCAST_POSITIVES", limit)
     rng = np.random.default_rng(2)
     probs, y = rng.choice([0.0, 0.3, 1.0, -1], 400), rng.integers(2, size=400)
