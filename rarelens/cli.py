@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -12,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from rarelens.errors import UnusableInput
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.layout import PAYMENTS, Layout
+from rarelens.operators.drift import column_drift
 from rarelens.operators.labelled import Labelled
+from rarelens.operators.profile import table_profile
 from rarelens.plans.comparison import compare_table
 from rarelens.plans.explanation import explain_table, summarise_table
-from rarelens.plans.intake import load_csv, normalise
+from rarelens.plans.intake import ingest_csv, load_csv, normalise
+from rarelens.plans.screening import sparse_model_path
 from rarelens.plans.selection import select_strategy
 from rarelens.plans.strategies import STRATEGIES
 from rarelens.queries import catalogue
 from rarelens.session import get_session
 from rarelens.sources.csv_files import first_header
+from rarelens.sources.csv_tables import PLACE, read_csv_numbers
 from rarelens.sources.scratch import scratch_scope
 from rarelens.sources.stored import publish
 from rarelens.streaming import csv_landing
@@ -36,10 +41,10 @@ def _layout(spark: SparkSession, args: argparse.Namespace) -> Layout:
 
 
 def _input(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Layout]:
-    layout = _layout(spark, args)
+    layout = dataclasses.replace(_layout(spark, args), drop_aliased=args.drop_aliased)
     if args.parquet_id:
         return spark.read.parquet(args.input), layout
-    return load_csv(spark, args.input, args.output, layout, by_name=True), layout
+    return load_csv(spark, args.input, args.output, layout, quoted_text=True), layout
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -67,6 +72,30 @@ def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return results.groupBy("strategy", "selected").avg("auc", "average_precision")
 
 
+def _sparse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows, layout = _input(spark, args)
+    path = sparse_model_path(Labelled.of(normalise(rows, layout), layout), args.output, args.steps)
+    return path.drop("coefficients").orderBy("step")
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    features, paths = _layout(spark, args).features, (args.input, args.new)
+    if args.parquet_id:
+        old, new = map(spark.read.parquet, paths)
+    else:
+        old, new = (read_csv_numbers(spark, path, features).rows for path in paths)
+    drift = publish(column_drift(old, new, features), f"{args.output}/drift")
+    return drift.orderBy("psi", ascending=False)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows = ingest_csv(spark, args.input, args.output).rows
+    if not (columns := rows.drop(*PLACE).columns):
+        raise UnusableInput(f"{args.input} has no file with a good header")
+    profile = table_profile(rows, columns, "row_id", args.distinct)
+    return publish(profile, f"{args.output}/profile").orderBy("position")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     layout = _layout(spark, args)
     loading = csv_landing.start_ingest(spark, args.input, args.output, layout, args.every)
@@ -83,10 +112,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rarelens", description="Rare-event classification on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def job(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
+    def on_files(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("input", help="a CSV file with a header, or a folder of them")
         command.add_argument("output", help="folder for the results; may be used again")
+        command.set_defaults(run=run, parquet_id=None, drop_aliased=False)
+        return command
+
+    def job(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
+        command = on_files(name, run, summary)
         features = command.add_mutually_exclusive_group()
         features.add_argument(
             "--by-position", action="store_true", help="take the columns before the label"
@@ -100,7 +134,6 @@ def _parser() -> argparse.ArgumentParser:
             help="the feature columns (default: time, v1..v28, amount)",
         )
         command.add_argument("--label", type=str.lower, default=PAYMENTS.label, help="0/1 column")
-        command.set_defaults(run=run, parquet_id=None)
         return command
 
     compare = job("compare", _compare, "rank rebalancing strategies by AUC and average precision")
@@ -129,9 +162,21 @@ def _parser() -> argparse.ArgumentParser:
     explain.add_argument("--residuals", action="store_true", help="also find residual quartiles")
     fit = job("fit", _fit, "fit the plain model and store its full summary")
     for command in (compare, select, explain, fit):
+        command.add_argument(
+            "--drop-aliased",
+            action="store_true",
+            help="report constant and redundant features, and estimate the others",
+        )
+    sparse = job("sparse", _sparse, "find how few features still rank the rare class well")
+    sparse.add_argument("--steps", type=int, default=10, help="how often the penalty is halved")
+    drift = job("drift", _drift, "measure how far the features of new rows have shifted")
+    drift.add_argument("--new", required=True, help="the rows to compare with the input")
+    for command in (compare, select, explain, fit, sparse, drift):
         command.add_argument(
             "--parquet-id", metavar="NAME", help="read Parquet instead, with this unique integer id"
         )
+    load = on_files("load", _load, "load any CSV files with inferred types, and profile them")
+    load.add_argument("--distinct", action="store_true", help="also count distinct values")
     ingest = job("ingest", _ingest, "load new CSV files, setting bad lines aside")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
 

@@ -72,7 +72,7 @@ def find_quantiles(
     answers from inside them. ``cells`` from ``count_cells`` replace the first pass.
     """
     if cells is None:
-        cells = count_cells(values, _leading_bits(F.col("value")))
+        cells = count_cells(values, leading_bits(F.col("value"), 7))
     whole = {"n": F.sum("count").over(Window.partitionBy("series")), "before": F.lit(0)}
     found = _cells_at_levels(cells.withColumns(whole), levels)
 
@@ -94,13 +94,15 @@ def _cell_summary() -> list[Column]:
     return [F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")]
 
 
-def _leading_bits(value: Column) -> Column:
-    """The nearest number with seven significant bits (Veltkamp's splitting).
+def leading_bits(value: Column, bits: int) -> Column:
+    """The nearest number with so many significant bits (Veltkamp's splitting).
 
-    This gives 64 cells per power of two at any scale, so no pass is spent on finding the range.
+    Seven give 64 cells per power of two at any scale, so no pass is spent on finding the range.
     """
+    if bits >= 53:
+        return value
     bounded = F.least(F.greatest(value, F.lit(-1e290)), F.lit(1e290))
-    scaled = bounded * float(2**46 + 1)
+    scaled = bounded * float(2 ** (53 - bits) + 1)
     return scaled - (scaled - bounded)
 
 

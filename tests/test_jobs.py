@@ -53,6 +53,26 @@ def command(spark, monkeypatch):
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 
+def test_commands_on_an_ordinary_export(spark, command, tmp_path, capsys):
+    rows = sample().assign(shop='Made-up "Shop", Inc\nHigh St', twice=lambda df: 2 * df.a)
+    files, output = csv_folder(tmp_path, rows), tmp_path / "out"
+    assert command("load", files, output, "--distinct") == 0
+    assert stored(spark, output / "rows").dtypes[5:7] == [("fraud", "bigint"), ("shop", "string")]
+    assert stored(spark, output / "profile").where("column_name = 'shop'").first().n_distinct == 1
+
+    redundant = [files, output, "--features", "a", "twice", "b", "--label", "fraud"]
+    assert command("compare", *redundant, "--strategies", "weight_down") == 1
+    assert "aliased: twice" in capsys.readouterr().err
+    assert command("fit", *redundant, "--drop-aliased") == 0
+    errors = dict(stored(spark, output / "coefficients")["term", "std_error"].collect())
+    assert errors.pop("twice") is None and all(errors.values())
+
+    assert command("sparse", files, output, *OPTIONS, "--steps", 1) == 0
+    assert stored(spark, output / "path").first().n_selected == 1
+    assert command("drift", files, output, *OPTIONS, "--new", files) == 0
+    assert stored(spark, output / "drift")["ks_distance", "psi"].collect() == [(0, 0)] * 2
+
+
 def test_compare_command_stores_every_table(spark, command, tmp_path, capsys):
     output = tmp_path / "out"
     assert command("compare", csv_folder(tmp_path, sample()), output, "--seed", 3, *OPTIONS) == 0

@@ -1,9 +1,14 @@
 """No query may fail on tables that are empty or hold a single class."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
+from rarelens import PassLimitError
+from rarelens.operators import logistic
+from rarelens.plans import strategies
 from rarelens.queries import catalogue
 from tests import awkward_tables
 from tests import brute_force as plain
@@ -14,6 +19,7 @@ QUERIES = catalogue()
 ROWS_WITHOUT_PAYMENTS = {
     "table_profile_job": 31,
     "feature_quantiles": 30,
+    "feature_drift_job": 31,
     "saved_model_leaderboard": 3,
     "ranking_metrics_approx": 3,
     "what_if_batch": 21,
@@ -30,6 +36,7 @@ NEED_BOTH_CLASSES = [
     "weighted_models_job",
     "fit_convergence_trace",
     "smote_size_sweep",
+    "sparse_model_path_job",
     "undersample_stability",
     "stream_model_update",
 ]
@@ -103,3 +110,20 @@ def test_a_huge_but_finite_value_costs_no_fitting_query_its_optimum(spark, table
     assert base.n_rows == len(y) + 1
     assert base.average_precision == pytest.approx(plain.areas(plain.logits(x, expected), y)[1])
     assert row_count(spark, "weighted_models_job", folder) == 2
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_a_row_of_sentinels_costs_no_strategy_its_optimum(spark, tables, tmp_path, label):
+    sentinel = dict.fromkeys(plain.FEATURES, 3.4e38) | {"txn_id": 10**12, "class": label}
+    folder = awkward_tables.write({"card_txns": [*tables["card_txns"], sentinel]}, tmp_path)
+    fits = QUERIES["convergence_check"](spark, folder).collect()
+    assert len(fits) == 6 and all(fit.converged and fit.passes <= 10 for fit in fits)
+    # Scored in plain doubles, the row must still land on its own side.
+    [base] = QUERIES["fit_statistics"](spark, folder).where("strategy = 'base'").collect()
+    assert -5 < base.resid_min < base.resid_max < 5
+
+
+def test_an_unfinished_fit_raises_through_its_query(spark, awkward, monkeypatch):
+    monkeypatch.setattr(strategies, "fit_models", partial(logistic.fit_models, max_passes=1))
+    with pytest.raises(PassLimitError):
+        QUERIES["base_coefficients"](spark, awkward)
