@@ -72,7 +72,8 @@ def _dependent(matrix: np.ndarray, spread_tolerance: float) -> list[bool]:
     basis, dependent = matrix[:, :1] / np.linalg.norm(matrix[:, 0]), [False]
     for column in matrix.T[1:]:
         left = column - basis[:, 0] * (basis[:, 0] @ column)
-        least = max(NORM_TOLERANCE * np.linalg.norm(column), spread_tolerance * np.linalg.norm(left))
+        norm, spread = np.linalg.norm([column, left], axis=1)
+        least = max(NORM_TOLERANCE * norm, spread_tolerance * spread)
         # The second projection removes the rounding error of the first.
         for _ in range(2):
             left = left - basis @ (basis.T @ left)

@@ -51,7 +51,7 @@ _NO_GAIN = 1e-18
 
 
 class Point(NamedTuple):
-    """Coefficients as ``coordinates`` in a ``basis``, with the ``far`` rows' state in that basis."""
+    """Coefficients as ``coordinates`` in a ``basis``, with the ``far`` rows' state in it."""
 
     basis: Basis
     coordinates: np.ndarray
@@ -198,7 +198,7 @@ class FarRows:
         curvature: np.ndarray,
         gain: float,
     ) -> float:
-        """How much of a Newton step to take: all, or up to a wall, or while the likelihood rises."""
+        """How much of a Newton step to take: all, up to a wall, or while the likelihood rises."""
         if not gain > 0:
             return 1
         slopes, wall = self._probe(basis, at, step, pull, curvature, _STEP_LENGTHS, gain)
