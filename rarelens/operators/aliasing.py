@@ -7,6 +7,8 @@ task reduces its rows to a triangle by QR, and triangles merge the same way (Dem
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -22,6 +24,17 @@ SPREAD_TOLERANCE = 5e-6
 _CLEARLY_INDEPENDENT = 1e-9
 
 
+class Dependence(NamedTuple):
+    """How one column relates to the others.
+
+    An aliased one has a ``formula``: the multiples of earlier columns, by index, that add up to it.
+    Any other has an ``inflation``: how many times the others raise the variance of its estimate.
+    """
+
+    formula: dict[int, float] | None
+    inflation: float | None
+
+
 def aliased_columns(training: TrainingRows, mixes: np.ndarray) -> np.ndarray:
     """For each row of stratum weights, which columns of the design are aliased over its rows.
 
@@ -38,12 +51,32 @@ def aliased_columns(training: TrainingRows, mixes: np.ndarray) -> np.ndarray:
     if doubtful:
         triangles = _triangles(training)
         for model in doubtful:
-            # One extreme row would make the spread of all its features look the same.
-            tolerance = 0 if has_far_rows else SPREAD_TOLERANCE
-            aliased[model] = _dependent(np.concatenate(triangles[used[model]]), tolerance)
+            aliased[model] = _dependent(np.concatenate(triangles[used[model]]), training)
     return aliased
 
 
+def dependences(training: TrainingRows) -> list[Dependence]:
+    """The ``Dependence`` of each feature over all the rows, of which there must be one."""
+    matrix, units = np.concatenate(_triangles(training)), training.magnitudes
+    kept = np.flatnonzero(np.logical_not(_dependent(matrix, training)))
+    basis, triangle = np.linalg.qr(matrix[:, kept])
+    inverse, norms = np.linalg.inv(triangle), np.linalg.norm(matrix, axis=0)
+    inflations = dict(zip(kept, (triangle[1:] ** 2).sum(axis=0) * (inverse**2).sum(axis=1)))
+
+    def formula(column: int) -> dict[int, float]:
+        multiples = zip(kept.tolist(), inverse @ (basis.T @ matrix[:, column]))
+        return {
+            other: float(multiple * units[column] / units[other])
+            for other, multiple in multiples
+            if abs(multiple) * norms[other] > SPREAD_TOLERANCE * norms[column]
+        }
+
+    return [
+        Dependence(None, float(inflations[i])) if i in inflations else Dependence(formula(i), None)
+        for i in range(1, training.width)
+    ]
+
+
 def _clearly_independent(cross_products: np.ndarray) -> bool:
     return np.linalg.eigvalsh(balance(cross_products)[0])[0] > _CLEARLY_INDEPENDENT
 
@@ -67,8 +100,10 @@ def _triangles(training: TrainingRows) -> np.ndarray:
     return fold_batches(training.rows, factorise, merge, training.n_tasks)
 
 
-def _dependent(matrix: np.ndarray, spread_tolerance: float) -> list[bool]:
+def _dependent(matrix: np.ndarray, training: TrainingRows) -> list[bool]:
     """Gram-Schmidt in column order, passing over each column of which too little remains."""
+    # One extreme row would make the spread of all its features look the same.
+    spread_tolerance = SPREAD_TOLERANCE if training.far_from is None else 0
     basis, dependent = matrix[:, :1] / np.linalg.norm(matrix[:, 0]), [False]
     for column in matrix.T[1:]:
         left = column - basis[:, 0] * (basis[:, 0] @ column)

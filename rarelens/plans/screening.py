@@ -10,33 +10,59 @@ from pyspark.sql import functions as F
 
 from rarelens.frames import local_frame
 from rarelens.layout import INTERCEPT, Layout
+from rarelens.operators.aliasing import dependences
 from rarelens.operators.curves import model_metrics
 from rarelens.operators.drift import column_drift
 from rarelens.operators.labelled import Labelled
 from rarelens.operators.lasso import fit_lasso_path
-from rarelens.operators.logistic import coefficient_table
+from rarelens.operators.logistic import class_mix, coefficient_table, mix_matrix, training_rows
 from rarelens.operators.scoring import Coefficients, score
 from rarelens.operators.verdicts import new_arrivals
 from rarelens.plans import diagnostics
 from rarelens.plans.strategies import fit_strategies, score_rows, strategy_mix
+from rarelens.session import concurrently
 from rarelens.sources.saved_models import TERMS_SCHEMA
 from rarelens.sources.scratch import materialise
 from rarelens.sources.stored import publish
 
 
+def collinearity(data: Labelled) -> DataFrame:
+    """Per ``var_name``: whether it is ``aliased``, and its ``formula`` or else its ``vif``.
+
+    The formula maps earlier terms to the multiples of them that add up to the feature. The variance
+    inflation factor is ``1 / (1 - R²)`` of the feature on all other unaliased ones.
+    """
+    layout, found = data.layout, []
+    if data.n_rows:
+        with training_rows(data.rows, layout, mix_matrix([class_mix()]), cache=False) as training:
+            found = dependences(training)
+    terms = (INTERCEPT, *layout.features)
+    table = [
+        (name, formula is not None, formula and {terms[i]: x for i, x in formula.items()}, vif)
+        for name, (formula, vif) in zip(layout.features, found)
+    ]
+    schema = "var_name string, aliased boolean, formula map<string, double>, vif double"
+    return local_frame(data.spark, table, schema)
+
+
 def summarise_without_aliases(
     df: DataFrame, layout: Layout, output: str, strategies: Sequence[str] = ("base", "weight_down")
 ) -> DataFrame:
     """Fit on the features that are neither constant nor a linear combination of earlier ones.
 
     Stores each model's ``coefficients``, which mark the others as ``aliased``, and its ``summary``,
-    whose degrees of freedom leave them out. Returns the two joined. A fit that has no optimum even
-    so raises ``ConvergenceError`` before anything is stored.
+    whose degrees of freedom leave them out, and returns the two joined. The stored ``collinearity``
+    tells what each of them follows from. A fit that has no optimum even so raises
+    ``ConvergenceError`` before anything is stored.
     """
     data = Labelled.of(df, dataclasses.replace(layout, drop_aliased=True))
     fits = {s: fit.require_converged(s) for s, fit in fit_strategies(data, strategies).items()}
-    summary = publish(diagnostics.full_summaries(data, fits), f"{output}/summary")
-    terms = publish(coefficient_table(data.spark, fits), f"{output}/coefficients")
+    summary, terms, _ = concurrently(
+        data.spark,
+        lambda: publish(diagnostics.full_summaries(data, fits), f"{output}/summary"),
+        lambda: publish(coefficient_table(data.spark, fits), f"{output}/coefficients"),
+        lambda: publish(collinearity(data), f"{output}/collinearity"),
+    )
     # ``summary`` has one row per strategy.
     return terms.join(F.broadcast(summary.drop("train_rows", "converged")), "strategy")
 

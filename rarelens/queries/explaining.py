@@ -38,9 +38,13 @@ _RESPONSE_SQL = (
 
 def _grid_sql(points: int) -> str:
     return f"""{sql.COMPLETE},
+scaled AS (
+    SELECT *, greatest(1, max(abs(value)) OVER (PARTITION BY var_name) / 1e100) AS unit
+    FROM {sql.feature_values("complete")}
+),
 moments AS (
-    SELECT var_name, avg(value) AS mean, stddev_samp(value) AS sd
-    FROM {sql.feature_values("complete")} GROUP BY var_name HAVING count(*) > 1
+    SELECT var_name, avg(value / unit) * unit AS mean, stddev_samp(value / unit) * unit AS sd
+    FROM scaled GROUP BY var_name, unit HAVING count(*) > 1
 ),
 grid AS (
     SELECT var_name, i::INT AS grid_index,

@@ -1,4 +1,4 @@
-"""Screening features: how few are enough, and whether new payments have drifted."""
+"""Screening features: which repeat others, how few are enough, and whether new payments have drifted."""
 
 from __future__ import annotations
 
@@ -13,6 +13,12 @@ from rarelens.sources.scratch import scratch_path
 from rarelens.sources.tables import read_table
 
 
+@returns("var_name string, aliased boolean, vif double")
+def feature_collinearity(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature follows from the others, which widens its standard error."""
+    return screening.collinearity(labelled_payments(spark, folder))
+
+
 @returns(
     "step int, penalty double, objective double, coefficients array<double>, n_selected int, "
     "auc double, average_precision double"

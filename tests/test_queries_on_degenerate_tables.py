@@ -127,3 +127,12 @@ def test_an_unfinished_fit_raises_through_its_query(spark, awkward, monkeypatch)
     monkeypatch.setattr(strategies, "fit_models", partial(logistic.fit_models, max_passes=1))
     with pytest.raises(PassLimitError):
         QUERIES["base_coefficients"](spark, awkward)
+
+
+@pytest.mark.parametrize("name", ["feature_grid", "partial_dependence_all"])
+def test_a_huge_but_finite_value_leaves_the_grids_finite(spark, tables, tmp_path, name):
+    outlier = dict.fromkeys(plain.FEATURES, 0.0) | {"txn_id": 10**12, "v5": 1e160}
+    folder = awkward_tables.write(tables | {"card_txns": [*tables["card_txns"], outlier]}, tmp_path)
+    found = QUERIES[name](spark, folder).toArrow()
+    assert 1e158 < np.abs(found["var_value"]).max() < 1e159
+    plain.assert_same_rows(found, plain.run_sql(folder, plain.STATEMENTS[name]))

@@ -12,6 +12,7 @@ from rarelens.operators.lasso import fit_lasso_path
 from rarelens.operators.logistic import class_mix
 from rarelens.plans import screening
 from rarelens.queries.common import labelled_payments
+from rarelens.queries.screening import feature_collinearity
 from rarelens.sources.saved_models import load_models
 from rarelens.sources.stored import StoredTable
 from tests import brute_force as plain
@@ -88,6 +89,28 @@ def test_summaries_count_only_the_estimated_terms_and_need_an_optimum(spark, tmp
     assert StoredTable(spark, f"{tmp_path}/summary").read().count() == 2
 
 
+def test_aliased_features_get_a_formula_and_the_others_their_inflation(spark):
+    a, b = np.array([1, 1, -1, -1]), np.array([1, -1, 1, -1])
+    x = np.column_stack([a * 0 + 978, a / 3600, a + b, a, 5 + b, a * 0])
+    found = screening.collinearity(Labelled.of(*table(spark, x, [0, 1, 0, 1]))).collect()
+    assert [row.formula and pytest.approx(row.formula) for row in found] == [
+        {"(Intercept)": 978},
+        None,
+        None,
+        {"x1": 3600},
+        {"(Intercept)": 5, "x1": -3600, "x2": 1},
+        {},
+    ]
+    # The two that stay explain half of each other's variance.
+    assert [row.vif for row in found if not row.aliased] == pytest.approx([2, 2])
+
+
+def test_inflation_is_the_diagonal_of_the_inverse_correlations(spark, small_tables):
+    x, _ = plain.xy(plain.history(small_tables))
+    found = dict(feature_collinearity(spark, small_tables)["var_name", "vif"].collect())
+    assert_allclose([found[x] for x in plain.FEATURES], np.diag(np.linalg.inv(np.corrcoef(x.T))))
+
+
 def drift_of(spark, old, new):
     names = [f"c{i}" for i in range(len(old))]
     schema = ", ".join(f"{name} double" for name in names)
