@@ -44,11 +44,14 @@ class Tempered:
     """Shares in proportion to ``tokens ** exponent``, which favours the smaller values.
 
     No value is raised to more than about ``max_boost`` times its natural share, or a single stray
-    label would limit the size of the whole sample.
+    label would limit the size of the whole sample. Tokens count as the earlier margins leave them.
+    Tempering only ``within`` each value of an earlier margin keeps the two from contradicting each
+    other, as topics that belong to one language each would.
     """
 
     exponent: float = 0.5
     max_boost: float = 1.5
+    within: str | None = None
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class Margin:
 DEFAULT_MARGINS = {
     "source": Margin("source"),
     "lang": Margin("lang"),
-    "topic": Margin("topic", Tempered(exponent=0.9)),
+    "topic": Margin("topic", Tempered(exponent=0.9, within="lang")),
 }
 
 
@@ -113,7 +116,7 @@ def calibrate(
     row_bytes = F.octet_length(F.concat_ws("", *keys)) + 40 * (len(keys) + 1)
     cells, size = corpus.store_and_sum(cells, row_bytes)
 
-    raking = _Raking(cells, dict(zip(keys, margins.values())), few=size <= BROADCAST_BYTES)
+    raking = _Raking(cells, margins, dict(zip(margins, keys)), few=size <= BROADCAST_BYTES)
     gaps = dict(zip(margins, raking.run(fill, tolerance)))
     if unmet := {name: round(gap, 4) for name, gap in gaps.items() if gap > tolerance}:
         problem = f"the targets contradict each other; shares of tokens misplaced: {unmet}"
@@ -156,8 +159,11 @@ class _Raking:
     each value once.
     """
 
-    def __init__(self, cells: DataFrame, margins: Mapping[str, Margin], few: bool) -> None:
-        self.cells, self._margins, self.few = cells, margins, few
+    def __init__(
+        self, cells: DataFrame, margins: Mapping[str, Margin], keys: Mapping[str, str], few: bool
+    ) -> None:
+        self.cells, self._keys, self.few = cells, keys, few
+        self._margins = {keys[name]: margin for name, margin in margins.items()}
 
     def run(self, fill: float, tolerance: float) -> list[float]:
         """Rake, and return the share of the sample that each margin still has misplaced."""
@@ -178,28 +184,39 @@ class _Raking:
             worst = max(gaps)
 
     def _set_targets(self, fill: float) -> None:
-        """Find the wanted shares, and the ``budget``: the tokens that the sample is to have."""
-        self.cells = self._gathered().withColumns({"weight": F.lit(1.0), "budget": F.lit(math.inf)})
-        supply, wish = F.col("supply"), F.col("wish")
+        """Find the wanted shares, the sample's ``budget`` of tokens, and weights to start from."""
+        starts = {"mass": F.col("tokens").cast("double"), "budget": F.lit(math.inf)}
+        self.cells = self._gathered().withColumns(starts)
         for key, margin in self._margins.items():
             self._add_totals([key], supply=F.sum("tokens"))
-            part, target = F.col("tokens") / supply, margin.target
-            if isinstance(target, Tempered):
-                tempered = F.pow(supply, target.exponent)
-                self._add_totals([], natural=F.sum("tokens"), tempered=F.sum(part * tempered))
-                raised = tempered * F.col("natural") / F.col("tempered")
-                wished = F.least(raised, supply * target.max_boost)
+            self.cells = self.cells.withColumn(f"{key}_part", F.col("tokens") / F.col("supply"))
+            if isinstance(margin.target, Tempered):
+                self._temper(key, margin.target)
+                wish = F.col("mass")
             else:
-                weights = [F.when(F.col(key).eqNullSafe(v), float(w)) for v, w in target.items()]
-                wished = F.coalesce(*weights, F.lit(0.0))
-            self.cells = self.cells.withColumns({"wish": wished, f"{key}_part": part})
-            self._add_totals([], wishes=F.sum(part * wish), room=F.min(F.try_divide(supply, wish)))
-            largest = F.coalesce(F.col("room") * F.col("wishes"), F.lit(0.0))
-            budget = F.least("budget", F.when(wish < 0, 0.0).otherwise(fill * largest))
-            wanted = F.try_divide(wish, "wishes")
+                weights = margin.target.items()
+                given = (F.when(F.col(key).eqNullSafe(value), float(w)) for value, w in weights)
+                wish = F.col(f"{key}_part") * F.coalesce(*given, F.lit(0.0))
+            self._add_totals([key], wish=F.sum(wish))
+            self._add_totals([], wishes=F.sum(wish), room=F.min(F.try_divide("supply", "wish")))
+            largest = F.coalesce(F.col("room") * F.abs("wishes"), F.lit(0.0))
+            wanted, budget = F.try_divide("wish", "wishes"), F.least("budget", fill * largest)
             self.cells = self.cells.withColumns({f"{key}_wanted": wanted, "budget": budget})
-        if self._store(faults=F.count_if(F.col("budget") <= 0))["faults"]:
+        seen = self._store(faults=F.count_if(F.col("budget") <= 0), total=F.sum("tokens"))
+        if seen["faults"]:
             raise ValueError("target weights must not be negative, and some must fall on tokens")
+        weight = F.expr("mass / tokens * budget") / F.lit(seen["total"])
+        self.cells = self.cells.withColumn("weight", weight)
+
+    def _temper(self, key: str, rule: Tempered) -> None:
+        """Even out the cells' ``mass``, keeping its total."""
+        within, mass = [self._keys[rule.within]] if rule.within else [], F.col("mass")
+        self._add_totals([*within, key], held=F.sum(mass))
+        boost = F.pow("held", rule.exponent - 1)
+        self._add_totals(within, natural=F.sum(mass), tempered=F.sum(mass * boost))
+        boost = F.least(boost * F.col("natural") / F.col("tempered"), F.lit(rule.max_boost))
+        self._add_totals(within, capped=F.sum(mass * boost))
+        self.cells = self.cells.withColumn("mass", mass * boost * F.expr("natural / capped"))
 
     def _measure(self, key: str) -> None:
         share = F.col("tokens") * _probability() / F.col("budget")

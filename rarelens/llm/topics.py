@@ -1,8 +1,8 @@
 """Topics for documents that carry none, found in the corpus itself with SQL functions only.
 
 What a text is about tends to recur in it, while long words rarely recur by chance (Church, 2000).
-So a document's *key term* is the long word that it repeats most, and the key terms that most of the
-corpus has are its topics.
+So a document's *key term* is the long word that it repeats most, and the commonest key terms are
+the corpus's topics. A document belongs to the one that it mentions most.
 """
 
 from __future__ import annotations
@@ -40,12 +40,23 @@ def key_term(text: Column) -> Column:
 
 
 def with_topics(docs: DataFrame, n_topics: int = 32) -> DataFrame:
-    """Add ``topic``: the key term if it is among the ``n_topics`` commonest, else ``OTHER``.
+    """Add ``topic``, one of ``n_topics``; of those mentioned equally often, the rarest.
 
-    Whole texts are read once; a null or empty one is ``OTHER``, and ties go to the first term.
+    Texts are read whole. One that mentions no topic, or is null or empty, gets ``OTHER``.
     """
-    keyed = corpus.store(docs.withColumn("topic", key_term(corpus.whole_text())))
-    counts = keyed.where("topic IS NOT NULL").groupBy("topic").count()
-    topics = [row.topic for row in counts.orderBy(F.desc("count"), "topic").take(n_topics)]
-    topic = F.col("topic")
-    return keyed.withColumn("topic", F.when(topic.isin(topics), topic).otherwise(OTHER))
+    terms = docs.select(key_term(corpus.whole_text()).alias("term")).groupBy("term").count()
+    # The null term is dropped last: as a filter, it would find every key term twice.
+    commonest = terms.orderBy(F.isnull("term"), F.desc("count"), "term").take(n_topics)
+    topics = [row.term for row in commonest if row.term]
+
+    def most_mentioned(text: Column) -> Column:
+        def mentions(topic: str) -> Column:
+            lost = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(topic)))
+            return lost / len(topic.encode())
+
+        counts = [*map(mentions, topics), F.lit(0.0)]
+        ranked = (F.struct(n.alias("n"), F.lit(i).alias("rank")) for i, n in enumerate(counts))
+        return F.get(F.lit([*topics, OTHER]), F.array_max(F.array(*ranked))["rank"])
+
+    lowered = F.array(F.lower(corpus.whole_text()))
+    return corpus.store(docs.withColumn("topic", F.transform(lowered, most_mentioned)[0]))

@@ -110,7 +110,7 @@ def test_topics_are_the_commonest_key_terms(spark):
     texts = ["Glacier, the GLACIER and the moraine", "a glacier glacier", "volcano volcano"]
     texts += ["冰川融化冰川"] * 2 + ["glacier once", "the the the", None]
     found = topics.with_topics(frame(spark, enumerate(texts)), n_topics=2).orderBy("doc_id")
-    expected = ["glacier", "glacier", "other", "冰川", "冰川", "other", "other", "other"]
+    expected = ["glacier", "glacier", "other", "冰川", "冰川", "glacier", "other", "other"]
     assert [row.topic for row in found.collect()] == expected
 
 
@@ -124,16 +124,26 @@ def test_the_report_equals_plain_raking_in_few_jobs(spark, small_tables):
         counts = Counter(re.findall(r"[^\W\d_]{7,40}", text.lower()))
         return max(((n, term) for term, n in counts.items() if n > 1), default=(0, None))[1]
 
-    terms = docs.text.map(key_term)
-    common = terms.value_counts().sort_index().nlargest(32).index
-    docs["topic"] = terms.where(terms.isin(common), "other")
+    common = docs.text.map(key_term).value_counts().sort_index().nlargest(32).index
+
+    def topic(text):
+        return max(filter(text.count, common[::-1]), key=text.count, default="other")
+
+    docs["topic"] = docs.text.str.lower().map(topic)
     assert list(found.topic) == list(docs.topic) and found.targets_met.all()
 
-    tokens, wanted = np.ceil(docs.text.str.encode("utf-8").map(len) / 3), {}
-    for name, exponent in (("source", 0.5), ("lang", 0.5), ("topic", 0.9)):
-        supply = tokens.groupby(docs[name]).sum()
-        wish = np.minimum(supply**exponent / (supply**exponent).sum(), 1.5 * supply / supply.sum())
-        wanted[name] = wish / wish.sum()
+    mass = tokens = np.ceil(docs.text.str.encode("utf-8").map(len) / 3)
+    wanted, everything = {}, np.zeros(len(docs))
+    rules = ("source", 0.5, everything), ("lang", 0.5, everything), ("topic", 0.9, docs.lang)
+    for name, exponent, within in rules:
+
+        def rescaled(boost):
+            before, after = (m.groupby(within).transform("sum") for m in (mass, mass * boost))
+            return boost * before / after
+
+        held = mass.groupby([within, docs[name]]).transform("sum")
+        mass = mass * rescaled(rescaled(held ** (exponent - 1)).clip(upper=1.5))
+        wanted[name] = mass.groupby(docs[name]).sum() / mass.sum()
     budget = 0.8 * min((tokens.groupby(docs[n]).sum() / w).min() for n, w in wanted.items())
     weight = pd.Series(1.0, docs.index)
     for name in list(wanted) * 200:
