@@ -13,14 +13,17 @@ import pyarrow.compute as pc
 import sentencepiece
 from tokenizers import Tokenizer, pre_tokenizers
 
-from rarelens.llm.texts import Bytes, binary_array
+from rarelens.llm.texts import Bytes, binary_array, offsets_of
 from rarelens.llm.vocabularies import read_tokenizer
 
 # An encoder forgets its words once they and their ids take this much.
 MEMO_BYTES = 32 * 2**20
 
 _IDS = pa.list_(pa.int32())
-_AT_ONCE = 2048
+
+# New words go to the library in so many strings at once, of up to so many words each.
+_STRINGS_AT_ONCE = 256
+_JOINED_WORDS = 64
 
 
 class Vocabulary:
@@ -30,17 +33,17 @@ class Vocabulary:
     """
 
     def __init__(self, path: str | Path) -> None:
-        self._model, self._is_json = read_tokenizer(path), Path(path).suffix == ".json"
-        entries = (_byte_level_entries if self._is_json else _sentence_pieces)(self._model)
+        self._model, self.is_byte_level = read_tokenizer(path), Path(path).suffix == ".json"
+        entries = (_byte_level_entries if self.is_byte_level else _sentence_pieces)(self._model)
         self.spelling = pa.array(entries, pa.large_binary())
         self.sizes = pc.binary_length(self.spelling)
         inner_spaces = (entry for entry in entries if re.search(rb"[^ ] ", entry))
         spans_words = any(len(_word_ends(np.frombuffer(e, np.uint8))) for e in inner_spaces)
-        self.by_word = not spans_words and (not self._is_json or _splits_plainly(self._model))
+        self.by_word = not spans_words and (not self.is_byte_level or _splits_plainly(self._model))
 
     def encoder(self) -> Callable[[list[str]], list[list[int]]]:
         """A function of strings that open with a space, which SentencePiece adds by itself."""
-        if not self._is_json:
+        if not self.is_byte_level:
             pieces = sentencepiece.SentencePieceProcessor(model_proto=self._model)
             return lambda texts: pieces.encode([text[1:] for text in texts], num_threads=1)
         # Each core already has a task.
@@ -81,16 +84,30 @@ class WordEncoder:
 
         n_known, words = len(self._words), binary_array(raw.data, bounds)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words, new = coded.dictionary, coded.dictionary[n_known:].cast(pa.large_string())
-        blocks = [new[i : i + _AT_ONCE].to_pylist() for i in range(0, len(new), _AT_ONCE)]
-        self._ids = [
-            pa.concat_arrays([known, *(pa.array(encode(block), _IDS) for block in blocks)])
-            for known, encode in zip(self._ids, self._encoders)
-        ]
+        self._words = coded.dictionary
+        if len(new := self._words[n_known:]):
+            learned = (self._encode(side, new) for side in range(len(self._ids)))
+            self._ids = list(map(pa.concat_arrays, zip(self._ids, learned)))
         firsts = bounds.searchsorted(raw.offsets)
         by_word = (ids.take(coded.indices[n_known:]) for ids in self._ids)
         return [pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values) for ids in by_word]
 
+    def _encode(self, side: int, words: pa.Array) -> pa.ListArray:
+        """A call costs as much as a word. Where tokens spell their bytes, words can share one."""
+        vocabulary, encode, raw = self.vocabularies[side], self._encoders[side], Bytes(words)
+        joins = np.zeros(len(raw.offsets), bool)
+        if vocabulary.is_byte_level and vocabulary.by_word:
+            joins = np.isin(raw.offsets, _word_ends(raw.data))
+            joins[::_JOINED_WORDS] = False
+        strings = binary_array(raw.data, raw.offsets[~joins]).cast(pa.large_string()).to_pylist()
+        starts = range(0, len(strings), _STRINGS_AT_ONCE)
+        blocks = (encode(strings[start : start + _STRINGS_AT_ONCE]) for start in starts)
+        ids = pa.concat_arrays([pa.array(block, _IDS) for block in blocks])
+        if not joins.any():
+            return ids
+        token_starts = offsets_of(vocabulary.sizes.take(ids.values).to_numpy())
+        return pa.ListArray.from_arrays(token_starts.searchsorted(raw.offsets), ids.values)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = [pa.array([], _IDS) for _ in self.vocabularies]
