@@ -23,11 +23,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,9 @@ from rarelens.llm.texts import (
 BUCKET_ANCHORS = 500_000
 SHARD_PIECES = 16_000
 
+# A task packs its anchors for at most about this many destinations; more buckets take relays.
+FAN_OUT = 1024
+
 # The pieces of one wave add up to at most about this many times the text of the corpus.
 WAVE_SIZE = 2.0
 
@@ -62,6 +66,7 @@ MAX_CROWDED = 2**20
 
 # A negative ``at`` marks the summary of ``-1 - at`` anchors that were reported already.
 _ANCHOR = np.dtype([("hash", "u4"), ("at", "i4"), ("indexed", "?"), ("doc_id", "i8")])
+_CELL = "bucket long, cell binary, onward binary, sender long"
 _PIECE = (
     "route long, doc_id long, text_key long, start int, windows int, lead int, indexed boolean,"
     " piece binary, echoes array<int>"
@@ -114,14 +119,26 @@ def remove_repeats(docs: DataFrame, method: Method, size: str, kept: str) -> Dat
     waves = max(1, math.ceil(piece_bytes / (WAVE_SIZE * max(n_bytes, 1))))
     shards = corpus.shard_count(docs.sparkSession, n_pieces // waves, SHARD_PIECES)
     routing = _Routing(buckets, waves, shards, _crowded_routes(census, n_pieces / (waves * shards)))
-    found = union_all(_repeated_ranges(texts, method, census, routing, i) for i in range(waves))
+    shared = census.where(F.col("doc_id").isNotNull()).select("doc_id", "values")
+    candidates = texts.join(shared, "doc_id").withColumn("text_key", F.xxhash64("text"))
+    if waves > 1:
+        candidates = corpus.store(candidates)
+    found = union_all(_repeated_ranges(candidates, method, routing, i) for i in range(waves))
+    return remove_ranges(docs, found, method.units, size, kept)
+
+
+def remove_ranges(
+    docs: DataFrame, found: DataFrame, units: type[Bytes] | type[Words], size: str, kept: str
+) -> DataFrame:
+    """Cut out the ``spans``, each ``start << 32 | end``, of each ``doc_id`` and ``text_key``."""
+    doc_id, text = F.col("doc_id").cast("long"), corpus.whole_text()
     spans = F.flatten(F.collect_list("spans")).alias("spans")
     ranges = corpus.store(found.groupBy("doc_id", "text_key").agg(spans))
     marked = corpus.attach(docs, ranges, doc_id=doc_id, text_key=F.xxhash64(text))
 
     def cut_out(batches):
         for batch in slices(batches):
-            yield _cut_out(method.units(batch["text"]), batch["ranges"])
+            yield _cut_out(units(batch["text"]), batch["ranges"])
 
     schema = f"{size} long, n_removed long, spans array<struct<start: int, end: int>>, {kept}"
     return corpus.with_computed(marked, cut_out, schema, text=text, ranges=F.col("spans"))
@@ -131,10 +148,16 @@ def _anchor_census(texts: DataFrame, method: Method, buckets: int) -> tuple[Data
     """The positions of each ``doc_id``'s shared anchors, and the count of each frequent ``route``.
 
     Anchors travel packed, one binary cell per bucket and slice of text: a Spark row for each would
-    be several times their size.
+    be several times their size. With more than ``FAN_OUT`` buckets the cells would be nearly empty,
+    so they first go to ranges of buckets, where those of many tasks are pooled and dealt on.
     """
+    span = 1
+    while span * FAN_OUT < buckets:
+        span *= FAN_OUT
 
-    def pack(batches):
+    def pack(span, batches):
+        # A retried task must send each anchor to the same relay, however its rows are batched.
+        task = TaskContext.get().partitionId()
         for batch in slices(batches):
             found = method.anchors(method.units(batch["text"]))
             routes = _routes(found.hash, buckets)
@@ -145,13 +168,19 @@ def _anchor_census(texts: DataFrame, method: Method, buckets: int) -> tuple[Data
             anchors["indexed"] = found.indexed[order]
             anchors["doc_id"] = batch["doc_id"].to_numpy()[found.row[order]]
             frequent, rest = _fold_anchors(anchors, routes)
-            yield _cells(anchors[rest], routes[rest] >> 32)
+            yield _cells(anchors[rest], routes[rest] >> 32, span, task)
             # These need no partner any more; negative buckets just pass them on.
-            frequent = frequent[np.argsort(frequent["doc_id"])]
-            yield _cells(frequent, -1 - frequent["doc_id"] % buckets)
-
-    cells = corpus.map_batches(texts, pack, "bucket long, cell binary")
-    met = corpus.map_groups(cells, ["bucket"], _meet, "doc_id long, route long, value long")
+            frequent = frequent[np.argsort(frequent["doc_id"] % buckets)]
+            yield _cells(frequent, -1 - frequent["doc_id"] % buckets, span, task)
+
+    cells = corpus.map_batches(texts, partial(pack, span), _CELL)
+    while span > 1:
+        # Each range has as many relays as buckets, which share the senders among them.
+        relay = F.col("bucket") * span + F.pmod(F.xxhash64("sender"), F.lit(span))
+        cells, span = cells.withColumn("sender", relay), span // FAN_OUT
+        cells = corpus.map_shards(cells, "sender", buckets, partial(_relay, span), _CELL)
+    found = "doc_id long, route long, value long"
+    met = corpus.map_shards(cells, "bucket", buckets, _meet, found)
     census = met.groupBy("doc_id", "route").agg(F.collect_set("value").alias("values"))
     return corpus.store_and_sum(census, F.size("values"))
 
@@ -163,10 +192,23 @@ def _routes(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (bucket << half | hashes.astype(np.uint32)).view(np.int64)
 
 
-def _cells(anchors: np.ndarray, bucket: np.ndarray) -> list:
-    starts = run_starts(bucket)
-    bounds = np.append(starts, len(anchors)) * _ANCHOR.itemsize
-    return [bucket[starts], binary_array(anchors.view(np.uint8), bounds)]
+def _cells(anchors: np.ndarray, bucket: np.ndarray, span: int, sender: int) -> list:
+    """Pack sorted anchors by ranges of ``span`` buckets; unless that is 1, with each one's own."""
+    starts = run_starts(bucket // span)
+    bounds = np.append(starts, len(anchors))
+    cells = binary_array(anchors.view(np.uint8), bounds * _ANCHOR.itemsize)
+    if span == 1:
+        return [bucket[starts], cells, *[pa.nulls(len(starts))] * 2]
+    onward = binary_array(bucket.astype(np.int32).view(np.uint8), 4 * bounds)
+    return [bucket[starts] // span, cells, onward, np.full(len(starts), sender)]
+
+
+def _relay(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    pooled = pa.concat_batches(batches)
+    bucket = Bytes(pooled["onward"]).data.view(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    anchors = Bytes(pooled["cell"]).data.view(_ANCHOR).take(order)
+    yield _cells(anchors, bucket[order], span, pooled["sender"][0].as_py())
 
 
 def _extremes(anchors: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -255,7 +297,7 @@ def _crowded_routes(census: DataFrame, shard_pieces: float) -> Broadcast[np.ndar
 
 
 def _repeated_ranges(
-    texts: DataFrame, method: Method, census: DataFrame, routing: _Routing, wave: int
+    candidates: DataFrame, method: Method, routing: _Routing, wave: int
 ) -> DataFrame:
     """Per ``doc_id`` and ``text_key``, one wave's overlapping ``spans``: ``start << 32 | end``."""
 
@@ -289,11 +331,10 @@ def _repeated_ranges(
             windows = np.diff(starts, append=len(piece))
             yield _ranges(pieces, piece[starts], offset[starts], windows + method.window - 1)
 
-    shared = census.where(F.col("doc_id").isNotNull()).select("doc_id", "values")
-    candidates = texts.join(shared, "doc_id").withColumn("text_key", F.xxhash64("text"))
     pieces = corpus.map_batches(candidates, cut_pieces, _PIECE)
-    pieces = pieces.withColumn("route", F.pmod(F.xxhash64("route"), F.lit(routing.shards)))
-    ranges = corpus.map_groups(pieces, ["route"], compare, "doc_id long, text_key long, span long")
+    shard = F.pmod(F.xxhash64("route"), F.lit(routing.shards))
+    pieces, found = pieces.withColumn("route", shard), "doc_id long, text_key long, span long"
+    ranges = corpus.map_shards(pieces, "route", routing.shards, compare, found)
     by_text = ranges.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
     return corpus.store(by_text)
 

@@ -12,15 +12,17 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rarelens.llm.repeats import NO_DOCUMENT, Anchors, remove_repeats
+from rarelens.llm import difference_cover
+from rarelens.llm.repeats import NO_DOCUMENT, Anchors, remove_ranges, remove_repeats
 from rarelens.llm.texts import Bytes, expand, run_starts, scramble, window_hashes
 
 # Windows are hashed so many at a time, which keeps the arrays in the processor's cache.
 _BLOCK_WINDOWS = 15_000
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, sharded: bool = True) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that a smaller ``doc_id`` also has.
 
     Adds ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed runs, as half-open ranges of
@@ -29,10 +31,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     Strings never cross documents and are judged on the input, not on what is left. Repeats within
     a document stay, and rows with the same id do not remove from each other. A row with a null id
     neither loses bytes nor causes a loss. A null text is empty, and long texts are read whole.
+
+    Unless ``sharded``, one suffix array of the whole corpus gives the same result, at a far higher
+    cost (see ``difference_cover``).
     """
     if length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
-    return remove_repeats(docs, SuffixSorting(length), "n_bytes", "kept_bytes binary")
+    columns = "n_bytes", "kept_bytes binary"
+    if sharded:
+        return remove_repeats(docs, SuffixSorting(length), *columns)
+    spans = F.expr(f"array(shiftleft(bigint(pos), 32) + pos + {length})")
+    found = difference_cover.repeated_windows(docs, length).withColumn("spans", spans)
+    return remove_ranges(docs, found, Bytes, *columns)
 
 
 class SuffixSorting:

@@ -10,8 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rarelens.llm import queries, repeats
-from rarelens.llm.substring_dedup import remove_repeated_passages
+from rarelens.llm import corpus, queries, repeats
+from rarelens.llm.substring_dedup import FixedBlocks, remove_repeated_passages
 from rarelens.llm.suffix_dedup import remove_repeated_bytes, suffix_array
 from tests.llm.corpora import frame, prose, unordered
 
@@ -78,6 +78,7 @@ def test_a_worked_example(spark):
 def test_hot_copies_and_crowded_anchors_lose_nothing(spark, monkeypatch, window, by_words):
     for name, value in {"MIN_CROWD": 5, "SHARD_PIECES": 12, "BUCKET_ANCHORS": 60}.items():
         monkeypatch.setattr(repeats, name, value)
+    monkeypatch.setattr(repeats, "FAN_OUT", 4)
     rng = random.Random(1)
     line, copy, endings = prose(rng, 8), prose(rng, 30), [prose(rng, 7) for _ in range(40)]
     texts = [f"{prose(rng, rng.randint(0, 9))} {line} {rng.choice(endings)}" for _ in range(160)]
@@ -87,6 +88,30 @@ def test_hot_copies_and_crowded_anchors_lose_nothing(spark, monkeypatch, window,
     assert unordered(found) == unordered(brute_force(rows, window, by_words))
 
 
+def test_the_buckets_of_a_terabyte_still_leave_dozens_of_anchors_in_a_row(spark, monkeypatch):
+    class Measured(Exception):
+        pass
+
+    def measure(cells, *_):
+        raise Measured(cells.selectExpr("avg(length(cell))").first()[0] / repeats._ANCHOR.itemsize)
+
+    monkeypatch.setattr(corpus, "map_shards", measure)
+    rng = random.Random(2)
+    buckets = 10**12 // FixedBlocks.bytes_per_anchor // repeats.BUCKET_ANCHORS
+    texts = frame(spark, [(i, prose(rng, 1500)) for i in range(100)], 1).select("doc_id", "text")
+    with pytest.raises(Measured) as first_shuffle:
+        repeats._anchor_census(texts, FixedBlocks(13), buckets)
+    assert first_shuffle.value.args[0] > 100
+
+
+def test_one_suffix_array_of_the_whole_corpus_gives_the_same(spark, odd_rows):
+    rows = [row for row in odd_rows if len(row[1] or "") < 700]
+    found = remove_repeated_bytes(frame(spark, rows), 9, sharded=False)
+    found = found.select("doc_id", "n_bytes", "n_removed", "kept_bytes").collect()
+    expected = ((*row[:3], row[4]) for row in brute_force(rows, 9, by_words=False))
+    assert unordered(found) == unordered(expected)
+
+
 def test_byte_report_on_sample_documents(spark, tiny_tables):
     rows = spark.read.parquet(f"{tiny_tables}/documents.parquet").collect()
     expected = [
