@@ -35,6 +35,12 @@ def variance(value: Column | str) -> Column:
     return _in_safe_unit(F.var_samp, as_column(value), squared=True)
 
 
+def needs_scaling(value: Column | str) -> Column:
+    """An aggregate that tells whether Spark's own, which are twice as fast, may have gone wrong."""
+    largest = F.max(F.abs(as_column(value)))
+    return (largest > 0) & ~largest.between(1 / _SAFE_SIZE, _SAFE_SIZE)
+
+
 def _in_safe_unit(
     aggregate: Callable[[Column], Column], value: Column, squared: bool = False
 ) -> Column:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rarelens.frames import cached, local_frame, rescanned
@@ -88,7 +88,11 @@ def hold(
 
 def usual_grids(rows: DataFrame, features: Sequence[str], points: int) -> Grids:
     """Even steps across each feature's mean ± 1.96 deviations, unclipped; none below two rows."""
-    found = column_spreads(rows, features)
+    return grids_around(column_spreads(rows, features), points)
+
+
+def grids_around(found: Sequence[Row], points: int) -> Grids:
+    """``usual_grids`` from a result of ``column_spreads``."""
     steps = np.linspace(-GRID_DEVIATIONS, GRID_DEVIATIONS, points)
     # In halves, a point overflows only if it lies beyond the largest double itself.
     halves = {c.column_name: c.mean / 2 + c.deviation / 2 * steps for c in found if c.n > 1}

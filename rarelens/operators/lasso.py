@@ -56,7 +56,7 @@ def fit_lasso_path(
     standardised = rows.withColumns(
         {
             name: (as_column(name) / 2 - mean / 2) / (deviation / 2) if deviation else F.lit(0.0)
-            for name, _, _, mean, deviation in spreads
+            for name, mean, deviation in ((c.column_name, c.mean, c.deviation) for c in spreads)
         }
     )
     with training_rows(standardised, layout, matrix, cache, bounded=True) as training:

@@ -210,6 +210,8 @@ def _split_cells(placed: DataFrame, cells: list, cell_rows: int, attempt: int) -
 
 def _place(sites: DataFrame, partition: Shared[_Partition]) -> DataFrame:
     """Add each point's ``cell``."""
+    if not partition.value.large_groups.size:
+        return sites.withColumn("cell", F.lit(0).cast("long"))
 
     @F.arrow_udf("bigint")
     def cell_of(groups: pa.Array, vectors: pa.Array) -> pa.Array:

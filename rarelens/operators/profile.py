@@ -161,8 +161,12 @@ def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 
 def column_spreads(rows: DataFrame, columns: Sequence[str]) -> list[Row]:
     """The ``n``, ``mean`` and sample ``deviation`` of finite columns; none without rows."""
-    mean, deviation = moments.mean("value"), moments.deviation("value")
-    found = per_column(rows, columns, n=F.count("*"), mean=mean, deviation=deviation).collect()
+    unsafe = moments.needs_scaling("value")
+    for mean, deviation in (F.avg, F.stddev_samp), (moments.mean, moments.deviation):
+        measures = {"n": F.count("*"), "mean": mean("value"), "deviation": deviation("value")}
+        found = per_column(rows, columns, **measures, unsafe=unsafe).collect()
+        if not any(column.unsafe for column in found):
+            break
     return sorted(found, key=lambda column: column.position)
 
 

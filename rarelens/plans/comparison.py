@@ -40,7 +40,7 @@ from rarelens.operators.labelled import Labelled
 from rarelens.operators.logistic import LogisticFit, coefficient_table
 from rarelens.operators.scoring import score_health
 from rarelens.plans import diagnostics
-from rarelens.plans.intake import load_csv, normalise, store_profile
+from rarelens.plans.intake import normalise, run_on_csv, store_profile
 from rarelens.plans.strategies import (
     STRATEGIES,
     chart_points,
@@ -215,9 +215,12 @@ def compare_csv(
     report_on: str | None = None,
     **reading: bool,
 ) -> DataFrame:
-    """``compare_table`` on a folder of CSV files; ``reading`` holds the options of ``load_csv``."""
-    rows = load_csv(spark, csv_folder, output, layout, **reading)
-    return compare_table(rows, output, seed, layout, strategies, report_on=report_on)
+    """``compare_table`` on CSV files; ``reading`` holds the options of ``run_on_csv``."""
+
+    def compare(rows: DataFrame) -> DataFrame:
+        return compare_table(rows, output, seed, layout, strategies, report_on=report_on)
+
+    return run_on_csv(spark, csv_folder, output, layout, compare, **reading)
 
 
 def _explain_undersample(

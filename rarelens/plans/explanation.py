@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from rarelens.layout import PAYMENTS, Layout
 from rarelens.operators import dependence
 from rarelens.operators.labelled import Labelled, complete_rows
 from rarelens.operators.logistic import coefficient_table
+from rarelens.operators.profile import column_spreads
 from rarelens.operators.scoring import Coefficients
 from rarelens.plans import diagnostics
-from rarelens.plans.intake import load_csv, normalise, store_profile
+from rarelens.plans.intake import load_csv, normalise, run_on_csv, store_profile
 from rarelens.plans.strategies import fit_strategy
 from rarelens.session import concurrently
 from rarelens.sources.saved_models import MODELS_PER_SCAN, valid_models
@@ -34,9 +36,9 @@ def explain_csv(
     detailed: str | None = None,
     **reading: bool,
 ) -> DataFrame:
-    """``explain_table`` on a folder of CSV files; ``reading`` holds the options of ``load_csv``."""
-    rows = load_csv(spark, csv_folder, output, layout, **reading)
-    return explain_table(rows, output, layout, detailed)
+    """``explain_table`` on CSV files; ``reading`` holds the options of ``run_on_csv``."""
+    explain = partial(explain_table, output=output, layout=layout, detailed=detailed)
+    return run_on_csv(spark, csv_folder, output, layout, explain, **reading)
 
 
 def summarise_csv(
@@ -73,31 +75,42 @@ def explain_table(
     that it returns (``partial_dependence``, as CSV) and a 100-point ``detailed_dependence`` on one
     feature, by default the first. Quartiles of the ``residuals`` in the summary take extra scans.
     """
-    spark, features = df.sparkSession, layout.features
-    in_detail = dependence.chosen_features(features, [detailed or features[0]])
+    in_detail = dependence.chosen_features(layout.features, [detailed or layout.features[0]])
     rows = normalise(df, layout)
-    data = Labelled.of(rows, layout)
-    _, fit, *grids = concurrently(
-        spark,
-        lambda: store_profile(rows, output, layout),
-        lambda: fit_strategy(data),
-        lambda: dependence.usual_grids(data.rows, features, 10),
-        lambda: dependence.usual_grids(data.rows, in_detail, 100),
+    explain = partial(_explain, rows, output, layout, in_detail, residuals)
+    return concurrently(df.sparkSession, explain, lambda: store_profile(rows, output, layout))[0]
+
+
+def _explain(
+    rows: DataFrame, output: str, layout: Layout, in_detail: Sequence[str], residuals: bool
+) -> DataFrame:
+    spark, features, data = rows.sparkSession, layout.features, Labelled.of(rows, layout)
+    fit, spreads = concurrently(
+        spark, lambda: fit_strategy(data), lambda: column_spreads(data.rows, features)
     )
-    overview, detail = dependence.dependence_on_grids(data.rows, features, fit.coefficients, grids)
     fits = {"base": fit}
 
+    def trace() -> DataFrame:
+        chosen = [column for column in spreads if column.column_name in in_detail]
+        grids = dependence.grids_around(spreads, 10), dependence.grids_around(chosen, 100)
+        coarse, fine = dependence.dependence_on_grids(data.rows, features, fit.coefficients, grids)
+        concurrently(
+            spark,
+            lambda: publish(fine, f"{output}/detailed_dependence"),
+            lambda: StoredCsv(spark, f"{output}/partial_dependence").replace(coarse),
+        )
+        return coarse
+
     def summary() -> DataFrame:
         if residuals:
             return diagnostics.full_summaries(data, fits)
         return diagnostics.summaries(spark, fits)
 
-    concurrently(
+    overview, *_ = concurrently(
         spark,
+        trace,
         lambda: publish(summary(), f"{output}/summary"),
         lambda: publish(coefficient_table(spark, fits), f"{output}/coefficients"),
-        lambda: publish(detail, f"{output}/detailed_dependence"),
-        lambda: StoredCsv(spark, f"{output}/partial_dependence").replace(overview),
     )
     return overview
 

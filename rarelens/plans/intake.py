@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +20,17 @@ from rarelens.sources.csv_tables import read_csv_numbers, read_csv_table
 from rarelens.sources.stored import publish
 
 
-def load_csv(
+def run_on_csv(
     spark: SparkSession,
     csv_folder: str,
     output: str,
-    layout: Layout = PAYMENTS,
+    layout: Layout,
+    job: Callable[[DataFrame], DataFrame],
     by_name: bool = False,
     verbatim: bool = False,
     quoted_text: bool = False,
 ) -> DataFrame:
-    """The rows of CSV files. The tables ``files`` and ``rejects`` are stored in ``output``.
+    """Run ``job`` on the rows of CSV files, storing their ``files`` and ``rejects`` in ``output``.
 
     Files must have exactly the features and then the label, unless their columns are to be found
     ``by_name``. With ``quoted_text`` they are too, and quoted fields may hold commas and line
@@ -40,12 +41,20 @@ def load_csv(
     else:
         read = read_csv_by_name if by_name else read_csv
         loaded = read(spark, csv_folder, layout.data_columns, verbatim=verbatim)
-    concurrently(
+    result, *_ = concurrently(
         spark,
+        lambda: job(loaded.rows.withColumnRenamed("row_id", layout.id)),
         lambda: publish(loaded.files, f"{output}/files"),
         lambda: publish(loaded.rejects, f"{output}/rejects"),
     )
-    return loaded.rows.withColumnRenamed("row_id", layout.id)
+    return result
+
+
+def load_csv(
+    spark: SparkSession, csv_folder: str, output: str, layout: Layout = PAYMENTS, **reading: bool
+) -> DataFrame:
+    """The rows that ``run_on_csv`` would give to a job; ``reading`` holds its options."""
+    return run_on_csv(spark, csv_folder, output, layout, lambda rows: rows, **reading)
 
 
 def ingest_csv(

@@ -1,4 +1,4 @@
-"""Screening features: which repeat others, how few are enough, and whether new payments have drifted."""
+"""Screening features: which repeat others, how few are enough, and which have drifted."""
 
 from __future__ import annotations
 

@@ -9,6 +9,7 @@ from rarelens import PAYMENTS
 from rarelens.operators import neighbours, ordering, profile, scoring
 from rarelens.operators.labelled import usable_rows
 from rarelens.queries import catalogue
+from rarelens.sources import text_splits
 from rarelens.sources.csv_files import read_csv
 from rarelens.sources.tables import read_table
 
@@ -69,7 +70,11 @@ def test_numbering_rows_shuffles_them_once_by_range(history, plan_of, monkeypatc
     assert [shuffles(plan_of(df)) for df in (*written, numbered)] == [["rangepartitioning"], []]
 
 
-def test_csv_rows_are_written_once_and_never_shuffled(spark, tmp_path, plan_of, written_plans):
+@pytest.mark.parametrize("inline_tasks", [0, 64])
+def test_csv_rows_are_written_once_and_never_shuffled(
+    spark, tmp_path, monkeypatch, plan_of, written_plans, inline_tasks
+):
+    monkeypatch.setattr(text_splits, "INLINE_TASKS", inline_tasks)
     (tmp_path / "a.csv").write_text("amount,class\n2,0\n")
     rows = read_csv(spark, str(tmp_path), ["amount", "class"]).rows
     written, read = (plan for plan in (*written_plans, plan_of(rows)) if "amount#" in plan)
