@@ -158,8 +158,8 @@ def map_groups(df: DataFrame, keys: list[str], kernel: Kernel, schema: str) -> D
 def map_shards(df: DataFrame, key: str, n_shards: int, kernel: Kernel, schema: str) -> DataFrame:
     """``map_groups`` for numbered shards of equal size, of which each task gets equally many."""
     tasks = math.ceil(n_shards / _SHARDS_PER_TASK)
-    dealt = df.withColumn("task", F.pmod(key, F.lit(tasks)).cast("int"))
-    return map_groups(dealt.repartitionById(tasks, "task"), [key, "task"], kernel, schema)
+    dealt = df.withColumn(key, F.col(key).cast("int")).repartitionById(tasks, key)
+    return map_groups(dealt, [key], kernel, schema)
 
 
 def with_computed(docs: DataFrame, kernel: Kernel, schema: str, **inputs: Column) -> DataFrame:

@@ -49,6 +49,9 @@ from rarelens.llm.texts import (
 BUCKET_ANCHORS = 500_000
 SHARD_PIECES = 16_000
 
+# A shard is compared in so many lanes of whole anchors, each of which fits the processor's cache.
+_LANES = 8
+
 # A task packs its anchors for at most about this many destinations; more buckets take relays.
 FAN_OUT = 1024
 
@@ -324,8 +327,7 @@ def _repeated_ranges(
                 settled, rest = _fold_pieces(pa.concat_batches(held))
                 yield _whole_pieces(settled, method.window)
                 held, n_held, limit = [rest], len(rest), max(limit, 2 * len(rest))
-        if n_held:
-            pieces = pa.concat_batches(held)
+        for pieces in _by_lane(pa.concat_batches(held)):
             piece, offset = method.repeated_windows(pieces)
             starts = run_starts((piece << 32) + offset - np.arange(len(piece)))
             windows = np.diff(starts, append=len(piece))
@@ -333,12 +335,19 @@ def _repeated_ranges(
 
     pieces = corpus.map_batches(candidates, cut_pieces, _PIECE)
     shard = F.pmod(F.xxhash64("route"), F.lit(routing.shards))
-    pieces, found = pieces.withColumn("route", shard), "doc_id long, text_key long, span long"
+    lane = F.pmod(F.hash("route"), F.lit(_LANES))
+    pieces = pieces.withColumns({"route": shard, "lane": lane})
+    found = "doc_id long, text_key long, span long"
     ranges = corpus.map_shards(pieces, "route", routing.shards, compare, found)
     by_text = ranges.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
     return corpus.store(by_text)
 
 
+def _by_lane(pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    lanes = pieces["lane"].to_numpy()
+    return (pieces.filter(lanes == lane) for lane in np.unique(lanes))
+
+
 def _buffered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
