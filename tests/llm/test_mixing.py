@@ -145,11 +145,15 @@ def test_the_report_equals_plain_raking_in_few_jobs(spark, small_tables):
         mass = mass * rescaled(rescaled(held ** (exponent - 1)).clip(upper=1.5))
         wanted[name] = mass.groupby(docs[name]).sum() / mass.sum()
     budget = 0.8 * min((tokens.groupby(docs[n]).sum() / w).min() for n, w in wanted.items())
-    weight = pd.Series(1.0, docs.index)
-    for name in list(wanted) * 200:
-        drawn = (tokens * weight.clip(upper=1)).groupby(docs[name]).transform("sum")
-        weight *= budget * docs[name].map(wanted[name]) / drawn
-    np.testing.assert_allclose(found.probability, weight.clip(upper=1), atol=0.02)
+    weight = mass / tokens * budget / tokens.sum()
+
+    def achieved(name):
+        return (tokens * weight.clip(upper=1)).groupby(docs[name]).sum() / budget
+
+    while any((achieved(name) - wanted[name]).abs().sum() > 1e-3 for name in wanted):
+        for name in list(wanted) * mixing._SWEEPS_PER_JOB:
+            weight *= docs[name].map(wanted[name] / achieved(name))
+    np.testing.assert_allclose(found.probability, weight.clip(upper=1))
 
     pieces = sentencepiece.SentencePieceProcessor(str(tokenizer_file(queries.COUNTING_TOKENIZER)))
     real = docs.text.map(lambda text: len(pieces.encode(text)))
