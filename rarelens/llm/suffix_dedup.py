@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.llm import difference_cover
 from rarelens.llm.repeats import NO_DOCUMENT, Anchors, remove_ranges, remove_repeats
-from rarelens.llm.texts import Bytes, expand, run_starts, scramble, window_hashes
+from rarelens.llm.texts import Bytes, binary_array, expand, run_starts, scramble, window_hashes
 
 # Windows are hashed so many at a time, which keeps the arrays in the processor's cache.
 _BLOCK_WINDOWS = 15_000
@@ -92,14 +93,15 @@ class SuffixSorting:
         # A separator of its own after each piece ends all comparisons, and so bounds the recursion.
         separators = 257 + np.arange(len(sizes))
         symbols = np.insert(distinct.data + np.int64(1), distinct.offsets[1:], separators)
-        suffixes = suffix_array(symbols)
+        # Only a suffix that holds a whole window can repeat one.
+        parts = np.column_stack([sizes - self.window + 1, np.full(len(sizes), self.window)])
+        suffixes = suffix_array(symbols, np.tile([True, False], len(sizes)).repeat(parts.ravel()))
         source = np.repeat(np.arange(len(sizes)), sizes + 1)[suffixes]
         starts = suffixes - source
-        long_enough = starts + self.window <= distinct.offsets[source + 1]
-        starts, source = starts[long_enough], source[long_enough]
 
-        prefixes = sliding_window_view(distinct.data, self.window)[starts]
-        differs = np.append(True, (prefixes[1:] != prefixes[:-1]).any(axis=1))
+        copied = sliding_window_view(distinct.data, self.window)[starts].ravel()
+        prefixes = binary_array(copied, np.arange(len(starts) + 1) * self.window)
+        differs = np.append(True, pc.not_equal(prefixes[1:], prefixes[:-1]))
         earliest = np.minimum.reduceat(owner[source], np.flatnonzero(differs))
         first_seen = np.empty(len(distinct.data), np.int64)
         first_seen[starts] = earliest[np.cumsum(differs) - 1]
@@ -109,11 +111,12 @@ class SuffixSorting:
         return piece[repeated], offset[repeated]
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of a string of positive integers, in ascending order of suffix."""
+def suffix_array(symbols: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
+    """The starts of all, or the ``wanted``, suffixes of a string of positive integers, in order."""
     n = len(symbols)
+    wanted = np.ones(n, bool) if wanted is None else wanted
     if n < 2:
-        return np.arange(n)
+        return np.flatnonzero(wanted)
     text = np.append(symbols, [0, 0, 0])
 
     # Sort the triples at the positions of the cover {1, 2} modulo 3, and name them by rank.
@@ -124,21 +127,27 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     names[order] = np.cumsum(np.diff(triples[order], prepend=-1) != 0)
 
     # Where names repeat, the suffixes of the string of names decide.
+    needed = np.zeros(n + 3, bool)
+    for steps in range(3):
+        needed[steps : n + steps] |= wanted
     if names[order[-1]] < len(names):
-        order = suffix_array(names)
+        order = suffix_array(names, needed[sample])
     sampled = sample[order]
     sampled = sampled[sampled < n]
     rank = np.zeros(n + 3, np.int64)
     rank[sampled] = np.arange(1, len(sampled) + 1)
 
     # One or two steps take any two suffixes into the sample, so the rest can be sorted and merged.
-    keys = [_tuple_keys(text[:n], rank[1 : n + 1])]
-    keys.append(_tuple_keys(text[:n], text[1 : n + 1], rank[2 : n + 2]))
-    rest = 3 * _sort_order(keys[0][::3])
+    def keys(starts: np.ndarray, steps: int) -> np.ndarray:
+        return _tuple_keys(*(text[step:][starts] for step in range(steps)), rank[steps:][starts])
+
+    sampled, rest = sampled.compress(wanted[sampled]), 3 * np.flatnonzero(wanted[::3])
+    rest = rest[_sort_order(keys(rest, 1))]
     places, residue = np.arange(len(rest)), sampled - sampled // 3 * 3
-    for steps, key in enumerate(keys, 1):
-        places += np.searchsorted(key[sampled.compress(residue == steps)], key[rest])
-    merged = np.full(n, -1)
+    for steps in (1, 2):
+        both = keys(np.append(rest, sampled.compress(residue == steps)), steps)
+        places += np.searchsorted(both[len(rest) :], both[: len(rest)])
+    merged = np.full(len(rest) + len(sampled), -1)
     merged[places] = rest
     merged[np.flatnonzero(merged < 0)] = sampled
     return merged
@@ -147,8 +156,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 def _tuple_keys(keys: np.ndarray, *columns: np.ndarray) -> np.ndarray:
     """Integers that sort like the rows of some columns of non-negative integers."""
     for column in columns:
-        base = int(column.max()) + 1
-        if (int(keys.max()) + 1) * base >= 2**63:
+        base = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
             keys = np.unique(keys, return_inverse=True)[1]
         keys = keys * base + column
     return keys
@@ -157,7 +166,7 @@ def _tuple_keys(keys: np.ndarray, *columns: np.ndarray) -> np.ndarray:
 def _sort_order(keys: np.ndarray) -> np.ndarray:
     """``argsort``; where the index fits beside the key, a plain sort is several times faster."""
     shift = len(keys).bit_length()
-    if int(keys.max()) << shift >= 2**63:
+    if int(keys.max(initial=0)) << shift >= 2**63:
         return np.argsort(keys)
     return np.sort(keys << shift | np.arange(len(keys))) & (1 << shift) - 1
 

@@ -51,6 +51,9 @@ def removed(docs, window, by_words):
 def test_difference_cover_sorts_all_suffixes(symbols):
     expected = sorted(range(len(symbols)), key=lambda i: symbols[i:])
     assert suffix_array(np.array(symbols, np.int64)).tolist() == expected
+    wanted = np.random.default_rng(sum(symbols)).random(len(symbols)) < 0.3
+    some = suffix_array(np.array(symbols, np.int64), wanted)
+    assert some.tolist() == [start for start in expected if wanted[start]]
 
 
 @pytest.mark.parametrize("n", range(1, 30))
