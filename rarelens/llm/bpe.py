@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,22 +32,27 @@ MEMO_BYTES = 16 * 2**20
 _PROBE = "It's 12 o'clock,  Mr. Éa \n ok ?! 3 4 a b"
 
 
-def encode(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str | Path, and_decode: bool = False) -> DataFrame:
     """Add ``token_ids``: each whole text as the library encodes it without added special tokens.
 
     Special strings inside a text become their tokens. A null or empty text gives no ids; nothing is
     truncated or padded. Rows are independent, and nothing is shuffled. Tokenizers other than plain
     byte-level BPE, with or without word ends, are refused.
+
+    ``and_decode`` also does ``decode``, without the second Python worker that each task would need.
     """
     model = broadcast_file(docs.sparkSession, tokenizer)
     _require_supported(model.value)
+    new_decoder = _decoder_factory(model) if and_decode else lambda: None
 
     def run(batches):
-        encoder = _Encoder(json.loads(model.value))
+        encoder, decoder = _Encoder(json.loads(model.value)), new_decoder()
         for batch in slices(batches, 2**21):
-            yield [encoder.encode(batch["text"])]
+            ids = encoder.encode(batch["text"])
+            yield [ids, decoder(ids)] if decoder else [ids]
 
-    return corpus.with_computed(docs, run, "token_ids array<int>", text=corpus.whole_text())
+    schema = "token_ids array<int>" + ", decoded string" * and_decode
+    return corpus.with_computed(docs, run, schema, text=corpus.whole_text())
 
 
 def decode(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
@@ -53,22 +61,11 @@ def decode(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     A file without a decoder joins the tokens by spaces. Unknown and null ids are skipped, and a
     null list gives ``""``.
     """
-    model = broadcast_file(docs.sparkSession, tokenizer)
-    decoder = json.loads(model.value)["decoder"]
-    if decoder and decoder["type"] != "ByteLevel":
-        raise ValueError(f"the decoder {decoder['type']} is not supported")
+    new_decoder = _decoder_factory(broadcast_file(docs.sparkSession, tokenizer))
 
     def run(batches):
-        spellings = _spellings(json.loads(model.value))
-        for batch in batches:
-            ids = batch["token_ids"].flatten().fill_null(-1).to_numpy()
-            tokens = spellings.take(np.minimum(ids.view(np.uint32), len(spellings) - 1))
-            bounds = offsets_of(batch["token_ids"].value_lengths().fill_null(0).to_numpy())
-            if tokens.null_count:
-                bounds = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
-            by_text = pa.LargeListArray.from_arrays(bounds, tokens.drop_null())
-            texts = pc.binary_join(by_text, b"" if decoder else b" ")
-            yield [[text.decode(errors="replace") for text in texts.to_pylist()]]
+        decoder = new_decoder()
+        return ([decoder(batch["token_ids"])] for batch in batches)
 
     ids = F.col("token_ids").cast("array<int>")
     return corpus.with_computed(docs, run, "decoded string", token_ids=ids)
@@ -169,6 +166,25 @@ def _spellings(spec: dict) -> pa.Array:
     return pa.array(spelled, pa.binary())
 
 
+def _decoder_factory(model: Broadcast) -> Callable[[], Callable[[pa.Array], list[str]]]:
+    """Check the file now, and give what makes a task's decoder of id lists."""
+    decoder = json.loads(model.value)["decoder"]
+    if decoder and decoder["type"] != "ByteLevel":
+        raise ValueError(f"the decoder {decoder['type']} is not supported")
+
+    def spell(spellings: pa.Array, id_lists: pa.Array) -> list[str]:
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        tokens = spellings.take(np.minimum(ids.astype(np.uint32), len(spellings) - 1))
+        bounds = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        if tokens.null_count:
+            bounds = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
+        by_text = pa.LargeListArray.from_arrays(bounds, tokens.drop_null())
+        texts = pc.binary_join(by_text, b"" if decoder else b" ")
+        return [text.decode(errors="replace") for text in texts.to_pylist()]
+
+    return lambda: partial(spell, _spellings(json.loads(model.value)))
+
+
 def _require_supported(file: bytes) -> None:
     spec = json.loads(file)
     model = spec["model"]

@@ -90,7 +90,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert kept[3] == kept[4] and set() < set(kept[3]) < set(kept[2])
     encoder = Tokenizer.from_file(str(tokenizer_file(queries.ENCODING_TOKENIZER)))
     texts = {row[0]: row[1] for row in clean}
-    assert all(row.token_ids == encoder.encode(texts[row.doc_id]).ids for row in docs.collect())
+    for row in docs.collect():
+        assert row.token_ids == encoder.encode(texts[row.doc_id]).ids
+        assert row.decoded == encoder.decode(row.token_ids, skip_special_tokens=False)
 
 
 def test_the_later_stages_meet_null_blank_and_repeated_rows_themselves(spark):
