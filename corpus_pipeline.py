@@ -58,9 +58,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens. Every row stays, and columns of those names are replaced.
     """
-    tokenizer = tokenizer_file(ENCODING_TOKENIZER)
-    encoded = bpe.encode(docs, tokenizer).drop("text").withColumn("n_tokens", F.size("token_ids"))
-    return bpe.decode(encoded, tokenizer)
+    encoded = bpe.encode(docs, tokenizer_file(ENCODING_TOKENIZER), and_decode=True)
+    return encoded.drop("text").withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
