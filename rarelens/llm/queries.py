@@ -1,8 +1,8 @@
 """Ready-made reports of the corpus operators, each a function of ``(spark, folder of tables)``.
 
 They read ``documents`` (doc_id, text, lang, source) or ``pages`` (page_id, url, html) whole, and
-give one row per input row. Long outputs are reported as digests, which makes two runs easy to
-compare. A ``*_SQL`` constant states the same result plainly for DuckDB.
+all but the audit give one row per input row. Long outputs are reported as digests, which makes two
+runs easy to compare. A ``*_SQL`` constant states the same result plainly for DuckDB.
 """
 
 from __future__ import annotations
