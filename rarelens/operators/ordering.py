@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rarelens.frames import join_lookup
+from rarelens.frames import join_lookup, sized_shuffle
 from rarelens.sources.scratch import materialise
 
 SLICE = "_slice"
@@ -33,11 +33,16 @@ class GroupedOrder(list):
     """Sort keys that keep each group together by themselves, so ``by`` need not precede them."""
 
 
-def sorted_slices(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``SLICE``, which rises along ``(by, order)``, and ``POSITION``, gapless in a slice."""
+def sorted_slices(
+    df: DataFrame, order: Order, by: Sequence[str] = (), n_rows: int = 0
+) -> DataFrame:
+    """Add ``SLICE``, which rises along ``(by, order)``, and ``POSITION``, gapless in a slice.
+
+    If ``n_rows`` is known, a larger table gets more slices instead of larger ones.
+    """
     keys = order if isinstance(order, GroupedOrder) else [*by, *order]
     return (
-        df.repartitionByRange(*keys)
+        df.repartitionByRange(*sized_shuffle(df.sparkSession, n_rows, keys))
         .sortWithinPartitions(*keys)
         .withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
     )
@@ -72,6 +77,7 @@ def number_rows(
     by: Sequence[str] = (),
     within: str | None = None,
     keep: Keep | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Number the rows of each ``by`` group from 1, with one shuffle of the rows.
 
@@ -79,8 +85,9 @@ def number_rows(
     values, such as the label, also adds ``within_number`` and ``within_rows``: the same among the
     group's rows that share this row's value. The sorted rows are written to the shared folder,
     unless the caller has a better way to ``keep`` them until the result has been used.
+    ``n_rows`` bounds the slices as in ``sorted_slices``.
     """
-    sliced = sorted_slices(df, order, by)
+    sliced = sorted_slices(df, order, by, n_rows)
     keys = [*by]
     counts = [F.count("*").alias("_rows"), F.min(POSITION).alias("_first")]
     first = F.min("_first").over(Window.partitionBy(*by).orderBy(SLICE).rangeBetween(0, 0))

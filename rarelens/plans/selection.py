@@ -23,6 +23,7 @@ from rarelens.plans.strategies import (
 )
 from rarelens.session import concurrently
 from rarelens.sources.saved_models import model_terms
+from rarelens.sources.scratch import scratch_scope
 from rarelens.sources.stored import publish
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,7 @@ def cross_validate(
 
     Each class is dealt into the folds in turn, in id order. Class totals, weights, draws and
     neighbours all come from the training folds alone, so nothing of a held-out row leaks in.
+    Folds run side by side only if the executors can cache the training rows of all of them.
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
@@ -68,13 +70,14 @@ def cross_validate(
     check_strategies(Labelled(data.rows, layout, *totals), strategies)
     check_strategies(Labelled(data.rows, layout, *remaining[0]), strategies)
     Labelled(data.rows, layout, *held_out[-1]).require()
-    numbered = number_rows(data.rows, [layout.id], within=layout.label)
+    numbered = number_rows(data.rows, [layout.id], within=layout.label, n_rows=data.n_rows)
 
     def evaluate(fold: int) -> DataFrame:
         in_fold = (F.col("within_number") - 1) % folds == fold
         train = Labelled(numbered.where(~in_fold)[list(layout.columns)], layout, *remaining[fold])
         test = Labelled(numbered.where(in_fold)[list(layout.columns)], layout, *held_out[fold])
-        metrics = evaluate_fits(test, fit_strategies(train, strategies, seed))
+        with scratch_scope(data.spark):
+            metrics = evaluate_fits(test, fit_strategies(train, strategies, seed))
         return metrics.withColumn("fold", F.lit(fold))
 
     steps = [partial(evaluate, fold) for fold in range(folds)]
