@@ -105,3 +105,10 @@ def test_the_comparison_writes_its_sorted_scores_once(spark, tiny_tables, writte
     catalogue()["base_model_job"](spark, tiny_tables)
     assert sum("rangepartitioning" in shuffles(plan) for plan in written_plans) == 1
     assert sum("prob#" in plan and "recall_step" not in plan for plan in written_plans[:-1]) == 0
+
+
+def test_file_names_are_decoded_per_split_and_not_per_line(spark, tmp_path, plan_of):
+    (tmp_path / "a b.csv").write_text("amount,class\n2,0\n")
+    rows = read_csv(spark, str(tmp_path), ["amount", "class"]).rows
+    assert "_path" not in plan_of(rows).replace(str(tmp_path), "")
+    assert rows.first().file_name == "a b.csv"
