@@ -58,13 +58,15 @@ def curves(
     score: str = "prob",
     by: Sequence[str] = (),
     keep: Keep | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Add both curves to rows labelled 0 or 1, restarting for every ``by`` group.
 
     New columns: ``rank``, ``tp``, ``fp``, ``precision``, ``recall``, ``fpr``, the changes
     ``recall_step`` and ``fpr_step`` from the previous rank, ``n_positives`` and ``n_negatives``.
+    Giving ``n_rows``, the size of ``scored``, bounds what each task sorts.
     """
-    label = F.col(layout.label)
+    label, order = F.col(layout.label), _ranking_order(scored, layout, score, by)
 
     def count_of(wanted: int, own: str, both: str) -> Column:
         # A row knows its place within its own class; the other class fills the other places.
@@ -85,7 +87,7 @@ def curves(
         "fpr_step": share(1 - label, "n_negatives"),
     }
     return (
-        number_rows(scored, _ranking_order(scored, layout, score, by), by, layout.label, keep)
+        number_rows(scored, order, by, layout.label, keep, n_rows)
         .withColumns(counts)
         .drop("row_number", "group_rows", "within_number", "within_rows")
         .withColumns(rates)
