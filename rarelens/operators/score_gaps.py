@@ -30,8 +30,10 @@ SHARD_NEGATIVES = 8_000_000
 MAX_SHARDS = 2**16
 _SAMPLES_PER_SHARD = 16
 
-# A task deals this many rows at a time, so that each shuffled block holds many.
-_DEALT_AT_ONCE = 2**21
+# A task deals this many rows per shard at a time, so that each shuffled block holds many. Dealing
+# takes about 100 bytes a row, so the rows at a time are kept within the two limits.
+_DEALT_PER_SHARD = 64
+_FEWEST_DEALT, _MOST_DEALT = 2**17, 2**21
 
 _ENTRY = np.dtype([("key", np.float64), ("id", np.int64)])
 _BLOCK = (
@@ -75,10 +77,9 @@ def count_in_shards(rows: DataFrame) -> DataFrame:
     prefer(rows.sparkSession, SMALL_ARROW_BATCHES)
     cuts = _cuts(rows)
     shared = Shared(rows.sparkSession, cuts)
-    n_shards = 1 + sum(len(ladder) + 1 for ladder in cuts.values())
     shards = materialise(
         rows.mapInArrow(lambda batches: _deal(batches, shared.value), _BLOCK)
-        .repartition(n_shards, "model", "shard")
+        .repartition(_n_shards(cuts), "model", "shard")
         .sortWithinPartitions("model", "shard", "is_negative")
         .mapInArrow(_count, _SHARD)
     )
@@ -106,8 +107,13 @@ def _cuts(rows: DataFrame) -> dict[int, Ladder]:
     return {m: Ladder(key[model == m], ids[model == m]) for m in np.unique(model).tolist()}
 
 
+def _n_shards(cuts: dict[int, Ladder]) -> int:
+    return 1 + sum(len(ladder) + 1 for ladder in cuts.values())
+
+
 def _deal(batches: Iterable[pa.RecordBatch], cuts: dict[int, Ladder]) -> Iterator[pa.RecordBatch]:
-    for table in _in_bulk(batches):
+    at_once = min(_MOST_DEALT, max(_FEWEST_DEALT, _DEALT_PER_SHARD * _n_shards(cuts)))
+    for table in _in_bulk(batches, at_once):
         model, key, ids, positive, prob = (column.to_numpy() for column in table.columns)
         entries = np.rec.fromarrays([key, ids], _ENTRY)
         for m in np.unique(model).tolist():
@@ -128,11 +134,11 @@ def _deal(batches: Iterable[pa.RecordBatch], cuts: dict[int, Ladder]) -> Iterato
             )
 
 
-def _in_bulk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _in_bulk(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= _DEALT_AT_ONCE:
+        if sum(map(len, waiting)) >= n_rows:
             yield pa.Table.from_batches(waiting)
             waiting = []
     if waiting:

@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rarelens import Layout, frames
@@ -75,3 +78,16 @@ def test_one_ladder_and_many_shards_give_the_same_metrics(spark, monkeypatch, li
     assert ranked == pytest.approx((*counts, *plain.areas(probs, y), probs[probs >= 0].mean()))
     assert no_positive == (1, 1, 0, 1, None, None, 0.5)
     assert no_negative == (2, 1, 1, 0, None, 1, None)
+
+
+def test_dealing_into_few_shards_holds_few_rows():
+    ids = np.arange(10_000)
+    columns = {"model": ids % 20, "key": ids / 7, "id": ids, "is_positive": ids < 99}
+    batch = pa.record_batch(columns | {"prob": ids / 1e4})
+    tracemalloc.start()
+    try:
+        dealt = sum(sum(b["n_probs"].to_pylist()) for b in score_gaps._deal([batch] * 300, {}))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert dealt == 3_000_000 and peak < 16 * 2**20
