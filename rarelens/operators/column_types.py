@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarelens.functions import csv_text
@@ -17,6 +17,17 @@ _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
 _NOT_FINITE = r"\A(NaN|[+-]?Inf(inity)?)\z"
 
+_BIT = {name: 1 << i for i, name in enumerate(INFERRED_TYPES)}
+
+# Spellings that are sure to fit the types with these bits, being too short to overflow.
+_SURE_TO_FIT = {
+    _BIT["bigint"] | _BIT["double"]: r"-?+[0-9]{1,18}+",
+    _BIT["double"]: r"-?+[0-9]{1,99}+\.?+[0-9]{0,99}+(?:[eE][+-]?+[0-9]{1,2}+)?+",
+}
+
+# So many rows are examined first, to learn which of the others can still rule a type out.
+FIRST_ROWS = 1000
+
 
 def infer_types(
     df: DataFrame, columns: Sequence[str], types: Sequence[str] = INFERRED_TYPES
@@ -24,14 +35,41 @@ def infer_types(
     """For each text column, the first of ``types`` that fits every non-null value, or ``string``.
 
     A value is reduced to a bit for each type that it fits, and one scan intersects these. So the
-    answer does not depend on how the rows are ordered or divided among files.
+    answer does not depend on how the rows are ordered or divided among files. Where the first rows
+    leave only numeric types, one pattern checks all such values of a row at once, and only rows
+    that fail it are taken apart.
     """
     if unknown := set(types) - set(INFERRED_TYPES):
         raise ValueError(f"cannot infer {sorted(unknown)}; choose from {INFERRED_TYPES}")
     if not columns:
         return []
-    bit = {name: 1 << i for i, name in enumerate(INFERRED_TYPES)}
-    value = F.col("col")
+    values = dict(enumerate(map(as_column, columns)))
+    first = _common_types(df.limit(FIRST_ROWS), F.array(*values.values()))
+    found = {i: first.get(i, -1) for i in values}
+    # A column that already fits no type is text, whatever follows.
+    groups = {bits: [i for i in values if found[i] == bits] for bits in set(found.values()) - {0}}
+    if groups:
+        doubtful = (_doubtful([values[i] for i in own], bits) for bits, own in groups.items())
+        places = [i for own in groups.values() for i in own]
+        for place, bits in _common_types(df, *doubtful).items():
+            found[places[place]] &= bits
+    return [next((name for name in types if found[i] & _BIT[name]), "string") for i in values]
+
+
+def _doubtful(values: Sequence[Column], bits: int) -> Column:
+    """The values as an array, or as many nulls if all are sure to fit the types in ``bits``."""
+    if bits not in _SURE_TO_FIT:
+        return F.array(*values)
+    # The count makes a value with a comma of its own fail.
+    joined = F.concat_ws(",", *(F.coalesce(value, F.lit("0")) for value in values), F.lit(""))
+    sure = joined.rlike(rf"\A(?:{_SURE_TO_FIT[bits]},){{{len(values)}}}+\z")
+    nulls = F.array_repeat(F.lit(None).cast("string"), len(values))
+    return F.when(sure, nulls).otherwise(F.array(*values))
+
+
+def _common_types(df: DataFrame, *arrays: Column) -> dict[int, int]:
+    """By place in the joined ``arrays``, the bits of the types that fit all non-null values."""
+    bit, value = _BIT, F.col("col")
     casts = {name: value.try_cast(name).isNotNull() for name in INFERRED_TYPES}
     fitting = (
         F.when(csv_text.is_integer(value) & casts["bigint"], bit["bigint"] | bit["double"])
@@ -41,9 +79,5 @@ def infer_types(
         .when(value.rlike(_DATE + _TIME + r"\z") & casts["timestamp"], bit["timestamp"])
         .otherwise(0)
     )
-    cells = df.select(F.posexplode(F.array(*map(as_column, columns)))).where(value.isNotNull())
-    found = dict(cells.groupBy("pos").agg(F.bit_and(fitting)).collect())
-    return [
-        next((name for name in types if found.get(i, -1) & bit[name]), "string")
-        for i in range(len(columns))
-    ]
+    cells = df.select(F.posexplode(F.concat(*arrays))).where(value.isNotNull())
+    return dict(cells.groupBy("pos").agg(F.bit_and(fitting)).collect())

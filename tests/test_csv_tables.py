@@ -6,8 +6,10 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rarelens.frames import local_frame
+from rarelens.operators import column_types
 from rarelens.operators.column_types import infer_types
 from rarelens.plans.intake import ingest_csv
 from rarelens.sources.csv_records import read_records
@@ -137,3 +139,25 @@ def test_the_narrowest_type_that_fits_every_value(spark):
     df = local_frame(spark, rows, ", ".join(f"c{i} string" for i in range(len(columns))))
     assert infer_types(df, df.columns) == list(expected)
     assert infer_types(df, df.columns[4:6], ["bigint", "double"]) == ["double", "string"]
+
+
+def test_values_after_the_first_rows_still_decide_the_types(spark, monkeypatch):
+    monkeypatch.setattr(column_types, "FIRST_ROWS", 1)
+    columns = [
+        ("bigint", "1", "+7"),
+        ("double", "1", "9223372036854775808"),
+        ("double", "1", "1.0"),
+        ("double", None, "1.5"),
+        ("double", "1.5", "NaN"),
+        ("string", "1.5", "1e999"),
+        ("string", "1.5", "1,5"),
+        ("string", "1", ""),
+        ("string", "true", "1"),
+        ("string", "x", "1"),
+    ]
+    expected, first, late = zip(*columns)
+    rows = [first, *((*first[:i], value, *first[i + 1 :]) for i, value in enumerate(late))]
+    df = local_frame(spark, rows, ", ".join(f"c{i} string" for i in range(len(columns))))
+    assert infer_types(df.coalesce(1), df.columns) == list(expected)
+    left = column_types._doubtful([F.col("c4"), F.col("c5")], column_types._BIT["double"])
+    assert df.where(left[0].isNotNull()).count() == 2
