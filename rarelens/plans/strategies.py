@@ -173,7 +173,7 @@ def strategy_curves(
     """The curves of every fit on the original, unweighted rows, tagged by ``strategy``."""
     models = _distinct_models(fits)
     scored = score_rows(data, list(models)).drop("logit")
-    points = curves(scored, data.layout, by=["model"], keep=keep)
+    points = curves(scored, data.layout, by=["model"], keep=keep, n_rows=data.n_rows * len(models))
     names = model_value(list(models.values()), "array<string>")
     return points.select(F.explode(names).alias("strategy"), "*").drop("model")
 
