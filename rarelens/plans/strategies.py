@@ -19,7 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarelens.frames import local_frame, spread, union_all, union_tagged
+from rarelens.frames import fits_in_cache, in_blocks, local_frame, spread, union_all, union_tagged
 from rarelens.functions.columns import metric_caption, quoted
 from rarelens.functions.draws import DEFAULT_SEED
 from rarelens.operators import rebalance
@@ -114,18 +114,22 @@ def fit_mixes(
     """
     layout = data.layout
     if any((ORIGINAL, 0) in mix for mix in mixes.values()):
-        original, n_rows = data.rows, data.n_rows
+        original, n_original, n_rows = data.rows, data.n_rows, data.n_rows
     else:
-        original, n_rows = data.positives, data.n_positives * (1 + len(mixes))
+        original, n_original = data.positives, data.n_positives
+        n_rows = n_original * (1 + len(mixes))
+    n_cached = data.n_rows * (2 if derived else 1)
+    if cache := fits_in_cache(data.spark, n_cached, len(layout.columns)):
+        original = in_blocks(original, n_original, layout.id)
     tables = [original.withColumn("part", F.lit(ORIGINAL))]
-    tables += derived if data.cacheable else map(materialise, derived)
+    tables += derived if cache else map(materialise, derived)
     columns = ["part", *map(quoted, layout.columns)]
     rows = union_all(
         table.selectExpr(*columns, "copies" if "copies" in table.columns else "1L AS copies")
         for table in tables
     )
     rows = spread(rows, n_rows, layout.id)
-    return fit_models(rows, layout, mixes, "part", "copies", start, data.cacheable)
+    return fit_models(rows, layout, mixes, "part", "copies", start, cache)
 
 
 def fit_strategies(
