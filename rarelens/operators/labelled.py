@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rarelens.errors import ClassBalanceError
 from rarelens.functions.columns import all_finite, binary_label, constant, is_finite, quoted, vector
 from rarelens.layout import Layout
-from rarelens.frames import fits_in_cache, spread
+from rarelens.frames import fits_in_cache, in_blocks, spread
 from rarelens.sources.scratch import materialise
 
 
@@ -96,6 +96,12 @@ class Labelled:
         """The rows, ready for heavy per-row work."""
         return spread(self.rows, self.n_rows, self.layout.id)
 
+    @property
+    def fitting_rows(self) -> DataFrame:
+        """``spread_rows`` for passes that cache them if they are ``cacheable``."""
+        rows = self.spread_rows
+        return in_blocks(rows, self.n_rows, self.layout.id) if self.cacheable else rows
+
     @property
     def negatives(self) -> DataFrame:
         return self.rows.where(F.col(self.layout.label) == 0)

@@ -94,7 +94,7 @@ def convergence_trace(
         raise ValueError(f"only {WEIGHTINGS} can be traced")
     data.require()
     mixes = {strategy: strategy_mix(data, strategy) for strategy in strategies}
-    traces = trace_irls(data.spread_rows, data.layout, mixes, strict=strict, cache=data.cacheable)
+    traces = trace_irls(data.fitting_rows, data.layout, mixes, strict=strict, cache=data.cacheable)
     table = [(name, *step) for name, steps in traces.items() for step in steps]
     schema = "strategy string, iteration int, deviance double, converged boolean"
     return local_frame(data.spark, table, schema)

@@ -76,7 +76,7 @@ def sparse_model_path(data: Labelled, output: str, steps: int = 10) -> DataFrame
     data.require()
     layout, spark, mix = data.layout, data.spark, strategy_mix(data, "weight_down")
     shares = [2.0**-step for step in range(1, steps + 1)]
-    fits = fit_lasso_path(data.spread_rows, layout, mix, shares, data.cacheable)
+    fits = fit_lasso_path(data.fitting_rows, layout, mix, shares, data.cacheable)
     terms = [
         (f"step_{step}", *term)
         for step, fit in enumerate(fits, 1)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from rarelens import Layout, frames
 from rarelens.operators import logistic
 from rarelens.operators.labelled import Labelled
+from rarelens.plans.diagnostics import convergence_trace
+from rarelens.plans.explanation import categorical_dependence
 from rarelens.plans.strategies import fit_strategy
 
 BLOCK_ROWS = 200
@@ -38,3 +40,9 @@ def test_a_large_split_is_cut_up_and_gives_the_same_fit(data, block_sizes):
     assert sum(block_sizes) == data.n_rows and max(block_sizes) < 1.5 * BLOCK_ROWS
     whole = logistic.fit_logistic(data.rows, data.layout)
     np.testing.assert_allclose(fit.coefficients, whole.coefficients, atol=1e-10)
+
+
+def test_categories_and_traces_are_fitted_on_bounded_blocks(data, block_sizes):
+    assert categorical_dependence(data, "third", F.col("id") % 3).count() == 3
+    assert convergence_trace(data, ["base"]).where("converged").count() == 1
+    assert sum(block_sizes) == 2 * data.n_rows and max(block_sizes) < 1.5 * BLOCK_ROWS
